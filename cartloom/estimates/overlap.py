@@ -1,0 +1,73 @@
+"""Strongly overlapping sets of ratings, found without counting every pair that overlaps at all.
+
+Both searches form candidates from a small part of each set and then count the candidates' overlap
+exactly, so a reported figure is never an estimate.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartloom.functions.draws import Draws
+from cartloom.functions.numbers import SCORE_STEP
+from cartloom.operators.joins import with_totals
+from cartloom.operators.pairs import count_shared, overlaps
+from cartloom.operators.ranking import numbered
+from cartloom.recommend.neighbors import rated_sets
+from cartloom.storage.scratch import materialize
+
+# A candidate must meet this often. One chance meeting, or one robot account, then makes none.
+MEETINGS = 3
+
+
+def item_neighbors(
+    ratings: DataFrame, seed: int, min_cosine: float = 0.3, min_raters: int = 10, expected_meetings: float = 10.0
+) -> DataFrame:
+    """Item pairs whose sets of raters have a cosine of ``min_cosine`` or more; a few may be missed.
+
+    Each item keeps a rater with a chance in inverse proportion to the root of its audience, after
+    Zadeh and Goel, "Dimension Independent Similarity Computation" (2013). How often two items
+    meet then follows their cosine, not their popularity: ``expected_meetings`` times at the
+    threshold, where the default misses about one pair in 300.
+    """
+    raters = materialize(rated_sets(ratings, "item_id", min_raters).withColumnRenamed("item_id", "item"))
+    size1, size2 = F.col("size1"), F.col("size2")
+    norms = F.sqrt(size1.cast("double") * size2)
+    is_kept = Draws(seed, "user_id", "item").uniform("keep") < F.sqrt(expected_meetings / min_cosine / F.col("size"))
+    comparable = F.least(size1, size2) / norms >= min_cosine
+    meetings = _meetings(min_cosine, min_raters)
+    candidates = overlaps(raters.where(is_kept), "user_id", "item", meetings, where=comparable)
+    return (
+        count_shared(candidates, raters, "user_id", "item")
+        .withColumn("approx_cosine", F.col("shared") / norms)
+        .where(F.col("approx_cosine") >= min_cosine)
+        .select("item1", "item2", "approx_cosine", size1.alias("raters1"), size2.alias("raters2"))
+    )
+
+
+def similar_users(ratings: DataFrame, min_jaccard: float = 0.6, min_items: int = 10) -> DataFrame:
+    """User pairs whose sets of rated items have a Jaccard index of ``min_jaccard`` or more; none is missed.
+
+    Each set is ordered from its rarest item to its most popular. Two similar sets must meet early
+    in both orders (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008),
+    so the popular items, which would pair almost everybody, are needed only for the final count.
+    """
+    rated = materialize(rated_sets(ratings, "user_id", min_items).withColumnRenamed("user_id", "user"))
+    meetings, threshold = _meetings(min_jaccard, min_items), min_jaccard - SCORE_STEP
+    ordered = numbered(with_totals(rated, "item_id", raters=F.count("*")), ["raters", "item_id"], "position", ["user"])
+    # The most that a set can share with another if this item is among their first few shared ones.
+    room = F.least("size", F.col("size") - F.col("position") + meetings)
+    early = ordered.select("user", "item_id", "size", room.alias("room")).where(F.col("room") >= threshold * F.col("size"))
+    both_sizes = F.col("size1") + F.col("size2")
+    has_room = F.least("room1", "room2") >= both_sizes * threshold / (1 + threshold)
+    candidates = overlaps(early, "item_id", "user", meetings, weight="room", where=has_room)
+    jaccard = F.col("shared") / (both_sizes - F.col("shared"))
+    return (
+        count_shared(candidates, rated, "item_id", "user")
+        .select("user1", "user2", F.col("shared").alias("shared_items"), jaccard.alias("jaccard"))
+        .where(F.col("jaccard") >= min_jaccard)
+    )
+
+
+def _meetings(min_similarity: float, min_size: int) -> int:
+    """``MEETINGS``, or fewer if the smallest similar sets may share fewer members than that."""
+    return max(1, min(MEETINGS, int(min_similarity * min_size + SCORE_STEP)))

@@ -20,6 +20,11 @@ def saturating_product(left: Column | str, right: Column | str) -> Column:
     return F.coalesce(F.try_multiply(left, right), F.lit(LARGEST_BIGINT))
 
 
+def shop_price(list_price: Column) -> Column:
+    """A price in hundredths as whole currency units, rounded to tens with halves going to the even ten."""
+    return (F.bround(list_price / 1000) * 10).cast("int")
+
+
 def sum_if(condition: Column, amount: Column | str) -> Column:
     """Aggregate: the sum of ``amount`` over the rows that meet the condition, 0 if there are none."""
     amount = F.col(amount) if isinstance(amount, str) else amount

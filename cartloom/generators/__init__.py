@@ -1,0 +1 @@
+"""Made-up shop data of any size, for trying out and load-testing the jobs. A seed fixes every row."""

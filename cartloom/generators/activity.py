@@ -1,0 +1,96 @@
+"""Made-up ratings and logs for given users and items, with the shop's usual mix of actions and hours."""
+
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cartloom.functions.actions import BUY, CART, SEARCH, VIEW
+from cartloom.functions.draws import Draws
+from cartloom.functions.times import HOUR, HOUR_BANDS, format_clock_time, midnight
+from cartloom.operators.sampling import draw_uniform
+from cartloom.sources.access_log import render_lines
+
+# Relative frequencies of star ratings, of the time-of-day bands in their order, and of a request's fields.
+STAR_MIX = {1: 10, 2: 10, 3: 25, 4: 25, 5: 30}
+HOUR_BAND_MIX = (1, 6, 10, 19, 11, 11, 17, 17, 8)
+ACTION_MIX = {VIEW: 0.55, SEARCH: 0.125, BUY: 0.125, CART: 0.15}
+METHOD_MIX = {"GET": 0.8, "POST": 0.1, "DELETE": 0.05, "PUT": 0.05}
+STATUS_MIX = {200: 0.9, 404: 0.04, 500: 0.02, 301: 0.04}
+BROWSER_MIX = {"Skylark": 0.5, "Ember": 0.3, "Compass": 0.1, "Pioneer": 0.05, "Aria": 0.05}
+
+# Evenly drawn ranges, both ends included, and the mean and deviation of a response's size.
+ACTION_LOG_PREFERENCES = (1, 4)
+ACCESS_LOG_PREFERENCES = (1, 5)
+QUANTITIES = (1, 10)
+RESPONSE_SIZE = (5000, 50)
+
+ACCESS_PATHS = ("direct", "web_search", "social_feed", "photo_app", "portal", "etc")
+SERVERS = ("web-1", "web-2", "web-3", "web-4", "web-5")
+REFERRERS = ("shop.example", "finder.example", "blog.example", "pics.example")
+PAGES = ("/index.html", "/item.html", "/cart.html", "/list.json")
+
+
+@dataclass(frozen=True)
+class Activity:
+    """Draws rows whose user, item and day are each evenly chosen from those given."""
+
+    users: DataFrame
+    items: DataFrame
+    first_day: date
+    last_day: date
+    seed: int
+
+    def ratings(self, count: int) -> DataFrame:
+        """Rows of the rating file."""
+        rows, draws = self._rows(count, "ratings")
+        rating = draws.weighted_choice("rating", STAR_MIX)
+        return rows.select("user_id", "item_id", rating.alias("rating"), F.col("day").alias("rated_on"))
+
+    def action_log(self, count: int) -> DataFrame:
+        """Rows of the CSV event log."""
+        rows, draws = self._rows(count, "action log")
+        return rows.select(
+            "user_id",
+            draws.weighted_choice("action", ACTION_MIX).alias("action_type"),
+            draws.choice("path", ACCESS_PATHS).alias("access_path"),
+            format_clock_time(F.col("event_time")).alias("logged_at"),
+            draws.between("preference", *ACTION_LOG_PREFERENCES).alias("preference"),
+            "item_id",
+        )
+
+    def access_log(self, count: int) -> DataFrame:
+        """Lines of the raw access log. A search asks for the category of the item that was drawn."""
+        rows, draws = self._rows(count, "access log")
+        fields = {
+            "client_host": F.concat_ws(".", F.lit(10), *(draws.between(f"host {part}", 0, 255) for part in range(3))),
+            "preference": draws.between("preference", *ACCESS_LOG_PREFERENCES),
+            "http_method": draws.weighted_choice("method", METHOD_MIX),
+            "action_type": draws.weighted_choice("action", ACTION_MIX),
+            "quantity": draws.between("quantity", *QUANTITIES),
+            "search_term": F.col("category"),
+            "http_status": draws.weighted_choice("status", STATUS_MIX),
+            "response_size": draws.normal("size", *RESPONSE_SIZE).cast("int"),
+            "referrer": F.concat(F.lit("https://"), draws.choice("referrer", REFERRERS), F.lit("/Item?id="), "item_id"),
+            "server_name": draws.choice("server", SERVERS),
+            "url_path": draws.choice("page", PAGES),
+            "user_agent": F.concat_ws("/", draws.weighted_choice("browser", BROWSER_MIX), draws.between("release", 1, 40)),
+        }
+        return render_lines(rows.withColumns(fields))
+
+    def _rows(self, count: int, kind: str) -> tuple[DataFrame, Draws]:
+        draws = Draws(self.seed, F.lit(kind), "row_no")
+        rows = self.users.sparkSession.range(count).toDF("row_no")
+        rows = draw_uniform(rows, self.users.select("user_id"), "user_id", draws)
+        rows = draw_uniform(rows, self.items.select("item_id", "category"), "item_id", draws)
+        rows = rows.withColumn("day", draws.day("day", self.first_day, self.last_day))
+        event_time = F.timestamp_seconds(F.unix_seconds(midnight("day")) + _second_of_day(draws))
+        return rows.withColumn("event_time", event_time), draws
+
+
+def _second_of_day(draws: Draws) -> Column:
+    """A time-of-day band by its weight, then any second in it."""
+    band_no = draws.weighted_choice("band", dict(enumerate(HOUR_BAND_MIX)))
+    start, end = (F.get(F.lit(list(hours)), band_no) * HOUR for hours in zip(*HOUR_BANDS))
+    return start + draws.below("second", end - start)

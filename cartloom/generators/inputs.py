@@ -1,0 +1,42 @@
+"""A complete set of made-up input files for the loads."""
+
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import SparkSession
+
+from cartloom.generators import listings
+from cartloom.generators.activity import Activity
+from cartloom.plans.loads import InputFiles
+from cartloom.session import side_by_side
+from cartloom.sources import action_log, files, ratings, records
+from cartloom.storage import paths
+from cartloom.storage.scratch import temporary_results
+
+
+@dataclass(frozen=True)
+class Sizes:
+    """How many rows to make. Each of the two logs gets ``log_rows``."""
+
+    users: int = 500
+    items: int = 500
+    ratings: int = 300_000
+    log_rows: int = 500
+
+
+def write_input_files(spark: SparkSession, folder: str, sizes: Sizes, days: tuple[date, date], seed: int) -> InputFiles:
+    """Write ``users``, ``items``, ``ratings``, ``access_log`` and ``action_log`` as subfolders of ``folder``."""
+    users = listings.users(listings.new_ids(spark, sizes.users, "user_id"), seed)
+    items = listings.items(listings.new_ids(spark, sizes.items, "item_id"), seed)
+    activity = Activity(users, items, *days, seed)
+    inputs = InputFiles(*(paths.join(folder, name) for name in ("access_log", "ratings", "users", "items")))
+    with temporary_results(spark):
+        side_by_side(
+            spark,
+            lambda: records.USERS.write_files(users, inputs.users),
+            lambda: records.ITEMS.write_files(items, inputs.items),
+            lambda: ratings.write_files(activity.ratings(sizes.ratings), inputs.ratings),
+            lambda: files.write_lines(activity.access_log(sizes.log_rows), inputs.log),
+            lambda: action_log.write_files(activity.action_log(sizes.log_rows), paths.join(folder, "action_log")),
+        )
+    return inputs

@@ -1,0 +1,68 @@
+"""Made-up users and items. Each row follows from the seed and its id alone."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartloom.functions.draws import Draws
+from cartloom.functions.numbers import shop_price
+from cartloom.sources.records import FIRST_ID
+
+# Invented words for names and places.
+SYLLABLES = ("al", "bre", "cor", "dun", "el", "fay", "gil", "hal", "io", "jor", "kel", "lin", "mor", "ned", "os", "pim")
+STREET_KINDS = ("Street", "Lane", "Road", "Square")
+MAIL_DOMAINS = ("mail.example", "post.example", "inbox.example")
+STYLES = ("Classic", "Compact", "Folding", "Rustic", "Slim", "Sturdy")
+MATERIALS = ("Bamboo", "Brass", "Canvas", "Glass", "Oak", "Wool")
+GOODS = ("Basket", "Bench", "Bowl", "Case", "Lamp", "Shelf", "Stool", "Tray")
+CATEGORIES = ("Bath", "Bedroom", "Camping", "Garden", "Kids", "Kitchen", "Office", "Pets", "Sports", "Travel")
+
+SEXES = ("M", "F")
+BIRTHDATES = (date(1940, 1, 1), date(2009, 12, 31))
+LIST_PRICES = (50_000, 100_000_000)
+
+
+def new_ids(spark: SparkSession, count: int, name: str) -> DataFrame:
+    """``count`` consecutive ids, from the shop's first, in a column ``name``."""
+    return spark.range(FIRST_ID, FIRST_ID + count).toDF(name)
+
+
+def users(ids: DataFrame, seed: int) -> DataFrame:
+    """A profile for each ``user_id``. As in real user files, the address spans two lines."""
+    draws = Draws(seed, "user_id")
+    given_name = _word(draws, "given name", 2)
+    username = F.concat(F.lower(given_name), F.col("user_id"))
+    address = F.format_string(
+        "%d %s %s\n%s, %05d",
+        draws.between("house", 1, 999),
+        _word(draws, "street", 2),
+        draws.choice("street kind", STREET_KINDS),
+        _word(draws, "town", 3),
+        draws.between("postcode", 0, 99_999),
+    )
+    return ids.select(
+        "user_id",
+        username.alias("username"),
+        F.concat_ws(" ", given_name, _word(draws, "family name", 3)).alias("full_name"),
+        draws.choice("sex", SEXES).alias("sex"),
+        address.alias("address"),
+        F.concat_ws("@", username, draws.choice("mail domain", MAIL_DOMAINS)).alias("mail"),
+        draws.day("birthdate", *BIRTHDATES).alias("birthdate"),
+    )
+
+
+def items(ids: DataFrame, seed: int) -> DataFrame:
+    """A name, a price in whole tens and a category for each ``item_id``."""
+    draws = Draws(seed, "item_id")
+    words = draws.choice("style", STYLES), draws.choice("material", MATERIALS), draws.choice("good", GOODS)
+    return ids.select(
+        "item_id",
+        F.concat_ws(" ", *words).alias("item_name"),
+        shop_price(draws.between("price", *LIST_PRICES)).alias("price"),
+        draws.choice("category", CATEGORIES).alias("category"),
+    )
+
+
+def _word(draws: Draws, label: str, syllables: int) -> Column:
+    return F.initcap(F.concat(*(draws.choice(f"{label} {position}", SYLLABLES) for position in range(syllables))))

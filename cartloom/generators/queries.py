@@ -1,0 +1,41 @@
+"""Made-up data for the real users and items in a folder of shop tables, for test systems and load tests."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cartloom.generators import listings
+from cartloom.generators.activity import Activity
+from cartloom.settings import GENERATED_DAYS, SEED
+from cartloom.sources.shop import Shop
+
+
+def generated_users(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """A made-up profile for every account, so that a test system joins like the real one without personal data."""
+    return listings.users(Shop(spark, data_dir).users.select("user_id"), seed)
+
+
+def generated_items(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """A made-up name, price and category for every catalog id."""
+    return listings.items(Shop(spark, data_dir).items.select("item_id"), seed)
+
+
+def generated_ratings(spark: SparkSession, data_dir: str, rows_per_user: int = 25, seed: int = SEED) -> DataFrame:
+    """Made-up ratings of the catalog by the listed users."""
+    activity = _activity(spark, data_dir, seed)
+    return activity.ratings(rows_per_user * activity.users.count())
+
+
+def generated_action_log(spark: SparkSession, data_dir: str, rows_per_user: int = 15, seed: int = SEED) -> DataFrame:
+    """Made-up rows of the CSV event log for the listed users and items."""
+    activity = _activity(spark, data_dir, seed)
+    return activity.action_log(rows_per_user * activity.users.count())
+
+
+def generated_access_log(spark: SparkSession, data_dir: str, rows_per_user: int = 15, seed: int = SEED) -> DataFrame:
+    """Made-up lines of the raw access log for the listed users and items."""
+    activity = _activity(spark, data_dir, seed)
+    return activity.access_log(rows_per_user * activity.users.count())
+
+
+def _activity(spark: SparkSession, data_dir: str, seed: int) -> Activity:
+    shop = Shop(spark, data_dir)
+    return Activity(shop.users, shop.items, *GENERATED_DAYS, seed)

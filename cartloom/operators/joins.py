@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,39 +21,10 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def as_of_join(rows: DataFrame, facts: DataFrame, key: Sequence[str], position: str, span: int) -> DataFrame:
-    """Add to each row, as the struct ``fact``, the last fact of its key at or before its position.
+def with_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """Add aggregates over each row's whole ``key`` group.
 
-    ``position`` is a bigint column of both sides, unique per key in ``facts``; ``fact`` holds it
-    and the fact's other columns, and is null if no fact precedes the row.
-
-    Rows and facts are sorted together in stretches of ``span`` positions, so a busy key is spread
-    over many tasks. Each stretch is seeded with the last fact before it, which is found from one
-    summary row per stretch. Both inputs are read twice.
+    A window would bring a group together in one task. Here each task aggregates its own share
+    and the totals are joined back, at the price of reading ``rows`` twice.
     """
-    fact = F.struct(position, *(name for name in facts.columns if name not in (*key, position)))
-    merged = (
-        rows.withColumn("_is_row", F.lit(True))
-        .unionByName(facts.select(*key, position, fact.alias("fact")), allowMissingColumns=True)
-        .withColumn("_stretch", F.floor(F.col(position) / span))
-    )
-    earlier_stretches = Window.partitionBy(*key).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    seeds = (
-        merged.groupBy(*key, "_stretch")
-        .agg(F.max("fact").alias("fact"), F.max("_is_row").alias("_has_rows"))
-        .withColumn("fact", F.max("fact").over(earlier_stretches))
-        .where(F.col("_has_rows") & F.col("fact").isNotNull())
-        .drop("_has_rows")
-    )
-    # Nulls sort first: the seed leads its stretch, and a fact comes before the rows at its position.
-    so_far = (
-        Window.partitionBy(F.struct(*key, "_stretch"))
-        .orderBy(position, "_is_row")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        merged.unionByName(seeds, allowMissingColumns=True)
-        .withColumn("fact", F.last("fact", ignorenulls=True).over(so_far))
-        .where("_is_row")
-        .select(*rows.columns, "fact")
-    )
+    return lookup(rows, rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items())), key, "inner")

@@ -5,8 +5,6 @@ the others. Two exact measures deal with it; neither drops a row:
 
 * A large group is cut into blocks, and each pair of blocks is joined under a key of its own.
 * Where a pair must share several groups to matter, the largest groups are never expanded at all.
-
-Inputs are read several times, so callers pass materialized rows.
 """
 
 import math
@@ -16,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.operators.joins import lookup
+from cartloom.operators.rows import each_of
 from cartloom.session import shuffle_width
 from cartloom.storage.scratch import materialize
 
@@ -36,6 +35,7 @@ def pairs_within(
     ``members`` has one row per group and member. Every column but the group's comes back twice,
     with the suffixes 1 and 2; ``where`` may use those names to discard pairs as they are formed.
     """
+    members = materialize(members)
     described = [name for name in members.columns if name not in group]
     first, second = (members.withColumnsRenamed({name: f"{name}{side}" for name in described}) for side in (1, 2))
     ordered = F.col(f"{member}1") < F.col(f"{member}2")
@@ -50,7 +50,10 @@ def pairs_between(
     where: Column,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """Each left row with each right row of its group that meets ``where``. Other names must differ."""
+    """Each left row with each right row of its group that meets ``where``.
+
+    The two sides' other column names must differ. Both are read twice, so they should be stored rows.
+    """
     sides = left.select(*group, F.lit(True).alias("_is_left")).union(right.select(*group, F.lit(False)))
     sizes = sides.groupBy(*group).agg(
         F.count_if("_is_left").alias("_left_size"), F.count_if(~F.col("_is_left")).alias("_right_size")
@@ -69,46 +72,72 @@ def overlaps(
 ) -> DataFrame:
     """The pairs of members that share at least ``min_shared`` groups.
 
-    Returns both members, ``shared`` and ``product``, the sum of the products of their weights
-    over the shared groups.
+    Returns both members, ``shared`` and, given a ``weight`` column, the sum over the shared groups
+    of the weights' ``product``. Any further column must describe the member, and comes back for both.
     """
-    members = members.withColumn("_weight", F.col(weight) if weight else F.lit(1))
-    rest, held = hold_out_largest(members, group, member, min_shared - 1, F.col("_weight"), block_size)
-    identity = [f"{name}{side}" for name in (member, *held) for side in (1, 2)]
+    described = [name for name in members.columns if name not in (group, weight)]
+    rest, held = hold_out_largest(members, group, member, min_shared - 1, weight, block_size)
     held_products = [F.col(f"{name}1") * F.col(f"{name}2") for name in held]
     shared = sum((product.isNotNull().cast("int") for product in held_products), F.count("*"))
-    product = sum(map(F.zeroifnull, held_products), F.sum(F.col("_weight1") * F.col("_weight2")))
+    totals = {"shared": shared}
+    if weight:
+        totals["product"] = sum(map(F.zeroifnull, held_products), F.sum(F.col(f"{weight}1") * F.col(f"{weight}2")))
     return (
         pairs_within(rest, [group], member, where, block_size)
-        .groupBy(*identity)
-        .agg(shared.alias("shared"), product.alias("product"))
+        .groupBy(*_on_both_sides([*described, *held]))
+        .agg(*(total.alias(name) for name, total in totals.items()))
         .where(F.col("shared") >= min_shared)
-        .select(f"{member}1", f"{member}2", "shared", "product")
+        .select(*_on_both_sides(described), *totals)
     )
 
 
+def count_shared(candidates: DataFrame, members: DataFrame, group: str, member: str) -> DataFrame:
+    """Count exactly how many groups each candidate pair shares, as ``shared``.
+
+    ``candidates`` has both members and their numbers of groups, ``size1`` and ``size2``. Only the
+    groups of the member with fewer are looked up, so a very popular member costs nothing extra.
+    """
+    first, second = F.col(f"{member}1"), F.col(f"{member}2")
+    first_is_smaller = F.col("size1") <= F.col("size2")
+    pair = _on_both_sides([member, "size"])
+    memberships = members.select(group, member)
+    smaller = candidates.select(*pair, F.when(first_is_smaller, first).otherwise(second).alias(member))
+    probes = lookup(smaller, memberships, member, "inner")
+    probes = probes.withColumn(member, F.when(first_is_smaller, second).otherwise(first))
+    return lookup(probes, memberships, [group, member], "left_semi").groupBy(*pair).agg(F.count("*").alias("shared"))
+
+
+def both_directions(pairs: DataFrame, ends: tuple[str, str], names: tuple[str, str]) -> DataFrame:
+    """Each pair twice, its ``ends`` once in either order under the new ``names``."""
+    first, second = map(F.col, ends)
+    others = [name for name in pairs.columns if name not in ends]
+    return pairs.select(each_of(names, [(first, second), (second, first)]), *others)
+
+
 def hold_out_largest(
     members: DataFrame,
     group: str,
     member: str,
     count: int,
-    weight: Column,
+    weight: str | None = None,
     block_size: int = BLOCK_SIZE,
 ) -> tuple[DataFrame, list[str]]:
     """Turn up to ``count`` oversized groups from rows into columns.
 
     Members that share more than ``count`` groups also meet in a group that is left, so the
     largest groups need not be expanded to find them. Returns the other groups' rows and the new
-    columns' names; each column gives the member's weight in one held-out group, or null.
+    columns' names; each gives the member's weight (or 1) in one held-out group, null if it is not in it.
     """
+    members = materialize(members)
     largest = largest_groups(members, group, count, block_size)
     if not largest:
         return members, []
     columns = {f"_held{position}_": value for position, value in enumerate(largest)}
     is_held = F.col(group).isin(largest)
-    weights = [F.max(F.when(F.col(group) == value, weight)).alias(name) for name, value in columns.items()]
+    amount = F.col(weight) if weight else F.lit(1)
+    weights = [F.max(F.when(F.col(group) == value, amount)).alias(name) for name, value in columns.items()]
     held = members.where(is_held).groupBy(member).agg(*weights)
-    return materialize(lookup(members.where(~is_held), held, member)), list(columns)
+    return lookup(members.where(~is_held), held, member), list(columns)
 
 
 def largest_groups(members: DataFrame, group: str, count: int, block_size: int = BLOCK_SIZE) -> list:
@@ -117,6 +146,10 @@ def largest_groups(members: DataFrame, group: str, count: int, block_size: int =
     return [row[0] for row in oversized.orderBy(F.desc("count"), group).take(count)]
 
 
+def _on_both_sides(names: Sequence[str]) -> list[str]:
+    return [f"{name}{side}" for name in names for side in (1, 2)]
+
+
 def _blocked_join(
     left: DataFrame, right: DataFrame, group: Sequence[str], sizes: DataFrame, where: Column, block_size: int
 ) -> DataFrame:

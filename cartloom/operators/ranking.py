@@ -19,6 +19,12 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str],
     return rows.withColumn("rank_no", rank_no).where(F.col("rank_no") <= k)
 
 
+def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """The row of each key with the greatest ``version`` columns, null counting as the least."""
+    others = [name for name in rows.columns if name not in (*key, *version)]
+    return rows.groupBy(*key).agg(F.max(F.struct(*version, *others)).alias("_row")).select(*key, "_row.*")
+
+
 def ranked_columns(value: str, prefix: str, k: int) -> list[Column]:
     """Aggregates that lay a group's ``top_k`` rows side by side, null where there are fewer."""
     return [
@@ -27,6 +33,11 @@ def ranked_columns(value: str, prefix: str, k: int) -> list[Column]:
     ]
 
 
+def ranked_list(value: str) -> Column:
+    """Aggregate: the values of a group's ``top_k`` rows as an array, best first."""
+    return F.sort_array(F.collect_list(F.struct("rank_no", value)))[value]
+
+
 def running_totals(
     rows: DataFrame,
     order: Sequence[Column | str],

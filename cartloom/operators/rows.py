@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -30,3 +30,8 @@ def each_of(names: Sequence[str], tuples: Iterable[Sequence]) -> Column:
     """A generator for ``select`` that repeats a row once per tuple of literals or columns."""
     structs = [F.struct(*(F.lit(value).alias(name) for name, value in zip(names, values))) for values in tuples]
     return F.inline(F.array(*structs))
+
+
+def constant_rows(spark: SparkSession, names: Sequence[str], tuples: Iterable[Sequence]) -> DataFrame:
+    """A table of a few literal rows. Unlike ``createDataFrame``, it needs no Python on the executors."""
+    return spark.range(1, numPartitions=1).select(each_of(names, tuples))

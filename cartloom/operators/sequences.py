@@ -1,10 +1,12 @@
-"""Visits and steps in each user's stream of events.
+"""What follows what in each user's stream of events.
 
 A robot account may send a large share of all events, so no user's events are sorted in one task.
 They are first summarized per time slot; a user has at most one summary per slot of the calendar,
 however many events there are.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,3 +53,37 @@ def item_steps(actions: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
         .where(F.col("from_item") != F.col("item_id"))
         .select("user_id", "from_item", F.col("item_id").alias("to_item"))
     )
+
+
+def with_nearest(moments: DataFrame, key: Sequence[str], fact: str, reach: int, name: str) -> DataFrame:
+    """An as-of join within one table: add each moment's nearest non-null ``fact`` as ``name``.
+
+    ``moments`` has one row per key and ``second``. The search starts at the moment itself and
+    goes ``reach`` seconds ahead, or back if that is negative, the far end included.
+
+    Time is cut into slots as long as the reach, and each fact is copied to the one other slot
+    that can see it. However busy a key is, at most two slots' seconds are sorted together.
+    """
+    position = -F.col("second") if reach > 0 else F.col("second")
+    has_fact = F.col(fact).isNotNull()
+    copies = moments.withColumn("_copy", F.explode(F.sequence(F.lit(0), has_fact.cast("int"))))
+    slot = F.floor(position / abs(reach)) + F.col("_copy")
+    so_far = Window.partitionBy(*key, slot).orderBy(position).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_fact = F.last(F.when(has_fact, F.struct("second", fact)), ignorenulls=True).over(so_far)
+    in_reach = F.abs(F.col("second") - F.col("_last.second")) <= abs(reach)
+    return (
+        copies.withColumn("_last", last_fact)
+        .where(F.col("_copy") == 0)
+        .select(*moments.columns, F.when(in_reach, F.col("_last")[fact]).alias(name))
+    )
+
+
+def with_sum_ahead(moments: DataFrame, key: Sequence[str], amount: str, seconds: int, name: str) -> DataFrame:
+    """Add, as ``name``, the sum of ``amount`` over the span of ``seconds`` that starts at each moment.
+
+    ``moments`` has one row per key and ``second``. Slots are used as in ``with_nearest``.
+    """
+    copies = moments.withColumn("_copy", F.explode(F.lit([0, 1])))
+    slot = F.floor(F.col("second") / seconds) - F.col("_copy")
+    span = Window.partitionBy(*key, slot).orderBy("second").rangeBetween(Window.currentRow, seconds - 1)
+    return copies.withColumn(name, F.sum(amount).over(span)).where(F.col("_copy") == 0).drop("_copy")

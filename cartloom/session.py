@@ -4,8 +4,11 @@ No result depends on these settings: every job also runs on a session that the c
 The master, memory and shuffle width are left to ``spark-submit``.
 """
 
-from collections.abc import Mapping
+import contextvars
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -26,3 +29,13 @@ def build_session(app_name: str = "cartloom", settings: Mapping[str, str] | None
 def shuffle_width(spark: SparkSession) -> int:
     """The number of shuffle partitions that the session is configured with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Submit independent Spark jobs together, so that one's last tasks do not leave the cluster idle.
+
+    Returns the steps' results. If one fails, its error is raised once all of them have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

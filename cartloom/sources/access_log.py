@@ -10,6 +10,8 @@ Any other line is *malformed*. A search term may hold spaces, so the fields afte
 are counted from the protocol token instead of from the start of the line.
 """
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,53 +31,31 @@ def is_event() -> Column:
     return F.col("raw_line").rlike(_EVENT)
 
 
+def has_status(first: int) -> Column:
+    """Whether the event's status is in the class of a hundred that starts at ``first``, such as 500."""
+    return F.col("http_status").between(first, first + 99)
+
+
 def parse_events(lines: DataFrame) -> DataFrame:
     """The events among ``raw_line`` rows, each with all the fields of ``with_fields``."""
     return with_fields(lines.where(is_event()))
 
 
+def parse_action(lines: DataFrame, action: str) -> DataFrame:
+    """The events of one action. A plain text search spares most other lines the parsing."""
+    return parse_events(lines.where(F.col("raw_line").contains(f" {action}"))).where(is_action(action))
+
+
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add every field of ``raw_line`` as a column; they mean something only where it is an event.
 
     A field that is absent or not of its form is null. Spark computes only the fields that a job
     goes on to use.
     """
-    token = [F.get("_tokens", position) for position in range(10)]
-    request, rest = F.col("_request"), F.col("_rest")
-    protocol_at = F.instr(rest, " HTTP/")
-    after_protocol = F.when(protocol_at > 0, F.split(F.substr(rest, protocol_at + 1), " ", 7))
-    status, size, referrer, server, path, agent = (F.get("_response", position) for position in range(1, 7))
-    term = F.concat_ws("", F.substr(request, F.lit(len(SEARCH_PREFIX) + 1)), F.left(rest, protocol_at - 1))
-    fields = {
-        "client_host": token[0],
-        "event_time": bracketed_time(F.col("_time")),
-        "local_hour": F.substring("_time", 14, 2).try_cast("int"),
-        "preference": token[5].try_cast("int"),
-        "user_id": token[6].try_cast("bigint"),
-        "http_method": token[7],
-        "action_type": F.regexp_extract(request, r"\A[A-Za-z0-9_]*", 0),
-        "item_id": number(F.regexp_extract(request, "item_id=([0-9]+)", 1)),
-        "quantity": small_number(F.regexp_extract(request, "quantity=([0-9]+)", 1)),
-        "search_term": F.when(request.startswith(SEARCH_PREFIX), term),
-        "http_status": small_number(status),
-        "response_size": small_number(size),
-        "referrer": referrer,
-        "server_name": server,
-        "url_path": path,
-        "user_agent": agent,
-    }
-    pieces = {
-        "_time": F.concat_ws(" ", token[3], token[4]),
-        "_request": token[8],
-        "_rest": F.concat(F.lit(" "), token[9]),
-    }
-    return (
-        lines.withColumn("_tokens", F.split("raw_line", " ", 10))
-        .withColumns(pieces)
-        .withColumn("_response", after_protocol)
-        .withColumns(fields)
-        .drop("_tokens", "_response", *pieces)
-    )
+    parsed = lines
+    for columns in _parsing_steps():
+        parsed = parsed.withColumns(columns)
+    return parsed.select(*lines.columns, *_parsing_steps()[-1])
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -116,3 +96,40 @@ def render_lines(events: DataFrame) -> DataFrame:
         *map(field, RESPONSE_FIELDS),
     )
     return events.select(line.alias("raw_line"))
+
+
+@functools.cache
+def _parsing_steps() -> list[dict[str, Column]]:
+    """Columns that build on those of the step before; the last step gives the event's fields."""
+    token = [F.get("_tokens", position) for position in range(10)]
+    request, rest = F.col("_request"), F.col("_rest")
+    protocol_at = F.instr(rest, " HTTP/")
+    status, size, referrer, server, path, agent = (F.get("_response", position) for position in range(1, 7))
+    term = F.concat_ws("", F.substr(request, F.lit(len(SEARCH_PREFIX) + 1)), F.left(rest, protocol_at - 1))
+    return [
+        {"_tokens": F.split("raw_line", " ", 10)},
+        {"_time": F.concat_ws(" ", token[3], token[4]), "_request": token[8], "_rest": F.concat(F.lit(" "), token[9])},
+        {
+            "_item": F.regexp_extract(request, "item_id=([0-9]+)", 1),
+            "_quantity": F.regexp_extract(request, "quantity=([0-9]+)", 1),
+            "_response": F.when(protocol_at > 0, F.split(F.substr(rest, protocol_at + 1), " ", 7)),
+        },
+        {
+            "client_host": token[0],
+            "event_time": bracketed_time(F.col("_time")),
+            "local_hour": F.substring("_time", 14, 2).try_cast("int"),
+            "preference": token[5].try_cast("int"),
+            "user_id": token[6].try_cast("bigint"),
+            "http_method": token[7],
+            "action_type": F.regexp_extract(request, r"\A[A-Za-z0-9_]*", 0),
+            "item_id": number(F.col("_item")),
+            "quantity": small_number(F.col("_quantity")),
+            "search_term": F.when(request.startswith(SEARCH_PREFIX), term),
+            "http_status": small_number(status),
+            "response_size": small_number(size),
+            "referrer": referrer,
+            "server_name": server,
+            "url_path": path,
+            "user_agent": agent,
+        },
+    ]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartloom.functions.text import empty_to_null
 from cartloom.functions.times import clock_time, iso_date, midnight
 from cartloom.sources import files
 
@@ -36,3 +37,14 @@ def parse_actions(rows: DataFrame) -> DataFrame:
     text = F.col("logged_at")
     timed = rows.withColumn("event_time", F.coalesce(clock_time(text), midnight(iso_date(text))))
     return timed.withColumn("has_clock_time", F.when(F.col("event_time").isNotNull(), text.contains(":")))
+
+
+def valid_actions(rows: DataFrame) -> DataFrame:
+    """The rows that have a user, with their times parsed and with null in place of empty text."""
+    texts = {name: empty_to_null(F.col(name)) for name in ("action_type", "access_path")}
+    return parse_actions(rows.where(F.col("user_id").isNotNull())).withColumns(texts)
+
+
+def rows_without_user(rows: DataFrame) -> DataFrame:
+    """The rows that ``valid_actions`` leaves out; header lines in the middle of a file are among them."""
+    return rows.where(F.col("user_id").isNull())

@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 CSV_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def with_file_date(rows: DataFrame) -> DataFrame:
+    """The rows with a ``file_date`` column, which is null if their files were not in daily folders."""
+    return rows if "file_date" in rows.columns else rows.withColumn("file_date", F.lit(None).cast("date"))
+
+
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """One ``raw_line`` per line, empty lines included. LF and CRLF line ends are both accepted."""
-    return spark.read.text(location).withColumnRenamed("value", "raw_line")
+    """One ``raw_line`` per line, empty lines included. LF and CRLF end a line; a lone CR does not."""
+    return _as_raw_lines(spark.read.text(location, lineSep="\n"))
 
 
 def stream_lines(spark: SparkSession, folder: str, options: dict | None = None) -> DataFrame:
     """The ``raw_line`` and ``file_date`` of text files as they land in a folder's daily subfolders."""
     reader = spark.readStream.schema("value string, file_date date").options(**(options or {}))
-    return reader.text(folder).withColumnRenamed("value", "raw_line")
+    return _as_raw_lines(reader.text(folder, lineSep="\n"))
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
@@ -52,3 +57,9 @@ def read_csv_records(spark: SparkSession, location: str) -> DataFrame:
 def write_csv(rows: DataFrame, folder: str, header: Sequence[str]) -> None:
     """Replace a folder's files with UTF-8 CSV files, each under ``header``. Null is an empty field."""
     rows.toDF(*header).write.options(**CSV_DIALECT).csv(folder, mode="overwrite", header=True, emptyValue="")
+
+
+def _as_raw_lines(rows: DataFrame) -> DataFrame:
+    line = F.col("value")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return rows.withColumn("raw_line", without_return).drop("value")

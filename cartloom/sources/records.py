@@ -14,7 +14,9 @@ from cartloom.functions.text import NUMBER, empty_to_null, matches, number, smal
 from cartloom.functions.times import iso_date
 from cartloom.sources import files
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
+FIRST_ID = 100001
+
+CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
 _READERS = {
     "bigint": number,
     "int": lambda text: small_number(text, signed=True),
@@ -62,7 +64,7 @@ class RecordFormat:
         return records.where(~self._is_valid())
 
     def _is_valid(self) -> Column:
-        return matches(F.col("raw_record"), f'(?:{NUMBER}|"{NUMBER}")(?:,{_FIELD}){{{len(self.header) - 1}}}')
+        return matches(F.col("raw_record"), f'(?:{NUMBER}|"{NUMBER}")(?:,{CSV_FIELD}){{{len(self.header) - 1}}}')
 
 
 USERS = RecordFormat(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartloom.functions.actions import BUY
 from cartloom.sources import access_log, action_log, ratings, records
 from cartloom.storage import paths
 
@@ -36,6 +37,11 @@ class Shop:
         """The parsed events of the raw access log."""
         return access_log.parse_events(self.table("access_log"))
 
+    @property
+    def purchases(self) -> DataFrame:
+        """The Buy events of the raw access log."""
+        return access_log.parse_action(self.table("access_log"), BUY)
+
     @property
     def actions(self) -> DataFrame:
         """The rows of the CSV event log, with their times parsed."""

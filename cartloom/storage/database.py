@@ -1,5 +1,6 @@
 """Tables in a relational database, over JDBC."""
 
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -31,6 +32,7 @@ class Database:
         self.url = url
         self.connections = connections
         self._options = {"batchsize": "10000", "fetchsize": "10000", **(options or {})}
+        self._one_table_at_a_time = threading.Lock()
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database":
@@ -74,15 +76,19 @@ class Database:
         """
         staging = f"{table.name}_{uuid.uuid4().hex[:8]}"
         options = {**self._options, "numPartitions": str(self.connections)}
-        try:
-            with temporary_results(self.spark):
-                rows = materialize(rows.select(*table.columns))
-                rows.write.jdbc(self.url, staging, properties=options)
-                self._swap_in(staging, table, expected_rows=rows.count())
-        finally:
-            if self.exists(Table(staging, table.schema)):
-                with self._transaction() as connection:
-                    connection.createStatement().execute(f"DROP TABLE {staging}")
+        with temporary_results(self.spark):
+            rows = materialize(rows.select(*table.columns))
+            with self._one_table_at_a_time:
+                try:
+                    rows.write.jdbc(self.url, staging, properties=options)
+                    self._swap_in(staging, table, expected_rows=rows.count())
+                finally:
+                    self._discard(Table(staging, table.schema))
+
+    def _discard(self, staging: Table) -> None:
+        if self.exists(staging):
+            with self._transaction() as connection:
+                connection.createStatement().execute(f"DROP TABLE {staging.name}")
 
     def _swap_in(self, staging: str, table: Table, expected_rows: int) -> None:
         replaces_old = self.exists(table)

@@ -20,8 +20,7 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def first_match(spark: SparkSession, pattern: str) -> str | None:
-    """The name of the first file or folder that matches a glob pattern."""
-    file_system, path = resolve(spark, pattern)
-    found = file_system.globStatus(path)
-    return found[0].getPath().getName() if found else None
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if it does not exist."""
+    file_system, path = resolve(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(path)] if file_system.exists(path) else []

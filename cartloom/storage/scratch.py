@@ -7,6 +7,7 @@ others when the application ends.
 
 import tempfile
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -18,6 +19,7 @@ from cartloom.storage import paths
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
@@ -47,11 +49,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, keep them as Parquet and return them without their lineage.
 
     Compared with ``DataFrame.checkpoint``, later steps read only the columns they need, and Spark
-    knows the result's true size when it decides whether to broadcast it.
+    knows the result's true size when it decides whether to broadcast it. Rows that this function
+    returned before are returned as they are.
     """
+    if rows in _materialized:
+        return rows
     location = new_folder(rows.sparkSession, "rows")
     rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(location)
+    _materialized.add(stored)
+    return stored
 
 
 @contextmanager

@@ -11,6 +11,7 @@ from cartloom.storage.table import Table
 
 DEFAULT_BUCKETS = 8
 _BUCKET_PREFIX = "bucket_of_"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Warehouse:
@@ -19,6 +20,8 @@ class Warehouse:
     A table with a key but no partition columns is split into ``buckets`` folders by a hash of
     the key, so that a merge rewrites only the folders that it changes. The folders' names record
     their number, and an existing table keeps the number that it was created with.
+
+    Partitions are named by the text of the table's first partition column, such as ``"2024-03-08"``.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
@@ -27,7 +30,7 @@ class Warehouse:
         self.buckets = buckets
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None) -> "Warehouse":
+    def at(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
         """The warehouse at ``root`` or, without one, an empty one that lasts as long as the application."""
         return cls(spark, root or new_folder(spark, "warehouse"))
 
@@ -39,88 +42,87 @@ class Warehouse:
         """Whether ``replace`` has written the table to the end. A half-written table does not count."""
         return paths.exists(self.spark, paths.join(self.location(table), "_SUCCESS"))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if it has never been written."""
-        return self._stored(table).select(*table.columns)
+    def partitions(self, table: Table) -> list[str]:
+        """The partitions that the table has."""
+        return sorted(self._folders(table))
+
+    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table's rows; none if it has never been written. Other ``partitions`` are not even listed."""
+        location = self.location(table)
+        if partitions is None:
+            folders = [location] if paths.exists(self.spark, location) else []
+        else:
+            folders = [paths.join(location, name) for value, name in self._folders(table).items() if value in partitions]
+        reader = self.spark.read.schema(table.schema)
+        return (reader.option("basePath", location) if folders else reader).parquet(*folders).select(*table.columns)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's only contents. They must not be read from this table."""
-        self._write(table, self._laid_out(table, rows), "static")
+        self._write(table, rows, "static")
 
-    def replace_partitions(self, table: Table, rows: DataFrame, covering: Collection = ()) -> None:
-        """Replace the partitions that ``rows`` fall in and leave the others alone.
+    def replace_partitions(self, table: Table, rows: DataFrame, covering: Collection[str] = ()) -> None:
+        """Replace the innermost partitions that ``rows`` fall in and leave the others alone.
 
         Spark swaps the new files in only after every task has succeeded, so ``rows`` may be read
-        from this table. Partitions whose value is in ``covering`` are emptied if they get no row.
-        """
-        self._rewrite(table, self._laid_out(table, rows), covering)
-
-    def upsert(self, table: Table, rows: DataFrame, delete: Column | None = None) -> list:
-        """Insert rows, or overwrite the stored rows with their keys; repeating it changes nothing.
-
-        Rows that meet ``delete`` remove their key instead. Only the partitions that hold one of
-        the keys are read and rewritten; their values are returned. A key must be unique in
-        ``rows``, free of nulls, and always fall in the same partition.
+        from this table. The partitions in ``covering`` are emptied if they get no row.
         """
-        (partition,) = self._partition_columns(table)
-        flagged = rows.select(*table.columns, F.lit(False if delete is None else delete).alias("_delete"))
-        with temporary_results(self.spark):
-            changes = materialize(self._with_bucket(table, flagged))
-            touched = partition_values(changes, partition)
-            if touched:
-                stored = self._stored(table).where(F.col(partition).isin(touched))
-                kept = stored.join(changes, list(table.key), "left_anti")
-                merged = kept.unionByName(changes.where(~F.col("_delete")).drop("_delete"))
-                self._rewrite(table, merged, covering=() if delete is None else touched)
-        return touched
-
-    def _rewrite(self, table: Table, rows: DataFrame, covering: Collection) -> None:
         if not covering:
             self._write(table, rows, "dynamic")
             return
-        (partition,) = self._partition_columns(table)
+        ((name, value),) = self._layout(table).items()
         with temporary_results(self.spark):
             rows = materialize(rows)
             self._write(table, rows, "dynamic")
-            for value in set(covering) - set(partition_values(rows, partition)):
-                folder = paths.join(self.location(table), f"{partition}={value}")
-                rows.drop(partition).limit(0).write.parquet(folder, mode="overwrite")
+            for emptied in set(covering) - set(partitions_of(rows, value)):
+                folder = paths.join(self.location(table), f"{name}={emptied}")
+                rows.select(*table.columns).drop(name).limit(0).write.parquet(folder, mode="overwrite")
+
+    def upsert(self, table: Table, rows: DataFrame, delete: Column | None = None) -> None:
+        """Insert rows, or overwrite the stored rows with their keys; repeating it changes nothing.
+
+        Rows that meet ``delete`` remove their key instead. Only the partitions that hold one of
+        the keys are read and rewritten. A key must be unique in ``rows``, free of nulls, and
+        always fall in the same partition.
+        """
+        (partition,) = self._layout(table).values()
+        with temporary_results(self.spark):
+            changes = materialize(rows)
+            touched = partitions_of(changes, partition)
+            if not touched:
+                return
+            kept = self.read(table, touched).join(changes, list(table.key), "left_anti")
+            written = changes if delete is None else changes.where(~delete)
+            merged = kept.unionByName(written.select(*table.columns))
+            self.replace_partitions(table, merged, covering=() if delete is None else touched)
 
     def _write(self, table: Table, rows: DataFrame, overwrite_mode: str) -> None:
-        partitions = self._partition_columns(table)
-        if partitions:
+        layout = self._layout(table)
+        rows = rows.select(*table.columns)
+        if layout:
             # Rebalancing gathers small partitions into one file each and splits oversized ones.
-            rows = rows.hint("rebalance", *partitions)
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode).partitionBy(*partitions)
+            rows = rows.withColumns(layout).hint("rebalance", *layout)
+        writer = rows.write.option("partitionOverwriteMode", overwrite_mode).partitionBy(*layout)
         writer.parquet(self.location(table), mode="overwrite")
 
-    def _stored(self, table: Table) -> DataFrame:
-        bucket = self._bucket_column(table)
-        reader = self.spark.read.schema(f"{table.schema}, {bucket} int" if bucket else table.schema)
-        location = self.location(table)
-        return reader.parquet(*([location] if paths.exists(self.spark, location) else []))
-
-    def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
-        return self._with_bucket(table, rows.select(*table.columns))
+    def _layout(self, table: Table) -> dict[str, Column]:
+        """The table's partition columns, each with its value for a row."""
+        if table.partition_by or not table.key:
+            return {name: F.col(name) for name in table.partition_by}
+        folder = next(iter(self._folders(table).values()), f"{_BUCKET_PREFIX}{self.buckets}=")
+        name = folder.partition("=")[0]
+        return {name: F.pmod(F.xxhash64(*table.key), F.lit(int(name.removeprefix(_BUCKET_PREFIX))))}
 
-    def _with_bucket(self, table: Table, rows: DataFrame) -> DataFrame:
-        bucket = self._bucket_column(table)
-        if not bucket:
-            return rows
-        count = int(bucket.removeprefix(_BUCKET_PREFIX))
-        return rows.withColumn(bucket, F.pmod(F.xxhash64(*table.key), F.lit(count)).cast("int"))
+    def _folders(self, table: Table) -> dict[str, str]:
+        return {name.partition("=")[2]: name for name in paths.names_in(self.spark, self.location(table)) if "=" in name}
 
-    def _partition_columns(self, table: Table) -> tuple[str, ...]:
-        bucket = self._bucket_column(table)
-        return (bucket,) if bucket else table.partition_by
 
-    def _bucket_column(self, table: Table) -> str | None:
-        if table.partition_by or not table.key:
-            return None
-        folder = paths.first_match(self.spark, paths.join(self.location(table), f"{_BUCKET_PREFIX}*"))
-        return folder.split("=")[0] if folder else f"{_BUCKET_PREFIX}{self.buckets}"
+def partitions_of(rows: DataFrame, value: Column | str) -> list[str]:
+    """The sorted partitions that rows fall in. There is one per folder, so the list is short."""
+    texts = rows.select(value).toDF("value").distinct().select(F.col("value").cast("string"))
+    return sorted(row.value or _NULL_PARTITION for row in texts.collect())
 
 
-def partition_values(rows: DataFrame, column: str) -> list:
-    """The sorted values of a non-null partition column: one per folder, so the list is short."""
-    return sorted(row[0] for row in rows.select(column).distinct().collect())
+def days_around(rows: DataFrame, day: str, before: int = 0, after: int = 0) -> list[str]:
+    """The daily partitions that rows fall in, and those up to so many days before and after them."""
+    days = rows.select(day).distinct().withColumn("offset", F.explode(F.lit(list(range(-before, after + 1)))))
+    return partitions_of(days, F.date_add(day, "offset"))
