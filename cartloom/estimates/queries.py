@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartloom.estimates import overlap, sketches
+from cartloom.estimates import similar_sets, sketches
 from cartloom.settings import SEED
 from cartloom.sources.shop import Shop
 from cartloom.storage.warehouse import Warehouse
@@ -27,9 +27,9 @@ def approx_response_size_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_item_neighbors(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The item pairs with strongly overlapping raters."""
-    return overlap.item_neighbors(Shop(spark, data_dir).ratings, seed)
+    return similar_sets.item_neighbors(Shop(spark, data_dir).ratings, seed)
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who rated nearly the same items, such as rings of accounts that rate together."""
-    return overlap.similar_users(Shop(spark, data_dir).ratings)
+    return similar_sets.similar_users(Shop(spark, data_dir).ratings)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartloom.functions.draws import Draws
 from cartloom.functions.numbers import SCORE_STEP
 from cartloom.operators.joins import with_totals
-from cartloom.operators.pairs import count_shared, overlaps
+from cartloom.operators.overlap import count_shared, overlaps
 from cartloom.operators.ranking import numbered
 from cartloom.recommend.neighbors import rated_sets
 from cartloom.storage.scratch import materialize
@@ -35,7 +35,7 @@ def item_neighbors(
     is_kept = Draws(seed, "user_id", "item").uniform("keep") < F.sqrt(expected_meetings / min_cosine / F.col("size"))
     comparable = F.least(size1, size2) / norms >= min_cosine
     meetings = _meetings(min_cosine, min_raters)
-    candidates = overlaps(raters.where(is_kept), "user_id", "item", meetings, where=comparable)
+    candidates = overlaps(raters.where(is_kept), "user_id", "item", F.col("shared") >= meetings, comparable)
     return (
         count_shared(candidates, raters, "user_id", "item")
         .withColumn("approx_cosine", F.col("shared") / norms)
@@ -54,13 +54,10 @@ def similar_users(ratings: DataFrame, min_jaccard: float = 0.6, min_items: int =
     rated = materialize(rated_sets(ratings, "user_id", min_items).withColumnRenamed("user_id", "user"))
     meetings, threshold = _meetings(min_jaccard, min_items), min_jaccard - SCORE_STEP
     ordered = numbered(with_totals(rated, "item_id", raters=F.count("*")), ["raters", "item_id"], "position", ["user"])
-    # The most that a set can share with another if this item is among their first few shared ones.
-    room = F.least("size", F.col("size") - F.col("position") + meetings)
-    early = ordered.select("user", "item_id", "size", room.alias("room")).where(F.col("room") >= threshold * F.col("size"))
-    both_sizes = F.col("size1") + F.col("size2")
-    has_room = F.least("room1", "room2") >= both_sizes * threshold / (1 + threshold)
-    candidates = overlaps(early, "item_id", "user", meetings, weight="room", where=has_room)
-    jaccard = F.col("shared") / (both_sizes - F.col("shared"))
+    early = ordered.where(F.col("position") <= (1 - threshold) * F.col("size") + meetings).select(*rated.columns)
+    comparable = F.least("size1", "size2") >= threshold * F.greatest("size1", "size2")
+    candidates = overlaps(early, "item_id", "user", F.col("shared") >= meetings, comparable)
+    jaccard = F.col("shared") / (F.col("size1") + F.col("size2") - F.col("shared"))
     return (
         count_shared(candidates, rated, "item_id", "user")
         .select("user1", "user2", F.col("shared").alias("shared_items"), jaccard.alias("jaccard"))

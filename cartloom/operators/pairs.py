@@ -1,14 +1,14 @@
 """Pairs of members that share a group, such as two items rated by one user.
 
-A group of ``d`` members has about ``d * d / 2`` pairs, so one very large group could outweigh all
-the others. Two exact measures deal with it; neither drops a row:
-
-* A large group is cut into blocks, and each pair of blocks is joined under a key of its own.
-* Where a pair must share several groups to matter, the largest groups are never expanded at all.
+A group of ``d`` members has about ``d * d / 2`` pairs. A large group is therefore cut into blocks,
+and each pair of blocks is joined under a key of its own, so that no task gets more than its share.
+``cartloom.operators.overlap`` builds on this, and avoids most pairs of the largest groups altogether.
 """
 
+import functools
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,38 +18,75 @@ from cartloom.operators.rows import each_of
 from cartloom.session import shuffle_width
 from cartloom.storage.scratch import materialize
 
-BLOCK_SIZE = 500
+BLOCK_SIZE_SETTING = "spark.cartloom.pairs.blockSize"
+DEFAULT_BLOCK_SIZE = 500
 PAIRS_PER_TASK = 10_000_000
 MAX_TASKS = 200_000
-
-
-def pairs_within(
-    members: DataFrame,
-    group: Sequence[str],
-    member: str,
-    where: Column | None = None,
-    block_size: int = BLOCK_SIZE,
-) -> DataFrame:
-    """Each two members of a group, the smaller first, for the caller to aggregate.
-
-    ``members`` has one row per group and member. Every column but the group's comes back twice,
-    with the suffixes 1 and 2; ``where`` may use those names to discard pairs as they are formed.
+# A group dominates if it alone has this share of all pairs, so there are never more than ten.
+DOMINANT_SHARE = 0.1
+
+
+class Groups:
+    """Rows with one ``member`` of one ``group`` each, stored because pairing reads them several times."""
+
+    def __init__(self, members: DataFrame, group: Sequence[str], member: str):
+        self.members = materialize(members)
+        self.group = list(group)
+        self.member = member
+
+    def pairs(self, where: Column | None = None) -> DataFrame:
+        """Each two members of a group, the smaller first, for the caller to aggregate.
+
+        Every column but the group's comes back twice, with the suffixes 1 and 2; ``where`` may use
+        those names to discard pairs as they are formed.
+        """
+        first, second = (as_side(self.members, side, self.group) for side in (1, 2))
+        return self._workload.join(first, second, in_order(self.member, where))
+
+    def dominant(self) -> list:
+        """The keys of the few groups that exceed a block and dominate the pairs, the largest first."""
+        (group,), workload = self.group, self._workload
+        limit = max(block_size(self.members), math.sqrt(DOMINANT_SHARE * workload.pair_count))
+        if workload.largest <= limit:
+            return []
+        found = workload.sizes.where(F.col("_left_size") > limit).select(-F.col("_left_size"), group)
+        return [key for _, key in sorted(found.collect())]
+
+    def hold_out(self, keys: Sequence, amounts: Sequence[str]) -> "HeldOut":
+        """Turn the groups with these keys from rows into columns of their members."""
+        if not keys:
+            return HeldOut(self, self.members.limit(0), [])
+        (group,), prefixes = self.group, [f"held{position}_" for position in range(len(keys))]
+        is_held = F.col(group).isin(*keys)
+        columns = [
+            F.max(F.when(F.col(group) == key, F.col(amount))).alias(prefix + amount)
+            for prefix, key in zip(prefixes, keys)
+            for amount in amounts
+        ]
+        held = materialize(self.members.where(is_held).groupBy(self.member).agg(*columns))
+        widened = lookup(self.members, held, self.member)
+        return HeldOut(Groups(widened.where(~is_held), self.group, self.member), widened.where(is_held), prefixes)
+
+    @functools.cached_property
+    def _workload(self) -> "_Workload":
+        size = F.count("*")
+        return _Workload(self.members.groupBy(*self.group).agg(size.alias("_left_size"), size.alias("_right_size")))
+
+
+@dataclass(frozen=True)
+class HeldOut:
+    """The ``rest`` of the groups, and the ``rows`` of those that were held out.
+
+    Both have a further column ``prefix + amount`` for each held-out group's prefix and each amount.
+    It gives the member's amount in that group, or null if the member is not in it.
     """
-    members = materialize(members)
-    described = [name for name in members.columns if name not in group]
-    first, second = (members.withColumnsRenamed({name: f"{name}{side}" for name in described}) for side in (1, 2))
-    ordered = F.col(f"{member}1") < F.col(f"{member}2")
-    sizes = members.groupBy(*group).agg(F.count("*").alias("_left_size"), F.count("*").alias("_right_size"))
-    return _blocked_join(first, second, group, sizes, ordered if where is None else ordered & where, block_size)
 
+    rest: Groups
+    rows: DataFrame
+    prefixes: list[str]
 
-def pairs_between(
-    left: DataFrame,
-    right: DataFrame,
-    group: Sequence[str],
-    where: Column,
-    block_size: int = BLOCK_SIZE,
-) -> DataFrame:
+
+def pairs_between(left: DataFrame, right: DataFrame, group: Sequence[str], where: Column) -> DataFrame:
     """Each left row with each right row of its group that meets ``where``.
 
     The two sides' other column names must differ. Both are read twice, so they should be stored rows.
@@ -58,53 +95,7 @@ def pairs_between(
     sizes = sides.groupBy(*group).agg(
         F.count_if("_is_left").alias("_left_size"), F.count_if(~F.col("_is_left")).alias("_right_size")
     )
-    return _blocked_join(left, right, group, sizes, where, block_size)
-
-
-def overlaps(
-    members: DataFrame,
-    group: str,
-    member: str,
-    min_shared: int,
-    weight: str | None = None,
-    where: Column | None = None,
-    block_size: int = BLOCK_SIZE,
-) -> DataFrame:
-    """The pairs of members that share at least ``min_shared`` groups.
-
-    Returns both members, ``shared`` and, given a ``weight`` column, the sum over the shared groups
-    of the weights' ``product``. Any further column must describe the member, and comes back for both.
-    """
-    described = [name for name in members.columns if name not in (group, weight)]
-    rest, held = hold_out_largest(members, group, member, min_shared - 1, weight, block_size)
-    held_products = [F.col(f"{name}1") * F.col(f"{name}2") for name in held]
-    shared = sum((product.isNotNull().cast("int") for product in held_products), F.count("*"))
-    totals = {"shared": shared}
-    if weight:
-        totals["product"] = sum(map(F.zeroifnull, held_products), F.sum(F.col(f"{weight}1") * F.col(f"{weight}2")))
-    return (
-        pairs_within(rest, [group], member, where, block_size)
-        .groupBy(*_on_both_sides([*described, *held]))
-        .agg(*(total.alias(name) for name, total in totals.items()))
-        .where(F.col("shared") >= min_shared)
-        .select(*_on_both_sides(described), *totals)
-    )
-
-
-def count_shared(candidates: DataFrame, members: DataFrame, group: str, member: str) -> DataFrame:
-    """Count exactly how many groups each candidate pair shares, as ``shared``.
-
-    ``candidates`` has both members and their numbers of groups, ``size1`` and ``size2``. Only the
-    groups of the member with fewer are looked up, so a very popular member costs nothing extra.
-    """
-    first, second = F.col(f"{member}1"), F.col(f"{member}2")
-    first_is_smaller = F.col("size1") <= F.col("size2")
-    pair = _on_both_sides([member, "size"])
-    memberships = members.select(group, member)
-    smaller = candidates.select(*pair, F.when(first_is_smaller, first).otherwise(second).alias(member))
-    probes = lookup(smaller, memberships, member, "inner")
-    probes = probes.withColumn(member, F.when(first_is_smaller, second).otherwise(first))
-    return lookup(probes, memberships, [group, member], "left_semi").groupBy(*pair).agg(F.count("*").alias("shared"))
+    return _Workload(sizes).join(left, right, where)
 
 
 def both_directions(pairs: DataFrame, ends: tuple[str, str], names: tuple[str, str]) -> DataFrame:
@@ -114,73 +105,60 @@ def both_directions(pairs: DataFrame, ends: tuple[str, str], names: tuple[str, s
     return pairs.select(each_of(names, [(first, second), (second, first)]), *others)
 
 
-def hold_out_largest(
-    members: DataFrame,
-    group: str,
-    member: str,
-    count: int,
-    weight: str | None = None,
-    block_size: int = BLOCK_SIZE,
-) -> tuple[DataFrame, list[str]]:
-    """Turn up to ``count`` oversized groups from rows into columns.
+def as_side(rows: DataFrame, side: int, group: Sequence[str]) -> DataFrame:
+    """The rows with the suffix 1 or 2 on every column but the group's."""
+    return rows.toDF(*(name if name in group else f"{name}{side}" for name in rows.columns))
 
-    Members that share more than ``count`` groups also meet in a group that is left, so the
-    largest groups need not be expanded to find them. Returns the other groups' rows and the new
-    columns' names; each gives the member's weight (or 1) in one held-out group, null if it is not in it.
-    """
-    members = materialize(members)
-    largest = largest_groups(members, group, count, block_size)
-    if not largest:
-        return members, []
-    columns = {f"_held{position}_": value for position, value in enumerate(largest)}
-    is_held = F.col(group).isin(largest)
-    amount = F.col(weight) if weight else F.lit(1)
-    weights = [F.max(F.when(F.col(group) == value, amount)).alias(name) for name, value in columns.items()]
-    held = members.where(is_held).groupBy(member).agg(*weights)
-    return lookup(members.where(~is_held), held, member), list(columns)
+
+def on_both_sides(names: Sequence[str]) -> list[str]:
+    """The names that these columns have in a pair."""
+    return [f"{name}{side}" for name in names for side in (1, 2)]
 
 
-def largest_groups(members: DataFrame, group: str, count: int, block_size: int = BLOCK_SIZE) -> list:
-    """The keys of up to ``count`` groups that do not fit one block, the largest first."""
-    oversized = members.groupBy(group).count().where(F.col("count") > block_size)
-    return [row[0] for row in oversized.orderBy(F.desc("count"), group).take(count)]
+def in_order(member: str, where: Column | None = None) -> Column:
+    """Whether a pair has its smaller member first, and meets ``where`` if that is given."""
+    ordered = F.col(f"{member}1") < F.col(f"{member}2")
+    return ordered if where is None else ordered & where
 
 
-def _on_both_sides(names: Sequence[str]) -> list[str]:
-    return [f"{name}{side}" for name in names for side in (1, 2)]
+def block_size(rows: DataFrame) -> int:
+    """How many members of a group are paired under one join key, in the session of these rows."""
+    return int(rows.sparkSession.conf.get(BLOCK_SIZE_SETTING, str(DEFAULT_BLOCK_SIZE)))
+
 
+class _Workload:
+    """Each group's ``_left_size`` and ``_right_size``, and the join that suits them."""
 
-def _blocked_join(
-    left: DataFrame, right: DataFrame, group: Sequence[str], sizes: DataFrame, where: Column, block_size: int
-) -> DataFrame:
-    left_size, right_size = F.col("_left_size"), F.col("_right_size")
-    sizes = sizes.where((left_size > 0) & (right_size > 0))
-    largest, pair_count = sizes.agg(
-        F.max(F.greatest(left_size, right_size)), F.sum(left_size.cast("double") * right_size)
-    ).first()
-    key = list(group)
-    if (largest or 0) > block_size:
-        grids = materialize(
-            sizes.where(F.greatest(left_size, right_size) > block_size).select(
-                *group,
-                F.ceil(left_size / block_size).alias("_left_blocks"),
-                F.ceil(right_size / block_size).alias("_right_blocks"),
+    def __init__(self, sizes: DataFrame):
+        self.group = sizes.columns[:-2]
+        self.sizes = sizes.where("_left_size > 0 AND _right_size > 0")
+        self.largest, self.pair_count = self.sizes.selectExpr(
+            "zeroifnull(max(greatest(_left_size, _right_size)))", "zeroifnull(sum(double(_left_size) * _right_size))"
+        ).first()
+
+    def join(self, left: DataFrame, right: DataFrame, where: Column) -> DataFrame:
+        key, size = list(self.group), block_size(left)
+        if self.largest > size:
+            grids = materialize(
+                self.sizes.where(F.greatest("_left_size", "_right_size") > size).select(
+                    *self.group,
+                    F.ceil(F.col("_left_size") / size).alias("_left_blocks"),
+                    F.ceil(F.col("_right_size") / size).alias("_right_blocks"),
+                )
             )
+            left = self._spread(left, grids, own="_left_block", other="_right_block")
+            right = self._spread(right, grids, own="_right_block", other="_left_block")
+            key += ["_left_block", "_right_block"]
+        # The join's output is far larger than its input, so its width follows the pairs, not the bytes read.
+        tasks = max(shuffle_width(left.sparkSession), min(math.ceil(self.pair_count / PAIRS_PER_TASK), MAX_TASKS))
+        joined = left.repartition(tasks, *key).join(right.repartition(tasks, *key).hint("merge"), key)
+        return joined.where(where).drop("_left_block", "_right_block")
+
+    def _spread(self, rows: DataFrame, grids: DataFrame, own: str, other: str) -> DataFrame:
+        """Put each row in one block of its own side, and repeat it for every block of the other side."""
+        own_blocks, other_blocks = (F.coalesce(f"{name}s", F.lit(1)) for name in (own, other))
+        return lookup(rows, grids, self.group).select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), own_blocks).alias(own),
+            F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(other),
         )
-        left = _spread_over_grid(left, grids, group, own="_left_block", other="_right_block")
-        right = _spread_over_grid(right, grids, group, own="_right_block", other="_left_block")
-        key += ["_left_block", "_right_block"]
-    # The join's output is far larger than its input, so its width follows the pairs, not the bytes read.
-    tasks = max(shuffle_width(left.sparkSession), min(math.ceil((pair_count or 0) / PAIRS_PER_TASK), MAX_TASKS))
-    joined = left.repartition(tasks, *key).join(right.repartition(tasks, *key).hint("merge"), key)
-    return joined.where(where).drop("_left_block", "_right_block")
-
-
-def _spread_over_grid(rows: DataFrame, grids: DataFrame, group: Sequence[str], own: str, other: str) -> DataFrame:
-    """Put each row in one block of its own side, and repeat it for every block of the other side."""
-    own_blocks, other_blocks = (F.coalesce(f"{name}s", F.lit(1)) for name in (own, other))
-    return lookup(rows, grids, group).select(
-        *rows.columns,
-        F.pmod(F.xxhash64(*rows.columns), own_blocks).alias(own),
-        F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(other),
-    )

@@ -8,8 +8,8 @@ differ are written.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.recommend.lists import partner_lists
-from cartloom.recommend.similarity import DEFAULT_THRESHOLDS, Thresholds, item_visits, similar_pairs
+from cartloom.recommend.lists import best_partners, partner_lists
+from cartloom.recommend.similarity import DEFAULT_THRESHOLDS, Thresholds, item_visits
 from cartloom.storage.scratch import materialize
 from cartloom.storage.table import Table
 from cartloom.storage.warehouse import Warehouse
@@ -24,7 +24,7 @@ def rebuild(
     log: DataFrame, ratings: DataFrame, warehouse: Warehouse, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> None:
     """Replace the stored lists with those of a whole parsed log."""
-    warehouse.replace(PARTNER_LISTS, partner_lists(similar_pairs(item_visits(log), ratings, thresholds)))
+    warehouse.replace(PARTNER_LISTS, partner_lists(best_partners(item_visits(log), ratings, thresholds)))
 
 
 def refresh(
@@ -37,7 +37,7 @@ def refresh(
     daily = item_visits(new_log, "file_date").groupBy("user_id", "item_id", "file_date")
     warehouse.replace_partitions(DAILY_INTEREST, daily.agg(F.sum("tenths").alias("tenths")))
 
-    current = partner_lists(similar_pairs(warehouse.read(DAILY_INTEREST), ratings, thresholds))
+    current = partner_lists(best_partners(warehouse.read(DAILY_INTEREST), ratings, thresholds))
     stored = warehouse.read(PARTNER_LISTS).toDF("item_id", "old_partners")
     old, new = F.col("old_partners"), F.col("partners")
     changes = materialize(stored.join(current, "item_id", "full").where(~old.eqNullSafe(new)))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.actions import BUY, is_action
 from cartloom.operators.joins import lookup, with_totals
-from cartloom.operators.pairs import BLOCK_SIZE, hold_out_largest, overlaps, pairs_within
+from cartloom.operators.overlap import overlaps
+from cartloom.operators.pairs import Groups
 from cartloom.operators.rows import each_of, having
 from cartloom.storage.scratch import materialize
 
@@ -31,27 +32,28 @@ def association_rules(log: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFra
     basket_count = contents.agg(F.count_distinct("user_id")).scalar()
     confidence = F.col("both_count") / F.col("support")
     return (
-        overlaps(_frequent_items(contents, min_baskets), "user_id", "item_id", min_baskets)
+        overlaps(_frequent_items(contents, min_baskets), "user_id", "item_id", F.col("shared") >= min_baskets)
         .select(directions, F.col("shared").alias("both_count"))
         .withColumns({"confidence": confidence, "lift": confidence / (F.col("also_support") / basket_count)})
         .drop("support", "also_support")
     )
 
 
-def frequent_itemsets(
-    log: DataFrame, min_baskets: int = MIN_BASKETS, max_size: int = 4, block_size: int = BLOCK_SIZE
-) -> DataFrame:
+def frequent_itemsets(log: DataFrame, min_baskets: int = MIN_BASKETS, max_size: int = 4) -> DataFrame:
     """The sets of two to ``max_size`` items that lie wholly in at least ``min_baskets`` baskets.
 
     Sets grow by one item per pass. Within a basket, two frequent sets that differ only in their
-    last item make a candidate, so a basket's infrequent subsets are never listed. The largest
-    baskets make no candidates at all: they are counted through flags on their items.
+    last item make a candidate, so a basket's infrequent subsets are never listed. Dominant
+    baskets make no candidates at all, as long as they are too few to make a set frequent on their
+    own: they are counted through flags on their items.
     """
-    contents = _frequent_items(baskets(log), min_baskets).select("user_id", F.col("item_id").alias("last"))
-    occurrences, flags = hold_out_largest(contents, "user_id", "last", min_baskets - 1, block_size=block_size)
+    contents = _frequent_items(baskets(log), min_baskets).selectExpr("user_id", "item_id AS last", "1 AS flag")
+    groups = Groups(contents, ["user_id"], "last")
+    held = groups.hold_out(groups.dominant()[: min_baskets - 1], ["flag"])
+    occurrences, flags = held.rest, [f"{basket}flag" for basket in held.prefixes]
     prefix, found = [], []
     for size in range(2, max_size + 1):
-        candidates = pairs_within(occurrences, ["user_id", *prefix], "last", block_size=block_size).select(
+        candidates = occurrences.pairs().select(
             "user_id",
             *prefix,
             F.col("last1").alias(f"item{size - 1}"),
@@ -64,7 +66,8 @@ def frequent_itemsets(
         frequent = candidates.groupBy(*items, *flags).agg(basket_count).where(F.col("basket_count") >= min_baskets)
         if size < max_size:
             frequent = materialize(frequent)
-            occurrences = lookup(candidates, frequent.select(*items), items, "left_semi")
+            survivors = lookup(candidates, frequent.select(*items), items, "left_semi")
+            occurrences = Groups(survivors, ["user_id", *prefix], "last")
         found.append(frequent.select(F.array(*items).alias("item_ids"), F.lit(size).alias("set_size"), "basket_count"))
     return reduce(DataFrame.union, found)
 

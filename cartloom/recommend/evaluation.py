@@ -49,12 +49,11 @@ def threshold_sweep(
     return constant_rows(visits.sparkSession, settings, combinations).join(totals, list(settings), "left").fillna(0)
 
 
-def coverage(pairs: DataFrame, items: DataFrame) -> DataFrame:
+def coverage(partners: DataFrame, items: DataFrame) -> DataFrame:
     """Per catalog category: its items, those that have partners and those that are in some item's list."""
     roles = each_of(("item_id", "has_list"), [(F.col("item_id"), True), (F.col("similar_item_id"), False)])
     involved = (
-        best_partners(pairs)
-        .select(roles)
+        partners.select(roles)
         .groupBy("item_id")
         .agg(F.bool_or("has_list").alias("has_list"), F.bool_or(~F.col("has_list")).alias("is_listed"))
     )
@@ -80,7 +79,7 @@ def hit_rate(
         .agg(F.sum("tenths").alias("tenths"))
     )
     earlier, later = visits.where(~F.col("is_later")), visits.where("is_later")
-    partners = best_partners(similar_pairs(earlier, ratings.where(F.col("rated_on") < test_from), thresholds))
+    partners = best_partners(earlier, ratings.where(F.col("rated_on") < test_from), thresholds)
     per_user = (
         offers(earlier, partners)
         .join(later, ["user_id", "item_id"], "left")

@@ -12,27 +12,30 @@ from cartloom.storage.scratch import materialize
 LIST_LENGTH = 4
 
 
-def best_partners(pairs: DataFrame, symmetric: bool = False, k: int = LIST_LENGTH) -> DataFrame:
+def best_partners(
+    visits: DataFrame,
+    ratings: DataFrame,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    symmetric: bool = False,
+    k: int = LIST_LENGTH,
+) -> DataFrame:
     """Each ``item_id``'s best ``k`` partners as ``similar_item_id``, numbered by ``rank_no``.
 
-    A pair counts for its smaller id only, unless ``symmetric`` is set. Partners rank by score,
-    then by ``num_pairs``, then by smaller id, so the input's order never matters.
+    A similar pair counts for its smaller id only, unless ``symmetric`` is set. Partners rank by
+    score, then by ``num_pairs``, then by smaller id, so the input's order never matters.
     """
-    ends, names = ("item1", "item2"), ("item_id", "similar_item_id")
-    partners = both_directions(pairs, ends, names) if symmetric else pairs.withColumnsRenamed(dict(zip(ends, names)))
-    ranked = top_k(partners, ["item_id"], [F.desc("score"), F.desc("num_pairs"), "similar_item_id"], k)
-    return ranked.select("item_id", "rank_no", "similar_item_id", "score", "num_pairs")
+    return _ranked(similar_pairs(visits, ratings, thresholds, best=k), symmetric, k)
 
 
-def partner_lists(pairs: DataFrame) -> DataFrame:
-    """One row per item that has a partner, with the best ones as the array ``partners``."""
-    return best_partners(pairs).groupBy("item_id").agg(ranked_list("similar_item_id").alias("partners"))
+def partner_lists(partners: DataFrame) -> DataFrame:
+    """One row per item, with its ``best_partners`` as the array ``partners``."""
+    return partners.groupBy("item_id").agg(ranked_list("similar_item_id").alias("partners"))
 
 
 def partner_table(pairs: DataFrame) -> DataFrame:
-    """Each item's best partners side by side, with the best score and its number of partners in all."""
+    """From all similar pairs: each item's best partners side by side, the best score and its number of partners."""
     pairs = materialize(pairs)
-    best = best_partners(pairs).groupBy("item_id").agg(*_side_by_side(), F.max("score").alias("best_score"))
+    best = _ranked(pairs).groupBy("item_id").agg(*_list_columns(), F.max("score").alias("best_score"))
     counts = pairs.groupBy(F.col("item1").alias("item_id")).agg(F.count("*").alias("partner_count"))
     return best.join(counts, "item_id")
 
@@ -42,7 +45,7 @@ def event_recommendations(
 ) -> DataFrame:
     """One row per visit to an item that has partners: the ``user_id``, and the best as ``item1`` to ``item4``."""
     visits = materialize(visits)
-    lists = best_partners(similar_pairs(visits, ratings, thresholds)).groupBy("item_id").agg(*_side_by_side())
+    lists = best_partners(visits, ratings, thresholds).groupBy("item_id").agg(*_list_columns())
     return lookup(visits.select("user_id", "item_id"), lists, "item_id", "inner").drop("item_id")
 
 
@@ -60,8 +63,15 @@ def offers(visits: DataFrame, partners: DataFrame) -> DataFrame:
 def user_lists(offered: DataFrame) -> DataFrame:
     """One row per user, with their best ``offers`` as ``item1`` to ``item4``."""
     best = top_k(offered, ["user_id"], [F.desc("score"), "item_id"], LIST_LENGTH)
-    return best.groupBy("user_id").agg(*_side_by_side("item_id"))
+    return best.groupBy("user_id").agg(*_list_columns("item_id"))
+
+
+def _ranked(pairs: DataFrame, symmetric: bool = False, k: int = LIST_LENGTH) -> DataFrame:
+    ends, names = ("item1", "item2"), ("item_id", "similar_item_id")
+    partners = both_directions(pairs, ends, names) if symmetric else pairs.withColumnsRenamed(dict(zip(ends, names)))
+    ranked = top_k(partners, ["item_id"], [F.desc("score"), F.desc("num_pairs"), "similar_item_id"], k)
+    return ranked.select("item_id", "rank_no", "similar_item_id", "score", "num_pairs")
 
 
-def _side_by_side(item: str = "similar_item_id") -> list[Column]:
+def _list_columns(item: str = "similar_item_id") -> list[Column]:
     return ranked_columns(item, "item", LIST_LENGTH)

@@ -1,14 +1,13 @@
 """Item similarities that match ratings user by user, and what can be built on them."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.numbers import round_score
 from cartloom.operators.graph import connected_components
 from cartloom.operators.joins import lookup, with_totals
-from cartloom.operators.pairs import both_directions, overlaps, pairs_between, pairs_within
+from cartloom.operators.overlap import overlaps, shared_sums
+from cartloom.operators.pairs import both_directions
 from cartloom.operators.ranking import top_k
 from cartloom.operators.rows import having
 from cartloom.recommend.lists import LIST_LENGTH
@@ -22,12 +21,11 @@ AGREEMENT_THRESHOLDS = Thresholds(min_score=0.96, min_pairs=10)
 def shared_user_neighbors(visits: DataFrame, min_shared: int = 2, k: int = LIST_LENGTH) -> DataFrame:
     """Each item's ``k`` nearest items by the cosine of their users' interest, among those sharing enough users."""
     interest = F.col("interest")
-    vectors = interests(visits).select(
-        "user_id", F.col("item_id").alias("item"), F.col("tenths").cast("double").alias("interest")
-    )
+    vectors = interests(visits).selectExpr("user_id", "item_id AS item", "double(tenths) AS interest", "1 AS one")
     members = with_totals(vectors, "item", norm=F.sqrt(F.sum(interest * interest))).where("norm > 0")
     score = round_score(F.col("product") / (F.col("norm1") * F.col("norm2")))
-    pairs = overlaps(members, "user_id", "item", min_shared, weight="interest").select(
+    sums = {"shared": ("one", "one"), "product": ("interest", "interest")}
+    pairs = shared_sums(members, "user_id", "item", sums, enough=F.col("shared") >= min_shared).select(
         "item1", "item2", score.alias("score"), F.col("shared").alias("shared_users")
     )
     neighbors = both_directions(pairs, ("item1", "item2"), ("item_id", "similar_item_id"))
@@ -47,50 +45,19 @@ def agreeing_pairs(ratings: DataFrame, thresholds: Thresholds = AGREEMENT_THRESH
         .groupBy("user_id", F.col("item_id").alias("item"))
         .agg(F.count("*").alias("times"), F.sum(rating).alias("stars"), F.sum(rating * rating).alias("squares"))
     )
-    cosine = F.expr("sum(stars1 * stars2) / (sqrt(sum(squares1 * times2)) * sqrt(sum(times1 * squares2)))")
+    sums = {
+        "num_pairs": ("times", "times"),
+        "product": ("stars", "stars"),
+        "first_squares": ("squares", "times"),
+        "second_squares": ("times", "squares"),
+    }
+    cosine = F.col("product") / (F.sqrt("first_squares") * F.sqrt("second_squares"))
     return (
-        pairs_within(members, ["user_id"], "item")
-        .groupBy("item1", "item2")
-        .agg(round_score(cosine).alias("score"), F.sum(F.col("times1") * F.col("times2")).alias("num_pairs"))
-        .where(thresholds.passed())
-    )
-
-
-def predict_from_neighbors(ratings: DataFrame, test_from: date) -> DataFrame:
-    """Predict each rating given from ``test_from`` on as a mean of the user's earlier ratings of other items.
-
-    Each earlier item weighs as much as the cosine between its earlier ratings and those of the
-    item in question. Pairs are formed only where one of the items needs a prediction.
-    """
-    is_later, rating, earlier = F.col("rated_on") >= test_from, F.col("rating"), F.col("earlier")
-    cells = materialize(
-        having(star_ratings(ratings), "rated_on")
-        .groupBy("user_id", F.col("item_id").alias("item"))
-        .agg(F.avg(F.when(~is_later, rating)).alias("earlier"), F.avg(F.when(is_later, rating)).alias("actual"))
-    )
-    members = (
-        with_totals(cells, "item", norm=F.sqrt(F.sum(earlier * earlier)), is_asked=F.count("actual") > 0)
-        .where(earlier.isNotNull())
-        .select("user_id", "item", (earlier / F.col("norm")).alias("unit"), "is_asked")
-    )
-    similarities = (
-        pairs_within(members, ["user_id"], "item", F.col("is_asked1") | F.col("is_asked2"))
-        .groupBy("item1", "item2")
-        .agg(F.sum(F.col("unit1") * F.col("unit2")).alias("similarity"))
+        shared_sums(members, "user_id", "item", sums, enough=F.col("num_pairs") > thresholds.min_pairs)
+        .select("item1", "item2", round_score(cosine).alias("score"), "num_pairs")
+        .where(F.col("score") > thresholds.min_score)
     )
 
-    asked = having(cells, "actual").select("user_id", F.col("item").alias("item_id"), "actual")
-    known = having(cells, "earlier").select("user_id", "item", "earlier")
-    comparisons = pairs_between(asked.drop("actual"), known, ["user_id"], F.col("item") != F.col("item_id"))
-    ends = {"item1": F.least("item", "item_id"), "item2": F.greatest("item", "item_id")}
-    predicted = F.sum(F.col("similarity") * earlier) / F.sum("similarity")
-    predictions = (
-        lookup(comparisons.withColumns(ends), similarities, list(ends), "inner")
-        .groupBy("user_id", "item_id")
-        .agg(predicted.alias("predicted"), F.count("*").alias("neighbor_count"))
-    )
-    return asked.join(predictions, ["user_id", "item_id"], "left").fillna({"neighbor_count": 0})
-
 
 def rated_sets(ratings: DataFrame, owner: str, min_size: int) -> DataFrame:
     """The distinct ``user_id`` and ``item_id`` of ratings, with the ``size`` of the set that ``owner`` names.
@@ -110,12 +77,9 @@ def item_families(ratings: DataFrame, min_shared: int = 3, min_overlap: float =
     """
     size1, size2, shared = F.col("size1"), F.col("size2"), F.col("shared")
     comparable = F.least(size1, size2) / F.greatest(size1, size2) >= min_overlap
+    is_link = (shared >= min_shared) & (shared / (size1 + size2 - shared) >= min_overlap)
     raters = rated_sets(ratings, "item_id", min_shared)
-    links = materialize(
-        overlaps(raters, "user_id", "item_id", min_shared, where=comparable)
-        .where(shared / (size1 + size2 - shared) >= min_overlap)
-        .select("item_id1", "item_id2")
-    )
+    links = materialize(overlaps(raters, "user_id", "item_id", is_link, comparable).select("item_id1", "item_id2"))
     link_counts = (
         links.select(F.explode(F.array(*links.columns)).alias("item_id"))
         .groupBy("item_id")

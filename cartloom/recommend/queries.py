@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartloom.recommend import baskets, evaluation, experiments, lists, neighbors, popularity, similarity
+from cartloom.recommend import baskets, evaluation, experiments, lists, neighbors, popularity, prediction, similarity
 from cartloom.recommend.similarity import item_visits
 from cartloom.settings import LOG_TEST_FROM, RATING_TEST_FROM, SEED
 from cartloom.sources.shop import Shop
@@ -29,12 +29,14 @@ def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's four best partners: the lookup table behind the recommendations."""
-    return lists.partner_table(_similar_pairs(Shop(spark, data_dir)))
+    shop = Shop(spark, data_dir)
+    return lists.partner_table(similarity.similar_pairs(item_visits(shop.events), shop.ratings))
 
 
 def symmetric_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's four best partners in either direction, so that large ids get some too."""
-    return lists.best_partners(_similar_pairs(Shop(spark, data_dir)), symmetric=True)
+    shop = Shop(spark, data_dir)
+    return lists.best_partners(item_visits(shop.events), shop.ratings, symmetric=True)
 
 
 def event_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +49,7 @@ def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One list per user of four items that they have not visited."""
     shop = Shop(spark, data_dir)
     visits = materialize(similarity.interests(item_visits(shop.events)))
-    partners = lists.best_partners(similarity.similar_pairs(visits, shop.ratings))
-    return lists.user_lists(lists.offers(visits, partners))
+    return lists.user_lists(lists.offers(visits, lists.best_partners(visits, shop.ratings)))
 
 
 def similarity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def similarity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each category has recommendations, and how much of it is recommended."""
     shop = Shop(spark, data_dir)
-    return evaluation.coverage(_similar_pairs(shop), shop.items)
+    return evaluation.coverage(lists.best_partners(item_visits(shop.events), shop.ratings), shop.items)
 
 
 def recommendation_hit_rate(spark: SparkSession, data_dir: str, test_from: date = LOG_TEST_FROM) -> DataFrame:
@@ -81,7 +82,7 @@ def rating_cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbor_rating_prediction(spark: SparkSession, data_dir: str, test_from: date = RATING_TEST_FROM) -> DataFrame:
     """Later ratings beside what the same user's earlier ratings of similar items predict."""
-    return neighbors.predict_from_neighbors(Shop(spark, data_dir).ratings, test_from)
+    return prediction.predict_from_neighbors(Shop(spark, data_dir).ratings, test_from)
 
 
 def corated_item_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +130,3 @@ def weighted_item_pick(spark: SparkSession, data_dir: str, seed: int = SEED) ->
     """A random recommendation for every user, with chances in proportion to purchases."""
     shop = Shop(spark, data_dir)
     return experiments.random_recommendations(shop.users, shop.items, shop.actions, seed)
-
-
-def _similar_pairs(shop: Shop) -> DataFrame:
-    return similarity.similar_pairs(item_visits(shop.events), shop.ratings)

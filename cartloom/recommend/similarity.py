@@ -14,6 +14,7 @@ No factor is larger than 1 in size. An item whose factor misses the score thresh
 not reach it with any partner, and is left out before the ratings are paired.
 """
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from cartloom.functions.actions import interest_tenths
 from cartloom.functions.numbers import SCORE_STEP, round_score, saturating_product
 from cartloom.operators.joins import lookup
-from cartloom.operators.pairs import pairs_within
+from cartloom.operators.overlap import contenders, shared_sums
+from cartloom.operators.pairs import Groups
 from cartloom.operators.rows import having, having_parsed
 
 
@@ -33,13 +35,11 @@ class Thresholds:
     min_score: float = 0.96
     min_pairs: int = 1000
 
-    def passed(self) -> Column:
-        """Whether a scored pair is similar."""
-        return (F.col("score") > self.min_score) & (F.col("num_pairs") > self.min_pairs)
-
 
 DEFAULT_THRESHOLDS = Thresholds()
 
+_RATING_PAIRS = {"rating_pairs": ("times", "times")}
+
 
 def item_visits(log: DataFrame, *extra: Column | str) -> DataFrame:
     """The rows of either log that have a user, an item and a preference, with their interest in ``tenths``."""
@@ -74,34 +74,69 @@ def corated_pairs(rated: DataFrame) -> DataFrame:
     """For each two items of ``times_rated`` rows, their pairs of ratings by one user, and those users."""
     members = rated.select("user_id", F.col("item_id").alias("item"), "times")
     return (
-        pairs_within(members, ["user_id"], "item")
+        Groups(members, ["user_id"], "item")
+        .pairs()
         .groupBy("item1", "item2")
         .agg(F.sum(F.col("times1") * F.col("times2")).alias("pair_count"), F.count("*").alias("user_count"))
     )
 
 
-def scored_pairs(visits: DataFrame, ratings: DataFrame, min_score: float | None = None) -> DataFrame:
-    """The ``score`` and ``num_pairs`` of co-rated items ``item1 < item2``: all, or those above ``min_score``."""
-    factors = item_factors(visits)
-    score = round_score(F.col("factor1") * F.col("factor2"))
-    high_enough = None
-    if min_score is not None:
-        factors = factors.where(F.abs("factor") > min_score - SCORE_STEP)
-        high_enough = score > min_score
-    members = (
+def scored_pairs(visits: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The ``score`` and ``num_pairs`` of every two co-rated, visited items ``item1 < item2``."""
+    return _scored(shared_sums(_rated_items(item_factors(visits), ratings), "user_id", "item", _RATING_PAIRS))
+
+
+def similar_pairs(
+    visits: DataFrame, ratings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, best: int | None = None
+) -> DataFrame:
+    """The ``scored_pairs`` that pass both thresholds.
+
+    With ``best``, pairs may be left out that cannot be among that many best partners of either
+    item. The work then stays about linear even if one user has rated the whole catalog.
+    """
+    min_score = thresholds.min_score
+    factors = item_factors(visits).where(F.abs("factor") > min_score - SCORE_STEP)
+    pairs = shared_sums(
+        _rated_items(factors, ratings),
+        "user_id",
+        "item",
+        _RATING_PAIRS,
+        where=_score() > min_score,
+        enough=_num_pairs() > thresholds.min_pairs,
+        anchors=functools.partial(_possible_partners, best, min_score) if best and min_score >= 0 else None,
+    )
+    return _scored(pairs)
+
+
+def _rated_items(factors: DataFrame, ratings: DataFrame) -> DataFrame:
+    return (
         lookup(having(ratings, "user_id", "item_id"), factors, "item_id", "inner")
         .groupBy("user_id", F.col("item_id").alias("item"), "audience", "factor")
         .agg(F.count("*").alias("times"))
     )
-    audiences = saturating_product("audience1", "audience2")
-    return (
-        pairs_within(members, ["user_id"], "item", high_enough)
-        .groupBy("item1", "item2", score.alias("score"), audiences.alias("audiences"))
-        .agg(F.sum(F.col("times1") * F.col("times2")).alias("rating_pairs"))
-        .select("item1", "item2", "score", saturating_product("rating_pairs", "audiences").alias("num_pairs"))
-    )
 
 
-def similar_pairs(visits: DataFrame, ratings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """The ``scored_pairs`` that pass both thresholds."""
-    return scored_pairs(visits, ratings, thresholds.min_score).where(F.col("num_pairs") > thresholds.min_pairs)
+def _score() -> Column:
+    return round_score(F.col("factor1") * F.col("factor2"))
+
+
+def _num_pairs() -> Column:
+    return saturating_product("rating_pairs", saturating_product("audience1", "audience2"))
+
+
+def _scored(pairs: DataFrame) -> DataFrame:
+    return pairs.select("item1", "item2", _score().alias("score"), _num_pairs().alias("num_pairs"))
+
+
+def _possible_partners(best: int, min_score: float, items: DataFrame, users: list[str]) -> DataFrame:
+    """The items that can be among any item's best partners through the dominant users' ratings alone.
+
+    Whatever item they are compared with, one beats another if its score and its ``num_pairs`` are
+    both at least as high and one is certainly higher. An item that is beaten more than ``best``
+    times is in nobody's list, not even in that of an item that beat it.
+    """
+    leads = [F.expr(f"zeroifnull({user}times2) * audience2 - {user}times1 * audience1") for user in users]
+    pairs_lead, factor_lead = F.array_min(F.array(*leads)), F.abs("factor2") - F.abs("factor1")
+    no_worse = (F.signum("factor1") == F.signum("factor2")) & (factor_lead >= 0) & (pairs_lead >= 0)
+    better = (pairs_lead > 0) | (factor_lead * min_score > 2 * SCORE_STEP)
+    return contenders(items, "item", no_worse & better, best + 1)
