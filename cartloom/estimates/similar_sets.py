@@ -4,7 +4,7 @@ Both searches form candidates from a small part of each set and then count the c
 exactly, so a reported figure is never an estimate.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.draws import Draws
@@ -17,6 +17,8 @@ from cartloom.storage.scratch import materialize
 
 # A candidate must meet this often. One chance meeting, or one robot account, then makes none.
 MEETINGS = 3
+# A sampled pair stays a candidate this many standard deviations below the meetings expected at the threshold.
+DEVIATIONS = 3
 
 
 def item_neighbors(
@@ -27,18 +29,24 @@ def item_neighbors(
     Each item keeps a rater with a chance in inverse proportion to the root of its audience, after
     Zadeh and Goel, "Dimension Independent Similarity Computation" (2013). How often two items
     meet then follows their cosine, not their popularity: ``expected_meetings`` times at the
-    threshold, where the default misses about one pair in 300.
+    threshold. A pair right at the threshold falls short of being a candidate about once in 100.
     """
     raters = materialize(rated_sets(ratings, "item_id", min_raters).withColumnRenamed("item_id", "item"))
-    size1, size2 = F.col("size1"), F.col("size2")
+    size1, size2, shared = F.col("size1"), F.col("size2"), F.col("shared")
     norms = F.sqrt(size1.cast("double") * size2)
-    is_kept = Draws(seed, "user_id", "item").uniform("keep") < F.sqrt(expected_meetings / min_cosine / F.col("size"))
+
+    def chance(size: Column) -> Column:
+        return F.least(F.sqrt(expected_meetings / min_cosine / size), F.lit(1))
+
+    sample = raters.where(Draws(seed, "user_id", "item").uniform("keep") < chance(F.col("size")))
     comparable = F.least(size1, size2) / norms >= min_cosine
-    meetings = _meetings(min_cosine, min_raters)
-    candidates = overlaps(raters.where(is_kept), "user_id", "item", F.col("shared") >= meetings, comparable)
+    met = overlaps(sample, "user_id", "item", shared >= _meetings(min_cosine, min_raters), comparable)
+    both_kept = chance(size1) * chance(size2)
+    expected = (min_cosine - SCORE_STEP) * norms * both_kept
+    candidates = met.where(shared >= expected - DEVIATIONS * F.sqrt(expected * (1 - both_kept)))
     return (
         count_shared(candidates, raters, "user_id", "item")
-        .withColumn("approx_cosine", F.col("shared") / norms)
+        .withColumn("approx_cosine", shared / norms)
         .where(F.col("approx_cosine") >= min_cosine)
         .select("item1", "item2", "approx_cosine", size1.alias("raters1"), size2.alias("raters2"))
     )

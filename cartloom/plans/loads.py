@@ -61,17 +61,21 @@ class Load:
     quarantine: Warehouse
     thresholds: Thresholds = DEFAULT_THRESHOLDS
 
-    def daily(self) -> None:
-        """Replace the recommendation and rating tables."""
-        self._with_log_and_ratings(write_daily_tables)
-
-    def bootstrap(self) -> None:
-        """Replace all five tables."""
-        if not (self.inputs.users and self.inputs.items):
-            raise ValueError("A first load needs the locations of the user and item files.")
-        users = records.USERS.read_files(self.spark, self.inputs.users)
-        items = records.ITEMS.read_files(self.spark, self.inputs.items)
-        self._with_log_and_ratings(write_all_tables, users=users, items=items)
+    def run(self, branch: str) -> None:
+        """Replace all five tables in a ``BOOTSTRAP``, or the recommendations and ratings in a ``DAILY`` load."""
+        spark, inputs, feed = self.spark, self.inputs, self.inputs.log_feed
+        raw_log = feed.read(spark, inputs.log)
+        sources = [feed.accepted(raw_log), rating_files.read_files(spark, inputs.ratings)]
+        if branch == BOOTSTRAP:
+            if not (inputs.users and inputs.items):
+                raise ValueError("A first load needs the locations of the user and item files.")
+            sources += [records.USERS.read_files(spark, inputs.users), records.ITEMS.read_files(spark, inputs.items)]
+        write = {BOOTSTRAP: write_all_tables, DAILY: write_daily_tables}[branch]
+        side_by_side(
+            spark,
+            lambda: write(self.target, *sources, self.thresholds),
+            lambda: feed.replace_quarantine(raw_log, self.quarantine),
+        )
 
     def due_branch(self) -> str:
         """The first load if the users table is missing or a first load stopped halfway, else the daily one."""
@@ -86,9 +90,8 @@ class Load:
         failed = []
         while True:
             branch = self.due_branch()
-            run = self.bootstrap if branch == BOOTSTRAP else self.daily
             try:
-                run()
+                self.run(branch)
             except Exception as error:
                 failed.append(Attempt(branch, error))
                 logger.error("Attempt %d at the %s load failed: %s", len(failed), branch, error)
@@ -98,16 +101,6 @@ class Load:
             else:
                 return [*failed, Attempt(branch)]
 
-    def _with_log_and_ratings(self, write, **more_inputs: DataFrame) -> None:
-        feed = self.inputs.log_feed
-        raw_log = feed.read(self.spark, self.inputs.log)
-        log, ratings = feed.accepted(raw_log), rating_files.read_files(self.spark, self.inputs.ratings)
-        side_by_side(
-            self.spark,
-            lambda: write(self.target, log, ratings, thresholds=self.thresholds, **more_inputs),
-            lambda: feed.replace_quarantine(raw_log, self.quarantine),
-        )
-
 
 def write_daily_tables(
     target: Target, log: DataFrame, ratings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS

@@ -54,6 +54,11 @@ def read_csv_records(spark: SparkSession, location: str) -> DataFrame:
     return records.where(F.col("raw_record") != "").drop("first_field", "whole")
 
 
+def with_record_ids(records: DataFrame) -> DataFrame:
+    """Give the rows of ``read_csv_records`` a ``record_id`` that rises within each file."""
+    return records.withColumn("record_id", F.monotonically_increasing_id())
+
+
 def write_csv(rows: DataFrame, folder: str, header: Sequence[str]) -> None:
     """Replace a folder's files with UTF-8 CSV files, each under ``header``. Null is an empty field."""
     rows.toDF(*header).write.options(**CSV_DIALECT).csv(folder, mode="overwrite", header=True, emptyValue="")
