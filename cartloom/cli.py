@@ -74,7 +74,7 @@ def merge(spark: SparkSession, options: argparse.Namespace) -> None:
     delivery = current.feed.read(spark, options.folder)
     if "record_id" in current.version:
         delivery = files.with_record_ids(delivery)
-    current.merge_delivery(delivery, _warehouse(spark, options)).groupBy("change_type").count().show()
+    current.merge(delivery, _warehouse(spark, options)).groupBy("change_type").count().show()
 
 
 def append_log(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -75,7 +75,9 @@ class Activity:
             "referrer": F.concat(F.lit("https://"), draws.choice("referrer", REFERRERS), F.lit("/Item?id="), "item_id"),
             "server_name": draws.choice("server", SERVERS),
             "url_path": draws.choice("page", PAGES),
-            "user_agent": F.concat_ws("/", draws.weighted_choice("browser", BROWSER_MIX), draws.between("release", 1, 40)),
+            "user_agent": F.concat_ws(
+                "/", draws.weighted_choice("browser", BROWSER_MIX), draws.between("release", 1, 40)
+            ),
         }
         return render_lines(rows.withColumns(fields))
 

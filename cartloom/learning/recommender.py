@@ -26,8 +26,8 @@ RECOMMENDATIONS = Table("learnedRecommendations", "user_id bigint, rank_no int,
 
 def histories(actions: DataFrame) -> DataFrame:
     """When each user first acted on each item, and a whole ``strength`` that grows slowly with the actions' weight."""
-    strength = F.ceil(10 * F.log1p(F.sum(weight_tenths()) / 10))
-    return actions.groupBy("user_id", "item_id").agg(F.min("event_time").alias("first_time"), strength.alias("strength"))
+    strength = F.ceil(10 * F.log1p(F.sum(weight_tenths()) / 10)).alias("strength")
+    return actions.groupBy("user_id", "item_id").agg(F.min("event_time").alias("first_time"), strength)
 
 
 def train(history: DataFrame, warehouse: Warehouse, context: int = 5, neighbors: int = 20) -> None:

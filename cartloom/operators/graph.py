@@ -1,12 +1,15 @@
-"""Graph algorithms as iterated joins. Each iteration is materialized, so a lost executor repeats only one."""
+"""Graph algorithms as iterated joins, materialized often enough that a lost executor repeats little."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.operators.joins import lookup
-from cartloom.operators.rows import each_of
+from cartloom.operators.rows import constant_rows, each_of
 from cartloom.storage.scratch import materialize
 
+# Iterations in one plan share one shuffle of the edges, but a long plan is slow to optimize.
+ITERATIONS_PER_PLAN = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of a two-column edge list with its ``component``, the smallest node it can reach.
@@ -30,27 +33,35 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     Scores start even and always sum to 1. What is not passed along an edge, because of damping
     or because a node has no outgoing edge, is shared evenly by all nodes.
+
+    That even share is kept as the value of one extra node, null. Every node holds it, so it flows
+    on as all their flows together do. An iteration is then one join and one sum, with no total to
+    fetch in between.
     """
     edges = materialize(edges)
-    weight, zero = F.col("weight"), F.lit(0).cast("bigint")
+    weight, outgoing, zero = F.col("weight"), F.col("outgoing"), F.lit(0).cast("bigint")
     ends = each_of(("node", "outgoing", "incoming"), [(F.col("source"), weight, zero), (F.col("target"), zero, weight)])
     nodes = materialize(
-        edges.select(ends).groupBy("node").agg(F.sum("outgoing").alias("outgoing"), F.sum("incoming").alias("incoming"))
+        edges.select(ends).groupBy("node").agg(F.sum(outgoing).alias("outgoing"), F.sum("incoming").alias("incoming"))
     )
     node_count = max(nodes.count(), 1)
-    shares = lookup(edges, nodes.withColumnRenamed("node", "source"), "source").select(
-        "source", "target", (damping * weight / F.col("outgoing")).alias("share")
+    along_edges = lookup(edges.withColumnRenamed("source", "node"), nodes, "node").select(
+        "node", "target", (damping * weight / outgoing).alias("share")
     )
-    # A loop that carries nothing keeps a node without incoming edges in every iteration's result.
-    shares = materialize(shares.union(nodes.where("incoming = 0").select("node", "node", F.lit(0.0))))
-
-    scores = nodes.select(F.col("node").alias("source"), F.lit(1 / node_count).alias("score"))
-    passed_on = F.sum(F.col("share") * F.col("score")).alias("received")
-    for _ in range(iterations):
-        received = materialize(lookup(shares, scores, "source").groupBy("target").agg(passed_on))
-        even_share = (1 - received.agg(F.sum("received")).scalar()) / node_count
-        scores = received.select(F.col("target").alias("source"), (F.col("received") + even_share).alias("score"))
-    return nodes.join(scores.withColumnRenamed("source", "node"), "node").select("node", "score", "incoming")
+    to_all = nodes.select("node", F.lit(None), F.when(outgoing > 0, 1 - damping).otherwise(1) / node_count)
+    flows = along_edges.union(to_all)
+    from_all = flows.groupBy("target").agg(F.sum("share").alias("share"))
+    flows = materialize(flows.unionByName(from_all, allowMissingColumns=True))
+
+    values = constant_rows(edges.sparkSession, ("node", "value"), [(F.lit(None).cast("bigint"), 1 / node_count)])
+    for remaining in reversed(range(iterations)):
+        passed_on = lookup(flows, values, "node", "inner").groupBy(F.col("target").alias("node"))
+        values = passed_on.agg(F.sum(F.col("share") * F.col("value")).alias("value"))
+        if remaining % ITERATIONS_PER_PLAN == 0:
+            values = materialize(values)
+    even_share = values.where(F.col("node").isNull()).select("value").scalar()
+    score = F.zeroifnull("value") + even_share
+    return nodes.join(values, "node", "left").select("node", score.alias("score"), "incoming")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

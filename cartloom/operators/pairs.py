@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from cartloom.operators.joins import lookup
 from cartloom.operators.rows import each_of
-from cartloom.session import shuffle_width
 from cartloom.storage.scratch import materialize
 
 BLOCK_SIZE_SETTING = "spark.cartloom.pairs.blockSize"
@@ -150,7 +149,8 @@ class _Workload:
             right = self._spread(right, grids, own="_right_block", other="_left_block")
             key += ["_left_block", "_right_block"]
         # The join's output is far larger than its input, so its width follows the pairs, not the bytes read.
-        tasks = max(shuffle_width(left.sparkSession), min(math.ceil(self.pair_count / PAIRS_PER_TASK), MAX_TASKS))
+        cores = left.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, min(math.ceil(self.pair_count / PAIRS_PER_TASK), MAX_TASKS))
         joined = left.repartition(tasks, *key).join(right.repartition(tasks, *key).hint("merge"), key)
         return joined.where(where).drop("_left_block", "_right_block")
 

@@ -1,5 +1,6 @@
 """Ranks and running totals that never sort a whole table or group in one task."""
 
+import itertools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -46,24 +47,41 @@ def running_totals(
 ) -> DataFrame:
     """Add each amount's sum over the group's rows up to and including this one.
 
-    The rows are cut into sorted ranges that are summed side by side; each range then starts from
-    the total of the ranges before it, taken from a table with one row per range. The ranges are
-    materialized because Spark samples their bounds anew on every evaluation. ``order`` must have
-    no ties within a group, and the amounts must not be null.
+    The rows are cut into sorted ranges that are summed side by side, each starting from what the
+    ranges before it carry over. The ranges are materialized because Spark samples their bounds anew
+    on every evaluation. ``order`` must have no ties within a group, and amounts are whole and not null.
     """
     ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
-    earlier_ranges = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = {name: f"_{name}_start" for name in amounts}
-    range_starts = (
-        ranged.groupBy(*group, "_range")
-        .agg(*(F.sum(amount).alias(starts[name]) for name, amount in amounts.items()))
-        .withColumns({start: F.coalesce(F.sum(start).over(earlier_ranges), F.lit(0)) for start in starts.values()})
-    )
+    range_sums = {f"_{name}_before": F.sum(amount) for name, amount in amounts.items()}
+    started = _carry_within_groups(ranged, group, range_sums) if group else _carry_throughout(ranged, range_sums)
     so_far = Window.partitionBy(*group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.col(starts[name]) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    return lookup(ranged, range_starts, [*group, "_range"]).withColumns(totals).drop("_range", *starts.values())
+    totals = {name: F.zeroifnull(f"_{name}_before") + F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    return started.withColumns(totals).drop("_range", *range_sums)
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, group: Sequence[str] = ()) -> DataFrame:
     """Number each group's rows from 1, without gaps, in a bigint column."""
     return running_totals(rows, order, {name: F.lit(1)}, group)
+
+
+def _carry_throughout(ranged: DataFrame, range_sums: Mapping[str, Column]) -> DataFrame:
+    """Add the sums of all earlier ranges. One row per range, that is per shuffle partition, is collected."""
+    sums = ranged.groupBy("_range").agg(*(total.alias(name) for name, total in range_sums.items()))
+    by_range = {row["_range"]: row for row in sums.collect()}
+    for name in range_sums:
+        earlier = [by_range[number][name] if number in by_range else 0 for number in range(max(by_range, default=0))]
+        starts = ", ".join(f"{start}L" for start in itertools.accumulate(earlier, initial=0))
+        ranged = ranged.withColumn(name, F.expr(f"array({starts})[_range]"))
+    return ranged
+
+
+def _carry_within_groups(ranged: DataFrame, group: Sequence[str], range_sums: Mapping[str, Column]) -> DataFrame:
+    """Add each group's sums over earlier ranges.
+
+    Only a range's first group can have begun earlier, so at most one row per range is broadcast.
+    """
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranged.groupBy(*group, "_range").agg(
+        *(F.sum(total).over(earlier).alias(name) for name, total in range_sums.items())
+    )
+    return lookup(ranged, F.broadcast(carried.dropna(subset=list(range_sums))), [*group, "_range"])

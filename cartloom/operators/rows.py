@@ -35,3 +35,8 @@ def each_of(names: Sequence[str], tuples: Iterable[Sequence]) -> Column:
 def constant_rows(spark: SparkSession, names: Sequence[str], tuples: Iterable[Sequence]) -> DataFrame:
     """A table of a few literal rows. Unlike ``createDataFrame``, it needs no Python on the executors."""
     return spark.range(1, numPartitions=1).select(each_of(names, tuples))
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)

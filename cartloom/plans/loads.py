@@ -106,10 +106,11 @@ def write_daily_tables(
     target: Target, log: DataFrame, ratings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> None:
     """Replace the rating table, and the recommendations that follow from the parsed log and the ratings."""
+    visits = item_visits(log)
     with temporary_results(log.sparkSession):
         side_by_side(
             log.sparkSession,
-            lambda: target.replace(tables.RECOMMENDATIONS, event_recommendations(item_visits(log), ratings, thresholds)),
+            lambda: target.replace(tables.RECOMMENDATIONS, event_recommendations(visits, ratings, thresholds)),
             lambda: target.replace(tables.RATINGS, ratings),
         )
 

@@ -1,23 +1,26 @@
 """Tables that hold the current state of each user, item or rating.
 
 Every stored row keeps its version, and only a greater version replaces it. Deliveries can
-therefore be merged in any order, in any grouping and any number of times.
+therefore be merged in any order, in any grouping and any number of times. A row also records which
+merge last wrote it, and whether that inserted it, updated it or left its content unchanged.
 """
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.operators.ranking import latest
+from cartloom.operators.rows import no_rows
 from cartloom.plans import feeds
 from cartloom.session import side_by_side
 from cartloom.sources import ratings, records
-from cartloom.storage.scratch import materialize
 from cartloom.storage.table import Table
 from cartloom.storage.warehouse import Warehouse
 
 _ARRIVAL = "file_date date, record_id bigint"
+_AUDIT = "merge_id string, change_type string"
 
 
 @dataclass(frozen=True)
@@ -31,53 +34,49 @@ class CurrentRows:
     def start(self, rows: DataFrame, warehouse: Warehouse) -> None:
         """Create the table from typed rows, unless it exists. Version columns that they lack are null."""
         if not warehouse.exists(self.table):
-            complete = warehouse.read(self.table, partitions=[]).unionByName(rows, allowMissingColumns=True)
-            warehouse.replace(self.table, self._latest(complete))
+            complete = no_rows(warehouse.spark, self.table.schema).unionByName(rows, allowMissingColumns=True)
+            warehouse.replace(self.table, latest(complete, self.table.key, self.version))
 
-    def merge_delivery(self, raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-        """Set a delivery's bad rows aside and ``merge`` the others."""
-        changes, _ = side_by_side(
+    def merge(self, raw: DataFrame, warehouse: Warehouse) -> DataFrame:
+        """Merge a delivery's good rows and set the others aside.
+
+        Returns the whole table, with what this merge did to each row as ``change_type``.
+        """
+        merge_id = uuid.uuid4().hex
+        stamped = self.feed.accepted(raw).withColumns({"merge_id": F.lit(merge_id), "change_type": F.lit("inserted")})
+        newest = latest(stamped.select(*self.table.columns), self.table.key, self.version)
+        side_by_side(
             warehouse.spark,
-            lambda: self.merge(self.feed.accepted(raw), warehouse),
+            lambda: warehouse.merge(self.table, newest, self._keep_newer),
             lambda: self.feed.set_aside(raw, warehouse),
         )
-        return changes
-
-    def merge(self, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-        """Store the typed rows that are newer than the stored ones. Returns their keys and ``change_type``."""
-        key, version, content = list(self.table.key), F.struct(*self.version), F.struct(*self.feed.table.columns)
-        stored = warehouse.read(self.table).select(*key, version.alias("old_version"), content.alias("old_content"))
-        is_new = F.col("old_version").isNull()
-        change_type = F.when(is_new, "inserted").when(content != F.col("old_content"), "updated").otherwise("unchanged")
-        changes = materialize(
-            self._latest(rows)
-            .join(stored, key, "left")
-            .where(is_new | (version > F.col("old_version")))
-            .select(*self.table.columns, change_type.alias("change_type"))
-        )
-        warehouse.upsert(self.table, changes)
-        return changes.select(*key, "change_type")
-
-    def marked(self, changes: DataFrame, warehouse: Warehouse) -> DataFrame:
-        """The whole table, each row with what a merge did to it: inserted, updated or unchanged."""
-        rows = warehouse.read(self.table).join(changes, list(self.table.key), "left")
-        return rows.fillna({"change_type": "unchanged"})
+        this_change = F.when(F.col("merge_id") == merge_id, F.col("change_type")).otherwise("unchanged")
+        return warehouse.read(self.table).withColumn("change_type", this_change).drop("merge_id")
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest(rows.select(*self.table.columns), self.table.key, self.version)
+    def _keep_newer(self, stored: DataFrame, delivered: DataFrame) -> DataFrame:
+        key, row = list(self.table.key), F.struct(*self.table.columns)
+        old, new = F.col("old"), F.col("new")
+        old_version, new_version = (F.struct(*(side[name] for name in self.version)) for side in (old, new))
+        old_content, new_content = (F.struct(*(side[name] for name in self.feed.table.columns)) for side in (old, new))
+        replaced = new.withField("change_type", F.when(new_content == old_content, "unchanged").otherwise("updated"))
+        winner = F.when(old.isNull(), new).when(new_version > old_version, replaced).otherwise(old)
+        both = stored.select(*key, row.alias("old")).join(delivered.select(*key, row.alias("new")), key, "full")
+        return both.select(winner.alias("row")).select("row.*")
 
 
 # Of two ratings the later one is current; a missing date is oldest, and on one day the higher rating wins.
 RATINGS = CurrentRows(
-    Table("currentRatings", ratings.SCHEMA, key=("user_id", "item_id")), feeds.RATINGS, ("rated_on", "rating")
+    Table("currentRatings", f"{ratings.SCHEMA}, {_AUDIT}", key=("user_id", "item_id")),
+    feeds.RATINGS,
+    version=("rated_on", "rating"),
 )
 USERS = CurrentRows(
-    Table("currentUsers", f"{records.USERS.schema}, {_ARRIVAL}", key=("user_id",)),
+    Table("currentUsers", f"{records.USERS.schema}, {_ARRIVAL}, {_AUDIT}", key=("user_id",)),
     feeds.USERS,
-    ("file_date", "record_id"),
+    version=("file_date", "record_id"),
 )
 ITEMS = CurrentRows(
-    Table("currentItems", f"{records.ITEMS.schema}, {_ARRIVAL}", key=("item_id",)),
+    Table("currentItems", f"{records.ITEMS.schema}, {_ARRIVAL}, {_AUDIT}", key=("item_id",)),
     feeds.ITEMS,
-    ("file_date", "record_id"),
+    version=("file_date", "record_id"),
 )

@@ -50,7 +50,7 @@ def refresh(new_ratings: DataFrame, warehouse: Warehouse) -> DataFrame:
     pending = sorted(_delivery_numbers(DELIVERIES, warehouse) - _delivery_numbers(APPLIED, warehouse))
     for delivery_no in pending:
         with temporary_results(warehouse.spark):
-            warehouse.upsert(PAIR_COUNTS, _raised_counts(delivery_no, warehouse))
+            warehouse.merge(PAIR_COUNTS, _added_pairs(delivery_no, warehouse), _raised_counts)
         warehouse.replace_partitions(APPLIED, constant_rows(warehouse.spark, APPLIED.columns, [(True, delivery_no)]))
     return (
         warehouse.read(PAIR_COUNTS)
@@ -90,15 +90,13 @@ def _added_pairs(delivery_no: int, warehouse: Warehouse) -> DataFrame:
         pairs_between(rated.where("after > before"), others, ["user_id"], counts_here)
         .groupBy(F.least("item_id", "other_id").alias("item1"), F.greatest("item_id", "other_id").alias("item2"))
         .agg(F.expr("sum(after * other_after - before * other_before)").alias("added"))
+        .withColumn("added_by", F.lit(delivery_no))
     )
 
 
-def _raised_counts(delivery_no: int, warehouse: Warehouse) -> DataFrame:
-    previous = F.zeroifnull("pair_count")
-    raised = {"previous_count": previous, "pair_count": previous + F.col("added"), "delivery_no": F.lit(delivery_no)}
-    return (
-        _added_pairs(delivery_no, warehouse)
-        .join(warehouse.read(PAIR_COUNTS), list(PAIR_COUNTS.key), "left")
-        .where(F.zeroifnull("delivery_no") < delivery_no)
-        .withColumns(raised)
+def _raised_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
+    previous, is_due = F.zeroifnull("pair_count"), F.col("added_by") > F.zeroifnull("delivery_no")
+    raised = {"previous_count": previous, "pair_count": previous + F.col("added"), "delivery_no": F.col("added_by")}
+    return stored.join(added, list(PAIR_COUNTS.key), "full").withColumns(
+        {name: F.when(is_due, value).otherwise(F.col(name)) for name, value in raised.items()}
     )

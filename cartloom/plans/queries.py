@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartloom.plans import appends, dashboards, exports, feeds, loads, merges, pair_counts, partner_lists, prices
 from cartloom.settings import LAST_WEEK_FROM
-from cartloom.sources import files, ratings, records
+from cartloom.sources import access_log, files, ratings, records
 from cartloom.sources.shop import Shop
 from cartloom.storage import paths
 from cartloom.storage.warehouse import Warehouse
@@ -24,6 +24,12 @@ def access_log_rejects(spark: SparkSession, data_dir: str, out_dir: str | None =
     return warehouse.read(feeds.ACCESS_LOG.quarantine)
 
 
+def access_log_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The quarantined lines that are events once their spacing is mended, ready to be delivered again."""
+    repaired = access_log.repaired_lines(access_log_rejects(spark, data_dir, out_dir))
+    return repaired.select("file_date", "rejected_line", "reason", "raw_line")
+
+
 def ratings_append_from_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the preferences in the raw log to the rating table as new ratings."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.at(spark, out_dir)
@@ -117,7 +123,7 @@ def catalog_renumber_export(spark: SparkSession, data_dir: str, out_dir: str | N
 def _merged(current: merges.CurrentRows, first_rows: DataFrame, delivery: DataFrame, out_dir: str | None) -> DataFrame:
     warehouse = Warehouse.at(delivery.sparkSession, out_dir)
     current.start(first_rows, warehouse)
-    return current.marked(current.merge_delivery(delivery, warehouse), warehouse)
+    return current.merge(delivery, warehouse)
 
 
 def _export_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:

@@ -1,7 +1,10 @@
 -- uses: event_interest, corated_item_pairs, partner_lists
 WITH old_factors AS (
     SELECT item_id, count(*) AS n, sum(w) / sqrt(nullif(count(*) * sum(w * w), 0)) AS f
-    FROM (SELECT user_id, item_id, sum(interest)::DOUBLE AS w FROM event_interest WHERE file_date < '2024-03-25' GROUP BY ALL)
+    FROM (
+        SELECT user_id, item_id, sum(interest)::DOUBLE AS w
+        FROM event_interest WHERE file_date < '2024-03-25' GROUP BY ALL
+    )
     GROUP BY item_id
 ), old_scores AS (
     SELECT item1, item2, round(a.f * b.f, 9) AS score, pair_count * a.n * b.n AS num_pairs

@@ -49,6 +49,27 @@ def event_recommendations(
     return lookup(visits.select("user_id", "item_id"), lists, "item_id", "inner").drop("item_id")
 
 
+def filled_lists(partners: DataFrame, popular: DataFrame, items: DataFrame) -> DataFrame:
+    """A list for every catalog item: its listed ``best_partners``, then its category's ``popular`` items.
+
+    ``popular`` should rank one more item per category than a list holds, since none is offered with itself.
+    """
+    listed = items.select("item_id", "category")
+    offered = listed.select(F.col("item_id").alias("similar_item_id"))
+    own = lookup(partners.join(listed, "item_id", "left_semi"), offered, "similar_item_id", "left_semi")
+    fillers = lookup(listed, popular.withColumnRenamed("item_id", "similar_item_id"), "category", "inner")
+    pair = ["item_id", "similar_item_id"]
+    candidates = (
+        own.select(*pair, F.col("rank_no").alias("place"))
+        .union(fillers.where("item_id != similar_item_id").select(*pair, F.col("rank_no") + LIST_LENGTH))
+        .groupBy(*pair)
+        .agg(F.min("place").alias("place"))
+    )
+    basis = F.when(F.col("place") <= LIST_LENGTH, "similarity").otherwise("category")
+    ranked = top_k(candidates, ["item_id"], ["place"], LIST_LENGTH)
+    return ranked.select("item_id", "rank_no", "similar_item_id", basis.alias("basis"))
+
+
 def offers(visits: DataFrame, partners: DataFrame) -> DataFrame:
     """The ``best_partners`` of the items that each user visited, less those items, with their highest ``score``."""
     visited = visits.select("user_id", "item_id")

@@ -17,7 +17,7 @@ from cartloom.storage.scratch import materialize
 
 
 def predict_from_neighbors(ratings: DataFrame, test_from: date) -> DataFrame:
-    """For each user and item rated from ``test_from`` on: the ``actual`` mean, the ``predicted`` one and its neighbours.
+    """The ``actual`` and the ``predicted`` mean for each user and item rated from ``test_from`` on.
 
     If one user dominates the pairs, theirs are never formed. That user's part of any similarity is
     the product of their two unit ratings, which is added wherever a similarity is used.
@@ -89,4 +89,6 @@ def _dominant_terms(cells: DataFrame, similarities: DataFrame) -> DataFrame:
 
 
 def _terms(rows: DataFrame, weight: Column, weighted: Column, neighbors: Column) -> DataFrame:
-    return rows.select("user_id", "item", weight.alias("weight"), weighted.alias("weighted"), neighbors.alias("neighbors"))
+    return rows.select(
+        "user_id", "item", weight.alias("weight"), weighted.alias("weighted"), neighbors.alias("neighbors")
+    )

@@ -27,10 +27,15 @@ def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.scored_pairs(item_visits(shop.events), shop.ratings)
 
 
+def similar_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All item pairs that pass both similarity thresholds, before any ranking."""
+    shop = Shop(spark, data_dir)
+    return similarity.similar_pairs(item_visits(shop.events), shop.ratings)
+
+
 def top_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's four best partners: the lookup table behind the recommendations."""
-    shop = Shop(spark, data_dir)
-    return lists.partner_table(similarity.similar_pairs(item_visits(shop.events), shop.ratings))
+    return lists.partner_table(similar_item_pairs(spark, data_dir))
 
 
 def symmetric_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +44,13 @@ def symmetric_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.best_partners(item_visits(shop.events), shop.ratings, symmetric=True)
 
 
+def similar_items_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four items to show with every catalog item: its partners first, then its category's most popular."""
+    shop = Shop(spark, data_dir)
+    popular = popularity.category_top_items(shop.actions, shop.items, lists.LIST_LENGTH + 1)
+    return lists.filled_lists(symmetric_similar_items(spark, data_dir), popular, shop.items)
+
+
 def event_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four similar items for every log event: the rows that the daily load publishes."""
     shop = Shop(spark, data_dir)

@@ -1,7 +1,8 @@
 -- uses: action_interest
 WITH cells AS (
     SELECT *, sqrt(sum(w * w) OVER (PARTITION BY item_id)) AS norm
-    FROM (SELECT user_id, item_id, sum(interest)::DOUBLE AS w FROM action_interest WHERE user_id IS NOT NULL GROUP BY ALL)
+    FROM (SELECT user_id, item_id, sum(interest)::DOUBLE AS w FROM action_interest GROUP BY ALL)
+    WHERE user_id IS NOT NULL
 ), neighbors AS (
     SELECT a.item_id, b.item_id AS similar_item_id,
         round(sum(a.w * b.w) / max(a.norm * b.norm), 9) AS score, count(*) AS shared_users

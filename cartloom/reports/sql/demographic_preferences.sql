@@ -4,7 +4,8 @@ FROM action_log
 JOIN shop_items USING (item_id)
 JOIN (
     SELECT user_id, sex,
-        CASE WHEN birthdate <= '2024-04-01' THEN (year(age(DATE '2024-04-01', birthdate)) // 10 * 10)::INTEGER END AS age_decade
+        CASE WHEN birthdate <= '2024-04-01'
+            THEN (year(age(DATE '2024-04-01', birthdate)) // 10 * 10)::INTEGER END AS age_decade
     FROM shop_users
 ) USING (user_id)
 WHERE action_type = 'Buy'

@@ -1,6 +1,7 @@
 -- uses: log_events
 WITH marked AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 30 MINUTE AS paused
+    SELECT *,
+        event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 30 MINUTE AS paused
     FROM log_events
     WHERE event_time IS NOT NULL
 ), numbered AS (

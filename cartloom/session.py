@@ -29,16 +29,12 @@ def build_session(app_name: str = "cartloom", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of shuffle partitions that the session is configured with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark jobs together, so that one's last tasks do not leave the cluster idle.
 
     Returns the steps' results. If one fails, its error is raised once all of them have ended.
     """
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(contextvars.copy_context().run, target) for target in targets]
     return [step.result() for step in running]

@@ -69,6 +69,16 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_event()).withColumn("reason", reason)
 
 
+def repaired_lines(lines: DataFrame) -> DataFrame:
+    """The malformed lines that are events once their tabs and runs of spaces are single spaces.
+
+    The mended text takes the place of ``raw_line``, and the text as it came is kept as ``rejected_line``.
+    """
+    mended = F.trim(F.regexp_replace("raw_line", "[ \t]+", " "))
+    rejected = lines.where(~is_event()).withColumns({"rejected_line": F.col("raw_line"), "raw_line": mended})
+    return rejected.where(is_event())
+
+
 def render_lines(events: DataFrame) -> DataFrame:
     """Write events as ``raw_line`` rows; the inverse of ``parse_events``.
 

@@ -13,6 +13,7 @@ from cartloom.storage.table import Table
 
 SETTINGS_PREFIX = "spark.cartloom.jdbc."
 DEFAULT_CONNECTIONS = 8
+STAGING_ATTEMPTS = 3
 
 
 class Database:
@@ -71,40 +72,44 @@ class Database:
         """Make ``rows`` the table's only contents, creating it if it is missing.
 
         The rows go to a staging table, which takes the old table's place in one transaction, so
-        readers never see a partial load. A task that is retried after it committed would insert
-        its rows twice; the staged rows are therefore counted, and a mismatch leaves the old table.
+        readers never see a partial load. A task whose executor is lost just after it committed runs
+        again and inserts its rows twice; the staged rows are therefore counted, and staged anew if
+        the count is off.
         """
-        staging = f"{table.name}_{uuid.uuid4().hex[:8]}"
         options = {**self._options, "numPartitions": str(self.connections)}
         with temporary_results(self.spark):
             rows = materialize(rows.select(*table.columns))
-            with self._one_table_at_a_time:
-                try:
-                    rows.write.jdbc(self.url, staging, properties=options)
-                    self._swap_in(staging, table, expected_rows=rows.count())
-                finally:
-                    self._discard(Table(staging, table.schema))
-
-    def _discard(self, staging: Table) -> None:
-        if self.exists(staging):
-            with self._transaction() as connection:
-                connection.createStatement().execute(f"DROP TABLE {staging.name}")
-
-    def _swap_in(self, staging: str, table: Table, expected_rows: int) -> None:
-        replaces_old = self.exists(table)
+            for _ in range(STAGING_ATTEMPTS):
+                with self._one_table_at_a_time, self._staging_table(table) as staging:
+                    rows.write.jdbc(self.url, staging.name, properties=options)
+                    if self._row_count(staging) == rows.count():
+                        self._swap_in(staging, table)
+                        return
+        raise RuntimeError(f"The rows of {table.name} could not be staged exactly once; its old rows were kept.")
+
+    @contextmanager
+    def _staging_table(self, table: Table) -> Iterator[Table]:
+        """An unused table name, dropped at the end if a table still has it."""
+        staging = Table(f"{table.name}_{uuid.uuid4().hex[:8]}", table.schema)
+        try:
+            yield staging
+        finally:
+            if self.exists(staging):
+                self._execute(f"DROP TABLE {staging.name}")
+
+    def _row_count(self, table: Table) -> int:
+        counting = f"(SELECT COUNT(*) AS row_count FROM {table.name}) counted"
+        return self.spark.read.jdbc(self.url, counting, properties=self._options).first()[0]
+
+    def _swap_in(self, staging: Table, table: Table) -> None:
+        rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+        make_room = [f"DROP TABLE {table.name}"] if self.exists(table) else []
+        self._execute(*make_room, rename.format(staging.name, table.name))
+
+    def _execute(self, *statements: str) -> None:
         with self._transaction() as connection:
-            statement = connection.createStatement()
-            counted = statement.executeQuery(f"SELECT COUNT(*) FROM {staging}")
-            counted.next()
-            staged_rows = counted.getLong(1)
-            counted.close()
-            if staged_rows != expected_rows:
-                raise RuntimeError(f"Staged {staged_rows} rows for {table.name} instead of {expected_rows}.")
-            if replaces_old:
-                statement.execute(f"DROP TABLE {table.name}")
-            derby = self.url.startswith("jdbc:derby:")
-            rename = "RENAME TABLE {} TO {}" if derby else "ALTER TABLE {} RENAME TO {}"
-            statement.execute(rename.format(staging, table.name))
+            for statement in statements:
+                connection.createStatement().execute(statement)
 
     def _dialect(self):
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)

@@ -45,18 +45,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return paths.join(_block_folder.get() or _application_folder(spark), _unique(label))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute rows once, keep them as Parquet and return them without their lineage.
 
     Compared with ``DataFrame.checkpoint``, later steps read only the columns they need, and Spark
     knows the result's true size when it decides whether to broadcast it. Rows that this function
-    returned before are returned as they are.
+    returned before are returned as they are. The result belongs to ``reader``, if that is given.
     """
     if rows in _materialized:
         return rows
-    location = new_folder(rows.sparkSession, "rows")
+    spark = reader or rows.sparkSession
+    location = new_folder(spark, "rows")
     rows.write.parquet(location)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(location)
+    stored = spark.read.schema(rows.schema).parquet(location)
     _materialized.add(stored)
     return stored
 

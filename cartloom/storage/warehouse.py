@@ -1,10 +1,12 @@
 """Parquet tables in the subfolders of one location."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartloom.operators.rows import no_rows
 from cartloom.storage import paths
 from cartloom.storage.scratch import materialize, new_folder, temporary_results
 from cartloom.storage.table import Table
@@ -52,9 +54,12 @@ class Warehouse:
         if partitions is None:
             folders = [location] if paths.exists(self.spark, location) else []
         else:
-            folders = [paths.join(location, name) for value, name in self._folders(table).items() if value in partitions]
-        reader = self.spark.read.schema(table.schema)
-        return (reader.option("basePath", location) if folders else reader).parquet(*folders).select(*table.columns)
+            names = self._folders(table)
+            folders = [paths.join(location, names[value]) for value in names.keys() & partitions]
+        if not folders:
+            return no_rows(self.spark, table.schema)
+        reader = self.spark.read.schema(table.schema).option("basePath", location)
+        return reader.parquet(*folders).select(*table.columns)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's only contents. They must not be read from this table."""
@@ -77,23 +82,35 @@ class Warehouse:
                 folder = paths.join(self.location(table), f"{name}={emptied}")
                 rows.select(*table.columns).drop(name).limit(0).write.parquet(folder, mode="overwrite")
 
-    def upsert(self, table: Table, rows: DataFrame, delete: Column | None = None) -> None:
-        """Insert rows, or overwrite the stored rows with their keys; repeating it changes nothing.
+    def merge(
+        self,
+        table: Table,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        deletes: bool = False,
+    ) -> None:
+        """Replace the partitions that ``changes`` fall in with ``combine(their stored rows, changes)``.
 
-        Rows that meet ``delete`` remove their key instead. Only the partitions that hold one of
-        the keys are read and rewritten. A key must be unique in ``rows``, free of nulls, and
-        always fall in the same partition.
+        No other partition is read or rewritten. Set ``deletes`` if one may end up without rows.
         """
         (partition,) = self._layout(table).values()
         with temporary_results(self.spark):
-            changes = materialize(rows)
-            touched = partitions_of(changes, partition)
-            if not touched:
-                return
-            kept = self.read(table, touched).join(changes, list(table.key), "left_anti")
+            changes = materialize(changes)
+            if touched := partitions_of(changes, partition):
+                self.replace_partitions(table, combine(self.read(table, touched), changes), touched if deletes else ())
+
+    def upsert(self, table: Table, rows: DataFrame, delete: Column | None = None) -> None:
+        """Insert rows, or overwrite the stored rows with their keys; repeating it changes nothing.
+
+        Rows that meet ``delete`` remove their key instead. A key must be unique in ``rows``, free
+        of nulls, and always fall in the same partition.
+        """
+
+        def overwrite(stored: DataFrame, changes: DataFrame) -> DataFrame:
             written = changes if delete is None else changes.where(~delete)
-            merged = kept.unionByName(written.select(*table.columns))
-            self.replace_partitions(table, merged, covering=() if delete is None else touched)
+            return stored.join(changes, list(table.key), "left_anti").unionByName(written.select(*table.columns))
+
+        self.merge(table, rows, overwrite, deletes=delete is not None)
 
     def _write(self, table: Table, rows: DataFrame, overwrite_mode: str) -> None:
         layout = self._layout(table)
@@ -113,7 +130,8 @@ class Warehouse:
         return {name: F.pmod(F.xxhash64(*table.key), F.lit(int(name.removeprefix(_BUCKET_PREFIX))))}
 
     def _folders(self, table: Table) -> dict[str, str]:
-        return {name.partition("=")[2]: name for name in paths.names_in(self.spark, self.location(table)) if "=" in name}
+        names = paths.names_in(self.spark, self.location(table))
+        return {name.partition("=")[2]: name for name in names if "=" in name}
 
 
 def partitions_of(rows: DataFrame, value: Column | str) -> list[str]:
@@ -122,7 +140,6 @@ def partitions_of(rows: DataFrame, value: Column | str) -> list[str]:
     return sorted(row.value or _NULL_PARTITION for row in texts.collect())
 
 
-def days_around(rows: DataFrame, day: str, before: int = 0, after: int = 0) -> list[str]:
-    """The daily partitions that rows fall in, and those up to so many days before and after them."""
-    days = rows.select(day).distinct().withColumn("offset", F.explode(F.lit(list(range(-before, after + 1)))))
-    return partitions_of(days, F.date_add(day, "offset"))
+def days_around(days: Collection[str], before: int, after: int) -> list[str]:
+    """These daily partitions, and those up to so many days before and after them."""
+    return sorted({str(np.datetime64(day) + offset) for day in days for offset in range(-before, after + 1)})

@@ -1,0 +1,47 @@
+"""A keyed table that takes frequent small upserts."""
+
+import dataclasses
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartloom.operators.ranking import latest
+from cartloom.storage.table import Table
+from cartloom.storage.warehouse import Warehouse
+
+
+@dataclasses.dataclass(frozen=True)
+class BufferedTable:
+    """Collects batches of changed rows beside a table, and merges them into it only now and then.
+
+    A batch of random keys touches every part of a table, so merging each one would rewrite it all.
+    Of a key's rows, the one with the greatest ``version`` columns counts, and then the latest batch's.
+    """
+
+    table: Table
+    version: tuple[str, ...] = ()
+    batches_per_merge: int = 32
+
+    def upsert(self, warehouse: Warehouse, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows. Adding the same batch again, also after a failure halfway, changes nothing."""
+        rows = rows.withColumn("batch_id", F.lit(batch_id))
+        if len(warehouse.partitions(self._buffer)) < self.batches_per_merge:
+            warehouse.replace_partitions(self._buffer, rows)
+            return
+        warehouse.merge(self._merged, warehouse.read(self._buffer), lambda old, new: self._latest(old.union(new)))
+        warehouse.replace(self._buffer, rows)
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The current row of each key."""
+        return self._latest(warehouse.read(self._merged).union(warehouse.read(self._buffer))).select(self.table.columns)
+
+    @property
+    def _merged(self) -> Table:
+        return dataclasses.replace(self.table, schema=f"{self.table.schema}, batch_id bigint")
+
+    @property
+    def _buffer(self) -> Table:
+        return dataclasses.replace(self._merged, name=f"{self.table.name}Recent", partition_by=("batch_id",))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self.table.key, [*self.version, "batch_id"])

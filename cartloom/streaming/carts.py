@@ -14,9 +14,8 @@ from cartloom.functions.times import DAY, utc_date
 from cartloom.operators.rows import timed
 from cartloom.reports.journeys import cart_conversions
 from cartloom.sources import action_log
-from cartloom.storage.scratch import materialize
 from cartloom.storage.table import Table
-from cartloom.storage.warehouse import days_around
+from cartloom.storage.warehouse import days_around, partitions_of
 from cartloom.streaming.lateness import is_too_late
 from cartloom.streaming.output import StreamOutput
 
@@ -37,13 +36,13 @@ def match_carts(rows: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
     warehouse = output.warehouse
     actions = timed(action_log.parse_actions(rows.where(F.col("action_type").isin(CART, BUY))), "user_id", "item_id")
 
-    def update_matches(batch: DataFrame, batch_id: int) -> None:
-        placed = {"event_date": utc_date("event_time"), "batch_id": F.lit(batch_id)}
-        arrived = materialize(batch.withColumns(placed).select(*CARTS_AND_BUYS.columns))
-        warehouse.replace_partitions(CARTS_AND_BUYS, arrived)
-        nearby = warehouse.read(CARTS_AND_BUYS, days_around(arrived, "event_date", before=1, after=1))
+    def update_matches(arrived: DataFrame, batch_id: int) -> None:
+        warehouse.replace_partitions(CARTS_AND_BUYS, arrived.withColumn("batch_id", F.lit(batch_id)))
+        days = partitions_of(arrived, "event_date")
+        nearby = warehouse.read(CARTS_AND_BUYS, days_around(days, before=1, after=1))
         matched = cart_conversions(nearby, within=DAY).withColumn("event_date", utc_date("cart_time"))
-        is_affected = F.col("event_date").cast("string").isin(days_around(arrived, "event_date", before=1))
+        is_affected = F.col("event_date").isin(days_around(days, before=1, after=0))
         warehouse.replace_partitions(CONVERSIONS, matched.where(is_affected))
 
-    return [output.maintain(CONVERSIONS, actions.where(~is_too_late()), update_matches)]
+    timely = actions.where(~is_too_late()).select("user_id", "item_id", "action_type", "event_time")
+    return [output.maintain(CONVERSIONS, timely.withColumn("event_date", utc_date("event_time")), update_matches)]

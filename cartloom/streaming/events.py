@@ -10,7 +10,6 @@ from cartloom.operators.rows import having_parsed
 from cartloom.plans import feeds, tables
 from cartloom.plans.partner_lists import PARTNER_LISTS
 from cartloom.sources import access_log
-from cartloom.storage.scratch import materialize
 from cartloom.storage.table import Table
 from cartloom.storage.warehouse import partitions_of
 from cartloom.streaming.output import StreamOutput
@@ -45,13 +44,16 @@ def drop_copies(lines: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
     Without a time limit, streaming state would grow for ever, so the stored lines serve as the
     memory. A copy has the same time as its original: only the days that a batch mentions are read.
     """
-    warehouse = output.warehouse
+    warehouse, described = output.warehouse, ("raw_line", "user_id", "event_time", "event_date")
 
-    def append_new_lines(batch: DataFrame, batch_id: int) -> None:
-        distinct = batch.groupBy("raw_line").agg(F.min("file_date").alias("first_file_date"))
-        placed = {"event_date": utc_date("event_time"), "batch_id": F.lit(batch_id)}
-        arrived = materialize(access_log.with_fields(distinct).withColumns(placed).select(*FIRST_COPIES.columns))
+    def append_new_lines(arrived: DataFrame, batch_id: int) -> None:
         known = warehouse.read(FIRST_COPIES, partitions_of(arrived, "event_date")).where(F.col("batch_id") < batch_id)
-        warehouse.replace_partitions(FIRST_COPIES, arrived.join(known, "raw_line", "left_anti"))
-
-    return [output.maintain(FIRST_COPIES, lines.where(access_log.is_event()), append_new_lines)]
+        new_lines = (
+            arrived.groupBy(*described)
+            .agg(F.min("file_date").alias("first_file_date"))
+            .join(known, "raw_line", "left_anti")
+        )
+        warehouse.replace_partitions(FIRST_COPIES, new_lines.withColumn("batch_id", F.lit(batch_id)))
+
+    events = access_log.parse_events(lines).withColumn("event_date", utc_date("event_time"))
+    return [output.maintain(FIRST_COPIES, events.select(*described, "file_date"), append_new_lines)]

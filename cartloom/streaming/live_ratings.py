@@ -1,5 +1,7 @@
 """Ratings that stay current as log lines and rating files arrive. No row is ever too late for them."""
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,17 +11,20 @@ from cartloom.operators.rows import having_parsed
 from cartloom.plans import feeds, merges
 from cartloom.recommend.similarity import weighted_ratings
 from cartloom.sources import access_log, ratings
-from cartloom.storage.scratch import materialize
 from cartloom.storage.table import Table
-from cartloom.streaming.output import StreamOutput
+from cartloom.streaming.buffered import BufferedTable
+from cartloom.streaming.output import StreamOutput, state_on_disk
 
-WEIGHTED_RATINGS = Table(
-    "weightedRatings",
-    "user_id bigint, item_id bigint, weighted_rating double, event_count bigint, last_event_time timestamp",
-    key=("user_id", "item_id"),
+WEIGHTED_RATINGS = BufferedTable(
+    Table(
+        "weightedRatings",
+        "user_id bigint, item_id bigint, weighted_rating double, event_count bigint, last_event_time timestamp",
+        key=("user_id", "item_id"),
+    )
 )
-ITEM_AVERAGES = Table(
-    "itemRatingAverages", "item_id bigint, rater_count bigint, rating_sum bigint, mean_rating double", key=("item_id",)
+CURRENT_RATINGS = BufferedTable(Table("liveRatings", ratings.SCHEMA, merges.RATINGS.table.key), merges.RATINGS.version)
+ITEM_AVERAGES = BufferedTable(
+    Table("itemAverages", "item_id bigint, rater_count bigint, rating_sum bigint, mean_rating double", key=("item_id",))
 )
 INVALID_LINES = Table("liveRejectedRatingLines", feeds.RATINGS.quarantine.schema)
 
@@ -28,23 +33,23 @@ def keep_weighted_ratings(lines: DataFrame, output: StreamOutput) -> list[Stream
     """Keep each user's action-weighted rating of each item, from raw log lines.
 
     The sums live in Spark's state store, one small row per stored row, and each batch writes the
-    new totals of those that changed. Run it with the RocksDB store, which keeps state off the heap.
+    new totals of those that changed.
     """
     visits = having_parsed(access_log.parse_events(lines), "item_id")
     totals = weighted_ratings(visits, F.max("event_time").alias("last_event_time"))
-    return [output.maintain(WEIGHTED_RATINGS, totals, lambda batch, _: output.warehouse.upsert(WEIGHTED_RATINGS, batch))]
+    store_changes = functools.partial(WEIGHTED_RATINGS.upsert, output.warehouse)
+    with state_on_disk(lines.sparkSession):
+        return [output.maintain(WEIGHTED_RATINGS.table, totals, store_changes)]
 
 
 def keep_item_averages(lines: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
     """Keep each item's mean over its users' current ratings, from the lines of rating files."""
     warehouse = output.warehouse
 
-    def update_averages(batch: DataFrame, _batch_id: int) -> None:
-        arrived = materialize(batch)
-        merges.RATINGS.merge(arrived, warehouse)
-        current = warehouse.read(merges.RATINGS.table)
+    def update_averages(arrived: DataFrame, batch_id: int) -> None:
+        CURRENT_RATINGS.upsert(warehouse, arrived, batch_id)
         averages = (
-            lookup(current, arrived.select("item_id").distinct(), "item_id", "left_semi")
+            lookup(CURRENT_RATINGS.read(warehouse), arrived.select("item_id").distinct(), "item_id", "left_semi")
             .groupBy("item_id")
             .agg(
                 F.count("*").alias("rater_count"),
@@ -52,9 +57,9 @@ def keep_item_averages(lines: DataFrame, output: StreamOutput) -> list[Streaming
                 F.avg("rating").alias("mean_rating"),
             )
         )
-        warehouse.upsert(ITEM_AVERAGES, averages)
+        ITEM_AVERAGES.upsert(warehouse, averages, batch_id)
 
     return [
-        output.maintain(ITEM_AVERAGES, ratings.valid_ratings(lines), update_averages),
+        output.maintain(ITEM_AVERAGES.table, ratings.valid_ratings(lines), update_averages),
         output.append(INVALID_LINES, ratings.invalid_lines(lines)),
     ]

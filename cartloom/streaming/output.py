@@ -1,17 +1,20 @@
 """Where streams write, when they run and where they remember how far they got."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartloom.storage import paths
-from cartloom.storage.scratch import temporary_results
+from cartloom.storage.scratch import materialize, temporary_results
 from cartloom.storage.table import Table
 from cartloom.storage.warehouse import Warehouse
 
 _POLL_SECONDS = 5
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -33,12 +36,15 @@ class StreamOutput:
     def maintain(self, table: Table, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Keep a table current by calling ``apply`` with the new or changed rows and the number of each batch.
 
-        After a failure the last batch is offered again, so applying it twice must do no harm.
+        The rows may be read several times, and are never empty. After a failure the last batch is
+        offered again, so applying it twice must do no harm.
         """
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
             with temporary_results(self.warehouse.spark):
-                apply(batch, batch_id)
+                arrived = materialize(batch, reader=self.warehouse.spark)
+                if not arrived.isEmpty():
+                    apply(arrived, batch_id)
 
         return self._start(table, rows.writeStream.outputMode("update").foreachBatch(apply_batch))
 
@@ -48,6 +54,19 @@ class StreamOutput:
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in the block keep their state in RocksDB, off the heap, unless the session names a store."""
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)
+
+
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Block until a job's queries have ended. If one fails, the others are stopped and its error is raised."""
     try:

@@ -18,7 +18,7 @@ from cartloom.session import side_by_side
 from cartloom.sources import action_log
 from cartloom.storage.scratch import materialize
 from cartloom.storage.table import Table
-from cartloom.storage.warehouse import Warehouse, days_around
+from cartloom.storage.warehouse import Warehouse, partitions_of
 from cartloom.streaming.lateness import is_too_late
 from cartloom.streaming.output import StreamOutput
 
@@ -49,11 +49,9 @@ def keep_sessions(rows: DataFrame, output: StreamOutput) -> list[StreamingQuery]
         is_action(BUY).cast("int").alias("buy_count"),
     )
 
-    def update_sessions(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(_per_slot(batch).withColumn("batch_id", F.lit(batch_id)))
-        if days := days_around(arrived, "event_date"):
-            warehouse.replace_partitions(SLOTS, arrived)
-            _rebuild_from(days[0], warehouse)
+    def update_sessions(arrived: DataFrame, batch_id: int) -> None:
+        warehouse.replace_partitions(SLOTS, _per_slot(arrived).withColumn("batch_id", F.lit(batch_id)))
+        _rebuild_from(min(partitions_of(arrived, utc_date("last_time"))), warehouse)
 
     return [output.maintain(SESSIONS, stretches, update_sessions)]
 

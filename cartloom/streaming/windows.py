@@ -14,11 +14,10 @@ from cartloom.operators.ranking import top_k
 from cartloom.operators.rows import having_parsed, timed
 from cartloom.recommend.lists import LIST_LENGTH
 from cartloom.sources import access_log, action_log
-from cartloom.storage.scratch import materialize
 from cartloom.storage.table import Table
-from cartloom.storage.warehouse import days_around
+from cartloom.storage.warehouse import days_around, partitions_of
 from cartloom.streaming.lateness import is_too_late, slot_totals
-from cartloom.streaming.output import StreamOutput
+from cartloom.streaming.output import StreamOutput, state_on_disk
 
 WINDOW_STEP = 6 * HOUR
 
@@ -61,17 +60,15 @@ def watch_server_errors(
     counts = F.count("*").alias("request_count"), F.count_if(access_log.has_status(500)).alias("error_count")
     errors = F.col("error_count")
 
-    def update_hours(batch: DataFrame, _batch_id: int) -> None:
-        changed = materialize(batch)
-        if days := days_around(changed, "event_date"):
-            warehouse.upsert(SERVER_SLOTS, changed)
-            hours = (
-                warehouse.read(SERVER_SLOTS, days)
-                .groupBy("event_date", "server_name", F.col("slot_start").alias("hour_start"))
-                .agg(F.sum("request_count").alias("request_count"), F.sum(errors).alias("error_count"))
-                .withColumn("alert", (errors >= min_errors) & (errors / F.col("request_count") >= min_share))
-            )
-            warehouse.replace_partitions(SERVER_HOURS, hours)
+    def update_hours(changed: DataFrame, _batch_id: int) -> None:
+        warehouse.upsert(SERVER_SLOTS, changed)
+        hours = (
+            warehouse.read(SERVER_SLOTS, partitions_of(changed, "event_date"))
+            .groupBy("event_date", "server_name", F.col("slot_start").alias("hour_start"))
+            .agg(F.sum("request_count").alias("request_count"), F.sum(errors).alias("error_count"))
+            .withColumn("alert", (errors >= min_errors) & (errors / F.col("request_count") >= min_share))
+        )
+        warehouse.replace_partitions(SERVER_HOURS, hours)
 
     return [
         output.maintain(SERVER_HOURS, slot_totals(requests, HOUR, ["server_name"], *counts), update_hours),
@@ -87,20 +84,20 @@ def rank_popular_items(rows: DataFrame, output: StreamOutput, k: int = LIST_LENG
     warehouse = output.warehouse
     actions = timed(action_log.parse_actions(rows), "item_id")
 
-    def update_rankings(batch: DataFrame, _batch_id: int) -> None:
-        changed = materialize(batch)
-        if first_days := days_around(changed, "event_date", before=1):
-            warehouse.upsert(ITEM_SLOTS, changed)
-            windows = (
-                warehouse.read(ITEM_SLOTS, days_around(changed, "event_date", before=1, after=1))
-                .withColumn("window_start", F.window("slot_start", f"{DAY} seconds", f"{WINDOW_STEP} seconds").start)
-                .withColumn("event_date", utc_date("window_start"))
-                .where(F.col("event_date").cast("string").isin(first_days))
-                .groupBy("event_date", "window_start", "item_id")
-                .agg(F.sum("action_count").alias("action_count"))
-            )
-            ranked = top_k(windows, ["window_start"], [F.desc("action_count"), "item_id"], k)
-            warehouse.replace_partitions(POPULAR_ITEMS, ranked)
+    def update_rankings(changed: DataFrame, _batch_id: int) -> None:
+        warehouse.upsert(ITEM_SLOTS, changed)
+        days = partitions_of(changed, "event_date")
+        windows = (
+            warehouse.read(ITEM_SLOTS, days_around(days, before=1, after=1))
+            .withColumn("window_start", F.window("slot_start", f"{DAY} seconds", f"{WINDOW_STEP} seconds").start)
+            .withColumn("event_date", utc_date("window_start"))
+            .where(F.col("event_date").isin(days_around(days, before=1, after=0)))
+            .groupBy("event_date", "window_start", "item_id")
+            .agg(F.sum("action_count").alias("action_count"))
+        )
+        ranked = top_k(windows, ["window_start"], [F.desc("action_count"), "item_id"], k)
+        warehouse.replace_partitions(POPULAR_ITEMS, ranked)
 
     totals = slot_totals(actions, WINDOW_STEP, ["item_id"], F.count("*").alias("action_count"))
-    return [output.maintain(POPULAR_ITEMS, totals, update_rankings)]
+    with state_on_disk(rows.sparkSession):
+        return [output.maintain(POPULAR_ITEMS, totals, update_rankings)]

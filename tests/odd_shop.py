@@ -115,7 +115,8 @@ def _with_repeats(draw, rows):
 def _moment(draw):
     """A file's date, and a time on that day or up to four days before it."""
     day = draw.choice(DAYS)
-    return day, datetime(day.year, day.month, day.day) + timedelta(draw.choice([0] * 6 + [-1, -2, -4]), draw.choice(SECONDS))
+    offset = timedelta(draw.choice([0] * 6 + [-1, -2, -4]), draw.choice(SECONDS))
+    return day, datetime(day.year, day.month, day.day) + offset
 
 
 def _user(draw):
@@ -163,7 +164,8 @@ def _ratings(draw):
     cells += [(ROBOT, item) for item in ITEMS for _ in range(draw.randint(1, 9))]
     cells += [(user, item) for user in (50, 51, 52, 53) for item in range(max(1, user - 50), 13)]
     days = [None, date(2023, 5, 1), date(2024, 1, 31), date(2024, 1, 31), date(2024, 2, 1), date(2024, 3, 18)]
-    return [(*cell, draw.choice([1, 2, 3, 4, 4, 5, 5, 5, None, 0, 6]), draw.choice(days)) for cell in cells] + [(None,) * 4]
+    stars = [1, 2, 3, 4, 4, 5, 5, 5, None, 0, 6]
+    return [(*cell, draw.choice(stars), draw.choice(days)) for cell in cells] + [(None,) * 4]
 
 
 def _rating_lines(draw):
@@ -181,7 +183,8 @@ def _users(draw):
 
 
 def _items(draw):
-    prices, categories = [None, -10, 0, 10, 10, 20, 2500, 3500, 2**31 - 1], ["Tea", "Tea", "tea ", "Two\nlines", "", None]
+    prices = [None, -10, 0, 10, 10, 20, 2500, 3500, 2**31 - 1]
+    categories = ["Tea", "Tea", "tea ", "Two\nlines", "", None]
     return [(item, draw.choice(ODD_TEXTS), draw.choice(prices), draw.choice(categories)) for item in ITEMS if item % 9]
 
 

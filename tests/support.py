@@ -55,7 +55,7 @@ def duck(shop, sql):
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.read_parquet(f"{shop}/{name}.parquet").create_view(name)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def defined(shop, name):

@@ -22,14 +22,15 @@ def test_reach_is_within_five_percent(spark, shop):
         FROM ({definition("timed_actions")}) JOIN shop_items USING (item_id)
         WHERE category IS NOT NULL GROUP BY category, ROLLUP (week)
     """
-    for estimate, exact in zip(rows_of(queries.approx_category_reach(spark, shop)), rows_of(duck(shop, sql)), strict=True):
+    estimates = rows_of(queries.approx_category_reach(spark, shop))
+    for estimate, exact in zip(estimates, rows_of(duck(shop, sql)), strict=True):
         assert estimate[:3] == exact[:3]
         assert abs(estimate[3] - exact[3]) <= max(2, 0.05 * exact[3])
 
 
 def check_heavy_hitters(reported, events):
-    exact = Counter((kind, str(key)) for row in events for kind, key in zip(("item", "user", "host"), row) if key is not None)
-    total = len(events)
+    kinds, total = ("item", "user", "host"), len(events)
+    exact = Counter((kind, str(key)) for row in events for kind, key in zip(kinds, row) if key is not None)
     assert {key for key, count in exact.items() if count >= 0.005 * total} <= {row[:2] for row in reported}
     for kind, key, estimate, total_events in reported:
         assert total_events == total and exact[kind, key] >= 0.004 * total

@@ -45,7 +45,8 @@ def test_biases_equal_the_plain_iteration(spark, odd_shop):
 def test_a_popular_item_split_over_slots_still_fits_its_ratings(spark):
     cells = [(2**40 + user, item, (1 + user % 3) * (1.0 + item % 2)) for user in range(60) for item in range(8)]
     given = frame(spark, "user_id bigint, item_id bigint, value double", cells)
-    users, items = (dict(rows_of(side)) for side in factorize(given, 1, cells_per_slot=20, regParam=0.001, nonnegative=True))
+    sides = factorize(given, 1, cells_per_slot=20, regParam=0.001, nonnegative=True, seed=1)
+    users, items = (dict(rows_of(side)) for side in sides)
     assert all(np.dot(users[user], items[item]) == pytest.approx(value, rel=0.05) for user, item, value in cells)
 
 
@@ -55,8 +56,8 @@ def test_predicted_ratings_beat_the_mean(spark, sample_shop):
     predictions = queries.learned_rating_prediction(spark, sample_shop).toPandas()
     assert predictions.predicted.between(1, 5).all() and predictions.test_count.sum() == len(later)
     tested = later.merge(predictions)
-    error, error_of_mean = (np.linalg.norm(tested.rating - guess) for guess in (tested.predicted, earlier.rating.mean()))
-    assert error <= 0.8 * error_of_mean
+    error_of_mean = np.linalg.norm(tested.rating - earlier.rating.mean())
+    assert np.linalg.norm(tested.rating - tested.predicted) <= 0.8 * error_of_mean
 
 
 def check_lists(recommended, earlier):
@@ -134,7 +135,11 @@ def test_distances_stay_exact_when_rare_categories_share_a_dimension(spark, odd_
 
 @pytest.mark.parametrize(
     "query, facts",
-    [(queries.learned_rating_prediction, ["actual"]), (queries.learned_recommendations, []), (queries.purchase_propensity, ["bought"])],
+    [
+        (queries.learned_rating_prediction, ["actual"]),
+        (queries.learned_recommendations, []),
+        (queries.purchase_propensity, ["bought"]),
+    ],
     ids=["ratings", "recommendations", "purchases"],
 )
 def test_later_rows_change_no_prediction(spark, odd_shop, shop_with_another_future, query, facts):

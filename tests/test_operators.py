@@ -23,7 +23,8 @@ def teams():
     """Twenty small groups and three that dominate."""
     draw = random.Random(3)
     sizes = [50, 45, 40, *(draw.randint(1, 6) for _ in range(20))]
-    return [(team, player, draw.randint(1, 6)) for team, size in enumerate(sizes) for player in draw.sample(range(60), size)]
+    rosters = [draw.sample(range(60), size) for size in sizes]
+    return [(team, player, draw.randint(1, 6)) for team, roster in enumerate(rosters) for player in roster]
 
 
 def test_blocks_give_every_pair_once_and_spread_a_large_group(spark, small_blocks):
@@ -77,7 +78,8 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, many_tasks):
 
 def moments():
     draw = random.Random(9)
-    return [(key, second, draw.choice([None, None, second])) for key in (1, 2) for second in draw.sample(range(-60, 60), 50)]
+    seconds = {key: draw.sample(range(-60, 60), 50) for key in (1, 2)}
+    return [(key, second, draw.choice([None, None, second])) for key in seconds for second in seconds[key]]
 
 
 @pytest.mark.parametrize("reach", [7, -7])

@@ -35,7 +35,8 @@ def test_a_malformed_line_gets_the_first_reason_that_applies(spark):
 
 
 def test_rendering_inverts_parsing(spark):
-    given = lines(spark, log_line(5, "Buy?item_id=7&quantity=2"), log_line(6, "View?item_id=8", 1, datetime(1969, 3, 9)))
+    before_1970 = log_line(6, "View?item_id=8", time=datetime(1969, 3, 9, 1, 2, 3))
+    given = lines(spark, log_line(5, "Buy?item_id=7&quantity=2"), before_1970)
     assert_same_rows(access_log.render_lines(access_log.parse_events(given)), given)
 
 

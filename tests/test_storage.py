@@ -4,6 +4,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cartloom.plans import tables
@@ -86,6 +87,19 @@ def test_a_failed_publication_leaves_the_old_table(spark, database):
     assert rows_of(database.read(KEYED)) == [(1, "old")]
 
 
+def test_rows_that_a_repeated_task_doubled_are_staged_again(spark, database, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice_once(writer, url, name, properties):
+        monkeypatch.undo()
+        for _ in range(2):
+            write(writer, url, name, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_once)
+    database.replace(KEYED, frame(spark, KEYED.schema, [(1, "one")]))
+    assert rows_of(database.read(KEYED)) == [(1, "one")]
+
+
 def test_a_database_needs_an_address(spark):
     with pytest.raises(ValueError, match="url"):
         Database.from_settings(spark)

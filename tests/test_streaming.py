@@ -6,7 +6,9 @@ import pytest
 
 from cartloom.plans.partner_lists import PARTNER_LISTS
 from cartloom.sources import action_log, files
+from cartloom.storage.table import Table
 from cartloom.streaming import carts, events, live_ratings, sessions, windows
+from cartloom.streaming.buffered import BufferedTable
 from cartloom.streaming.output import StreamOutput, wait_for
 from tests.support import assert_same_rows, clock, frame, log_line, rows_of, write_file
 
@@ -21,6 +23,12 @@ def action(user, kind, time, item=1):
     return f"{user},{kind},direct,{clock(time) if time else 'never'},1,{item}"
 
 
+def contents(warehouse, table):
+    if isinstance(table, BufferedTable):
+        return table.read(warehouse)
+    return warehouse.read(table).drop(*table.partition_by)
+
+
 @pytest.fixture
 def run(spark, tmp_path, warehouse):
     """Delivers the lines of each day of March in turn, runs the job after each, and returns a table."""
@@ -32,7 +40,7 @@ def run(spark, tmp_path, warehouse):
             write_file(inbox / f"file_date=2024-03-{day:02}" / "part", "\n".join(header + lines) + "\n")
             source = action_log.stream_files if csv else files.stream_lines
             wait_for(job(source(spark, str(inbox)), StreamOutput(warehouse)))
-        return warehouse.read(table).drop(*table.partition_by)
+        return contents(warehouse, table)
 
     return deliver_and_run
 
@@ -65,10 +73,20 @@ def test_events_are_answered_from_the_stored_lists(spark, run, warehouse):
 
 
 def test_a_copy_is_dropped_however_late_it_comes(run):
-    first, untimed, other = (log_line(1, "View", time=at(1)), log_line(2, "View", time=None), log_line(1, "view", time=at(1)))
-    stored = run(events.drop_copies, events.FIRST_COPIES, {1: [first, first, untimed, "x"], 30: [first, untimed, other]})
-    day_one = date(2024, 3, 1)
-    assert_same_rows(stored, [(first, day_one, 1, at(1)), (untimed, day_one, 2, None), (other, date(2024, 3, 30), 1, at(1))])
+    line, untimed = log_line(1, "View", time=at(1)), log_line(2, "View", time=None)
+    other_case = line.replace("View", "view")
+    days = {1: [line, line, untimed, "cut off"], 30: [line, untimed, other_case]}
+    first, last = date(2024, 3, 1), date(2024, 3, 30)
+    expected = [(line, first, 1, at(1)), (untimed, first, 2, None), (other_case, last, 1, at(1))]
+    assert_same_rows(run(events.drop_copies, events.FIRST_COPIES, days), expected)
+
+
+def test_a_buffered_table_keeps_the_latest_rows_through_merges_and_repeats(spark, warehouse):
+    buffered = BufferedTable(Table("keyed", "id bigint, value bigint", key=("id",)), batches_per_merge=2)
+    for batch_id in (0, 1, 1, 2, 10):
+        rows = frame(spark, buffered.table.schema, [(-1, -batch_id), (batch_id, 0)])
+        buffered.upsert(warehouse, rows, batch_id)
+    assert rows_of(buffered.read(warehouse)) == [(-1, -10), (0, 0), (1, 0), (2, 0), (10, 0)]
 
 
 def test_weighted_ratings_go_on_after_a_restart(run):
@@ -127,8 +145,9 @@ def test_a_late_action_joins_two_sessions_across_midnight(run):
 
 
 def test_a_purchase_matches_its_carts_whichever_arrives_first(run):
+    cart = action(1, "AddtoCart", at(2, 10))
     days = {
-        2: [*[action(1, "AddtoCart", at(2, 10))] * 2, action(1, "AddtoCart", at(2, 9, 59, 59)), action(2, "Buy", at(2, 5))],
+        2: [cart, cart, action(1, "AddtoCart", at(2, 9, 59, 59)), action(2, "Buy", at(2, 5))],
         3: [action(1, "Buy", at(3, 10)), action(1, "Buy", at(3, 9), item=2), action(2, "AddtoCart", at(1, 23))],
     }
     expected = [(1, 1, at(2, 10), at(3, 10)), (1, 1, at(2, 9, 59, 59), None), (2, 1, at(1, 23), at(2, 5))]
@@ -146,13 +165,13 @@ def test_a_purchase_matches_its_carts_whichever_arrives_first(run):
 )
 def test_a_batch_that_is_offered_again_changes_nothing(run, job, table, lines):
     class FailsAfterWriting(StreamOutput):
-        def maintain(self, table, rows, apply):
+        def maintain(self, result, rows, apply):
             def apply_and_fail(batch, batch_id):
                 apply(batch, batch_id)
-                written.extend(rows_of(self.warehouse.read(table).drop(*table.partition_by)))
+                written.extend(rows_of(contents(self.warehouse, table)))
                 raise OSError("stopped by the test")
 
-            return super().maintain(table, rows, apply_and_fail)
+            return super().maintain(result, rows, apply_and_fail)
 
     written, csv = [], table == sessions.SESSIONS
     with pytest.raises(Exception, match="stopped by the test"):

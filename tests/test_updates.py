@@ -50,16 +50,17 @@ def test_merges_take_deliveries_in_any_order_and_twice(shop, warehouse, kind):
     raw, columns = shop.table(source), current.feed.table.columns
     current.start(first_rows, warehouse)
     for delivery in reversed(halves(raw, day)):
-        current.merge_delivery(delivery, warehouse)
+        current.merge(delivery, warehouse)
     current.start(first_rows, warehouse)
-    assert current.merge_delivery(raw, warehouse).isEmpty()
-    assert_same_rows(warehouse.read(current.table).select(columns), defined(shop.folder, f"{kind}_upsert").select(columns))
+    assert current.merge(raw, warehouse).where("change_type != 'unchanged'").isEmpty()
+    at_once = defined(shop.folder, f"{kind}_upsert")
+    assert_same_rows(warehouse.read(current.table).select(columns), at_once.select(columns))
     assert warehouse.read(current.feed.quarantine).count() + current.feed.accepted(raw).count() == raw.count()
 
 
 class StopsAfterMerging(Warehouse):
-    def upsert(self, table, rows, delete=None):
-        super().upsert(table, rows, delete)
+    def merge(self, *arguments):
+        super().merge(*arguments)
         raise OSError("stopped by the test")
 
 
