@@ -11,6 +11,7 @@ from cartloom.functions.draws import Draws
 from cartloom.functions.times import HOUR, HOUR_BANDS, format_clock_time, midnight
 from cartloom.operators.sampling import draw_uniform
 from cartloom.sources.access_log import render_lines
+from cartloom.storage.scratch import materialize
 
 # Relative frequencies of star ratings, of the time-of-day bands in their order, and of a request's fields.
 STAR_MIX = {1: 10, 2: 10, 3: 25, 4: 25, 5: 30}
@@ -79,10 +80,11 @@ class Activity:
                 "/", draws.weighted_choice("browser", BROWSER_MIX), draws.between("release", 1, 40)
             ),
         }
-        return render_lines(rows.withColumns(fields))
+        # In one stage with the joins, the rendering would make a method too long for the JVM to compile.
+        return render_lines(materialize(rows).withColumns(fields))
 
     def _rows(self, count: int, kind: str) -> tuple[DataFrame, Draws]:
-        draws = Draws(self.seed, F.lit(kind), "row_no")
+        draws = Draws(f"{self.seed}:{kind}", "row_no")
         rows = self.users.sparkSession.range(count).toDF("row_no")
         rows = draw_uniform(rows, self.users.select("user_id"), "user_id", draws)
         rows = draw_uniform(rows, self.items.select("item_id", "category"), "item_id", draws)

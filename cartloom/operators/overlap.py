@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.operators.joins import lookup
-from cartloom.operators.pairs import Groups, as_side, block_size, in_order, on_both_sides, pairs_between
+from cartloom.operators.pairs import Groups, as_side, block_size, in_order, large_group, on_both_sides, pairs_between
 from cartloom.storage.scratch import materialize
 
 # The name of each sum, and the amounts of the first and the second member that it multiplies.
@@ -22,9 +22,7 @@ Sums = Mapping[str, tuple[str, str]]
 
 
 def shared_sums(
-    members: DataFrame,
-    group: str,
-    member: str,
+    groups: Groups,
     sums: Sums,
     where: Column | None = None,
     enough: Column | None = None,
@@ -32,17 +30,17 @@ def shared_sums(
 ) -> DataFrame:
     """For each two members, the smaller first, sums of products of their amounts in the groups they share.
 
-    ``members`` has one row per group and member. Columns that ``sums`` does not name must describe
-    the member; they come back with the suffixes 1 and 2, and ``where`` may test them.
+    The members' columns that ``sums`` does not name must be the same in all of a member's groups.
+    They come back with the suffixes 1 and 2, and ``where`` may test them.
 
     ``enough`` keeps the pairs whose sums are large enough. Whenever it holds for a pair, it must
     hold for one of the two paired with itself, as any lower limit on a count or a dot product does.
-    Only such members then anchor pairs inside dominant groups. A caller who needs fewer pairs can
-    choose the ``anchors`` from those groups' members, given the prefixes of the held-out columns.
+    Only such members then anchor pairs inside dominant groups. If they are many, a caller who needs
+    only some pairs can choose other ``anchors`` from those groups' members, given the held-out prefixes.
     """
     amounts = sorted({amount for factors in sums.values() for amount in factors})
-    pair = on_both_sides([name for name in members.columns if name not in (group, *amounts)])
-    groups = Groups(members, [group], member)
+    (group,), member = groups.group, groups.member
+    pair = on_both_sides([name for name in groups.members.columns if name not in (group, *amounts)])
     held = groups.hold_out([] if enough is None else groups.dominant(), amounts)
     meetings = held.rest.pairs(where).withColumns(_products(sums))
     totals = {name: F.sum(name) for name in sums}
@@ -50,11 +48,10 @@ def shared_sums(
     if held.prefixes:
         rows, held_sums = materialize(held.rows), _held_sums(sums, held.prefixes)
         held_members = rows.drop(group).distinct()
-        if anchors:
+        with_itself = {f"{name}{side}": F.col(name) for name in held_members.columns for side in (1, 2)}
+        chosen = held_members.withColumns(with_itself).withColumns(held_sums).where(enough)
+        if anchors and chosen.count() > large_group(rows):
             chosen = anchors(held_members, held.prefixes)
-        else:
-            with_itself = {f"{name}{side}": F.col(name) for name in held_members.columns for side in (1, 2)}
-            chosen = held_members.withColumns(with_itself).withColumns(held_sums).where(enough)
         anchored = _anchored_pairs(rows, chosen.select(member), group, member, where)
         strong = anchored.withColumns(held_sums).where(enough).withColumns(dict.fromkeys(sums, F.lit(0)))
         meetings = meetings.unionByName(strong)
@@ -66,7 +63,8 @@ def shared_sums(
 
 def overlaps(members: DataFrame, group: str, member: str, enough: Column, where: Column | None = None) -> DataFrame:
     """``shared_sums`` with one sum: ``shared``, the number of groups that two members share."""
-    return shared_sums(members.withColumn("one", F.lit(1)), group, member, {"shared": ("one", "one")}, where, enough)
+    groups = Groups(members.withColumn("one", F.lit(1)), [group], member)
+    return shared_sums(groups, {"shared": ("one", "one")}, where, enough)
 
 
 def count_shared(candidates: DataFrame, members: DataFrame, group: str, member: str) -> DataFrame:

@@ -17,8 +17,9 @@ from cartloom.operators.joins import lookup
 from cartloom.operators.rows import each_of
 from cartloom.storage.scratch import materialize
 
-BLOCK_SIZE_SETTING = "spark.cartloom.pairs.blockSize"
-DEFAULT_BLOCK_SIZE = 500
+LARGE_GROUP_SETTING = "spark.cartloom.pairs.largeGroup"
+DEFAULT_LARGE_GROUP = 3000
+BLOCK_SIZE = 500
 PAIRS_PER_TASK = 10_000_000
 MAX_TASKS = 200_000
 # A group dominates if it alone has this share of all pairs, so there are never more than ten.
@@ -43,9 +44,9 @@ class Groups:
         return self._workload.join(first, second, in_order(self.member, where))
 
     def dominant(self) -> list:
-        """The keys of the few groups that exceed a block and dominate the pairs, the largest first."""
+        """The keys of the few large groups that dominate the pairs, the largest first."""
         (group,), workload = self.group, self._workload
-        limit = max(block_size(self.members), math.sqrt(DOMINANT_SHARE * workload.pair_count))
+        limit = max(large_group(self.members), math.sqrt(DOMINANT_SHARE * workload.pair_count))
         if workload.largest <= limit:
             return []
         found = workload.sizes.where(F.col("_left_size") > limit).select(-F.col("_left_size"), group)
@@ -120,9 +121,14 @@ def in_order(member: str, where: Column | None = None) -> Column:
     return ordered if where is None else ordered & where
 
 
+def large_group(rows: DataFrame) -> int:
+    """The most members that a group may have and still be paired in one piece, in the session of these rows."""
+    return int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP)))
+
+
 def block_size(rows: DataFrame) -> int:
-    """How many members of a group are paired under one join key, in the session of these rows."""
-    return int(rows.sparkSession.conf.get(BLOCK_SIZE_SETTING, str(DEFAULT_BLOCK_SIZE)))
+    """How many members of a large group go in one block."""
+    return min(BLOCK_SIZE, large_group(rows))
 
 
 class _Workload:
@@ -137,7 +143,7 @@ class _Workload:
 
     def join(self, left: DataFrame, right: DataFrame, where: Column) -> DataFrame:
         key, size = list(self.group), block_size(left)
-        if self.largest > size:
+        if self.largest > large_group(left):
             grids = materialize(
                 self.sizes.where(F.greatest("_left_size", "_right_size") > size).select(
                     *self.group,

@@ -49,7 +49,7 @@ def running_totals(
 
     The rows are cut into sorted ranges that are summed side by side, each starting from what the
     ranges before it carry over. The ranges are materialized because Spark samples their bounds anew
-    on every evaluation. ``order`` must have no ties within a group, and amounts are whole and not null.
+    on every evaluation. Tied rows are summed in no fixed order. Amounts are whole and not null.
     """
     ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
     range_sums = {f"_{name}_before": F.sum(amount) for name, amount in amounts.items()}

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from cartloom.functions.times import utc_date
 from cartloom.operators.joins import lookup
 from cartloom.operators.rows import constant_rows, each_of, timed
+from cartloom.recommend.census import LIMITS, Census
 from cartloom.recommend.lists import best_partners, offers
-from cartloom.recommend.similarity import DEFAULT_THRESHOLDS, Thresholds, item_visits, similar_pairs
+from cartloom.recommend.similarity import DEFAULT_THRESHOLDS, Thresholds, item_visits
 from cartloom.storage.scratch import materialize
 
 SWEPT_SCORE_PERCENTS = (80, 90, 96, 99)
@@ -29,24 +30,21 @@ def threshold_sweep(
     Pairs are scored once, under the loosest combination.
     """
     visits = materialize(visits)
-    settings, combinations = ("min_score_pct", "min_pairs"), list(itertools.product(score_percents, pair_counts))
-    passing = (
-        similar_pairs(visits, ratings, Thresholds(min(score_percents) / 100, min(pair_counts)))
-        .select("*", each_of(settings, combinations))
-        .where((F.col("score") > F.col("min_score_pct") / 100) & (F.col("num_pairs") > F.col("min_pairs")))
-        .groupBy(*settings, F.col("item1").alias("item_id"))
-        .agg(F.count("*").alias("partners"))
-    )
+    combinations = [(pct, pct / 100, count) for pct, count in itertools.product(score_percents, pair_counts)]
+    census = Census(visits, ratings, [Thresholds(*limits) for _, *limits in combinations])
     totals = (
-        lookup(passing, visits.groupBy("item_id").agg(F.count("*").alias("events")), "item_id", "inner")
-        .groupBy(*settings)
+        lookup(census.listed(), visits.groupBy("item_id").agg(F.count("*").alias("events")), "item_id", "inner")
+        .unionByName(census.unlisted(), allowMissingColumns=True)
+        .groupBy(*LIMITS)
         .agg(
             F.sum("partners").alias("pair_count"),
-            F.count("*").alias("item_count"),
+            F.count("item_id").alias("item_count"),
             F.sum("events").alias("event_count"),
         )
     )
-    return constant_rows(visits.sparkSession, settings, combinations).join(totals, list(settings), "left").fillna(0)
+    settings = constant_rows(visits.sparkSession, ("min_score_pct", *LIMITS), combinations)
+    swept = settings.join(totals, list(LIMITS), "left").fillna(0)
+    return swept.select("min_score_pct", "min_pairs", "pair_count", "item_count", "event_count")
 
 
 def coverage(partners: DataFrame, items: DataFrame) -> DataFrame:

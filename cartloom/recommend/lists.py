@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartloom.operators.joins import lookup
 from cartloom.operators.pairs import both_directions
 from cartloom.operators.ranking import ranked_columns, ranked_list, top_k
+from cartloom.recommend.census import Census
 from cartloom.recommend.similarity import DEFAULT_THRESHOLDS, Thresholds, similar_pairs
 from cartloom.storage.scratch import materialize
 
@@ -32,12 +33,11 @@ def partner_lists(partners: DataFrame) -> DataFrame:
     return partners.groupBy("item_id").agg(ranked_list("similar_item_id").alias("partners"))
 
 
-def partner_table(pairs: DataFrame) -> DataFrame:
-    """From all similar pairs: each item's best partners side by side, the best score and its number of partners."""
-    pairs = materialize(pairs)
-    best = _ranked(pairs).groupBy("item_id").agg(*_list_columns(), F.max("score").alias("best_score"))
-    counts = pairs.groupBy(F.col("item1").alias("item_id")).agg(F.count("*").alias("partner_count"))
-    return best.join(counts, "item_id")
+def partner_table(visits: DataFrame, ratings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Each item's best partners side by side, with the best score and its number of partners in all."""
+    census = Census(visits, ratings, [thresholds], best=LIST_LENGTH)
+    best = _ranked(census.pairs).groupBy("item_id").agg(*_list_columns(), F.max("score").alias("best_score"))
+    return best.join(census.partner_counts().select("item_id", "partner_count"), "item_id")
 
 
 def event_recommendations(

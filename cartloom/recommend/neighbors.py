@@ -7,7 +7,7 @@ from cartloom.functions.numbers import round_score
 from cartloom.operators.graph import connected_components
 from cartloom.operators.joins import with_totals
 from cartloom.operators.overlap import overlaps, shared_sums
-from cartloom.operators.pairs import both_directions
+from cartloom.operators.pairs import Groups, both_directions
 from cartloom.operators.ranking import top_k
 from cartloom.operators.rows import having
 from cartloom.recommend.lists import LIST_LENGTH
@@ -25,7 +25,7 @@ def shared_user_neighbors(visits: DataFrame, min_shared: int = 2, k: int = LIST_
     members = with_totals(vectors, "item", norm=F.sqrt(F.sum(interest * interest))).where("norm > 0")
     score = round_score(F.col("product") / (F.col("norm1") * F.col("norm2")))
     sums = {"shared": ("one", "one"), "product": ("interest", "interest")}
-    pairs = shared_sums(members, "user_id", "item", sums, enough=F.col("shared") >= min_shared).select(
+    pairs = shared_sums(Groups(members, ["user_id"], "item"), sums, enough=F.col("shared") >= min_shared).select(
         "item1", "item2", score.alias("score"), F.col("shared").alias("shared_users")
     )
     neighbors = both_directions(pairs, ("item1", "item2"), ("item_id", "similar_item_id"))
@@ -53,7 +53,7 @@ def agreeing_pairs(ratings: DataFrame, thresholds: Thresholds = AGREEMENT_THRESH
     }
     cosine = F.col("product") / (F.sqrt("first_squares") * F.sqrt("second_squares"))
     return (
-        shared_sums(members, "user_id", "item", sums, enough=F.col("num_pairs") > thresholds.min_pairs)
+        shared_sums(Groups(members, ["user_id"], "item"), sums, enough=F.col("num_pairs") > thresholds.min_pairs)
         .select("item1", "item2", round_score(cosine).alias("score"), "num_pairs")
         .where(F.col("score") > thresholds.min_score)
     )

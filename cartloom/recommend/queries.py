@@ -35,7 +35,8 @@ def similar_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's four best partners: the lookup table behind the recommendations."""
-    return lists.partner_table(similar_item_pairs(spark, data_dir))
+    shop = Shop(spark, data_dir)
+    return lists.partner_table(item_visits(shop.events), shop.ratings)
 
 
 def symmetric_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:

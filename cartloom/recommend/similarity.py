@@ -83,7 +83,7 @@ def corated_pairs(rated: DataFrame) -> DataFrame:
 
 def scored_pairs(visits: DataFrame, ratings: DataFrame) -> DataFrame:
     """The ``score`` and ``num_pairs`` of every two co-rated, visited items ``item1 < item2``."""
-    return _scored(shared_sums(_rated_items(item_factors(visits), ratings), "user_id", "item", _RATING_PAIRS))
+    return _scored(shared_sums(_rated_items(item_factors(visits), ratings), _RATING_PAIRS))
 
 
 def similar_pairs(
@@ -94,12 +94,19 @@ def similar_pairs(
     With ``best``, pairs may be left out that cannot be among that many best partners of either
     item. The work then stays about linear even if one user has rated the whole catalog.
     """
+    return similar_among(candidate_items(visits, ratings, thresholds), thresholds, best)
+
+
+def candidate_items(visits: DataFrame, ratings: DataFrame, thresholds: Thresholds) -> Groups:
+    """Each user's rated items whose ``factor`` can reach the score threshold, with ``audience`` and ``times``."""
+    return _rated_items(item_factors(visits).where(F.abs("factor") > thresholds.min_score - SCORE_STEP), ratings)
+
+
+def similar_among(rated: Groups, thresholds: Thresholds, best: int | None = None) -> DataFrame:
+    """The ``similar_pairs`` of ``candidate_items``."""
     min_score = thresholds.min_score
-    factors = item_factors(visits).where(F.abs("factor") > min_score - SCORE_STEP)
     pairs = shared_sums(
-        _rated_items(factors, ratings),
-        "user_id",
-        "item",
+        rated,
         _RATING_PAIRS,
         where=_score() > min_score,
         enough=_num_pairs() > thresholds.min_pairs,
@@ -108,12 +115,13 @@ def similar_pairs(
     return _scored(pairs)
 
 
-def _rated_items(factors: DataFrame, ratings: DataFrame) -> DataFrame:
-    return (
+def _rated_items(factors: DataFrame, ratings: DataFrame) -> Groups:
+    members = (
         lookup(having(ratings, "user_id", "item_id"), factors, "item_id", "inner")
         .groupBy("user_id", F.col("item_id").alias("item"), "audience", "factor")
         .agg(F.count("*").alias("times"))
     )
+    return Groups(members, ["user_id"], "item")
 
 
 def _score() -> Column:

@@ -114,10 +114,11 @@ class Warehouse:
 
     def _write(self, table: Table, rows: DataFrame, overwrite_mode: str) -> None:
         layout = self._layout(table)
-        rows = rows.select(*table.columns)
-        if layout:
-            # Rebalancing gathers small partitions into one file each and splits oversized ones.
-            rows = rows.withColumns(layout).hint("rebalance", *layout)
+        rows = rows.select(*table.columns).withColumns(layout)
+        # Rebalancing gathers small partitions into one file each and splits oversized ones. For a few
+        # even buckets it is not worth a shuffle: each task simply writes a file to each.
+        if table.partition_by or (table.key and self._bucket_count(table) > DEFAULT_BUCKETS):
+            rows = rows.hint("rebalance", *layout)
         writer = rows.write.option("partitionOverwriteMode", overwrite_mode).partitionBy(*layout)
         writer.parquet(self.location(table), mode="overwrite")
 
@@ -125,9 +126,12 @@ class Warehouse:
         """The table's partition columns, each with its value for a row."""
         if table.partition_by or not table.key:
             return {name: F.col(name) for name in table.partition_by}
-        folder = next(iter(self._folders(table).values()), f"{_BUCKET_PREFIX}{self.buckets}=")
-        name = folder.partition("=")[0]
-        return {name: F.pmod(F.xxhash64(*table.key), F.lit(int(name.removeprefix(_BUCKET_PREFIX))))}
+        count = self._bucket_count(table)
+        return {f"{_BUCKET_PREFIX}{count}": F.pmod(F.xxhash64(*table.key), F.lit(count))}
+
+    def _bucket_count(self, table: Table) -> int:
+        folder = next(iter(self._folders(table).values()), None)
+        return int(folder.partition("=")[0].removeprefix(_BUCKET_PREFIX)) if folder else self.buckets
 
     def _folders(self, table: Table) -> dict[str, str]:
         names = paths.names_in(self.spark, self.location(table))

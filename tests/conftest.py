@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from cartloom.operators.pairs import BLOCK_SIZE_SETTING
+from cartloom.operators.pairs import LARGE_GROUP_SETTING
 from cartloom.session import SETTINGS
 from cartloom.storage.warehouse import Warehouse
 from tests.odd_shop import odd_tables
@@ -51,7 +51,7 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def small_blocks(spark):
     """Makes groups of a few members take the paths that very large groups take."""
-    with session_settings(spark, {BLOCK_SIZE_SETTING: "12"}):
+    with session_settings(spark, {LARGE_GROUP_SETTING: "12"}):
         yield
 
 

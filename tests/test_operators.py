@@ -42,7 +42,7 @@ def test_sums_stay_exact_when_dominant_groups_are_held_out(spark, small_blocks):
         if team == other_team and first < second:
             expected[first, second] += x * y
     sums = {"product": ("amount", "amount")}
-    actual = shared_sums(frame(spark, MEMBERS, teams()), "team", "player", sums, enough=F.col("product") > 45)
+    actual = shared_sums(Groups(frame(spark, MEMBERS, teams()), ["team"], "player"), sums, enough=F.col("product") > 45)
     assert_same_rows(actual, [(*pair, product) for pair, product in expected.items() if product > 45])
 
 

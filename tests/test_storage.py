@@ -42,7 +42,8 @@ def test_an_upsert_rewrites_only_the_buckets_that_it_changes(spark, warehouse):
     warehouse.replace(KEYED, frame(spark, KEYED.schema, [(key, "old") for key in range(30)]))
     before = files_of(warehouse.read(KEYED))
     Warehouse(spark, warehouse.root, buckets=50).upsert(KEYED, frame(spark, KEYED.schema, [(4, "new")]))
-    assert len(before - files_of(warehouse.read(KEYED))) == 1
+    after = files_of(warehouse.read(KEYED))
+    assert len({path.parent for path in before ^ after}) == 1 and len({path.parent for path in before & after}) == 2
     assert_same_rows(warehouse.read(KEYED), [(key, "new" if key == 4 else "old") for key in range(30)])
 
 
