@@ -15,7 +15,9 @@ DAILY_REACH = Table("dailyCategoryReach", "category string, event_date date, act
 
 # 2^14 HyperLogLog registers take at most 16 KB and have a standard error of 0.8%.
 REGISTER_BITS = 14
-# Tasks' frequency sketches are merged in this many groups first, so that no task has to merge them all.
+# A KLL sketch of this size takes about 200 KB and misplaces a rank by less than 0.05%.
+QUANTILE_SKETCH_SIZE = 8000
+# The tasks' sketches are merged in this many groups first, so that no task has to merge them all.
 MERGE_GROUPS = 512
 
 
@@ -67,13 +69,20 @@ def heavy_hitters(events: DataFrame, min_share: float = 0.005, error: float = 0.
     )
 
 
-def size_quantiles(events: DataFrame, percentiles: Sequence[int] = (50, 90, 99), error: float = 0.0005) -> DataFrame:
-    """Each server's response size at some percentiles; a size's rank is off by at most ``error`` of the requests."""
-    sizes = F.percentile_approx("response_size", [percentile / 100 for percentile in percentiles], math.ceil(1 / error))
+def size_quantiles(events: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """For each server, response sizes that occur and lie at about the given percentiles."""
+    ranks = F.lit([percentile / 100 for percentile in percentiles])
+    sizes = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE), ranks)
     return (
         having_parsed(events, "server_name", "response_size")
+        .groupBy("server_name", F.spark_partition_id() % MERGE_GROUPS)
+        .agg(
+            F.count("*").alias("requests"),
+            F.kll_sketch_agg_bigint("response_size", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
         .groupBy("server_name")
-        .agg(F.count("*").alias("request_count"), F.map_from_arrays(F.lit(list(percentiles)), sizes).alias("sizes"))
-        .select("*", F.explode("sizes").alias("percentile_no", "approx_size"))
+        .agg(F.sum("requests").alias("request_count"), sizes.cast("array<int>").alias("approx_size"))
+        .withColumn("percentile_no", F.lit(list(percentiles)))
+        .select("server_name", "request_count", F.inline(F.arrays_zip("percentile_no", "approx_size")))
         .select("server_name", "percentile_no", "request_count", "approx_size")
     )

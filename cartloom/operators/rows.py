@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
@@ -39,4 +40,6 @@ def constant_rows(spark: SparkSession, names: Sequence[str], tuples: Iterable[Se
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
+    fields = StructType.fromDDL(schema)
+    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()})" for field in fields)
+    return spark.sql(f"VALUES ({nulls})").toDF(*fields.names).limit(0)

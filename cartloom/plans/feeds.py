@@ -5,26 +5,46 @@ Bad input never fails a job and is never lost: every raw row is either accepted
 
 import dataclasses
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartloom.plans import tables
 from cartloom.session import side_by_side
 from cartloom.sources import access_log, action_log, files, ratings, records
+from cartloom.storage.scratch import materialize
 from cartloom.storage.table import Table
 from cartloom.storage.warehouse import Warehouse
 
 
 @dataclasses.dataclass(frozen=True)
 class Feed:
-    """How files are read into raw rows, how those are split into good and bad, and where each half goes."""
+    """How files are read into raw rows, how those are checked and typed, and where the good and the bad go."""
 
     read: Callable[[SparkSession, str], DataFrame]
-    accepted: Callable[[DataFrame], DataFrame]
-    rejected: Callable[[DataFrame], DataFrame]
+    is_valid: Callable[[], Column]
+    typed: Callable[[DataFrame], DataFrame]
     table: Table
     quarantine: Table
+    reason: Callable[[], Column] | None = None
+
+    def accepted(self, raw: DataFrame) -> DataFrame:
+        """The valid rows, typed."""
+        return self.typed(raw.where(self.is_valid()))
+
+    def rejected(self, raw: DataFrame) -> DataFrame:
+        """The other rows, unchanged, with their ``file_date`` and, if the feed gives one, a ``reason``."""
+        rows = files.with_file_date(raw.where(~self.is_valid()))
+        return rows.withColumn("reason", self.reason()) if self.reason else rows
+
+    def split(self, raw: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Some columns of the ``accepted`` rows, and the ``rejected`` rows, both stored by one pass over ``raw``."""
+        is_good = F.col("_bad_row").isNull()
+        marked = raw.withColumn("_bad_row", F.when(~self.is_valid(), F.struct(*raw.columns)))
+        blanked = marked.withColumns({name: F.when(is_good, F.col(name)) for name in raw.columns})
+        stored = materialize(self.typed(blanked).select(*columns, "_bad_row"))
+        return stored.where(is_good).select(*columns), self.rejected(stored.where(~is_good).select("_bad_row.*"))
 
     def ingest(self, raw: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Replace the feed's table and its quarantine with the two halves of ``raw``. Returns the table."""
@@ -37,7 +57,7 @@ class Feed:
 
     def replace_quarantine(self, raw: DataFrame, warehouse: Warehouse) -> None:
         """Make the bad rows of a complete input the quarantine's only contents."""
-        warehouse.replace(self.quarantine, files.with_file_date(self.rejected(raw)))
+        warehouse.replace(self.quarantine, self.rejected(raw))
 
     def set_aside(self, raw: DataFrame, warehouse: Warehouse) -> None:
         """Put a delivery's bad rows in the quarantine, in place of earlier ones with the same ``file_date``."""
@@ -49,42 +69,43 @@ def _quarantine(name: str, columns: str) -> Table:
 
 
 ACCESS_LOG = Feed(
-    files.read_lines,
-    access_log.parse_events,
-    access_log.malformed_lines,
-    tables.LOGS,
-    _quarantine("rejectedLogLines", "raw_line string, reason string"),
+    read=files.read_lines,
+    is_valid=access_log.is_event,
+    typed=access_log.with_fields,
+    table=tables.LOGS,
+    quarantine=_quarantine("rejectedLogLines", "raw_line string, reason string"),
+    reason=access_log.why_malformed,
 )
 ACTION_LOG = Feed(
-    action_log.read_files,
-    action_log.valid_actions,
-    action_log.rows_without_user,
-    Table(
+    read=action_log.read_files,
+    is_valid=action_log.has_user,
+    typed=action_log.typed_actions,
+    table=Table(
         "actionsData",
         "user_id bigint, action_type string, access_path string, event_time timestamp, "
         "has_clock_time boolean, preference int, item_id bigint",
     ),
-    _quarantine("rejectedActions", action_log.SCHEMA),
+    quarantine=_quarantine("rejectedActions", action_log.SCHEMA),
 )
 MULTILINE_ACTION_LOG = dataclasses.replace(ACTION_LOG, read=functools.partial(action_log.read_files, multi_line=True))
 RATINGS = Feed(
-    files.read_lines,
-    ratings.valid_ratings,
-    ratings.invalid_lines,
-    tables.RATINGS,
-    _quarantine("rejectedRatingLines", "raw_line string"),
+    read=files.read_lines,
+    is_valid=ratings.is_valid_line,
+    typed=ratings.typed_lines,
+    table=tables.RATINGS,
+    quarantine=_quarantine("rejectedRatingLines", "raw_line string"),
 )
 USERS = Feed(
-    files.read_csv_records,
-    records.USERS.valid_records,
-    records.USERS.invalid_records,
-    tables.USERS,
-    _quarantine("rejectedUserRecords", "raw_record string"),
+    read=files.read_csv_records,
+    is_valid=records.USERS.is_valid,
+    typed=records.USERS.typed_records,
+    table=tables.USERS,
+    quarantine=_quarantine("rejectedUserRecords", "raw_record string"),
 )
 ITEMS = Feed(
-    files.read_csv_records,
-    records.ITEMS.valid_records,
-    records.ITEMS.invalid_records,
-    tables.ITEMS,
-    _quarantine("rejectedItemRecords", "raw_record string"),
+    read=files.read_csv_records,
+    is_valid=records.ITEMS.is_valid,
+    typed=records.ITEMS.typed_records,
+    table=tables.ITEMS,
+    quarantine=_quarantine("rejectedItemRecords", "raw_record string"),
 )

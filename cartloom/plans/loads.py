@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartloom.plans import feeds, tables
 from cartloom.recommend.lists import event_recommendations
-from cartloom.recommend.similarity import DEFAULT_THRESHOLDS, Thresholds, item_visits
+from cartloom.recommend.similarity import DEFAULT_THRESHOLDS, VISIT_COLUMNS, Thresholds, item_visits
 from cartloom.session import side_by_side
 from cartloom.sources import ratings as rating_files
 from cartloom.sources import records
@@ -64,18 +64,21 @@ class Load:
     def run(self, branch: str) -> None:
         """Replace all five tables in a ``BOOTSTRAP``, or the recommendations and ratings in a ``DAILY`` load."""
         spark, inputs, feed = self.spark, self.inputs, self.inputs.log_feed
-        raw_log = feed.read(spark, inputs.log)
-        sources = [feed.accepted(raw_log), rating_files.read_files(spark, inputs.ratings)]
-        if branch == BOOTSTRAP:
-            if not (inputs.users and inputs.items):
-                raise ValueError("A first load needs the locations of the user and item files.")
+        sources = [rating_files.read_files(spark, inputs.ratings)]
+        if branch == DAILY:
+            write, log_columns = write_daily_tables, VISIT_COLUMNS
+        elif inputs.users and inputs.items:
+            write, log_columns = write_all_tables, tables.LOGS.columns
             sources += [records.USERS.read_files(spark, inputs.users), records.ITEMS.read_files(spark, inputs.items)]
-        write = {BOOTSTRAP: write_all_tables, DAILY: write_daily_tables}[branch]
-        side_by_side(
-            spark,
-            lambda: write(self.target, *sources, self.thresholds),
-            lambda: feed.replace_quarantine(raw_log, self.quarantine),
-        )
+        else:
+            raise ValueError("A first load needs the locations of the user and item files.")
+        with temporary_results(spark):
+            log, rejected = feed.split(feed.read(spark, inputs.log), log_columns)
+            side_by_side(
+                spark,
+                lambda: write(self.target, log, *sources, self.thresholds),
+                lambda: self.quarantine.replace(feed.quarantine, rejected),
+            )
 
     def due_branch(self) -> str:
         """The first load if the users table is missing or a first load stopped halfway, else the daily one."""
@@ -105,14 +108,13 @@ class Load:
 def write_daily_tables(
     target: Target, log: DataFrame, ratings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> None:
-    """Replace the rating table, and the recommendations that follow from the parsed log and the ratings."""
+    """Replace the rating table, and the recommendations that follow from a stored, parsed log and the ratings."""
     visits = item_visits(log)
-    with temporary_results(log.sparkSession):
-        side_by_side(
-            log.sparkSession,
-            lambda: target.replace(tables.RECOMMENDATIONS, event_recommendations(visits, ratings, thresholds)),
-            lambda: target.replace(tables.RATINGS, ratings),
-        )
+    side_by_side(
+        log.sparkSession,
+        lambda: target.replace(tables.RECOMMENDATIONS, event_recommendations(visits, ratings, thresholds)),
+        lambda: target.replace(tables.RATINGS, ratings),
+    )
 
 
 def write_all_tables(

@@ -14,6 +14,7 @@ from cartloom.settings import LAST_WEEK_FROM
 from cartloom.sources import access_log, files, ratings, records
 from cartloom.sources.shop import Shop
 from cartloom.storage import paths
+from cartloom.storage.scratch import materialize, temporary_results
 from cartloom.storage.warehouse import Warehouse
 
 
@@ -86,7 +87,9 @@ def dashboard_sql_views(
 ) -> DataFrame:
     """Load the five tables, offer them as views and answer ``sql``: by default, an overview per category."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.at(spark, out_dir)
-    loads.write_all_tables(warehouse, shop.events, shop.ratings, shop.users, shop.items)
+    with temporary_results(spark):
+        log = materialize(shop.events.select(*feeds.ACCESS_LOG.table.columns))
+        loads.write_all_tables(warehouse, log, shop.ratings, shop.users, shop.items)
     dashboards.register_views(warehouse)
     return spark.sql(sql)
 

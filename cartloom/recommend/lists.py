@@ -8,7 +8,6 @@ from cartloom.operators.pairs import both_directions
 from cartloom.operators.ranking import ranked_columns, ranked_list, top_k
 from cartloom.recommend.census import Census
 from cartloom.recommend.similarity import DEFAULT_THRESHOLDS, Thresholds, similar_pairs
-from cartloom.storage.scratch import materialize
 
 LIST_LENGTH = 4
 
@@ -43,8 +42,10 @@ def partner_table(visits: DataFrame, ratings: DataFrame, thresholds: Thresholds
 def event_recommendations(
     visits: DataFrame, ratings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """One row per visit to an item that has partners: the ``user_id``, and the best as ``item1`` to ``item4``."""
-    visits = materialize(visits)
+    """One row per visit to an item that has partners: the ``user_id``, and the best as ``item1`` to ``item4``.
+
+    The visits are read twice, so they should be stored rows.
+    """
     lists = best_partners(visits, ratings, thresholds).groupBy("item_id").agg(*_list_columns())
     return lookup(visits.select("user_id", "item_id"), lists, "item_id", "inner").drop("item_id")
 

@@ -55,7 +55,7 @@ def similar_items_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame
 def event_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four similar items for every log event: the rows that the daily load publishes."""
     shop = Shop(spark, data_dir)
-    return lists.event_recommendations(item_visits(shop.events), shop.ratings)
+    return lists.event_recommendations(materialize(item_visits(shop.events)), shop.ratings)
 
 
 def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

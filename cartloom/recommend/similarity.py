@@ -37,6 +37,8 @@ class Thresholds:
 
 
 DEFAULT_THRESHOLDS = Thresholds()
+# The columns of a parsed log that the similarity depends on.
+VISIT_COLUMNS = ("user_id", "item_id", "action_type", "preference")
 
 _RATING_PAIRS = {"rating_pairs": ("times", "times")}
 

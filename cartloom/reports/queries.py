@@ -4,11 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartloom.plans import feeds
 from cartloom.plans.prices import price_periods
 from cartloom.reports import journeys, quality, sales, shoppers, stars, traffic
 from cartloom.settings import AGE_ON
 from cartloom.sources.access_log import RESPONSE_FIELDS
-from cartloom.sources.records import ITEMS
 from cartloom.sources.shop import Shop
 
 
@@ -112,7 +112,7 @@ def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_at_historic_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's revenue at the prices of the days it was sold on, and at its first catalog price."""
     shop = Shop(spark, data_dir)
-    periods = price_periods(shop.items, ITEMS.valid_records(shop.table("item_records")))
+    periods = price_periods(shop.items, feeds.ITEMS.accepted(shop.table("item_records")))
     return sales.historic_revenue(shop.purchases, periods)
 
 

@@ -1,12 +1,13 @@
-"""The Spark session that the command line uses.
+"""The Spark session that the command line uses, and helpers for working with any session.
 
 No result depends on these settings: every job also runs on a session that the caller built.
 The master, memory and shuffle width are left to ``spark-submit``.
 """
 
 import contextvars
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -29,6 +30,19 @@ def build_session(app_name: str = "cartloom", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those of the settings that the session leaves at their defaults."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark jobs together, so that one's last tasks do not leave the cluster idle.
 

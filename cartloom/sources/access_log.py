@@ -31,6 +31,16 @@ def is_event() -> Column:
     return F.col("raw_line").rlike(_EVENT)
 
 
+def why_malformed() -> Column:
+    """The first thing that is wrong with a malformed ``raw_line``."""
+    tokens = F.split("raw_line", " ", 10)
+    return (
+        F.when(F.size(tokens) < 9, "too_short")
+        .when(~matches(F.get(tokens, 6), NUMBER), "bad_user")
+        .otherwise("bad_preference")
+    )
+
+
 def has_status(first: int) -> Column:
     """Whether the event's status is in the class of a hundred that starts at ``first``, such as 500."""
     return F.col("http_status").between(first, first + 99)
@@ -58,17 +68,6 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return parsed.select(*lines.columns, *_parsing_steps()[-1])
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """The rows that are not events, unchanged, each with the first ``reason`` that applies."""
-    tokens = F.split("raw_line", " ", 10)
-    reason = (
-        F.when(F.size(tokens) < 9, "too_short")
-        .when(~matches(F.get(tokens, 6), NUMBER), "bad_user")
-        .otherwise("bad_preference")
-    )
-    return lines.where(~is_event()).withColumn("reason", reason)
-
-
 def repaired_lines(lines: DataFrame) -> DataFrame:
     """The malformed lines that are events once their tabs and runs of spaces are single spaces.
 

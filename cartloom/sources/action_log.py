@@ -1,6 +1,6 @@
 """The older CSV event log: one row per action, with the channel that the visit came through."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.functions.text import empty_to_null
@@ -14,13 +14,12 @@ SCHEMA = "user_id bigint, action_type string, access_path string, logged_at stri
 
 def read_files(spark: SparkSession, location: str, multi_line: bool = False) -> DataFrame:
     """The log's rows. Large files are split between tasks unless fields may hold line breaks."""
-    return files.read_csv(spark, location, SCHEMA, multi_line)
+    return files.read_csv(spark.read.option("multiLine", multi_line), location, SCHEMA, HEADER)
 
 
 def stream_files(spark: SparkSession, folder: str, options: dict | None = None) -> DataFrame:
     """The log's rows and their ``file_date`` as files land in a folder's daily subfolders."""
-    reader = spark.readStream.options(**files.CSV_DIALECT, **(options or {}))
-    return reader.csv(folder, schema=f"{SCHEMA}, file_date date", header=True)
+    return files.read_csv(spark.readStream.options(**(options or {})), folder, f"{SCHEMA}, file_date date", HEADER)
 
 
 def write_files(rows: DataFrame, folder: str) -> None:
@@ -39,12 +38,12 @@ def parse_actions(rows: DataFrame) -> DataFrame:
     return timed.withColumn("has_clock_time", F.when(F.col("event_time").isNotNull(), text.contains(":")))
 
 
-def valid_actions(rows: DataFrame) -> DataFrame:
-    """The rows that have a user, with their times parsed and with null in place of empty text."""
+def typed_actions(rows: DataFrame) -> DataFrame:
+    """Like ``parse_actions``, and with null in place of empty text."""
     texts = {name: empty_to_null(F.col(name)) for name in ("action_type", "access_path")}
-    return parse_actions(rows.where(F.col("user_id").isNotNull())).withColumns(texts)
+    return parse_actions(rows).withColumns(texts)
 
 
-def rows_without_user(rows: DataFrame) -> DataFrame:
-    """The rows that ``valid_actions`` leaves out; header lines in the middle of a file are among them."""
-    return rows.where(F.col("user_id").isNull())
+def has_user() -> Column:
+    """Whether the row names a user. A header line in the middle of a file does not."""
+    return F.col("user_id").isNotNull()

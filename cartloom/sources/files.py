@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
 # RFC 4180 quoting: a quote inside quotes is doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -30,12 +32,18 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.select("raw_line").write.mode("overwrite").text(folder)
 
 
-def read_csv(spark: SparkSession, location: str, schema: str, multi_line: bool) -> DataFrame:
-    """CSV files with a header, typed by position. A field that does not fit its type becomes null.
+def read_csv(
+    reader: DataFrameReader | DataStreamReader, location: str, schema: str, header: Sequence[str]
+) -> DataFrame:
+    """CSV files under ``header``, typed and named by position. A field that does not fit its type becomes null.
 
-    ``multi_line`` lets quoted fields hold line breaks, at the price of one task per file.
+    The reader's ``multiLine`` option lets quoted fields hold line breaks, at the price of one task per file.
     """
-    return spark.read.options(**CSV_DIALECT).csv(location, schema=schema, header=True, multiLine=multi_line)
+    fields = StructType.fromDDL(schema)
+    titles = dict(zip(fields.names, header))
+    as_titled = StructType([StructField(titles.get(field.name, field.name), field.dataType) for field in fields])
+    rows = reader.options(**CSV_DIALECT).csv(location, schema=as_titled, header=True)
+    return rows.withColumnsRenamed({title: name for name, title in titles.items()})
 
 
 def read_csv_records(spark: SparkSession, location: str) -> DataFrame:

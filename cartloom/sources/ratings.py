@@ -24,7 +24,7 @@ def read_files(spark: SparkSession, location: str) -> DataFrame:
 
     Spark's CSV reader is not used, because it drops a line whose fields are all empty.
     """
-    return _typed(files.read_lines(spark, location).where(F.col("raw_line") != "")).select(*COLUMNS)
+    return typed_lines(files.read_lines(spark, location).where(F.col("raw_line") != "")).select(*COLUMNS)
 
 
 def write_files(ratings: DataFrame, folder: str) -> None:
@@ -33,17 +33,24 @@ def write_files(ratings: DataFrame, folder: str) -> None:
     files.write_lines(ratings.select(F.concat_ws("\t", *fields).alias("raw_line")), folder)
 
 
-def valid_ratings(lines: DataFrame) -> DataFrame:
-    """Type the ``raw_line`` rows that have four fields, numeric ids and a rating from 1 to 5.
+def is_valid_line() -> Column:
+    """Whether the row's ``raw_line`` has four fields, numeric ids and a rating from 1 to 5. Any date will do."""
+    return matches(F.col("raw_line"), _VALID_LINE)
 
-    An unreadable date becomes null and keeps its row.
-    """
-    return _typed(lines.where(matches(F.col("raw_line"), _VALID_LINE)))
 
+def valid_ratings(lines: DataFrame) -> DataFrame:
+    """The valid ``raw_line`` rows, typed."""
+    return typed_lines(lines.where(is_valid_line()))
 
-def invalid_lines(lines: DataFrame) -> DataFrame:
-    """The rows that ``valid_ratings`` leaves out, unchanged."""
-    return lines.where(~matches(F.col("raw_line"), _VALID_LINE))
+
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Replace ``raw_line`` with its four fields; one that is missing or does not fit its type is null."""
+    columns = {}
+    for position, field in enumerate(StructType.fromDDL(SCHEMA)):
+        text = F.get("_fields", position)
+        is_date = field.dataType.typeName() == "date"
+        columns[field.name] = iso_date(text) if is_date else empty_to_null(text).try_cast(field.dataType)
+    return lines.withColumn("_fields", F.split("raw_line", "\t")).withColumns(columns).drop("_fields", "raw_line")
 
 
 def has_stars() -> Column:
@@ -54,12 +61,3 @@ def has_stars() -> Column:
 def star_ratings(ratings: DataFrame) -> DataFrame:
     """The rows with a user, an item and a rating from 1 to 5."""
     return ratings.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & has_stars())
-
-
-def _typed(lines: DataFrame) -> DataFrame:
-    columns = {}
-    for position, field in enumerate(StructType.fromDDL(SCHEMA)):
-        text = F.get("_fields", position)
-        is_date = field.dataType.typeName() == "date"
-        columns[field.name] = iso_date(text) if is_date else empty_to_null(text).try_cast(field.dataType)
-    return lines.withColumn("_fields", F.split("raw_line", "\t")).withColumns(columns).drop("_fields", "raw_line")

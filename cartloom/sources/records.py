@@ -39,33 +39,29 @@ class RecordFormat:
 
     def read_files(self, spark: SparkSession, location: str) -> DataFrame:
         """The rows of full files, each of which starts with the header."""
-        return files.read_csv(spark, location, self.schema, multi_line=True)
+        return files.read_csv(spark.read.option("multiLine", True), location, self.schema, self.header)
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Replace a folder's files with these rows."""
         files.write_csv(rows.select(*self.columns), folder, self.header)
 
-    def valid_records(self, records: DataFrame) -> DataFrame:
-        """Type the valid ``raw_record`` rows. An empty or unreadable field becomes null."""
+    def is_valid(self) -> Column:
+        """Whether the row's ``raw_record`` is valid. A header line is not."""
+        return matches(F.col("raw_record"), f'(?:{NUMBER}|"{NUMBER}")(?:,{CSV_FIELD}){{{len(self.header) - 1}}}')
+
+    def typed_records(self, records: DataFrame) -> DataFrame:
+        """Replace a valid ``raw_record`` with its fields. An empty or unreadable one becomes null."""
         fields = StructType.fromDDL(self.schema).fields
         as_text = ", ".join(f"{field.name} string" for field in fields)
         typed = {
             field.name: _READERS[field.dataType.simpleString()](F.col("_fields")[field.name]) for field in fields
         }
         return (
-            records.where(self._is_valid())
-            .withColumn("_fields", F.from_csv("raw_record", as_text, files.CSV_DIALECT))
+            records.withColumn("_fields", F.from_csv("raw_record", as_text, files.CSV_DIALECT))
             .withColumns(typed)
             .drop("_fields", "raw_record")
         )
 
-    def invalid_records(self, records: DataFrame) -> DataFrame:
-        """The rows that ``valid_records`` leaves out, unchanged; header lines are among them."""
-        return records.where(~self._is_valid())
-
-    def _is_valid(self) -> Column:
-        return matches(F.col("raw_record"), f'(?:{NUMBER}|"{NUMBER}")(?:,{CSV_FIELD}){{{len(self.header) - 1}}}')
-
 
 USERS = RecordFormat(
     header=("ID", "username", "name", "sex", "address", "mail", "birthdate"),

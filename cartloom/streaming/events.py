@@ -28,7 +28,7 @@ def ingest(lines: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
     """Append events to the log table, however late they are, and malformed lines to a quarantine."""
     return [
         output.append(EVENTS, access_log.parse_events(lines)),
-        output.append(MALFORMED_LINES, access_log.malformed_lines(lines)),
+        output.append(MALFORMED_LINES, feeds.ACCESS_LOG.rejected(lines)),
     ]
 
 

@@ -13,7 +13,7 @@ from cartloom.recommend.similarity import weighted_ratings
 from cartloom.sources import access_log, ratings
 from cartloom.storage.table import Table
 from cartloom.streaming.buffered import BufferedTable
-from cartloom.streaming.output import StreamOutput, state_on_disk
+from cartloom.streaming.output import StreamOutput
 
 WEIGHTED_RATINGS = BufferedTable(
     Table(
@@ -38,8 +38,7 @@ def keep_weighted_ratings(lines: DataFrame, output: StreamOutput) -> list[Stream
     visits = having_parsed(access_log.parse_events(lines), "item_id")
     totals = weighted_ratings(visits, F.max("event_time").alias("last_event_time"))
     store_changes = functools.partial(WEIGHTED_RATINGS.upsert, output.warehouse)
-    with state_on_disk(lines.sparkSession):
-        return [output.maintain(WEIGHTED_RATINGS.table, totals, store_changes)]
+    return [output.maintain(WEIGHTED_RATINGS.table, totals, store_changes, large_state=True)]
 
 
 def keep_item_averages(lines: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
@@ -61,5 +60,5 @@ def keep_item_averages(lines: DataFrame, output: StreamOutput) -> list[Streaming
 
     return [
         output.maintain(ITEM_AVERAGES.table, ratings.valid_ratings(lines), update_averages),
-        output.append(INVALID_LINES, ratings.invalid_lines(lines)),
+        output.append(INVALID_LINES, feeds.RATINGS.rejected(lines)),
     ]

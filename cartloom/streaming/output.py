@@ -1,14 +1,14 @@
 """Where streams write, when they run and where they remember how far they got."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cartloom.session import unless_set
 from cartloom.storage import paths
-from cartloom.storage.scratch import materialize, temporary_results
+from cartloom.storage.scratch import is_local, materialize, temporary_results
 from cartloom.storage.table import Table
 from cartloom.storage.warehouse import Warehouse
 
@@ -33,20 +33,29 @@ class StreamOutput:
         writer = rows.select(*table.columns).writeStream.format("parquet").partitionBy(*table.partition_by)
         return self._start(table, writer.option("path", self.warehouse.location(table)))
 
-    def maintain(self, table: Table, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def maintain(
+        self, table: Table, rows: DataFrame, apply: Callable[[DataFrame, int], None], large_state: bool = False
+    ) -> StreamingQuery:
         """Keep a table current by calling ``apply`` with the new or changed rows and the number of each batch.
 
         The rows may be read several times, and are never empty. After a failure the last batch is
-        offered again, so applying it twice must do no harm.
+        offered again, so applying it twice must do no harm. ``large_state`` is kept off the heap,
+        in RocksDB, unless the session names another store.
         """
+        spark = self.warehouse.spark
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            with temporary_results(self.warehouse.spark):
-                arrived = materialize(batch, reader=self.warehouse.spark)
+            with temporary_results(spark):
+                arrived = materialize(batch, reader=spark)
                 if not arrived.isEmpty():
                     apply(arrived, batch_id)
 
-        return self._start(table, rows.writeStream.outputMode("update").foreachBatch(apply_batch))
+        settings = {_STATE_STORE_SETTING: _ROCKSDB} if large_state else {}
+        if is_local(spark):
+            # Every state partition commits files in every batch; on one machine, more than one per core is waste.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with unless_set(spark, settings):
+            return self._start(table, rows.writeStream.outputMode("update").foreachBatch(apply_batch))
 
     def _start(self, table: Table, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -54,19 +63,6 @@ class StreamOutput:
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in the block keep their state in RocksDB, off the heap, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
-
-
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Block until a job's queries have ended. If one fails, the others are stopped and its error is raised."""
     try:

@@ -17,7 +17,7 @@ from cartloom.sources import access_log, action_log
 from cartloom.storage.table import Table
 from cartloom.storage.warehouse import days_around, partitions_of
 from cartloom.streaming.lateness import is_too_late, slot_totals
-from cartloom.streaming.output import StreamOutput, state_on_disk
+from cartloom.streaming.output import StreamOutput
 
 WINDOW_STEP = 6 * HOUR
 
@@ -99,5 +99,4 @@ def rank_popular_items(rows: DataFrame, output: StreamOutput, k: int = LIST_LENG
         warehouse.replace_partitions(POPULAR_ITEMS, ranked)
 
     totals = slot_totals(actions, WINDOW_STEP, ["item_id"], F.count("*").alias("action_count"))
-    with state_on_disk(rows.sparkSession):
-        return [output.maintain(POPULAR_ITEMS, totals, update_rankings)]
+    return [output.maintain(POPULAR_ITEMS, totals, update_rankings, large_state=True)]

@@ -51,9 +51,7 @@ def test_heavy_hitters_among_more_values_than_a_sketch_tracks(spark):
     check_heavy_hitters(rows_of(sketches.heavy_hitters(events)), rows_of(events))
 
 
-def test_quantiles_are_sizes_of_about_the_right_rank(spark, shop):
-    events = defined(shop, "log_events").select(["server_name", "response_size"]).drop_null().to_pandas()
-    estimates = rows_of(queries.approx_response_size_quantiles(spark, shop))
+def check_quantiles(estimates, events):
     assert len(estimates) == 3 * events.server_name.nunique()
     for server, percentile, count, size in estimates:
         sizes = events.response_size[events.server_name == server].to_numpy()
@@ -61,6 +59,18 @@ def test_quantiles_are_sizes_of_about_the_right_rank(spark, shop):
         assert np.mean(sizes < size) - 0.001 <= percentile / 100 <= np.mean(sizes <= size) + 0.001
 
 
+def test_quantiles_are_sizes_of_about_the_right_rank(spark, shop):
+    events = defined(shop, "log_events").select(["server_name", "response_size"]).drop_null().to_pandas()
+    check_quantiles(rows_of(queries.approx_response_size_quantiles(spark, shop)), events)
+
+
+def test_quantiles_of_more_sizes_than_a_sketch_holds(spark):
+    events = spark.range(0, 300_000, 1, 5).selectExpr(
+        "string(id % 3 = 0) AS server_name", "int(pow(pmod(xxhash64(id), 20000), 2)) AS response_size"
+    )
+    check_quantiles(rows_of(sketches.size_quantiles(events)), events.toArrow().to_pandas())
+
+
 def test_item_neighbors_are_exact_and_nearly_complete(spark, shop):
     exact = {
         (first, second, a, b): shared / math.sqrt(a * b)

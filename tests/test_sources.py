@@ -30,10 +30,19 @@ def test_a_search_of_several_words_does_not_shift_later_fields(spark):
 def test_a_malformed_line_gets_the_first_reason_that_applies(spark):
     reasons = {"": "too_short", log_line("ID", "View", "x"): "bad_user", log_line(1, "View", "x"): "bad_preference"}
     given = lines(spark, *reasons, log_line(1, "View", time=None))
-    assert_same_rows(access_log.malformed_lines(given), reasons.items())
+    assert_same_rows(feeds.ACCESS_LOG.rejected(given).drop("file_date"), reasons.items())
     assert rows_of(access_log.parse_events(given).select("user_id", "event_time")) == [(1, None)]
 
 
+@pytest.mark.parametrize("feed, table", [(feeds.ACCESS_LOG, "access_log"), (feeds.ACTION_LOG, "action_log")])
+def test_one_pass_splits_a_log_like_two(spark, odd_shop, feed, table):
+    raw = Shop(spark, odd_shop).table(table)
+    accepted, rejected = feed.split(raw, feed.table.columns)
+    assert_same_rows(accepted, feed.accepted(raw).select(feed.table.columns))
+    assert_same_rows(rejected, feed.rejected(raw))
+    assert accepted.count() + rejected.count() == raw.count()
+
+
 def test_rendering_inverts_parsing(spark):
     before_1970 = log_line(6, "View?item_id=8", time=datetime(1969, 3, 9, 1, 2, 3))
     given = lines(spark, log_line(5, "Buy?item_id=7&quantity=2"), before_1970)

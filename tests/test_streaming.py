@@ -116,6 +116,12 @@ def test_late_errors_raise_an_alert_and_a_fast_clock_shuts_nothing_out(run, ware
     assert rows_of(warehouse.read(windows.TOO_LATE_LINES)) == [(date(2024, 3, 4), error)]
 
 
+def test_a_file_that_comes_out_of_order_is_reported(run):
+    days = {day: [log_line(1, "View", time=at(day))] for day in (20, 1)}
+    with pytest.raises(RuntimeError, match="not counted"):
+        run(windows.watch_server_errors, windows.SERVER_HOURS, days)
+
+
 def test_a_late_action_reorders_all_four_of_its_windows(run):
     days = {
         2: [action(1, "View", at(2, 5, 59, 59), 7), action("", "", at(2, 6), 8), action(1, "View", None, 7)],
@@ -165,13 +171,13 @@ def test_a_purchase_matches_its_carts_whichever_arrives_first(run):
 )
 def test_a_batch_that_is_offered_again_changes_nothing(run, job, table, lines):
     class FailsAfterWriting(StreamOutput):
-        def maintain(self, result, rows, apply):
+        def maintain(self, result, rows, apply, **options):
             def apply_and_fail(batch, batch_id):
                 apply(batch, batch_id)
                 written.extend(rows_of(contents(self.warehouse, table)))
                 raise OSError("stopped by the test")
 
-            return super().maintain(result, rows, apply_and_fail)
+            return super().maintain(result, rows, apply_and_fail, **options)
 
     written, csv = [], table == sessions.SESSIONS
     with pytest.raises(Exception, match="stopped by the test"):

@@ -92,5 +92,10 @@ def test_a_refresh_adds_changes_and_removes_lists(spark, warehouse):
 
     refresh(1, [(1, item, 1) for item in (1, 2, 3, 5, 6, 8, 9)])
     changes = refresh(2, [(2, 2, 5), (1, 4, 1), (1, 7, 1)])
-    assert rows_of(changes) == [(1, [2], [], "removed"), (3, [], [4], "added"), (5, [6], [6, 7], "changed")]
-    assert rows_of(warehouse.read(partner_lists.PARTNER_LISTS)) == [(3, [4]), (5, [6, 7]), (8, [9])]
+    assert rows_of(changes) == [
+        (1, [2], [], "removed"),
+        (3, [], [4], "added"),
+        (5, [6], [6, 7], "changed"),
+        (6, [], [7], "added"),
+    ]
+    assert rows_of(warehouse.read(partner_lists.PARTNER_LISTS)) == [(3, [4]), (5, [6, 7]), (6, [7]), (8, [9])]
