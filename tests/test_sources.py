@@ -1,9 +1,13 @@
 """The file formats. All lines and records here, the broken ones included, are made up for the tests."""
 
+import calendar
+import itertools
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from cartloom.functions.times import bracketed_time
 from cartloom.plans import feeds
 from cartloom.sources import access_log, action_log, files, ratings, records
 from cartloom.sources.shop import Shop
@@ -21,6 +25,20 @@ def test_an_event_has_its_zone_applied(spark):
     assert rows_of(fields) == [(2**40, "Buy", 4, 7, 2, datetime(2024, 2, 29, 20), 5)]
 
 
+def test_times_are_read_like_the_standard_library_does(spark):
+    def by_strptime(stamp):
+        try:
+            return int(datetime.strptime(stamp, "[%d/%b/%Y:%H:%M:%S %z]").timestamp())
+        except ValueError:
+            return None
+
+    days, years, zones = ("00", "01", "29", "31"), ("0001", "1900", "2000", "9999"), ("+0000", "-0030", "+1800")
+    parts = itertools.product(days, calendar.month_abbr[1:], years, ("00:00:00", "23:58:59"), zones)
+    stamps = ["[{}/{}/{}:{} {}]".format(*stamp) for stamp in parts]
+    parsed = lines(spark, *stamps).withColumn("seconds", F.unix_seconds(bracketed_time(F.col("raw_line"))))
+    assert_same_rows(parsed, [(stamp, by_strptime(stamp)) for stamp in stamps])
+
+
 def test_a_search_of_several_words_does_not_shift_later_fields(spark):
     events = access_log.parse_events(lines(spark, log_line(1, "search?q=tea  pot", status=404)))
     fields = events.select("action_type", "item_id", "search_term", "http_status", "server_name", "user_agent")
