@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartloom.generators.inputs import Sizes, write_input_files
 from cartloom.plans import appends, dashboards, feeds, merges, pair_counts, partner_lists
-from cartloom.plans.loads import InputFiles, Load
+from cartloom.plans.loads import BOOTSTRAP, DAILY, InputFiles, Load
 from cartloom.queries import QUERIES
 from cartloom.recommend.similarity import DEFAULT_THRESHOLDS, Thresholds
 from cartloom.session import build_session
@@ -69,12 +69,14 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge daily files into the table of current ratings, users or items."""
-    current = MERGES[options.kind]
+    """Merge daily files into the current ratings, users or items, which start from the loaded table."""
+    current, warehouse = MERGES[options.kind], _warehouse(spark, options)
+    if warehouse.exists(current.feed.table):
+        current.start(warehouse.read(current.feed.table), warehouse)
     delivery = current.feed.read(spark, options.folder)
     if "record_id" in current.version:
         delivery = files.with_record_ids(delivery)
-    current.merge(delivery, _warehouse(spark, options)).groupBy("change_type").count().show()
+    current.merge(delivery, warehouse).groupBy("change_type").count().show()
 
 
 def append_log(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -82,6 +84,7 @@ def append_log(spark: SparkSession, options: argparse.Namespace) -> None:
     lines, warehouse = files.read_lines(spark, options.folder), _warehouse(spark, options)
     appends.append_log_files(lines, warehouse)
     if options.as_ratings:
+        appends.start_ratings(warehouse.read(feeds.RATINGS.table), warehouse)
         appends.append_log_ratings(access_log.parse_events(lines), warehouse)
 
 
@@ -164,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("log", "ratings", "users", "items"):
         added.add_argument(f"--{name}", required=name in ("log", "ratings"), help="a file, a folder or a glob")
     added.add_argument("--log-format", choices=LOG_FEEDS, default="access-log")
-    added.add_argument("--branch", choices=("bootstrap", "daily"), help="run this load once, whichever is due")
+    added.add_argument("--branch", choices=(BOOTSTRAP, DAILY), help="run this load, without retries, even if not due")
     added.add_argument("--min-score", type=float, default=DEFAULT_THRESHOLDS.min_score)
     added.add_argument("--min-pairs", type=int, default=DEFAULT_THRESHOLDS.min_pairs)
     added.add_argument("--retries", type=int, default=1)

@@ -49,9 +49,9 @@ def log_days(warehouse: Warehouse) -> DataFrame:
 
 
 def start_ratings(ratings: DataFrame, warehouse: Warehouse) -> None:
-    """Create the growing rating table from the rating file's rows, unless it exists."""
-    if not warehouse.exists(ALL_RATINGS):
-        warehouse.replace(ALL_RATINGS, files.with_file_date(ratings).withColumn("origin", F.lit("file")))
+    """Give the growing rating table the rating file's rows, unless it has them."""
+    if "file" not in warehouse.partitions(ALL_RATINGS):
+        warehouse.replace_partitions(ALL_RATINGS, files.with_file_date(ratings).withColumn("origin", F.lit("file")))
 
 
 def append_log_ratings(events: DataFrame, warehouse: Warehouse) -> None:

@@ -35,5 +35,7 @@ GROUP BY category
 
 def register_views(target: Target) -> None:
     """Offer each loaded table to ``spark.sql`` under its own name. Call it again after a load."""
+    if missing := [table.name for table in tables.ALL if not target.exists(table)]:
+        raise LookupError(f"Not loaded yet: {', '.join(missing)}.")
     for table in tables.ALL:
         target.read(table).createOrReplaceTempView(table.name)

@@ -38,9 +38,9 @@ class InputFiles:
 
 @dataclass(frozen=True)
 class Attempt:
-    """One try of a scheduled load: the branch that it took, and the error that ended it, if any."""
+    """One try of a scheduled load: its branch, if it could reach the target, and the error that ended it, if any."""
 
-    branch: str
+    branch: str | None
     error: Exception | None = None
 
     @property
@@ -92,12 +92,13 @@ class Load:
         """
         failed = []
         while True:
-            branch = self.due_branch()
+            branch = None
             try:
+                branch = self.due_branch()
                 self.run(branch)
             except Exception as error:
                 failed.append(Attempt(branch, error))
-                logger.error("Attempt %d at the %s load failed: %s", len(failed), branch, error)
+                logger.error("Attempt %d at the %s load failed: %s", len(failed), branch or "scheduled", error)
                 if len(failed) > retries:
                     raise
                 time.sleep(retry_delay)

@@ -6,13 +6,14 @@ merge last wrote it, and whether that inserted it, updated it or left its conten
 """
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.operators.ranking import latest
-from cartloom.operators.rows import no_rows
+from cartloom.operators.rows import having, no_rows
 from cartloom.plans import feeds
 from cartloom.session import side_by_side
 from cartloom.sources import ratings, records
@@ -25,17 +26,29 @@ _AUDIT = "merge_id string, change_type string"
 
 @dataclass(frozen=True)
 class CurrentRows:
-    """A keyed table, the feed that updates it, and the columns that say which of two rows is newer."""
+    """A keyed table, the feed that updates it, and the columns that say which of two rows is newer.
+
+    ``usable`` picks the rows of a full file that the table may start from.
+    """
 
     table: Table
     feed: feeds.Feed
     version: tuple[str, ...]
+    usable: Callable[[DataFrame], DataFrame]
 
     def start(self, rows: DataFrame, warehouse: Warehouse) -> None:
-        """Create the table from typed rows, unless it exists. Version columns that they lack are null."""
-        if not warehouse.exists(self.table):
-            complete = no_rows(warehouse.spark, self.table.schema).unionByName(rows, allowMissingColumns=True)
-            warehouse.replace(self.table, latest(complete, self.table.key, self.version))
+        """Give the table the typed rows of a full file, unless it was created from one.
+
+        Version columns that the rows lack are null, so anything merged earlier or later wins.
+        """
+        if warehouse.exists(self.table):
+            return
+        complete = no_rows(warehouse.spark, self.table.schema).unionByName(self.usable(rows), allowMissingColumns=True)
+        first_rows = latest(complete, self.table.key, self.version)
+        if warehouse.partitions(self.table):
+            warehouse.merge(self.table, first_rows, self._keep_newer)
+        else:
+            warehouse.replace(self.table, first_rows)
 
     def merge(self, raw: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Merge a delivery's good rows and set the others aside.
@@ -69,14 +82,17 @@ RATINGS = CurrentRows(
     Table("currentRatings", f"{ratings.SCHEMA}, {_AUDIT}", key=("user_id", "item_id")),
     feeds.RATINGS,
     version=("rated_on", "rating"),
+    usable=ratings.star_ratings,
 )
 USERS = CurrentRows(
     Table("currentUsers", f"{records.USERS.schema}, {_ARRIVAL}, {_AUDIT}", key=("user_id",)),
     feeds.USERS,
     version=("file_date", "record_id"),
+    usable=lambda users: having(users, "user_id"),
 )
 ITEMS = CurrentRows(
     Table("currentItems", f"{records.ITEMS.schema}, {_ARRIVAL}, {_AUDIT}", key=("item_id",)),
     feeds.ITEMS,
     version=("file_date", "record_id"),
+    usable=lambda items: having(items, "item_id"),
 )

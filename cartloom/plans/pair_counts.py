@@ -2,8 +2,8 @@
 
 Only the users in a delivery are looked at, and only their pairs with a newly rated item. Each
 delivery is numbered and stored before it is applied, and each pair remembers the last delivery
-that changed it. A refresh can therefore be repeated, or resumed after a failure at any point,
-without counting a rating twice.
+that changed it. A refresh can therefore be repeated, or resumed after any of its writes has
+failed, without counting a rating twice.
 """
 
 from pyspark.sql import DataFrame

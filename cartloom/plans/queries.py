@@ -42,7 +42,7 @@ def ratings_append_from_log(spark: SparkSession, data_dir: str, out_dir: str | N
 def ratings_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the new rating files into the table of each user's current rating of each item."""
     shop = Shop(spark, data_dir)
-    return _merged(merges.RATINGS, ratings.star_ratings(shop.ratings), shop.table("rating_lines"), out_dir)
+    return _merged(merges.RATINGS, shop.ratings, shop.table("rating_lines"), out_dir)
 
 
 def users_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -50,7 +50,10 @@ class StreamOutput:
                 if not arrived.isEmpty():
                     apply(arrived, batch_id)
 
-        settings = {_STATE_STORE_SETTING: _ROCKSDB} if large_state else {}
+        # No result waits for the watermark, so old state can just as well be freed by the next real batch.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if large_state:
+            settings[_STATE_STORE_SETTING] = _ROCKSDB
         if is_local(spark):
             # Every state partition commits files in every batch; on one machine, more than one per core is waste.
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -24,6 +24,11 @@ def test_generated_files_are_loaded_and_queried(spark, run, warehouse, tmp_path)
     assert (users, items, ratings, logs) == (20, 30, 4000, 40) and recommendations > 0
 
 
+def test_sql_before_the_first_load_is_an_error_and_not_an_empty_answer(run):
+    with pytest.raises(LookupError, match="usersData"):
+        run("sql", "SELECT count(*) FROM usersData")
+
+
 def test_daily_log_files_are_appended_streamed_and_turned_into_lists(run, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     write_file(inbox / "file_date=2024-03-01" / "log", "\n".join(log_line(1, f"View?item_id={n}") for n in (5, 6)))
@@ -45,8 +50,9 @@ def test_daily_rating_files_raise_the_pair_counts(run, warehouse, tmp_path):
 def test_the_last_record_of_the_last_file_is_merged(run, warehouse, tmp_path):
     write_file(tmp_path / "inbox" / "file_date=2024-03-01" / "items", "1,Cup,10,Tea\n" * 9)
     write_file(tmp_path / "inbox" / "file_date=2024-03-02" / "items", "1,Cup,30,Tea\n1,Cup,20,Tea\n")
+    run("ingest", "items", write_file(tmp_path / "catalog", "1,Cup,5,Tea\n2,Pot,50,Tea\n"))
     run("merge", "items", tmp_path / "inbox")
-    assert rows_of(warehouse.read(merges.ITEMS.table).select("item_id", "price")) == [(1, 20)]
+    assert rows_of(warehouse.read(merges.ITEMS.table).select("item_id", "price")) == [(1, 20), (2, 50)]
 
 
 def test_a_query_is_saved_whole(spark, run, odd_shop, tmp_path):

@@ -116,10 +116,14 @@ def test_late_errors_raise_an_alert_and_a_fast_clock_shuts_nothing_out(run, ware
     assert rows_of(warehouse.read(windows.TOO_LATE_LINES)) == [(date(2024, 3, 4), error)]
 
 
-def test_a_file_that_comes_out_of_order_is_reported(run):
-    days = {day: [log_line(1, "View", time=at(day))] for day in (20, 1)}
+def test_a_file_that_comes_out_of_order_is_counted_or_else_reported(run):
+    def deliver(*days):
+        delivered = {day: [log_line(1, "View", time=at(day))] for day in days}
+        return run(windows.watch_server_errors, windows.SERVER_HOURS, delivered)
+
+    assert deliver(20, 1).count() == 2
     with pytest.raises(RuntimeError, match="not counted"):
-        run(windows.watch_server_errors, windows.SERVER_HOURS, days)
+        deliver(2)
 
 
 def test_a_late_action_reorders_all_four_of_its_windows(run):

@@ -43,7 +43,7 @@ def test_appending_the_same_log_ratings_again_adds_nothing(spark, shop, warehous
 @pytest.mark.parametrize("kind", ["ratings", "users", "items"])
 def test_merges_take_deliveries_in_any_order_and_twice(shop, warehouse, kind):
     current, first_rows, source, day = {
-        "ratings": (merges.RATINGS, ratings.star_ratings(shop.ratings), "rating_lines", date(2024, 4, 2)),
+        "ratings": (merges.RATINGS, shop.ratings, "rating_lines", date(2024, 4, 2)),
         "users": (merges.USERS, shop.users, "user_records", date(2024, 3, 15)),
         "items": (merges.ITEMS, shop.items, "item_records", date(2024, 3, 15)),
     }[kind]
@@ -58,6 +58,18 @@ def test_merges_take_deliveries_in_any_order_and_twice(shop, warehouse, kind):
     assert warehouse.read(current.feed.quarantine).count() + current.feed.accepted(raw).count() == raw.count()
 
 
+def test_starting_a_table_late_keeps_what_was_added_before(shop, warehouse):
+    merges.ITEMS.merge(shop.table("item_records"), warehouse)
+    merges.ITEMS.start(shop.items, warehouse)
+    columns, at_once = shop.items.columns, defined(shop.folder, "items_upsert")
+    assert_same_rows(warehouse.read(merges.ITEMS.table).select(columns), at_once.select(columns))
+
+    appends.append_log_ratings(shop.events, warehouse)
+    appends.start_ratings(shop.ratings, warehouse)
+    all_ratings = warehouse.read(appends.ALL_RATINGS).drop("file_date")
+    assert_same_rows(all_ratings, defined(shop.folder, "ratings_append_from_log"))
+
+
 class StopsAfterMerging(Warehouse):
     def merge(self, *arguments):
         super().merge(*arguments)
