@@ -12,14 +12,19 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
-def having_parsed(rows: DataFrame, *columns: str) -> DataFrame:
-    """Like ``having``, for columns that are parsed out of text.
+def parsed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Keep later filters on these columns, which are parsed out of text, from parsing them again.
 
-    Spark would copy the parsing into the filter and do it twice. Passing the values through a
-    one-row generator keeps the filter after the parsing.
+    Spark would copy the parsing into such a filter. Passing the values through a one-row generator
+    keeps the filter after the parsing.
     """
     others = [name for name in rows.columns if name not in columns]
-    return having(rows.select(*others, F.inline(F.array(F.struct(*columns)))), *columns)
+    return rows.select(*others, F.inline(F.array(F.struct(*columns))))
+
+
+def having_parsed(rows: DataFrame, *columns: str) -> DataFrame:
+    """Like ``having``, for columns that are parsed out of text."""
+    return having(parsed_once(rows, *columns), *columns)
 
 
 def timed(rows: DataFrame, *columns: str) -> DataFrame:

@@ -89,6 +89,7 @@ class Load:
         """Run the load that is due, trying again after ``retry_delay`` seconds if it fails.
 
         Returns all attempts, of which the last succeeded. If none does, the last error is raised.
+        A ``ValueError`` is a mistake in the arguments, which waiting would not mend.
         """
         failed = []
         while True:
@@ -99,7 +100,7 @@ class Load:
             except Exception as error:
                 failed.append(Attempt(branch, error))
                 logger.error("Attempt %d at the %s load failed: %s", len(failed), branch or "scheduled", error)
-                if len(failed) > retries:
+                if len(failed) > retries or isinstance(error, ValueError):
                     raise
                 time.sleep(retry_delay)
             else:

@@ -89,12 +89,13 @@ def cart_conversions(log: DataFrame, within: int = DAY) -> DataFrame:
 
 
 def search_conversions(events: DataFrame, within: int = 30 * MINUTE) -> DataFrame:
-    """Per cleaned search term, its searches and those that a purchase followed ``within`` so many seconds."""
+    """Per cleaned search term, its searches and those that a purchase followed ``within`` so many seconds.
+
+    Only searches and purchases matter, so the caller may leave other events out.
+    """
     term = empty_to_null(F.trim(ascii_lower(F.translate("search_term", "+", " "))))
     relevant = materialize(
-        timed(events)
-        .where(is_action(BUY) | F.col("search_term").isNotNull())
-        .select(
+        timed(events).select(
             "user_id",
             F.unix_seconds("event_time").alias("second"),
             term.alias("search_term"),

@@ -4,11 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartloom.functions.actions import BUY
 from cartloom.plans import feeds
 from cartloom.plans.prices import price_periods
 from cartloom.reports import journeys, quality, sales, shoppers, stars, traffic
 from cartloom.settings import AGE_ON
-from cartloom.sources.access_log import RESPONSE_FIELDS
+from cartloom.sources.access_log import RESPONSE_FIELDS, SEARCH_ACTION
 from cartloom.sources.shop import Shop
 
 
@@ -95,7 +96,7 @@ def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_term_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """What users search for, and how often they buy within 30 minutes."""
-    return journeys.search_conversions(Shop(spark, data_dir).events)
+    return journeys.search_conversions(Shop(spark, data_dir).events_of(SEARCH_ACTION, BUY))
 
 
 def access_path_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,26 +107,26 @@ def access_path_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily units and revenue for each category, with a running total."""
     shop = Shop(spark, data_dir)
-    return sales.category_revenue(shop.purchases, shop.items)
+    return sales.category_revenue(shop.events_of(BUY), shop.items)
 
 
 def revenue_at_historic_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's revenue at the prices of the days it was sold on, and at its first catalog price."""
     shop = Shop(spark, data_dir)
     periods = price_periods(shop.items, feeds.ITEMS.accepted(shop.table("item_records")))
-    return sales.historic_revenue(shop.purchases, periods)
+    return sales.historic_revenue(shop.events_of(BUY), periods)
 
 
 def item_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sold items ranked by revenue, with cumulative shares."""
     shop = Shop(spark, data_dir)
-    return sales.revenue_concentration(shop.purchases, shop.items)
+    return sales.revenue_concentration(shop.events_of(BUY), shop.items)
 
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and spending of every buyer, each scored in fifths."""
     shop = Shop(spark, data_dir)
-    return sales.customer_value(shop.purchases, shop.items)
+    return sales.customer_value(shop.events_of(BUY), shop.items)
 
 
 def item_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ are counted from the protocol token instead of from the start of the line.
 """
 
 import functools
+import operator
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +21,13 @@ from cartloom.functions.actions import SEARCH, is_action
 from cartloom.functions.text import NUMBER, SMALL_NUMBER, matches, number, small_number
 from cartloom.functions.times import bracketed_time, format_clock_time
 
-SEARCH_PREFIX = "search?q="
+SEARCH_ACTION = "search"
+SEARCH_PREFIX = f"{SEARCH_ACTION}?q="
 PROTOCOL = "HTTP/1.0"
 RESPONSE_FIELDS = ("http_status", "response_size", "referrer", "server_name", "url_path", "user_agent")
 
 _EVENT = rf"\A(?:[^ ]*+ ){{5}}{SMALL_NUMBER} {NUMBER} [^ ]*+ "
+_ACTION_LETTER = "[A-Za-z0-9_]"
 
 
 def is_event() -> Column:
@@ -51,9 +55,11 @@ def parse_events(lines: DataFrame) -> DataFrame:
     return with_fields(lines.where(is_event()))
 
 
-def parse_action(lines: DataFrame, action: str) -> DataFrame:
-    """The events of one action. A plain text search spares most other lines the parsing."""
-    return parse_events(lines.where(F.col("raw_line").contains(f" {action}"))).where(is_action(action))
+def parse_actions(lines: DataFrame, *actions: str) -> DataFrame:
+    """The events of some actions only. They are picked by their text, so no other line is parsed."""
+    mentions_one = functools.reduce(operator.or_, (F.col("raw_line").contains(f" {name}") for name in actions))
+    is_one = F.col("raw_line").rlike(f"{_EVENT}(?:{'|'.join(map(re.escape, actions))})(?!{_ACTION_LETTER})")
+    return with_fields(lines.where(mentions_one & is_one))
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -130,7 +136,7 @@ def _parsing_steps() -> list[dict[str, Column]]:
             "preference": token[5].try_cast("int"),
             "user_id": token[6].try_cast("bigint"),
             "http_method": token[7],
-            "action_type": F.regexp_extract(request, r"\A[A-Za-z0-9_]*", 0),
+            "action_type": F.regexp_extract(request, rf"\A{_ACTION_LETTER}*", 0),
             "item_id": number(F.col("_item")),
             "quantity": small_number(F.col("_quantity")),
             "search_term": F.when(request.startswith(SEARCH_PREFIX), term),

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from cartloom.functions.text import NUMBER, empty_to_null, matches
 from cartloom.functions.times import iso_date
+from cartloom.operators.rows import parsed_once
 from cartloom.sources import files
 
 COLUMNS = ("user_id", "item_id", "rating", "rated_on")
@@ -24,7 +25,8 @@ def read_files(spark: SparkSession, location: str) -> DataFrame:
 
     Spark's CSV reader is not used, because it drops a line whose fields are all empty.
     """
-    return typed_lines(files.read_lines(spark, location).where(F.col("raw_line") != "")).select(*COLUMNS)
+    rows = typed_lines(files.read_lines(spark, location).where(F.col("raw_line") != ""))
+    return parsed_once(rows, "user_id", "item_id").select(*COLUMNS)
 
 
 def write_files(ratings: DataFrame, folder: str) -> None:

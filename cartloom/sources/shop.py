@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartloom.functions.actions import BUY
 from cartloom.sources import access_log, action_log, ratings, records
 from cartloom.storage import paths
 
@@ -37,10 +36,9 @@ class Shop:
         """The parsed events of the raw access log."""
         return access_log.parse_events(self.table("access_log"))
 
-    @property
-    def purchases(self) -> DataFrame:
-        """The Buy events of the raw access log."""
-        return access_log.parse_action(self.table("access_log"), BUY)
+    def events_of(self, *actions: str) -> DataFrame:
+        """The parsed events of some actions only; cheaper than filtering ``events``."""
+        return access_log.parse_actions(self.table("access_log"), *actions)
 
     @property
     def actions(self) -> DataFrame:

@@ -3,6 +3,7 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from cartloom.plans import feeds, tables
 from cartloom.plans.loads import BOOTSTRAP, DAILY, InputFiles, Load, table_summary
@@ -76,10 +77,18 @@ def test_a_stopped_first_load_is_finished_by_its_retry(spark, inputs, warehouse,
     assert (finished.branch, finished.error, row_counts(target)) == (BOOTSTRAP, None, ROW_COUNTS)
 
 
-def test_the_last_error_is_raised_when_no_attempt_succeeds(spark, inputs, warehouse):
+def test_the_last_error_is_raised_when_no_attempt_succeeds(spark, inputs, warehouse, tmp_path, caplog):
+    load = Load(spark, dataclasses.replace(inputs, log=str(tmp_path / "late.log")), warehouse, warehouse)
+    with pytest.raises(AnalysisException, match="late.log"):
+        load.scheduled(retry_delay=0)
+    assert "Attempt 2 at the bootstrap load failed" in caplog.text
+
+
+def test_missing_arguments_are_not_retried(spark, inputs, warehouse, caplog):
     load = Load(spark, dataclasses.replace(inputs, users=None), warehouse, warehouse)
     with pytest.raises(ValueError, match="first load"):
         load.scheduled(retry_delay=0)
+    assert "Attempt 2" not in caplog.text
 
 
 def test_the_daily_load_takes_the_csv_event_log(spark, inputs, warehouse, tmp_path):
