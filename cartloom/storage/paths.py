@@ -24,3 +24,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     file_system, path = resolve(spark, folder)
     return [status.getPath().getName() for status in file_system.listStatus(path)] if file_system.exists(path) else []
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    file_system, path = resolve(spark, source)
+    if exists(spark, target) or not file_system.rename(path, resolve(spark, target)[1]):
+        raise OSError(f"Could not rename {source} to {target}.")
