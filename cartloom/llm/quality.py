@@ -3,6 +3,9 @@
 The ratio is the importance weight of Xie et al., "Data Selection for Language Models via Importance
 Resampling" (2023). Here it is divided by the document's length and held against a fixed threshold,
 so the same corpus always keeps the same documents.
+
+Each word gives its n-grams and its *shape*, in which every run of letters is one letter. Shapes are
+few and alike in most languages, so they tell prose from markup even where little text is trusted.
 """
 
 import math
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from cartloom.llm.columns import WORD, let, words
 
 SYMBOL = "[#*$%&|<>]"
+_LETTERS = r"[\p{L}\p{M}]+"
 
 
 @dataclass(frozen=True)
@@ -23,7 +27,7 @@ class Rules:
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
-    min_log_ratio: float = -0.05
+    min_log_ratio: float = -0.15
 
 
 @dataclass(frozen=True)
@@ -40,7 +44,7 @@ class QualityModel:
         trusted_ids: DataFrame,
         buckets: int = 1 << 15,
         order: int = 2,
-        smoothing: float = 4.0,
+        smoothing: float = 16.0,
         max_trusted: int = 1_000_000,
     ) -> "QualityModel":
         """Count the n-grams of up to ``order`` words in all documents, and in those with a trusted ``doc_id``.
@@ -53,7 +57,7 @@ class QualityModel:
         trusted = trusted_ids.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
         trusted = F.broadcast(trusted.limit(max_trusted).withColumn("is_trusted", F.lit(True)))
         texts = documents.select("doc_id", "text").join(trusted, "doc_id", "left")
-        runs = texts.select("is_trusted", F.explode(let(words("text"), lambda own: _runs(own, order))).alias("run"))
+        runs = texts.withColumn("run", F.explode(let(words("text"), lambda own: _runs(F.col("text"), own, order))))
         hashed = runs.select("is_trusted", F.explode(F.array(*_buckets(F.col("run"), order, buckets))).alias("bucket"))
         counts = hashed.groupBy("bucket").agg(F.count("*"), F.count("is_trusted")).collect()
 
@@ -61,17 +65,17 @@ class QualityModel:
         ratios = {bucket: math.log((target + smoothing) / (raw * share + smoothing)) for bucket, raw, target in counts}
         return cls(tuple(round(ratios.get(bucket, 0.0), 4) for bucket in range(buckets)), order)
 
-    def log_ratio(self, own_words: Column) -> Column:
-        """The mean log ratio of the n-grams in an array of words; null if it is empty."""
+    def _log_ratio(self, text: Column, own_words: Column) -> Column:
+        """The mean log ratio of a text's n-grams and shapes; null if it has no words."""
         table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
 
         def total(ratios: Column) -> Column:
             def add(so_far: Column, run: Column) -> Column:
                 return sum((ratios[bucket] for bucket in _buckets(run, self.order, len(self.log_ratios))), so_far)
 
-            return F.aggregate(_runs(own_words, self.order), F.lit(0.0), add)
+            return F.aggregate(_runs(text, own_words, self.order), F.lit(0.0), add)
 
-        return F.try_divide(let(table, total), F.size(own_words).cast("bigint") * self.order)
+        return F.try_divide(let(table, total), F.size(own_words).cast("bigint") * (self.order + 1))
 
     def assess(self, text: Column | str, rules: Rules = Rules()) -> Column:
         """A struct of a whole text's figures and of the verdict on it.
@@ -95,7 +99,7 @@ class QualityModel:
                 "n_repeat_words": _repeated_words(own_words, rules.repeat_window),
             }
             figures = [count.cast("bigint").alias(name) for name, count in counts.items()]
-            return F.struct(*figures, self.log_ratio(own_words).alias("log_ratio"))
+            return F.struct(*figures, self._log_ratio(text, own_words).alias("log_ratio"))
 
         def judge(figures: Column) -> Column:
             n_words, repeated = figures["n_words"], figures["n_repeat_words"]
@@ -106,15 +110,17 @@ class QualityModel:
         return let(let(words(text), measure), judge)
 
 
-def _runs(own_words: Column, order: int) -> Column:
-    """Each word with the ``order - 1`` words after it, which are null beyond the text's end."""
-    return F.arrays_zip(*(F.slice(own_words, shift + 1, F.size(own_words)) for shift in range(order)))
+def _runs(text: Column, own_words: Column, order: int) -> Column:
+    """Each word with the ``order - 1`` words after it, which are null beyond the text's end, and then its shape."""
+    shapes = words(F.regexp_replace(text, _LETTERS, "a"))
+    return F.arrays_zip(*(F.slice(own_words, shift + 1, F.size(own_words)) for shift in range(order)), shapes)
 
 
 def _buckets(run: Column, order: int, buckets: int) -> list[Column]:
-    """The buckets of the n-grams that begin a run. The end of the text counts as an empty word."""
+    """The buckets of a run's shape and of the n-grams that begin it. The end of the text counts as an empty word."""
     parts = [F.coalesce(run[str(shift)], F.lit("")) for shift in range(order)]
-    return [F.pmod(F.hash(*parts[:size]), F.lit(buckets)) for size in range(1, order + 1)]
+    features = [[F.lit(" "), run[str(order)]], *(parts[:size] for size in range(1, order + 1))]
+    return [F.pmod(F.hash(*feature), F.lit(buckets)) for feature in features]
 
 
 def _duplicate_lines(text: Column) -> Column:

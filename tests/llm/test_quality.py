@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -22,7 +23,8 @@ def plain_figures(text):
 
 def ngrams(text):
     words = words_of(text)
-    return [*((word,) for word in words), *zip(words, [*words[1:], ""])]
+    shapes = [re.sub("[a-z]+", "a", word) for word in words]
+    return [*shapes, *zip(words), *zip(words, [*words[1:], ""])]
 
 
 def assessed(spark, texts, trusted, rules=Rules(), **options):
