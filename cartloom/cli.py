@@ -4,29 +4,27 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartloom.generators.inputs import Sizes, write_input_files
-from cartloom.plans import appends, dashboards, feeds, merges, pair_counts, partner_lists
+from cartloom.plans import appends, dashboards, feeds, merges, pair_counts, partner_lists, purge, retention
 from cartloom.plans.loads import BOOTSTRAP, DAILY, InputFiles, Load
 from cartloom.queries import QUERIES
 from cartloom.recommend.similarity import DEFAULT_THRESHOLDS, Thresholds
 from cartloom.session import build_session
 from cartloom.settings import GENERATED_DAYS, SEED
-from cartloom.sources import access_log, action_log, files, ratings
+from cartloom.sources import action_log, files, ratings
 from cartloom.storage.catalog import Catalog
 from cartloom.storage.database import Database
+from cartloom.storage.scratch import temporary_results
 from cartloom.storage.table import Target
-from cartloom.storage.warehouse import DEFAULT_BUCKETS, Warehouse
+from cartloom.storage.warehouse import Warehouse
 from cartloom.streaming import carts, events, live_ratings, sessions, windows
 from cartloom.streaming.output import StreamOutput, wait_for
 
-LOG_FEEDS = {
-    "access-log": feeds.ACCESS_LOG,
-    "action-log": feeds.ACTION_LOG,
-    "multiline-action-log": feeds.MULTILINE_ACTION_LOG,
-}
+LOG_FEEDS = {"access-log": feeds.ACCESS_LOG, "action-log": feeds.ACTION_LOG}
 FEEDS = {**LOG_FEEDS, "ratings": feeds.RATINGS, "users": feeds.USERS, "items": feeds.ITEMS}
 MERGES = {"ratings": merges.RATINGS, "users": merges.USERS, "items": merges.ITEMS}
 STREAMS = {
@@ -48,7 +46,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command, on the given session or on one that ``spark-submit`` configures."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     options = _parser().parse_args(arguments)
-    options.run(spark or build_session(), options)
+    spark = spark or build_session()
+    with temporary_results(spark):
+        options.run(spark, options)
 
 
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -73,33 +73,40 @@ def merge(spark: SparkSession, options: argparse.Namespace) -> None:
     current, warehouse = MERGES[options.kind], _warehouse(spark, options)
     if warehouse.exists(current.feed.table):
         current.start(warehouse.read(current.feed.table), warehouse)
-    delivery = current.feed.read(spark, options.folder)
-    if "record_id" in current.version:
-        delivery = files.with_record_ids(delivery)
-    current.merge(delivery, warehouse).groupBy("change_type").count().show()
+    current.merge(current.feed.read(spark, options.folder), warehouse).changes().groupBy("change_type").count().show()
 
 
 def append_log(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add daily raw log files to the log table that is organized by event day."""
-    lines, warehouse = files.read_lines(spark, options.folder), _warehouse(spark, options)
+    lines, warehouse = files.read_named_lines(spark, options.folder), _warehouse(spark, options)
     appends.append_log_files(lines, warehouse)
     if options.as_ratings:
         appends.start_ratings(warehouse.read(feeds.RATINGS.table), warehouse)
-        appends.append_log_ratings(access_log.parse_events(lines), warehouse)
+        appends.append_log_ratings(lines, warehouse)
 
 
 def refresh_pairs(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the stored counts of co-rated pairs up to date with daily rating files."""
     warehouse = _warehouse(spark, options)
     pair_counts.start(ratings.read_files(spark, options.ratings), warehouse)
-    _hand_over(pair_counts.refresh(ratings.valid_ratings(files.read_lines(spark, options.folder)), warehouse), options)
+    delivered = ratings.valid_ratings(files.read_named_lines(spark, options.folder))
+    _hand_over(pair_counts.refresh(delivered, warehouse), options)
 
 
 def refresh_lists(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the stored partner lists up to date with daily raw log files."""
-    log = access_log.parse_events(files.read_lines(spark, options.folder))
-    rated = ratings.read_files(spark, options.ratings)
-    _hand_over(partner_lists.refresh(log, rated, _warehouse(spark, options)), options)
+    lines, rated = files.read_named_lines(spark, options.folder), ratings.read_files(spark, options.ratings)
+    _hand_over(partner_lists.refresh(lines, rated, _warehouse(spark, options)), options)
+
+
+def expire_log(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move old days of the log table that append-log keeps into a summary per user, item and action."""
+    retention.expire(_warehouse(spark, options), options.before)
+
+
+def purge_dormant(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Delete dormant accounts from the five loaded tables, and rebuild the recommendations without them."""
+    _hand_over(purge.purge_dormant(_warehouse(spark, options), options.active_from), options)
 
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -117,8 +124,12 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run Spark SQL over the five loaded tables."""
-    dashboards.register_views(_target(spark, options))
+    """Run Spark SQL over all stored tables; SHOW VIEWS lists them."""
+    views = dashboards.register_views(_warehouse(spark, options))
+    if options.jdbc or options.catalog:
+        views += dashboards.register_views(_target(spark, options))
+    if not views:
+        raise LookupError("No table is stored yet.")
     _hand_over(spark.sql(options.statement), options)
 
 
@@ -129,7 +140,7 @@ def generate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.buckets)
+    return Warehouse(spark, options.warehouse)
 
 
 def _target(spark: SparkSession, options: argparse.Namespace) -> Target:
@@ -148,7 +159,6 @@ def _hand_over(rows: DataFrame, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     stored, published, shown = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     stored.add_argument("--warehouse", required=True, help="the folder of the Parquet tables and quarantines")
-    stored.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="the subfolders of a new keyed table")
     elsewhere = published.add_mutually_exclusive_group()
     elsewhere.add_argument("--jdbc", action="store_true", help="keep the five tables in spark.cartloom.jdbc.url")
     elsewhere.add_argument("--catalog", metavar="DATABASE", help="keep the five tables in the Spark catalog")
@@ -190,6 +200,10 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("folder", help=_DAILY_FOLDERS)
         added.add_argument("--ratings", required=True, help="the full rating file")
 
+    a_day = {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    command(expire_log, stored).add_argument("--before", help="the first day that stays", **a_day)
+    command(purge_dormant, stored, shown).add_argument("--active-from", help="accounts idle since then go", **a_day)
+
     added = command(stream, stored)
     added.add_argument("job", choices=STREAMS)
     added.add_argument("folder", help=_DAILY_FOLDERS)

@@ -1,8 +1,7 @@
 """Tables that grow by one delivery at a time.
 
-Each day's file owns its own partitions. Loading it writes exactly those, so nothing stored is
-read or rewritten, and loading it again changes nothing. A delivery must hold all lines of each
-``file_date`` in it.
+Each file owns its own partitions. Loading it writes exactly those, so nothing stored is read or
+rewritten, a day may have any number of files, and loading one again changes nothing.
 """
 
 from pyspark.sql import DataFrame
@@ -13,25 +12,30 @@ from cartloom.operators.rows import having_parsed
 from cartloom.plans import feeds, tables
 from cartloom.session import side_by_side
 from cartloom.sources import access_log, files
+from cartloom.storage.scratch import temporary_results
 from cartloom.storage.table import Table
 from cartloom.storage.warehouse import Warehouse
 
 DAILY_LOG = Table(
-    "logsByDay", f"{tables.LOGS.schema}, event_date date, file_date date", partition_by=("event_date", "file_date")
+    "logsByDay",
+    f"{tables.LOGS.schema}, event_date date, file_date date",
+    partition_by=("event_date", "file_date", "file_id"),
 )
 ALL_RATINGS = Table(
-    "ratingsByOrigin", f"{tables.RATINGS.schema}, origin string, file_date date", partition_by=("origin", "file_date")
+    "ratingsByOrigin", f"{tables.RATINGS.schema}, origin string, file_date date", partition_by=("origin", "file_id")
 )
 
 
 def append_log_files(lines: DataFrame, warehouse: Warehouse) -> None:
     """Add raw lines to the log table, each event under the UTC day of its own time, however late it came."""
-    events = access_log.parse_events(lines).withColumn("event_date", utc_date("event_time"))
-    side_by_side(
-        warehouse.spark,
-        lambda: warehouse.replace_partitions(DAILY_LOG, events),
-        lambda: feeds.ACCESS_LOG.set_aside(lines, warehouse),
-    )
+    with temporary_results(warehouse.spark):
+        lines = files.with_file_ids(lines)
+        events = access_log.parse_events(lines).withColumn("event_date", utc_date("event_time"))
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.replace_partitions(DAILY_LOG, events),
+            lambda: feeds.ACCESS_LOG.set_aside(lines, warehouse),
+        )
 
 
 def log_days(warehouse: Warehouse) -> DataFrame:
@@ -51,10 +55,13 @@ def log_days(warehouse: Warehouse) -> DataFrame:
 def start_ratings(ratings: DataFrame, warehouse: Warehouse) -> None:
     """Give the growing rating table the rating file's rows, unless it has them."""
     if "file" not in warehouse.partitions(ALL_RATINGS):
-        warehouse.replace_partitions(ALL_RATINGS, files.with_file_date(ratings).withColumn("origin", F.lit("file")))
+        origin = {"origin": F.lit("file"), "file_id": F.lit(files.WHOLE_INPUT)}
+        warehouse.replace_partitions(ALL_RATINGS, files.with_file_date(ratings).withColumns(origin))
 
 
-def append_log_ratings(events: DataFrame, warehouse: Warehouse) -> None:
-    """Add the preference of every event that has an item as a new rating, dated by the event's UTC day."""
+def append_log_ratings(lines: DataFrame, warehouse: Warehouse) -> None:
+    """Add the preference of every raw log event that has an item as a new rating, dated by the event's UTC day."""
     as_rating = {"rating": F.col("preference"), "rated_on": utc_date("event_time"), "origin": F.lit("log")}
-    warehouse.replace_partitions(ALL_RATINGS, having_parsed(events, "item_id").withColumns(as_rating))
+    with temporary_results(warehouse.spark):
+        events = access_log.parse_events(files.with_file_ids(lines))
+        warehouse.replace_partitions(ALL_RATINGS, having_parsed(events, "item_id").withColumns(as_rating))

@@ -1,7 +1,8 @@
-"""SQL over the five loaded tables, for dashboard tools and their users."""
+"""SQL over the stored tables, for dashboard tools and their users."""
 
 from cartloom.plans import tables
 from cartloom.storage.table import Target
+from cartloom.storage.warehouse import Warehouse
 
 # The front page of the dashboard. Each table is reduced to one row per item before it meets the catalog.
 CATEGORY_OVERVIEW = """
@@ -32,10 +33,27 @@ LEFT JOIN first_choices USING (item_id)
 GROUP BY category
 """
 
+# Each job's number of stored rows and a sum over them, to reconcile with the systems that deliver its input.
+CONTROL_TOTALS = """
+SELECT job_name, row_count, CAST(coalesce(total, 0) AS BIGINT) AS control_total
+FROM (
+    SELECT 'items_upsert' AS job_name, count(*) AS row_count, sum(price) AS total FROM currentItems
+    UNION ALL SELECT 'ratings_upsert', count(*), sum(rating) FROM currentRatings
+    UNION ALL SELECT 'ratings_append_from_log', count(*), sum(rating) FROM ratingsByOrigin
+    UNION ALL SELECT 'access_log_rejects', count(*), sum(length(raw_line)) FROM rejectedLogLines
+    UNION ALL SELECT 'stream_weighted_ratings', count(*), sum(event_count) FROM weightedRatings
+    UNION ALL SELECT 'stream_item_rating_averages', count(*), sum(rating_sum) FROM itemAverages
+)
+"""
+
+
+def register_views(target: Target) -> list[str]:
+    """Offer the current rows of a target's tables to ``spark.sql`` under their own names, and return those.
 
-def register_views(target: Target) -> None:
-    """Offer each loaded table to ``spark.sql`` under its own name. Call it again after a load."""
-    if missing := [table.name for table in tables.ALL if not target.exists(table)]:
-        raise LookupError(f"Not loaded yet: {', '.join(missing)}.")
-    for table in tables.ALL:
+    A warehouse offers every table in it, and any other target those of the five loaded tables that it has.
+    Call this again after a job has written.
+    """
+    stored = target.tables() if isinstance(target, Warehouse) else list(filter(target.exists, tables.ALL))
+    for table in stored:
         target.read(table).createOrReplaceTempView(table.name)
+    return [table.name for table in stored]

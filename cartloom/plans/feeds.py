@@ -4,7 +4,6 @@ Bad input never fails a job and is never lost: every raw row is either accepted
 """
 
 import dataclasses
-import functools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +11,8 @@ from pyspark.sql import functions as F
 
 from cartloom.plans import tables
 from cartloom.session import side_by_side
-from cartloom.sources import access_log, action_log, files, ratings, records
-from cartloom.storage.scratch import materialize
+from cartloom.sources import access_log, action_log, csv_records, files, ratings, records
+from cartloom.storage.scratch import materialize, temporary_results
 from cartloom.storage.table import Table
 from cartloom.storage.warehouse import Warehouse
 
@@ -48,24 +47,26 @@ class Feed:
 
     def ingest(self, raw: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Replace the feed's table and its quarantine with the two halves of ``raw``. Returns the table."""
-        side_by_side(
-            warehouse.spark,
-            lambda: warehouse.replace(self.table, self.accepted(raw)),
-            lambda: self.replace_quarantine(raw, warehouse),
-        )
+        with temporary_results(warehouse.spark):
+            accepted, rejected = self.split(raw, self.table.columns)
+            side_by_side(
+                warehouse.spark,
+                lambda: warehouse.replace(self.table, accepted),
+                lambda: self.replace_quarantine(rejected, warehouse),
+            )
         return warehouse.read(self.table)
 
-    def replace_quarantine(self, raw: DataFrame, warehouse: Warehouse) -> None:
-        """Make the bad rows of a complete input the quarantine's only contents."""
-        warehouse.replace(self.quarantine, self.rejected(raw))
+    def replace_quarantine(self, rejected: DataFrame, warehouse: Warehouse) -> None:
+        """Make the ``rejected`` rows of a complete input the quarantine's only contents."""
+        warehouse.replace(self.quarantine, rejected.withColumn("file_id", F.lit(files.WHOLE_INPUT)))
 
     def set_aside(self, raw: DataFrame, warehouse: Warehouse) -> None:
-        """Put a delivery's bad rows in the quarantine, in place of earlier ones with the same ``file_date``."""
-        warehouse.replace_partitions(self.quarantine, self.rejected(raw))
+        """Add a delivery's bad rows to the quarantine. Those of a file that was delivered before are not doubled."""
+        warehouse.replace_partitions(self.quarantine, self.rejected(files.with_file_ids(raw)))
 
 
 def _quarantine(name: str, columns: str) -> Table:
-    return Table(name, f"file_date date, {columns}", partition_by=("file_date",))
+    return Table(name, f"file_date date, {columns}", partition_by=("file_date", "file_id"))
 
 
 ACCESS_LOG = Feed(
@@ -87,23 +88,22 @@ ACTION_LOG = Feed(
     ),
     quarantine=_quarantine("rejectedActions", action_log.SCHEMA),
 )
-MULTILINE_ACTION_LOG = dataclasses.replace(ACTION_LOG, read=functools.partial(action_log.read_files, multi_line=True))
 RATINGS = Feed(
-    read=files.read_lines,
+    read=files.read_named_lines,
     is_valid=ratings.is_valid_line,
     typed=ratings.typed_lines,
     table=tables.RATINGS,
     quarantine=_quarantine("rejectedRatingLines", "raw_line string"),
 )
 USERS = Feed(
-    read=files.read_csv_records,
+    read=csv_records.read_records,
     is_valid=records.USERS.is_valid,
     typed=records.USERS.typed_records,
     table=tables.USERS,
     quarantine=_quarantine("rejectedUserRecords", "raw_record string"),
 )
 ITEMS = Feed(
-    read=files.read_csv_records,
+    read=csv_records.read_records,
     is_valid=records.ITEMS.is_valid,
     typed=records.ITEMS.typed_records,
     table=tables.ITEMS,

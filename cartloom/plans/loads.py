@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartloom.operators.rows import constant_rows, no_rows
 from cartloom.plans import feeds, tables
 from cartloom.recommend.lists import event_recommendations
 from cartloom.recommend.similarity import DEFAULT_THRESHOLDS, VISIT_COLUMNS, Thresholds, item_visits
@@ -21,6 +22,8 @@ from cartloom.storage.table import Table, Target
 from cartloom.storage.warehouse import Warehouse
 
 BOOTSTRAP, DAILY = "bootstrap", "daily"
+# Has a row from the moment that a first load begins to write until it has written all five tables.
+UNFINISHED = Table("firstLoadUnfinished", "is_unfinished boolean")
 
 logger = logging.getLogger(__name__)
 
@@ -64,26 +67,32 @@ class Load:
     def run(self, branch: str) -> None:
         """Replace all five tables in a ``BOOTSTRAP``, or the recommendations and ratings in a ``DAILY`` load."""
         spark, inputs, feed = self.spark, self.inputs, self.inputs.log_feed
-        sources = [rating_files.read_files(spark, inputs.ratings)]
         if branch == DAILY:
-            write, log_columns = write_daily_tables, VISIT_COLUMNS
+            write, log_columns, listings = write_daily_tables, VISIT_COLUMNS, []
         elif inputs.users and inputs.items:
             write, log_columns = write_all_tables, tables.LOGS.columns
-            sources += [records.USERS.read_files(spark, inputs.users), records.ITEMS.read_files(spark, inputs.items)]
+            listings = [
+                lambda: records.USERS.read_files(spark, inputs.users),
+                lambda: records.ITEMS.read_files(spark, inputs.items),
+            ]
         else:
             raise ValueError("A first load needs the locations of the user and item files.")
+        ratings = rating_files.read_files(spark, inputs.ratings)
         with temporary_results(spark):
-            log, rejected = feed.split(feed.read(spark, inputs.log), log_columns)
+            (log, rejected), *listed = side_by_side(
+                spark, lambda: feed.split(feed.read(spark, inputs.log), log_columns), *listings
+            )
             side_by_side(
                 spark,
-                lambda: write(self.target, log, *sources, self.thresholds),
-                lambda: self.quarantine.replace(feed.quarantine, rejected),
+                lambda: write(self.target, log, ratings, *listed, self.thresholds),
+                lambda: feed.replace_quarantine(rejected, self.quarantine),
             )
 
     def due_branch(self) -> str:
         """The first load if the users table is missing or a first load stopped halfway, else the daily one."""
-        is_loaded = all(map(self.target.exists, (tables.USERS, tables.ITEMS, tables.LOGS)))
-        return DAILY if is_loaded else BOOTSTRAP
+        if not self.target.exists(tables.USERS):
+            return BOOTSTRAP
+        return BOOTSTRAP if self.target.exists(UNFINISHED) and not self.target.read(UNFINISHED).isEmpty() else DAILY
 
     def scheduled(self, retries: int = 1, retry_delay: float = 300) -> list[Attempt]:
         """Run the load that is due, trying again after ``retry_delay`` seconds if it fails.
@@ -127,14 +136,16 @@ def write_all_tables(
     items: DataFrame,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> None:
-    """Replace all five tables. The log table goes last, so it exists only once the others are complete."""
+    """Replace all five tables, and mark the target as ``UNFINISHED`` until they are complete."""
+    target.replace(UNFINISHED, constant_rows(log.sparkSession, UNFINISHED.columns, [[True]]))
     side_by_side(
         log.sparkSession,
         lambda: write_daily_tables(target, log, ratings, thresholds),
         lambda: target.replace(tables.USERS, users),
         lambda: target.replace(tables.ITEMS, items),
+        lambda: target.replace(tables.LOGS, log),
     )
-    target.replace(tables.LOGS, log)
+    target.replace(UNFINISHED, no_rows(log.sparkSession, UNFINISHED.schema))
 
 
 def table_summary(target: Target, table: Table) -> DataFrame:

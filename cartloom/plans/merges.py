@@ -1,11 +1,10 @@
 """Tables that hold the current state of each user, item or rating.
 
 Every stored row keeps its version, and only a greater version replaces it. Deliveries can
-therefore be merged in any order, in any grouping and any number of times. A row also records which
-merge last wrote it, and whether that inserted it, updated it or left its content unchanged.
+therefore be merged in any order, in any grouping and any number of times. A merge writes the
+delivery's rows beside the table's, so it costs what the delivery costs.
 """
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,82 +16,87 @@ from cartloom.operators.rows import having, no_rows
 from cartloom.plans import feeds
 from cartloom.session import side_by_side
 from cartloom.sources import ratings, records
+from cartloom.storage.scratch import temporary_results
 from cartloom.storage.table import Table
 from cartloom.storage.warehouse import Warehouse
 
 _ARRIVAL = "file_date date, record_id bigint"
-_AUDIT = "merge_id string, change_type string"
 
 
 @dataclass(frozen=True)
-class CurrentRows:
-    """A keyed table, the feed that updates it, and the columns that say which of two rows is newer.
+class Merge:
+    """The rows that a table held ``before`` a merge, and each key's newest ``delivered`` row."""
+
+    table: Table
+    content: list[str]
+    before: DataFrame
+    delivered: DataFrame
+
+    def changes(self) -> DataFrame:
+        """The current row of each delivered key, and as ``change_type`` whether it was inserted, updated or unchanged."""
+        key, row = list(self.table.key), F.struct(*self.table.columns)
+        old, new = F.col("old"), F.col("new")
+        old_version, new_version = (F.struct(*(side[name] for name in self.table.version)) for side in (old, new))
+        old_content, new_content = (F.struct(*(side[name] for name in self.content)) for side in (old, new))
+        wins = old.isNull() | (new_version >= old_version)
+        change = F.when(old.isNull(), "inserted").when(wins & (new_content != old_content), "updated")
+        contested = self.before.join(self.delivered, key, "left_semi").select(*key, row.alias("old"))
+        both = self.delivered.select(*key, row.alias("new")).join(contested, key, "left")
+        judged = both.withColumns({"row": F.when(wins, new).otherwise(old), "change_type": change.otherwise("unchanged")})
+        return judged.select("row.*", "change_type")
 
-    ``usable`` picks the rows of a full file that the table may start from.
-    """
+    def whole_table(self) -> DataFrame:
+        """The ``changes`` together with all other rows, which are unchanged."""
+        untouched = self.before.join(self.delivered, list(self.table.key), "left_anti")
+        return untouched.withColumn("change_type", F.lit("unchanged")).unionByName(self.changes())
+
+
+@dataclass(frozen=True)
+class CurrentRows:
+    """A keyed table and the feed that updates it. ``usable`` picks the rows of a full file that it may start from."""
 
     table: Table
     feed: feeds.Feed
-    version: tuple[str, ...]
     usable: Callable[[DataFrame], DataFrame]
 
     def start(self, rows: DataFrame, warehouse: Warehouse) -> None:
-        """Give the table the typed rows of a full file, unless it was created from one.
+        """Make the typed rows of a full file the table's base, unless it has one.
 
         Version columns that the rows lack are null, so anything merged earlier or later wins.
         """
         if warehouse.exists(self.table):
             return
-        complete = no_rows(warehouse.spark, self.table.schema).unionByName(self.usable(rows), allowMissingColumns=True)
-        first_rows = latest(complete, self.table.key, self.version)
-        if warehouse.partitions(self.table):
-            warehouse.merge(self.table, first_rows, self._keep_newer)
-        else:
-            warehouse.replace(self.table, first_rows)
-
-    def merge(self, raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-        """Merge a delivery's good rows and set the others aside.
-
-        Returns the whole table, with what this merge did to each row as ``change_type``.
-        """
-        merge_id = uuid.uuid4().hex
-        stamped = self.feed.accepted(raw).withColumns({"merge_id": F.lit(merge_id), "change_type": F.lit("inserted")})
-        newest = latest(stamped.select(*self.table.columns), self.table.key, self.version)
-        side_by_side(
-            warehouse.spark,
-            lambda: warehouse.merge(self.table, newest, self._keep_newer),
-            lambda: self.feed.set_aside(raw, warehouse),
-        )
-        this_change = F.when(F.col("merge_id") == merge_id, F.col("change_type")).otherwise("unchanged")
-        return warehouse.read(self.table).withColumn("change_type", this_change).drop("merge_id")
-
-    def _keep_newer(self, stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        key, row = list(self.table.key), F.struct(*self.table.columns)
-        old, new = F.col("old"), F.col("new")
-        old_version, new_version = (F.struct(*(side[name] for name in self.version)) for side in (old, new))
-        old_content, new_content = (F.struct(*(side[name] for name in self.feed.table.columns)) for side in (old, new))
-        replaced = new.withField("change_type", F.when(new_content == old_content, "unchanged").otherwise("updated"))
-        winner = F.when(old.isNull(), new).when(new_version > old_version, replaced).otherwise(old)
-        both = stored.select(*key, row.alias("old")).join(delivered.select(*key, row.alias("new")), key, "full")
-        return both.select(winner.alias("row")).select("row.*")
+        has_rows = warehouse.partitions(self.table)
+        merged = warehouse.read(self.table) if has_rows else no_rows(warehouse.spark, self.table.schema)
+        complete = merged.unionByName(self.usable(rows), allowMissingColumns=True)
+        warehouse.replace(self.table, latest(complete, self.table.key, self.table.version))
+
+    def merge(self, raw: DataFrame, warehouse: Warehouse) -> Merge:
+        """Merge a delivery's good rows and set the others aside. Stored rows are read only if the result is."""
+        newest = latest(self.feed.accepted(raw).select(*self.table.columns), self.table.key, self.table.version)
+        with temporary_results(warehouse.spark):
+            layer, _ = side_by_side(
+                warehouse.spark,
+                lambda: warehouse.upsert(self.table, newest),
+                lambda: self.feed.set_aside(raw, warehouse),
+            )
+        before, delivered = warehouse.read_before(self.table, layer), warehouse.read_layer(self.table, layer)
+        return Merge(self.table, self.feed.table.columns, before, delivered)
 
 
 # Of two ratings the later one is current; a missing date is oldest, and on one day the higher rating wins.
 RATINGS = CurrentRows(
-    Table("currentRatings", f"{ratings.SCHEMA}, {_AUDIT}", key=("user_id", "item_id")),
+    Table("currentRatings", ratings.SCHEMA, key=("user_id", "item_id"), version=("rated_on", "rating")),
     feeds.RATINGS,
-    version=("rated_on", "rating"),
     usable=ratings.star_ratings,
 )
 USERS = CurrentRows(
-    Table("currentUsers", f"{records.USERS.schema}, {_ARRIVAL}, {_AUDIT}", key=("user_id",)),
+    Table("currentUsers", f"{records.USERS.schema}, {_ARRIVAL}", key=("user_id",), version=("file_date", "record_id")),
     feeds.USERS,
-    version=("file_date", "record_id"),
     usable=lambda users: having(users, "user_id"),
 )
 ITEMS = CurrentRows(
-    Table("currentItems", f"{records.ITEMS.schema}, {_ARRIVAL}, {_AUDIT}", key=("item_id",)),
+    Table("currentItems", f"{records.ITEMS.schema}, {_ARRIVAL}", key=("item_id",), version=("file_date", "record_id")),
     feeds.ITEMS,
-    version=("file_date", "record_id"),
     usable=lambda items: having(items, "item_id"),
 )

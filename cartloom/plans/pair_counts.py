@@ -1,8 +1,8 @@
 """Stored counts of co-rated item pairs, kept up to date without a recount.
 
 Only the users in a delivery are looked at, and only their pairs with a newly rated item. Each
-delivery is numbered and stored before it is applied, and each pair remembers the last delivery
-that changed it. A refresh can therefore be repeated, or resumed after any of its writes has
+delivery is numbered and stored before it is applied, and the pairs that it raises are the table's
+layer of that number. A refresh can therefore be repeated, or resumed after any of its writes has
 failed, without counting a rating twice.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartloom.operators.joins import lookup
 from cartloom.operators.pairs import pairs_between
-from cartloom.operators.rows import constant_rows
+from cartloom.operators.rows import constant_rows, no_rows
 from cartloom.recommend.similarity import corated_pairs, times_rated
 from cartloom.sources import files
 from cartloom.storage.scratch import materialize, temporary_results
@@ -19,13 +19,11 @@ from cartloom.storage.table import Table
 from cartloom.storage.warehouse import Warehouse
 
 PAIR_COUNTS = Table(
-    "pairCounts",
-    "item1 bigint, item2 bigint, pair_count bigint, previous_count bigint, delivery_no int",
-    key=("item1", "item2"),
+    "pairCounts", "item1 bigint, item2 bigint, pair_count bigint, previous_count bigint", key=("item1", "item2")
 )
 DELIVERIES = Table(
     "pairCountDeliveries",
-    "user_id bigint, item_id bigint, times bigint, file_date date, delivery_no int",
+    "user_id bigint, item_id bigint, times bigint, file_id string, delivery_no int",
     partition_by=("delivery_no",),
 )
 APPLIED = Table("pairCountProgress", "is_applied boolean, delivery_no int", partition_by=("delivery_no",))
@@ -35,28 +33,30 @@ def start(ratings: DataFrame, warehouse: Warehouse) -> None:
     """Count the pairs of the ratings so far as delivery 0, unless counts are stored already."""
     if warehouse.exists(PAIR_COUNTS):
         return
-    warehouse.replace(DELIVERIES, files.with_file_date(times_rated(ratings)).withColumn("delivery_no", F.lit(0)))
-    first_counts = {"previous_count": F.lit(0).cast("bigint"), "delivery_no": F.lit(0)}
+    origin = {"file_id": F.lit(files.WHOLE_INPUT), "delivery_no": F.lit(0)}
+    warehouse.replace(DELIVERIES, times_rated(ratings).withColumns(origin))
     with temporary_results(warehouse.spark):
-        warehouse.replace(PAIR_COUNTS, corated_pairs(warehouse.read(DELIVERIES)).withColumns(first_counts))
+        counts = corated_pairs(warehouse.read(DELIVERIES))
+        warehouse.replace(PAIR_COUNTS, counts.withColumn("previous_count", F.lit(0).cast("bigint")))
 
 
 def refresh(new_ratings: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add the ratings of every ``file_date`` that has not been delivered before.
+    """Add the ratings of every file that has not been delivered before.
 
-    Returns the pairs that this changed, with their counts before and after their last change.
+    Returns the pairs that this changed, with their counts before and after.
     """
-    _store_delivery(new_ratings, warehouse)
-    pending = sorted(_delivery_numbers(DELIVERIES, warehouse) - _delivery_numbers(APPLIED, warehouse))
-    for delivery_no in pending:
+    with temporary_results(warehouse.spark):
+        _store_delivery(files.with_file_ids(new_ratings), warehouse)
+    changes = no_rows(warehouse.spark, PAIR_COUNTS.schema)
+    for delivery_no in sorted(_delivery_numbers(DELIVERIES, warehouse) - _delivery_numbers(APPLIED, warehouse)):
         with temporary_results(warehouse.spark):
-            warehouse.merge(PAIR_COUNTS, _added_pairs(delivery_no, warehouse), _raised_counts)
+            added = materialize(_added_pairs(delivery_no, warehouse))
+            raised = _raised_counts(warehouse.read_before(PAIR_COUNTS, delivery_no), added)
+            warehouse.upsert(PAIR_COUNTS, raised, delivery_no)
         warehouse.replace_partitions(APPLIED, constant_rows(warehouse.spark, APPLIED.columns, [(True, delivery_no)]))
-    return (
-        warehouse.read(PAIR_COUNTS)
-        .where(F.col("delivery_no").isin(pending))
-        .select("item1", "item2", F.col("previous_count").alias("old_count"), F.col("pair_count").alias("new_count"))
-    )
+        changes = changes.union(warehouse.read_layer(PAIR_COUNTS, delivery_no))
+    counts = F.min("previous_count").alias("old_count"), F.max("pair_count").alias("new_count")
+    return changes.groupBy(*PAIR_COUNTS.key).agg(*counts)
 
 
 def _delivery_numbers(table: Table, warehouse: Warehouse) -> set[int]:
@@ -64,10 +64,10 @@ def _delivery_numbers(table: Table, warehouse: Warehouse) -> set[int]:
 
 
 def _store_delivery(new_ratings: DataFrame, warehouse: Warehouse) -> None:
-    delivered = warehouse.read(DELIVERIES).where(F.col("delivery_no") > 0).select("file_date").distinct()
+    delivered = warehouse.read(DELIVERIES).where(F.col("delivery_no") > 0).select("file_id").distinct()
     delivery = (
-        lookup(new_ratings, delivered, "file_date", "left_anti")
-        .groupBy("user_id", "item_id", "file_date")
+        lookup(new_ratings, delivered, "file_id", "left_anti")
+        .groupBy("user_id", "item_id", "file_id")
         .agg(F.count("*").alias("times"))
         .withColumn("delivery_no", F.lit(max(_delivery_numbers(DELIVERIES, warehouse)) + 1))
     )
@@ -90,13 +90,10 @@ def _added_pairs(delivery_no: int, warehouse: Warehouse) -> DataFrame:
         pairs_between(rated.where("after > before"), others, ["user_id"], counts_here)
         .groupBy(F.least("item_id", "other_id").alias("item1"), F.greatest("item_id", "other_id").alias("item2"))
         .agg(F.expr("sum(after * other_after - before * other_before)").alias("added"))
-        .withColumn("added_by", F.lit(delivery_no))
     )
 
 
 def _raised_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
-    previous, is_due = F.zeroifnull("pair_count"), F.col("added_by") > F.zeroifnull("delivery_no")
-    raised = {"previous_count": previous, "pair_count": previous + F.col("added"), "delivery_no": F.col("added_by")}
-    return stored.join(added, list(PAIR_COUNTS.key), "full").withColumns(
-        {name: F.when(is_due, value).otherwise(F.col(name)) for name, value in raised.items()}
-    )
+    key, previous = list(PAIR_COUNTS.key), F.zeroifnull("pair_count")
+    counted = added.join(stored.join(added, key, "left_semi"), key, "left")
+    return counted.withColumns({"previous_count": previous, "pair_count": previous + F.col("added")})

@@ -1,6 +1,6 @@
 """The stored list of each item's best partners, kept up to date as log files arrive.
 
-A log line is parsed once: its interest is stored under its ``file_date``. Any new visit can
+A log line is parsed once: its interest is stored under its file. Any new visit can
 reorder any list, so the lists are worked out again from the stored interest, and only those that
 differ are written.
 """
@@ -8,15 +8,16 @@ differ are written.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.recommend.lists import best_partners, partner_lists
+from cartloom.recommend.lists import best_partners, list_changes, partner_lists
 from cartloom.recommend.similarity import DEFAULT_THRESHOLDS, Thresholds, item_visits
+from cartloom.sources import access_log, files
 from cartloom.storage.scratch import materialize
 from cartloom.storage.table import Table
 from cartloom.storage.warehouse import Warehouse
 
 PARTNER_LISTS = Table("partnerLists", "item_id bigint, partners array<bigint>", key=("item_id",))
 DAILY_INTEREST = Table(
-    "dailyInterest", "user_id bigint, item_id bigint, tenths bigint, file_date date", partition_by=("file_date",)
+    "dailyInterest", "user_id bigint, item_id bigint, tenths bigint, file_date date", partition_by=("file_id",)
 )
 
 
@@ -28,23 +29,18 @@ def rebuild(
 
 
 def refresh(
-    new_log: DataFrame, ratings: DataFrame, warehouse: Warehouse, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    new_lines: DataFrame, ratings: DataFrame, warehouse: Warehouse, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Add whole days' parsed log files to those of earlier refreshes, and bring the lists up to date.
+    """Add raw log files to those of earlier refreshes, and bring the lists up to date.
 
     Returns each list that was added, changed or removed, as it was and as it is now.
     """
-    daily = item_visits(new_log, "file_date").groupBy("user_id", "item_id", "file_date")
-    warehouse.replace_partitions(DAILY_INTEREST, daily.agg(F.sum("tenths").alias("tenths")))
+    visits = item_visits(access_log.parse_events(files.with_file_ids(new_lines)), "file_date", "file_id")
+    by_file = visits.groupBy("user_id", "item_id", "file_date", "file_id")
+    warehouse.replace_partitions(DAILY_INTEREST, by_file.agg(F.sum("tenths").alias("tenths")))
 
     current = partner_lists(best_partners(warehouse.read(DAILY_INTEREST), ratings, thresholds))
-    stored = warehouse.read(PARTNER_LISTS).toDF("item_id", "old_partners")
-    old, new = F.col("old_partners"), F.col("partners")
-    changes = materialize(stored.join(current, "item_id", "full").where(~old.eqNullSafe(new)))
-    warehouse.upsert(PARTNER_LISTS, changes, delete=new.isNull())
-    return changes.select(
-        "item_id",
-        F.coalesce(old, F.array()).alias("old_partners"),
-        F.coalesce(new, F.array()).alias("new_partners"),
-        F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change_type"),
-    )
+    changes = materialize(list_changes(warehouse.read(PARTNER_LISTS), current))
+    is_removed = F.col("change_type") == "removed"
+    warehouse.upsert(PARTNER_LISTS, changes.withColumnRenamed("new_partners", "partners"), delete=is_removed)
+    return changes

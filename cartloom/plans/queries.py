@@ -4,13 +4,27 @@ Each writes below ``out_dir`` and returns what it stored. Without ``out_dir`` it
 scratch folder, which lasts as long as the Spark application.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartloom.plans import appends, dashboards, exports, feeds, loads, merges, pair_counts, partner_lists, prices
-from cartloom.settings import LAST_WEEK_FROM
+from cartloom.plans import (
+    appends,
+    dashboards,
+    exports,
+    feeds,
+    loads,
+    merges,
+    pair_counts,
+    partner_lists,
+    prices,
+    purge,
+    retention,
+    tables,
+)
+from cartloom.settings import ACTIVE_FROM, EXPIRY_CUTOFFS, LAST_WEEK_FROM
 from cartloom.sources import access_log, files, ratings, records
 from cartloom.sources.shop import Shop
 from cartloom.storage import paths
@@ -20,9 +34,9 @@ from cartloom.storage.warehouse import Warehouse
 
 def access_log_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the log lines that cannot be parsed, each with its reason, for repair and replay."""
-    warehouse = Warehouse.at(spark, out_dir)
-    feeds.ACCESS_LOG.replace_quarantine(Shop(spark, data_dir).table("access_log"), warehouse)
-    return warehouse.read(feeds.ACCESS_LOG.quarantine)
+    feed, warehouse = feeds.ACCESS_LOG, Warehouse.at(spark, out_dir)
+    feed.replace_quarantine(feed.rejected(Shop(spark, data_dir).table("access_log")), warehouse)
+    return warehouse.read(feed.quarantine)
 
 
 def access_log_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -35,7 +49,7 @@ def ratings_append_from_log(spark: SparkSession, data_dir: str, out_dir: str | N
     """Add the preferences in the raw log to the rating table as new ratings."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.at(spark, out_dir)
     appends.start_ratings(shop.ratings, warehouse)
-    appends.append_log_ratings(shop.events, warehouse)
+    appends.append_log_ratings(shop.table("access_log"), warehouse)
     return warehouse.read(appends.ALL_RATINGS).drop("file_date")
 
 
@@ -76,24 +90,41 @@ def recommendations_refresh(
 ) -> DataFrame:
     """Update the stored partner lists with the log files from ``new_from`` on, and list the changes."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.at(spark, out_dir)
-    is_new = F.col("file_date") >= new_from
+    lines, is_new = shop.table("access_log"), F.col("file_date") >= new_from
     if not warehouse.partitions(partner_lists.DAILY_INTEREST):
-        partner_lists.refresh(shop.events.where(~is_new), shop.ratings, warehouse)
-    return partner_lists.refresh(shop.events.where(is_new), shop.ratings, warehouse)
+        partner_lists.refresh(lines.where(~is_new), shop.ratings, warehouse)
+    return partner_lists.refresh(lines.where(is_new), shop.ratings, warehouse)
 
 
 def dashboard_sql_views(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sql: str = dashboards.CATEGORY_OVERVIEW
 ) -> DataFrame:
     """Load the five tables, offer them as views and answer ``sql``: by default, an overview per category."""
-    shop, warehouse = Shop(spark, data_dir), Warehouse.at(spark, out_dir)
-    with temporary_results(spark):
-        log = materialize(shop.events.select(*feeds.ACCESS_LOG.table.columns))
-        loads.write_all_tables(warehouse, log, shop.ratings, shop.users, shop.items)
-    dashboards.register_views(warehouse)
+    dashboards.register_views(_loaded(Shop(spark, data_dir), Warehouse.at(spark, out_dir)))
     return spark.sql(sql)
 
 
+def dormant_account_purge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, active_from: date = ACTIVE_FROM
+) -> DataFrame:
+    """Delete the accounts that did nothing from ``active_from`` on from the five tables, which are loaded if need be."""
+    warehouse = Warehouse.at(spark, out_dir)
+    if not all(map(warehouse.exists, tables.ALL)):
+        _loaded(Shop(spark, data_dir), warehouse)
+    return purge.purge_dormant(warehouse, active_from)
+
+
+def log_retention_rollup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoffs: Sequence[date] = EXPIRY_CUTOFFS
+) -> DataFrame:
+    """Store the log by day, expire it up to each cutoff in turn, and total the expired and the kept events."""
+    warehouse = Warehouse.at(spark, out_dir)
+    appends.append_log_files(Shop(spark, data_dir).table("access_log"), warehouse)
+    for cutoff in cutoffs:
+        retention.expire(warehouse, cutoff)
+    return retention.expired_and_kept(warehouse)
+
+
 def action_log_to_access_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the CSV event log as raw access-log files, and read the lines back."""
     shop, folder = Shop(spark, data_dir), _export_folder(spark, out_dir, "access_log")
@@ -126,7 +157,14 @@ def catalog_renumber_export(spark: SparkSession, data_dir: str, out_dir: str | N
 def _merged(current: merges.CurrentRows, first_rows: DataFrame, delivery: DataFrame, out_dir: str | None) -> DataFrame:
     warehouse = Warehouse.at(delivery.sparkSession, out_dir)
     current.start(first_rows, warehouse)
-    return current.merge(delivery, warehouse)
+    return current.merge(delivery, warehouse).whole_table()
+
+
+def _loaded(shop: Shop, warehouse: Warehouse) -> Warehouse:
+    with temporary_results(shop.spark):
+        log = materialize(shop.events.select(*tables.LOGS.columns))
+        loads.write_all_tables(warehouse, log, shop.ratings, shop.users, shop.items)
+    return warehouse
 
 
 def _export_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:

@@ -7,7 +7,9 @@ from cartloom.operators.joins import lookup
 from cartloom.operators.pairs import both_directions
 from cartloom.operators.ranking import ranked_columns, ranked_list, top_k
 from cartloom.recommend.census import Census
-from cartloom.recommend.similarity import DEFAULT_THRESHOLDS, Thresholds, similar_pairs
+from cartloom.recommend.similarity import DEFAULT_THRESHOLDS, Thresholds, interests, similar_pairs
+from cartloom.session import side_by_side
+from cartloom.storage.scratch import materialize
 
 LIST_LENGTH = 4
 
@@ -32,6 +34,32 @@ def partner_lists(partners: DataFrame) -> DataFrame:
     return partners.groupBy("item_id").agg(ranked_list("similar_item_id").alias("partners"))
 
 
+def list_changes(old_lists: DataFrame, new_lists: DataFrame) -> DataFrame:
+    """The items whose ``partner_lists`` differ, if only in order: both lists, and whether one was added or removed."""
+    old, new = F.col("old_partners"), F.col("new_partners")
+    both = old_lists.toDF("item_id", "old_partners").join(new_lists.toDF("item_id", "new_partners"), "item_id", "full")
+    return both.where(~old.eqNullSafe(new)).select(
+        "item_id",
+        F.coalesce(old, F.array()).alias("old_partners"),
+        F.coalesce(new, F.array()).alias("new_partners"),
+        F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change_type"),
+    )
+
+
+def changes_without(
+    users: DataFrame, visits: DataFrame, ratings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """The ``list_changes`` that come of leaving out these users' visits. Their ratings stay."""
+    everyone = materialize(interests(visits))
+    others = lookup(everyone, users.select("user_id"), "user_id", "left_anti")
+    before, after = side_by_side(
+        visits.sparkSession,
+        lambda: partner_lists(best_partners(everyone, ratings, thresholds)),
+        lambda: partner_lists(best_partners(others, ratings, thresholds)),
+    )
+    return list_changes(before, after)
+
+
 def partner_table(visits: DataFrame, ratings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Each item's best partners side by side, with the best score and its number of partners in all."""
     census = Census(visits, ratings, [thresholds], best=LIST_LENGTH)

@@ -50,9 +50,13 @@ def has_status(first: int) -> Column:
     return F.col("http_status").between(first, first + 99)
 
 
-def parse_events(lines: DataFrame) -> DataFrame:
-    """The events among ``raw_line`` rows, each with all the fields of ``with_fields``."""
-    return with_fields(lines.where(is_event()))
+def parse_events(lines: DataFrame, normalise_search: bool = False) -> DataFrame:
+    """The events among ``raw_line`` rows, each with all the fields of ``with_fields``.
+
+    The servers write a search as ``search``. With ``normalise_search`` it becomes an ItemSearch, and weighs as one.
+    """
+    events = with_fields(lines.where(is_event()))
+    return events.replace(SEARCH_ACTION, SEARCH, "action_type") if normalise_search else events
 
 
 def parse_actions(lines: DataFrame, *actions: str) -> DataFrame:

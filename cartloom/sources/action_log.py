@@ -5,21 +5,26 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.text import empty_to_null
 from cartloom.functions.times import clock_time, iso_date, midnight
-from cartloom.sources import files
+from cartloom.sources import csv_records, files
 
 HEADER = ("ID", "Action", "Access_path", "timestamp", "preference", "ItemID")
 COLUMNS = ("user_id", "action_type", "access_path", "logged_at", "preference", "item_id")
 SCHEMA = "user_id bigint, action_type string, access_path string, logged_at string, preference int, item_id bigint"
 
 
-def read_files(spark: SparkSession, location: str, multi_line: bool = False) -> DataFrame:
-    """The log's rows. Large files are split between tasks unless fields may hold line breaks."""
-    return files.read_csv(spark.read.option("multiLine", multi_line), location, SCHEMA, HEADER)
+def read_files(spark: SparkSession, location: str) -> DataFrame:
+    """The log's rows. A large file is split between tasks, even if quoted fields hold line breaks."""
+    return csv_records.read_typed(spark, location, SCHEMA, HEADER)
 
 
 def stream_files(spark: SparkSession, folder: str, options: dict | None = None) -> DataFrame:
-    """The log's rows and their ``file_date`` as files land in a folder's daily subfolders."""
-    return files.read_csv(spark.readStream.options(**(options or {})), folder, f"{SCHEMA}, file_date date", HEADER)
+    """The log's rows and their ``file_date`` as files land in a folder's daily subfolders.
+
+    Each line is a row, unless the ``multiLine`` option is set.
+    """
+    titled = ", ".join(f"`{title}` {field.split()[1]}" for title, field in zip(HEADER, SCHEMA.split(", ")))
+    reader = spark.readStream.options(**files.CSV_DIALECT, **(options or {}))
+    return reader.csv(folder, schema=f"{titled}, file_date date", header=True).toDF(*COLUMNS, "file_date")
 
 
 def write_files(rows: DataFrame, folder: str) -> None:

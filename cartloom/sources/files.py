@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructField, StructType
+
+from cartloom.operators.joins import lookup
+from cartloom.storage.scratch import materialize
 
 # RFC 4180 quoting: a quote inside quotes is doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# The ``file_id`` of rows that were loaded as a complete input and not file by file.
+WHOLE_INPUT = "whole"
 
 
 def with_file_date(rows: DataFrame) -> DataFrame:
@@ -16,11 +19,32 @@ def with_file_date(rows: DataFrame) -> DataFrame:
     return rows if "file_date" in rows.columns else rows.withColumn("file_date", F.lit(None).cast("date"))
 
 
+def with_file_ids(rows: DataFrame) -> DataFrame:
+    """The rows with a ``file_id``, which tells a file that is delivered again from another file of the same day.
+
+    It is a hash of the file's name and contents, so it depends neither on where the file lies nor on what
+    else came with it. A file must therefore be complete when it is delivered. Rows that have no
+    ``file_name`` count as one file for each ``file_date``.
+    """
+    if "file_id" in rows.columns:
+        return rows
+    rows = with_file_date(rows)
+    file = [name for name in ("file_date", "file_name") if name in rows.columns]
+    contents = F.sum(F.xxhash64(*sorted(rows.drop("record_id").columns)).cast("decimal(20,0)"))
+    ids = rows.groupBy(*file).agg(F.concat(F.lit("f"), F.hex(F.xxhash64(contents))).alias("file_id"))
+    return lookup(rows, materialize(ids), file)
+
+
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """One ``raw_line`` per line, empty lines included. LF and CRLF end a line; a lone CR does not."""
     return _as_raw_lines(spark.read.text(location, lineSep="\n"))
 
 
+def read_named_lines(spark: SparkSession, location: str) -> DataFrame:
+    """``read_lines`` with each line's ``file_name``."""
+    return read_lines(spark, location).withColumn("file_name", F.col("_metadata.file_name"))
+
+
 def stream_lines(spark: SparkSession, folder: str, options: dict | None = None) -> DataFrame:
     """The ``raw_line`` and ``file_date`` of text files as they land in a folder's daily subfolders."""
     reader = spark.readStream.schema("value string, file_date date").options(**(options or {}))
@@ -32,47 +56,15 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.select("raw_line").write.mode("overwrite").text(folder)
 
 
-def read_csv(
-    reader: DataFrameReader | DataStreamReader, location: str, schema: str, header: Sequence[str]
-) -> DataFrame:
-    """CSV files under ``header``, typed and named by position. A field that does not fit its type becomes null.
-
-    The reader's ``multiLine`` option lets quoted fields hold line breaks, at the price of one task per file.
-    """
-    fields = StructType.fromDDL(schema)
-    titles = dict(zip(fields.names, header))
-    as_titled = StructType([StructField(titles.get(field.name, field.name), field.dataType) for field in fields])
-    rows = reader.options(**CSV_DIALECT).csv(location, schema=as_titled, header=True)
-    return rows.withColumnsRenamed({title: name for name, title in titles.items()})
-
-
-def read_csv_records(spark: SparkSession, location: str) -> DataFrame:
-    """One ``raw_record`` per CSV record, as written; a record spans lines where they are quoted.
-
-    Spark's CSV reader finds the records' ends. Given a one-column schema, it hands over the text
-    of every longer record, which lets the caller check it and set it aside unchanged. Header
-    lines are records like any other, and blank lines are not records.
-    """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, lineSep="\n", columnNameOfCorruptRecord="whole")
-    rows = reader.csv(location, schema="first_field string, whole string")
-    only_field = F.regexp_replace(F.coalesce("first_field", F.lit("")), r"\r\z", "")
-    quoted = F.concat(F.lit('"'), F.replace(only_field, F.lit('"'), F.lit('""')), F.lit('"'))
-    one_field_record = F.when(only_field.rlike('[,"\n]'), quoted).otherwise(only_field)
-    records = rows.withColumn("raw_record", F.coalesce("whole", one_field_record))
-    return records.where(F.col("raw_record") != "").drop("first_field", "whole")
-
-
-def with_record_ids(records: DataFrame) -> DataFrame:
-    """Give the rows of ``read_csv_records`` a ``record_id`` that rises within each file."""
-    return records.withColumn("record_id", F.monotonically_increasing_id())
-
-
 def write_csv(rows: DataFrame, folder: str, header: Sequence[str]) -> None:
     """Replace a folder's files with UTF-8 CSV files, each under ``header``. Null is an empty field."""
     rows.toDF(*header).write.options(**CSV_DIALECT).csv(folder, mode="overwrite", header=True, emptyValue="")
 
 
+def without_return(line: Column) -> Column:
+    """A line without the CR of a CRLF line end."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def _as_raw_lines(rows: DataFrame) -> DataFrame:
-    line = F.col("value")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return rows.withColumn("raw_line", without_return).drop("value")
+    return rows.withColumn("raw_line", without_return(F.col("value"))).drop("value")

@@ -12,11 +12,11 @@ from pyspark.sql.types import StructType
 
 from cartloom.functions.text import NUMBER, empty_to_null, matches, number, small_number
 from cartloom.functions.times import iso_date
-from cartloom.sources import files
+from cartloom.sources import csv_records, files
+from cartloom.sources.csv_records import CSV_FIELD
 
 FIRST_ID = 100001
 
-CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
 _READERS = {
     "bigint": number,
     "int": lambda text: small_number(text, signed=True),
@@ -39,7 +39,7 @@ class RecordFormat:
 
     def read_files(self, spark: SparkSession, location: str) -> DataFrame:
         """The rows of full files, each of which starts with the header."""
-        return files.read_csv(spark.read.option("multiLine", True), location, self.schema, self.header)
+        return csv_records.read_typed(spark, location, self.schema, self.header)
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Replace a folder's files with these rows."""

@@ -10,6 +10,7 @@ RECORDS_SCHEMA = "record_id bigint, file_date date, raw_record string"
 
 SCHEMAS = {
     "access_log": LINES_SCHEMA,
+    "mirror_log": LINES_SCHEMA,
     "action_log": f"{action_log.SCHEMA}, file_date date",
     "ratings": ratings.SCHEMA,
     "rating_lines": LINES_SCHEMA,

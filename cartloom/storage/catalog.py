@@ -21,8 +21,11 @@ class Catalog:
         return self.spark.table(self._name(table))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the table's only contents, creating it if it is missing."""
-        rows.select(*table.columns).write.saveAsTable(self._name(table), mode="overwrite")
+        """Make ``rows`` the table's only contents. They are staged first, so a failed write leaves the old table."""
+        name = self._name(table)
+        rows.select(*table.columns).write.saveAsTable(f"{name}_staged", mode="overwrite")
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"ALTER TABLE {name}_staged RENAME TO {name}")
 
     def _name(self, table: Table) -> str:
         return f"{self.database}.{table.name}"

@@ -1,5 +1,7 @@
 """Paths on any file system that Spark can reach: local, HDFS or an object store."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -31,3 +33,21 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     file_system, path = resolve(spark, source)
     if exists(spark, target) or not file_system.rename(path, resolve(spark, target)[1]):
         raise OSError(f"Could not rename {source} to {target}.")
+
+
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """The contents of a small UTF-8 file; None if it does not exist."""
+    file_system, path = resolve(spark, location)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small UTF-8 file, which appears whole or not at all."""
+    draft = f"{location}.draft"
+    file_system, path = resolve(spark, draft)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+    rename(spark, draft, location)

@@ -11,6 +11,7 @@ import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,13 +27,9 @@ _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if not is_local(spark):
+    if not folder and not is_local(spark):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    folder = tempfile.mkdtemp(prefix="cartloom-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir()
+    return folder or Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 def is_local(spark: SparkSession) -> bool:

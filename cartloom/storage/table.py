@@ -9,12 +9,17 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns in DDL form, the columns that identify a row and its partitioning."""
+    """A table's name, its columns in DDL form, and either a ``key`` or a partitioning.
+
+    Of the rows written for one key, that with the greatest ``version`` columns counts, and then the
+    one written last. A partition column that is not in the schema is written but not read back.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    version: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -32,4 +37,4 @@ class Target(Protocol):
         """The table's rows."""
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the table's only contents, creating it if it is missing."""
+        """Make ``rows`` the table's only contents, creating it if it is missing. A failure leaves the old rows."""

@@ -1,69 +1,117 @@
-"""Parquet tables in the subfolders of one location."""
+"""Parquet tables in the subfolders of one location.
 
-from collections.abc import Callable, Collection
+A table's folder has two *sides*. Replacing the table writes the side that is not in use, and then
+that side's manifest, which describes the table and numbers the generation. Readers take the side
+with the higher number, so they see the old rows or the new ones and never a failed write.
+
+A table with a key is a base and up to ``max_layers`` layers of changed rows. An upsert writes one
+layer and touches nothing else; now and then the layers are folded into a new base.
+"""
+
+import dataclasses
+import json
+from collections.abc import Collection, Iterable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartloom.operators.ranking import latest
 from cartloom.operators.rows import no_rows
 from cartloom.storage import paths
 from cartloom.storage.scratch import materialize, new_folder, temporary_results
 from cartloom.storage.table import Table
 
-DEFAULT_BUCKETS = 8
-_BUCKET_PREFIX = "bucket_of_"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_SIDES = ("even", "odd")
+_MANIFEST = "_table.json"
+_LAYER, _IS_DELETED = "layer_no", "is_deleted"
+_BASE_LAYER = -1
+
+
+class HalfWrittenTable(RuntimeError):
+    """A table's first write began and did not end."""
+
+
+class _Manifest(NamedTuple):
+    """``generation`` counts how often the table was replaced; at 0 it has only been added to."""
+
+    generation: int
+    table: Table
 
-class Warehouse:
-    """Reads, replaces and merges tables below ``root``. A table must have one writer at a time.
 
-    A table with a key but no partition columns is split into ``buckets`` folders by a hash of
-    the key, so that a merge rewrites only the folders that it changes. The folders' names record
-    their number, and an existing table keeps the number that it was created with.
+class Warehouse:
+    """Reads, replaces and updates tables below ``root``. A table must have one writer at a time.
 
     Partitions are named by the text of the table's first partition column, such as ``"2024-03-08"``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, max_layers: int = 32):
         self.spark = spark
         self.root = str(root)
-        self.buckets = buckets
+        self.max_layers = max_layers
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
-        """The warehouse at ``root`` or, without one, an empty one that lasts as long as the application."""
+        """The warehouse at ``root`` or, without one, an empty one in scratch space."""
         return cls(spark, root or new_folder(spark, "warehouse"))
 
-    def location(self, table: Table) -> str:
-        """The table's folder."""
-        return paths.join(self.root, table.name)
+    def tables(self) -> list[Table]:
+        """All readable tables, as their manifests describe them."""
+        manifests = map(self._manifest, sorted(paths.names_in(self.spark, self.root)))
+        return [manifest.table for manifest in manifests if manifest]
 
     def exists(self, table: Table) -> bool:
-        """Whether ``replace`` has written the table to the end. A half-written table does not count."""
-        return paths.exists(self.spark, paths.join(self.location(table), "_SUCCESS"))
+        """Whether ``replace`` has written the table to the end."""
+        manifest = self._manifest(table.name)
+        return bool(manifest and manifest.generation)
+
+    def declare(self, table: Table) -> str:
+        """Create the table without rows, unless it is there. Returns the folder that holds its files."""
+        manifest = self._manifest(table.name) or self._publish(table, generation=0)
+        return self._side(table.name, manifest.generation)
 
     def partitions(self, table: Table) -> list[str]:
         """The partitions that the table has."""
         return sorted(self._folders(table))
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table's rows; none if it has never been written. Other ``partitions`` are not even listed."""
-        location = self.location(table)
-        if partitions is None:
-            folders = [location] if paths.exists(self.spark, location) else []
-        else:
-            names = self._folders(table)
-            folders = [paths.join(location, names[value]) for value in names.keys() & partitions]
-        if not folders:
-            return no_rows(self.spark, table.schema)
-        reader = self.spark.read.schema(table.schema).option("basePath", location)
-        return reader.parquet(*folders).select(*table.columns)
+        """The table's current rows; none if it has never been written. Other ``partitions`` are not even listed."""
+        return self.read_before(table, None) if table.key else self._scan(table, partitions)
+
+    def read_before(self, table: Table, layer: int | None) -> DataFrame:
+        """A keyed table as it was before a layer was added, which must not have been folded in since.
+
+        Only base rows with a changed key are compared; the others pass through.
+        """
+        layers = [str(number) for number in self._layers(table) if layer is None or number < layer]
+        rows, key = self._scan(_as_stored(table), [str(_BASE_LAYER)]), list(table.key)
+        if layers:
+            changes = self._scan(_as_stored(table), layers)
+            contested = latest(rows.join(changes, key, "left_semi").unionByName(changes), key, [*table.version, _LAYER])
+            rows = rows.join(changes, key, "left_anti").unionByName(contested.where(~F.col(_IS_DELETED)))
+        return rows.select(*table.columns)
+
+    def read_layer(self, table: Table, layer: int) -> DataFrame:
+        """The rows that one ``upsert`` wrote."""
+        return self._scan(_as_stored(table), [str(layer)]).select(*table.columns)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the table's only contents. They must not be read from this table."""
-        self._write(table, rows, "static")
+        """Make ``rows``, which may be read from this table, its only contents.
+
+        The former rows stay on the other side until the next replacement, for queries that are reading them.
+        """
+        manifest = self._manifest(table.name)
+        generation = manifest.generation + 1 if manifest else 1
+        self._write(table, rows, self._side(table.name, generation), "static")
+        self._publish(table, generation)
+
+    def forget_former_rows(self, table: Table) -> None:
+        """Overwrite the side that is not in use, so that no copy of a replaced row remains."""
+        if manifest := self._manifest(table.name):
+            self._blank(self._side(table.name, manifest.generation + 1))
 
     def replace_partitions(self, table: Table, rows: DataFrame, covering: Collection[str] = ()) -> None:
         """Replace the innermost partitions that ``rows`` fall in and leave the others alone.
@@ -72,78 +120,114 @@ class Warehouse:
         from this table. The partitions in ``covering`` are emptied if they get no row.
         """
         if not covering:
-            self._write(table, rows, "dynamic")
+            self._write(table, rows, self.declare(table), "dynamic")
             return
-        ((name, value),) = self._layout(table).items()
         with temporary_results(self.spark):
             rows = materialize(rows)
-            self._write(table, rows, "dynamic")
-            for emptied in set(covering) - set(partitions_of(rows, value)):
-                folder = paths.join(self.location(table), f"{name}={emptied}")
-                rows.select(*table.columns).drop(name).limit(0).write.parquet(folder, mode="overwrite")
-
-    def merge(
+            self._write(table, rows, self.declare(table), "dynamic")
+            unfilled = set(covering) - set(partitions_of(rows, table.partition_by[0]))
+            self.empty_partitions(table, [[value] for value in unfilled])
+
+    def empty_partitions(self, table: Table, partitions: Iterable[Sequence[str]]) -> None:
+        """Leave partitions without rows. Each is named by the values of the first one or more partition columns."""
+        folder = self.declare(table)
+        for values in partitions:
+            self._blank(paths.join(folder, *map("{}={}".format, table.partition_by, values)))
+
+    def upsert(self, table: Table, rows: DataFrame, layer: int | None = None, delete: Column | None = None) -> int:
+        """Add changed rows to a keyed table as a new layer, and return its number.
+
+        A caller that may have to repeat an upsert numbers its layers itself, in rising order; writing the
+        last one again replaces it. Rows that meet ``delete`` remove their key. A key must be unique in
+        ``rows`` and free of nulls.
+        """
+        layers = self._layers(table)
+        if layer is None:
+            layer = max(layers, default=_BASE_LAYER) + 1
+        if len(layers) >= self.max_layers and layer not in layers:
+            self.replace(table, self.read(table))
+        self._write(table, rows, self.declare(table), "dynamic", layer, delete)
+        return layer
+
+    def _write(
         self,
         table: Table,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        deletes: bool = False,
+        rows: DataFrame,
+        folder: str,
+        overwrite_mode: str,
+        layer: int = _BASE_LAYER,
+        delete: Column | None = None,
     ) -> None:
-        """Replace the partitions that ``changes`` fall in with ``combine(their stored rows, changes)``.
-
-        No other partition is read or rewritten. Set ``deletes`` if one may end up without rows.
-        """
-        (partition,) = self._layout(table).values()
-        with temporary_results(self.spark):
-            changes = materialize(changes)
-            if touched := partitions_of(changes, partition):
-                self.replace_partitions(table, combine(self.read(table, touched), changes), touched if deletes else ())
-
-    def upsert(self, table: Table, rows: DataFrame, delete: Column | None = None) -> None:
-        """Insert rows, or overwrite the stored rows with their keys; repeating it changes nothing.
-
-        Rows that meet ``delete`` remove their key instead. A key must be unique in ``rows``, free
-        of nulls, and always fall in the same partition.
-        """
+        if table.key:
+            rows = rows.withColumns({_LAYER: F.lit(layer), _IS_DELETED: F.lit(False) if delete is None else delete})
+        stored = _as_stored(table)
+        rows = rows.select(*dict.fromkeys([*stored.columns, *stored.partition_by]))
+        if table.partition_by:
+            # Rebalancing gathers small partitions into one file each and splits oversized ones.
+            rows = rows.hint("rebalance", *table.partition_by)
+        writer = rows.write.option("partitionOverwriteMode", overwrite_mode).partitionBy(*stored.partition_by)
+        writer.parquet(folder, mode="overwrite")
+
+    def _blank(self, folder: str) -> None:
+        """Overwrite a part of a table with no rows. Being partitioned, the write leaves no file behind."""
+        nothing = no_rows(self.spark, "value int, part int").write.option("partitionOverwriteMode", "static")
+        nothing.partitionBy("part").parquet(folder, mode="overwrite")
+
+    def _scan(self, table: Table, partitions: Collection[str] | None) -> DataFrame:
+        manifest = self._manifest(table.name)
+        if not manifest:
+            if paths.exists(self.spark, paths.join(self.root, table.name)):
+                raise HalfWrittenTable(f"{table.name} was never written to the end.")
+            return no_rows(self.spark, table.schema)
+        side = self._side(table.name, manifest.generation)
+        folders = [side]
+        if partitions is not None:
+            folders = [folder for value, folder in self._folders(table).items() if value in partitions]
+        if not folders:
+            return no_rows(self.spark, table.schema)
+        return self.spark.read.schema(table.schema).option("basePath", side).parquet(*folders).select(*table.columns)
 
-        def overwrite(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            written = changes if delete is None else changes.where(~delete)
-            return stored.join(changes, list(table.key), "left_anti").unionByName(written.select(*table.columns))
-
-        self.merge(table, rows, overwrite, deletes=delete is not None)
-
-    def _write(self, table: Table, rows: DataFrame, overwrite_mode: str) -> None:
-        layout = self._layout(table)
-        rows = rows.select(*table.columns).withColumns(layout)
-        # Rebalancing gathers small partitions into one file each and splits oversized ones. For a few
-        # even buckets it is not worth a shuffle: each task simply writes a file to each.
-        if table.partition_by or (table.key and self._bucket_count(table) > DEFAULT_BUCKETS):
-            rows = rows.hint("rebalance", *layout)
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode).partitionBy(*layout)
-        writer.parquet(self.location(table), mode="overwrite")
-
-    def _layout(self, table: Table) -> dict[str, Column]:
-        """The table's partition columns, each with its value for a row."""
-        if table.partition_by or not table.key:
-            return {name: F.col(name) for name in table.partition_by}
-        count = self._bucket_count(table)
-        return {f"{_BUCKET_PREFIX}{count}": F.pmod(F.xxhash64(*table.key), F.lit(count))}
-
-    def _bucket_count(self, table: Table) -> int:
-        folder = next(iter(self._folders(table).values()), None)
-        return int(folder.partition("=")[0].removeprefix(_BUCKET_PREFIX)) if folder else self.buckets
+    def _layers(self, table: Table) -> list[int]:
+        return [layer for layer in map(int, self._folders(table)) if layer != _BASE_LAYER]
 
     def _folders(self, table: Table) -> dict[str, str]:
-        names = paths.names_in(self.spark, self.location(table))
-        return {name.partition("=")[2]: name for name in names if "=" in name}
+        if not (manifest := self._manifest(table.name)):
+            return {}
+        side = self._side(table.name, manifest.generation)
+        names = paths.names_in(self.spark, side)
+        return {name.partition("=")[2]: paths.join(side, name) for name in names if "=" in name}
+
+    def _side(self, name: str, generation: int) -> str:
+        return paths.join(self.root, name, _SIDES[generation % 2])
+
+    def _manifest(self, name: str) -> _Manifest | None:
+        texts = (paths.read_text(self.spark, paths.join(self.root, name, side, _MANIFEST)) for side in _SIDES)
+        found = [json.loads(text) for text in texts if text]
+        if not found:
+            return None
+        newest = max(found, key=lambda manifest: manifest["generation"])
+        fields = {field: tuple(value) if isinstance(value, list) else value for field, value in newest.items()}
+        return _Manifest(fields.pop("generation"), Table(**fields))
+
+    def _publish(self, table: Table, generation: int) -> _Manifest:
+        text = json.dumps({"generation": generation, **dataclasses.asdict(table)})
+        paths.write_text(self.spark, paths.join(self._side(table.name, generation), _MANIFEST), text)
+        return _Manifest(generation, table)
 
 
 def partitions_of(rows: DataFrame, value: Column | str) -> list[str]:
     """The sorted partitions that rows fall in. There is one per folder, so the list is short."""
     texts = rows.select(value).toDF("value").distinct().select(F.col("value").cast("string"))
-    return sorted(row.value or _NULL_PARTITION for row in texts.collect())
+    return sorted(row.value or NULL_PARTITION for row in texts.collect())
 
 
 def days_around(days: Collection[str], before: int, after: int) -> list[str]:
     """These daily partitions, and those up to so many days before and after them."""
     return sorted({str(np.datetime64(day) + offset) for day in days for offset in range(-before, after + 1)})
+
+
+def _as_stored(table: Table) -> Table:
+    """The table as its files have it: a keyed one is partitioned into layers."""
+    if not table.key:
+        return table
+    return Table(table.name, f"{table.schema}, {_IS_DELETED} boolean, {_LAYER} bigint", partition_by=(_LAYER,))

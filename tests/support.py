@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -83,6 +84,17 @@ def assert_same_rows(actual, expected):
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} instead of {wanted}"
 
 
+def files_below(folder):
+    """Each Parquet file below a folder, with the time it was written."""
+    return {(path, path.stat().st_mtime_ns) for path in Path(folder).rglob("*.parquet")}
+
+
+def failing(rows):
+    """The same rows, and one more task that fails."""
+    stop = F.raise_error(F.concat(F.lit("stopped by the test in task "), "id")).alias(rows.columns[0])
+    return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(stop), allowMissingColumns=True)
+
+
 def executed_plan(rows):
     """The physical plan as it stands after running the query."""
     rows.collect()

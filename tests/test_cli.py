@@ -25,7 +25,7 @@ def test_generated_files_are_loaded_and_queried(spark, run, warehouse, tmp_path)
 
 
 def test_sql_before_the_first_load_is_an_error_and_not_an_empty_answer(run):
-    with pytest.raises(LookupError, match="usersData"):
+    with pytest.raises(LookupError, match="No table"):
         run("sql", "SELECT count(*) FROM usersData")
 
 
@@ -47,12 +47,22 @@ def test_daily_rating_files_raise_the_pair_counts(run, warehouse, tmp_path):
     assert rows_of(warehouse.read(pair_counts.PAIR_COUNTS).select("item1", "item2", "pair_count")) == [(5, 6, 2)]
 
 
-def test_the_last_record_of_the_last_file_is_merged(run, warehouse, tmp_path):
+def test_the_last_record_of_the_last_file_is_merged(spark, run, tmp_path):
     write_file(tmp_path / "inbox" / "file_date=2024-03-01" / "items", "1,Cup,10,Tea\n" * 9)
     write_file(tmp_path / "inbox" / "file_date=2024-03-02" / "items", "1,Cup,30,Tea\n1,Cup,20,Tea\n")
     run("ingest", "items", write_file(tmp_path / "catalog", "1,Cup,5,Tea\n2,Pot,50,Tea\n"))
     run("merge", "items", tmp_path / "inbox")
-    assert rows_of(warehouse.read(merges.ITEMS.table).select("item_id", "price")) == [(1, 20), (2, 50)]
+    run("sql", f"SELECT item_id, price FROM {merges.ITEMS.table.name}", "--save", tmp_path / "prices")
+    assert rows_of(spark.read.parquet(str(tmp_path / "prices"))) == [(1, 20), (2, 50)]
+
+
+def test_sql_reads_stream_tables_after_one_batch_or_none(spark, run, tmp_path):
+    write_file(tmp_path / "inbox" / "file_date=2024-03-01" / "log", log_line(1, "Buy?item_id=5"))
+    for job in ("weighted-ratings", "item-averages"):
+        run("stream", job, tmp_path / "inbox")
+    counts = [f"(SELECT count(*) FROM {name}) AS {name}" for name in ("weightedRatings", "itemAverages", "liveRejectedRatingLines")]
+    run("sql", f"SELECT {', '.join(counts)}", "--save", tmp_path / "counts")
+    assert rows_of(spark.read.parquet(str(tmp_path / "counts"))) == [(1, 0, 1)]
 
 
 def test_a_query_is_saved_whole(spark, run, odd_shop, tmp_path):

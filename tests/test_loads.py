@@ -1,6 +1,5 @@
 import dataclasses
 import uuid
-from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,7 +10,7 @@ from cartloom.recommend.similarity import Thresholds
 from cartloom.storage.catalog import Catalog
 from cartloom.storage.database import Database
 from cartloom.storage.warehouse import Warehouse
-from tests.support import assert_same_rows, log_line, rows_of, write_file
+from tests.support import assert_same_rows, failing, frame, log_line, rows_of, write_file
 
 THRESHOLDS = Thresholds(min_score=0.96, min_pairs=0)
 RECOMMENDED = [(1, 11, 12, None, None), (2, 12, None, None, None)]
@@ -35,16 +34,14 @@ def row_counts(target):
 
 
 class StopsAt(Warehouse):
-    """Leaves one table half written, once."""
+    """Has a task fail while one table is written, once."""
 
     table = None
 
     def replace(self, table, rows):
-        super().replace(table, rows)
         if table == self.table:
-            self.table = None
-            Path(self.location(table), "_SUCCESS").unlink()
-            raise OSError("stopped by the test")
+            self.table, rows = None, failing(rows)
+        super().replace(table, rows)
 
 
 @pytest.mark.parametrize("kind", ["warehouse", "catalog", "database"])
@@ -68,15 +65,30 @@ def test_the_schedule_loads_everything_once_and_then_two_tables(spark, inputs, w
     assert rows_of(target.read(tables.RECOMMENDATIONS)) == [(8, 12, None, None, None)]
 
 
-@pytest.mark.parametrize("table", [tables.LOGS, tables.RATINGS], ids=lambda table: table.name)
+@pytest.mark.parametrize("table", tables.ALL, ids=lambda table: table.name)
 def test_a_stopped_first_load_is_finished_by_its_retry(spark, inputs, warehouse, table):
     target = StopsAt(spark, warehouse.root)
     target.table = table
     stopped, finished = Load(spark, inputs, target, warehouse, THRESHOLDS).scheduled(retry_delay=0)
-    assert isinstance(stopped.error, OSError) and stopped.written == ()
+    assert "stopped by the test" in str(stopped.error) and stopped.written == ()
     assert (finished.branch, finished.error, row_counts(target)) == (BOOTSTRAP, None, ROW_COUNTS)
 
 
+def test_a_daily_load_that_fails_leaves_the_old_recommendations(spark, inputs, warehouse):
+    target = StopsAt(spark, warehouse.root)
+    load = Load(spark, inputs, target, warehouse, THRESHOLDS)
+    load.run(DAILY)
+    target.table = tables.RECOMMENDATIONS
+    with pytest.raises(Exception, match="stopped by the test"):
+        load.run(DAILY)
+    assert_same_rows(target.read(tables.RECOMMENDATIONS), RECOMMENDED)
+
+
+def test_a_target_that_has_only_users_gets_the_daily_load(spark, inputs, warehouse):
+    warehouse.replace(tables.USERS, frame(spark, tables.USERS.schema, []))
+    assert Load(spark, inputs, warehouse, warehouse).due_branch() == DAILY
+
+
 def test_the_last_error_is_raised_when_no_attempt_succeeds(spark, inputs, warehouse, tmp_path, caplog):
     load = Load(spark, dataclasses.replace(inputs, log=str(tmp_path / "late.log")), warehouse, warehouse)
     with pytest.raises(AnalysisException, match="late.log"):

@@ -2,6 +2,8 @@
 
 import calendar
 import itertools
+import random
+import re
 from datetime import date, datetime
 
 import pytest
@@ -9,9 +11,9 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.times import bracketed_time
 from cartloom.plans import feeds
-from cartloom.sources import access_log, action_log, files, ratings, records
+from cartloom.sources import access_log, action_log, csv_records, files, ratings, records
 from cartloom.sources.shop import Shop
-from tests.support import assert_same_rows, frame, log_line, rows_of, write_file
+from tests.support import assert_same_rows, frame, log_line, rows_of, session_settings, write_file
 
 
 def lines(spark, *texts):
@@ -103,6 +105,43 @@ def test_records_span_lines_and_invalid_ones_are_set_aside_unchanged(spark, tmp_
     assert_same_rows(warehouse.read(feeds.ITEMS.quarantine), [(None, text) for text in invalid])
 
 
+@pytest.mark.parametrize("feed, rest", [(feeds.ITEMS, "10,Tea"), (feeds.USERS, 'Ann,F,"Road\nTown",,')])
+def test_an_unclosed_quote_costs_only_its_own_line(spark, tmp_path, warehouse, feed, rest):
+    valid, broken = [f"{number},name,{rest}" for number in range(1001)], '5000,"never closed,10,Tea'
+    location = write_file(tmp_path / "records.csv", "\n".join([valid[0], broken, *valid[1:]]) + "\n")
+    assert feed.ingest(feed.read(spark, location), warehouse).count() == 1001
+    assert rows_of(warehouse.read(feed.quarantine)) == [(None, broken)]
+
+
+def one_after_another(lines):
+    """Take the fewest lines that make a well-formed record, or else the first line alone."""
+    field = r'(?:"(?:[^"]|"")*"|[^,"\n]*)'
+    while lines:
+        sizes = (n for n in range(1, len(lines) + 1) if re.fullmatch(f"{field}(?:,{field})*", "\n".join(lines[:n])))
+        size = next(sizes, 1)
+        yield "\n".join(lines[:size])
+        lines = lines[size:]
+
+
+@pytest.mark.parametrize("split_bytes", [23, 10**6])
+def test_records_are_cut_alike_however_the_file_is_split(spark, tmp_path, split_bytes):
+    pieces = ['"', '1,"', '",2', 'a",3', '4,"b', 'c","d', '5,"e""f"', '""', 'x"y', "", "plain" * 6, "6,g"]
+    lines = random.Random(2).choices(pieces, k=200)
+    write_file(tmp_path / "in" / "tangled", "\n".join(lines) + "\n")
+    write_file(tmp_path / "in" / "plain", "a,b\nc,d\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        found = csv_records.read_records(spark, str(tmp_path / "in")).select("file_name", "record_id", "raw_record")
+        assert [text for _, _, text in rows_of(found)] == ["a,b", "c,d", *one_after_another(lines)]
+
+
+def test_one_large_event_log_is_read_by_several_tasks(spark, tmp_path):
+    rows = [",".join(action_log.HEADER), *(f"{user},View,etc,2024-03-01,1,5" for user in range(400))]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        log = action_log.read_files(spark, write_file(tmp_path / "log.csv", "\n".join(rows)))
+        users, tasks = zip(*rows_of(log.select("user_id", F.spark_partition_id())))
+    assert users == tuple(range(400)) and len(set(tasks)) > 4
+
+
 def test_a_full_user_file_with_crlf_line_ends_keeps_its_addresses(spark, tmp_path):
     text = ",".join(records.USERS.header) + '\r\n1,ann,Ann A,F,"1 Road\nTown, X",a@mail.example,1990-01-31\r\n'
     users = records.USERS.read_files(spark, write_file(tmp_path / "users.csv", text))

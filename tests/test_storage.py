@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from cartloom.plans import tables
 from cartloom.sources.shop import Shop
 from cartloom.storage import scratch
+from cartloom.storage.catalog import Catalog
 from cartloom.storage.database import SETTINGS_PREFIX, Database
 from cartloom.storage.table import Table
-from cartloom.storage.warehouse import Warehouse, partitions_of
-from tests.support import assert_same_rows, frame, rows_of, session_settings
+from cartloom.storage.warehouse import HalfWrittenTable, Warehouse, partitions_of
+from tests.support import assert_same_rows, failing, files_below, frame, rows_of, session_settings
 
 KEYED = Table("keyed", "id bigint, text string", key=("id",))
 DAILY = Table("daily", "id bigint, day date", partition_by=("day",))
@@ -38,16 +39,44 @@ def test_a_table_that_was_never_written_has_no_rows(warehouse):
     assert rows_of(warehouse.read(KEYED)) == []
 
 
-def test_an_upsert_rewrites_only_the_buckets_that_it_changes(spark, warehouse):
+@pytest.mark.parametrize("kind", ["warehouse", "catalog"])
+def test_a_failed_replacement_leaves_the_old_rows(spark, warehouse, kind):
+    target, table = warehouse if kind == "warehouse" else Catalog(spark, "default"), Table("plain", "id bigint")
+    for count in (3, 100):
+        target.replace(table, spark.range(count))
+    with pytest.raises(Exception, match="stopped by the test"):
+        target.replace(table, failing(spark.range(5)))
+    assert_same_rows(target.read(table), spark.range(100))
+    target.replace(table, target.read(table).where("id < 2"))
+    assert rows_of(target.read(table)) == [(0,), (1,)]
+
+
+def test_a_half_written_table_is_refused_and_not_listed(spark, warehouse):
+    with pytest.raises(Exception, match="stopped by the test"):
+        warehouse.replace(KEYED, failing(frame(spark, KEYED.schema, [(1, "one")])))
+    with pytest.raises(HalfWrittenTable):
+        warehouse.read(KEYED)
+    warehouse.declare(DAILY)
+    assert Warehouse(spark, warehouse.root).tables() == [DAILY]
+
+
+def test_an_upsert_leaves_the_stored_files_alone(spark, warehouse):
     warehouse.replace(KEYED, frame(spark, KEYED.schema, [(key, "old") for key in range(30)]))
-    before = files_of(warehouse.read(KEYED))
-    Warehouse(spark, warehouse.root, buckets=50).upsert(KEYED, frame(spark, KEYED.schema, [(4, "new")]))
-    after = files_of(warehouse.read(KEYED))
-    assert len({path.parent for path in before ^ after}) == 1 and len({path.parent for path in before & after}) == 2
+    before = files_below(warehouse.root)
+    warehouse.upsert(KEYED, frame(spark, KEYED.schema, [(4, "new")]))
+    assert before < files_below(warehouse.root)
     assert_same_rows(warehouse.read(KEYED), [(key, "new" if key == 4 else "old") for key in range(30)])
 
 
-def test_an_upsert_can_delete_the_last_row_of_a_bucket(spark, warehouse):
+def test_the_latest_rows_stay_through_folded_and_repeated_layers(spark, warehouse):
+    for layer in (0, 1, 1, 2, 2, 10):
+        warehouse.upsert(KEYED, frame(spark, KEYED.schema, [(-1, str(layer)), (layer, "new")]), layer)
+    assert rows_of(warehouse.read(KEYED)) == [(-1, "10"), (0, "new"), (1, "new"), (2, "new"), (10, "new")]
+    assert rows_of(warehouse.read_before(KEYED, 2)) == [(-1, "1"), (0, "new"), (1, "new")]
+    assert len(warehouse.partitions(KEYED)) == 1 + warehouse.max_layers
+
+
+def test_an_upsert_can_delete_rows(spark, warehouse):
     warehouse.upsert(KEYED, frame(spark, KEYED.schema, [(key, "old") for key in range(6)]))
     changes = frame(spark, KEYED.schema, [(9, "new"), *((key, None) for key in range(6))])
     warehouse.upsert(KEYED, changes, delete=F.col("text").isNull())

@@ -1,17 +1,17 @@
 """Stored tables end up the same however their deliveries are grouped, ordered or repeated."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartloom.functions.times import utc_date
-from cartloom.plans import appends, feeds, merges, pair_counts, partner_lists, queries
+from cartloom.plans import appends, feeds, merges, pair_counts, partner_lists, queries, retention, tables
 from cartloom.recommend.similarity import Thresholds, corated_pairs, times_rated
-from cartloom.sources import ratings
-from cartloom.sources.shop import Shop
+from cartloom.sources import files, ratings
+from cartloom.sources.shop import LINES_SCHEMA, Shop
 from cartloom.storage.warehouse import Warehouse
-from tests.support import assert_same_rows, defined, frame, rows_of
+from tests.support import assert_same_rows, defined, files_below, frame, log_line, rows_of, write_file, write_shop
 
 
 @pytest.fixture
@@ -23,10 +23,14 @@ def halves(rows, day):
     return rows.where(F.col("file_date") < day), rows.where(F.col("file_date") >= day)
 
 
+def delivery(spark, day, lines):
+    return frame(spark, LINES_SCHEMA, [(date(2024, 3, day), line) for line in lines])
+
+
 def test_late_events_join_their_own_day_and_reloading_changes_nothing(shop, warehouse):
     earlier, later = halves(shop.table("access_log"), date(2024, 3, 31))
-    for delivery in (earlier, later, later):
-        appends.append_log_files(delivery, warehouse)
+    for lines in (earlier, later, later):
+        appends.append_log_files(lines, warehouse)
     at_once = shop.events.withColumn("event_date", utc_date("event_time")).select(*appends.DAILY_LOG.columns)
     assert_same_rows(warehouse.read(appends.DAILY_LOG), at_once)
     assert_same_rows(warehouse.read(feeds.ACCESS_LOG.quarantine), defined(shop.folder, "access_log_rejects"))
@@ -49,10 +53,12 @@ def test_merges_take_deliveries_in_any_order_and_twice(shop, warehouse, kind):
     }[kind]
     raw, columns = shop.table(source), current.feed.table.columns
     current.start(first_rows, warehouse)
-    for delivery in reversed(halves(raw, day)):
-        current.merge(delivery, warehouse)
+    base = files_below(warehouse.root)
+    for half in reversed(halves(raw, day)):
+        current.merge(half, warehouse)
+    assert base < files_below(warehouse.root)
     current.start(first_rows, warehouse)
-    assert current.merge(raw, warehouse).where("change_type != 'unchanged'").isEmpty()
+    assert current.merge(raw, warehouse).whole_table().where("change_type != 'unchanged'").isEmpty()
     at_once = defined(shop.folder, f"{kind}_upsert")
     assert_same_rows(warehouse.read(current.table).select(columns), at_once.select(columns))
     assert warehouse.read(current.feed.quarantine).count() + current.feed.accepted(raw).count() == raw.count()
@@ -64,25 +70,27 @@ def test_starting_a_table_late_keeps_what_was_added_before(shop, warehouse):
     columns, at_once = shop.items.columns, defined(shop.folder, "items_upsert")
     assert_same_rows(warehouse.read(merges.ITEMS.table).select(columns), at_once.select(columns))
 
-    appends.append_log_ratings(shop.events, warehouse)
+    appends.append_log_ratings(shop.table("access_log"), warehouse)
     appends.start_ratings(shop.ratings, warehouse)
     all_ratings = warehouse.read(appends.ALL_RATINGS).drop("file_date")
     assert_same_rows(all_ratings, defined(shop.folder, "ratings_append_from_log"))
 
 
 class StopsAfterMerging(Warehouse):
-    def merge(self, *arguments):
-        super().merge(*arguments)
+    def upsert(self, *arguments):
+        super().upsert(*arguments)
         raise OSError("stopped by the test")
 
 
 def test_pair_counts_equal_a_recount_after_a_failure_and_a_repeat(spark, shop, warehouse):
     delivered = ratings.valid_ratings(shop.table("rating_lines"))
     pair_counts.start(shop.ratings, warehouse)
+    base = files_below(warehouse.root)
     with pytest.raises(OSError):
         pair_counts.refresh(halves(delivered, date(2024, 4, 2))[0], StopsAfterMerging(spark, warehouse.root))
     assert not pair_counts.refresh(delivered, warehouse).isEmpty()
     assert pair_counts.refresh(delivered, warehouse).isEmpty()
+    assert base < files_below(warehouse.root)
     recount = corated_pairs(times_rated(shop.ratings.unionByName(delivered.drop("file_date")))).drop("user_count")
     assert_same_rows(warehouse.read(pair_counts.PAIR_COUNTS).select(recount.columns), recount)
 
@@ -98,8 +106,7 @@ def test_a_refresh_adds_changes_and_removes_lists(spark, warehouse):
     rated = frame(spark, "user_id bigint, item_id bigint", [(items[0], n) for items in rated_together for n in items])
 
     def refresh(day, visits):
-        log = frame(spark, "user_id bigint, item_id bigint, preference int", visits)
-        log = log.withColumns({"action_type": F.lit("View"), "file_date": F.lit(date(2024, 3, day))})
+        log = delivery(spark, day, [log_line(user, f"View?item_id={item}", stars) for user, item, stars in visits])
         return partner_lists.refresh(log, rated, warehouse, Thresholds(min_score=0.96, min_pairs=0))
 
     refresh(1, [(1, item, 1) for item in (1, 2, 3, 5, 6, 8, 9)])
@@ -111,3 +118,61 @@ def test_a_refresh_adds_changes_and_removes_lists(spark, warehouse):
         (6, [], [7], "added"),
     ]
     assert rows_of(warehouse.read(partner_lists.PARTNER_LISTS)) == [(3, [4]), (5, [6, 7]), (6, [7]), (8, [9])]
+
+
+def test_all_log_files_of_one_day_count_once_wherever_they_lie(spark, warehouse, tmp_path):
+    deliveries = [("web-1", "log", 1), ("web-2", "log", 2), ("web-3", "other", 2), ("resent", "log", 1)]
+    for inbox, name, user in deliveries:
+        write_file(tmp_path / inbox / "file_date=2024-03-01" / name, f"{log_line(user, 'View?item_id=5')}\ncut off")
+        lines = files.read_named_lines(spark, str(tmp_path / inbox))
+        appends.append_log_files(lines, warehouse)
+        appends.append_log_ratings(lines, warehouse)
+    for table in (appends.DAILY_LOG, appends.ALL_RATINGS):
+        assert rows_of(warehouse.read(table).select("user_id")) == [(1,), (2,), (2,)]
+    assert warehouse.read(feeds.ACCESS_LOG.quarantine).count() == 3
+
+
+def test_two_rating_files_of_one_day_both_raise_the_pair_counts(spark, warehouse):
+    pair_counts.start(frame(spark, "user_id bigint, item_id bigint", [(1, 5)]), warehouse)
+    changes = [
+        rows_of(pair_counts.refresh(ratings.valid_ratings(delivery(spark, 1, [f"1\t{item}\t3\t"])), warehouse))
+        for item in (6, 7, 6)
+    ]
+    assert changes == [[(5, 6, 0, 1)], [(5, 7, 0, 1), (6, 7, 0, 1)], []]
+
+
+class StopsBeforeEmptying(Warehouse):
+    def empty_partitions(self, *arguments):
+        raise OSError("stopped by the test")
+
+
+def test_an_expiry_survives_a_stop_a_late_event_and_a_file_that_comes_again(spark, warehouse):
+    cutoff, times = date(2024, 3, 2), [datetime(2024, 3, 1, 23, 59, 59), datetime(2024, 3, 2), None]
+    first = delivery(spark, 1, [log_line(1, "Buy?item_id=5", stars, time) for stars, time in zip((1, 2, 4), times)])
+    late = delivery(spark, 9, [log_line(1, "Buy?item_id=5", 8, times[0]), log_line(1, "Login", 3, None)])
+    appends.append_log_files(first, warehouse)
+    with pytest.raises(OSError):
+        retention.expire(StopsBeforeEmptying(spark, warehouse.root), cutoff)
+    assert rows_of(retention.expired_and_kept(warehouse)) == [(1, 5, "Buy", 2, 5, 1, 2)]
+    for lines in (late, first):
+        appends.append_log_files(lines, warehouse)
+        retention.expire(warehouse, cutoff)
+    assert rows_of(retention.expired_and_kept(warehouse)) == [(1, 5, "Buy", 3, 13, 1, 2), (1, None, "Login", 0, 0, 1, 3)]
+    assert rows_of(warehouse.read(appends.DAILY_LOG).select("preference")) == [(2,), (3,)]
+
+
+def test_a_purge_leaves_no_trace_of_dormant_accounts_and_can_be_repeated(spark, warehouse, tmp_path):
+    last_events = {1: datetime(2024, 3, 4), 2: datetime(2024, 3, 3, 23, 59, 59), 3: None, 9: None}
+    folder = write_shop(
+        tmp_path / "shop",
+        shop_users=[(user, *[None] * 6) for user in (1, 2, 3, 4)],
+        access_log=[(date(2024, 3, 9), log_line(user, "View?item_id=5", time=time)) for user, time in last_events.items()],
+        ratings=[(3, 5, 1, date(2024, 3, 4)), (2, 5, 1, None), (None, 5, 1, None)],
+    )
+    expected = [("itemsData", 0, 0, None), ("logsData", 4, 3, 3), ("ratingData", 3, 2, 1), ("recommendData", 0, 0, 0)]
+    expected.append(("usersData", 4, 2, 2))
+    assert rows_of(queries.dormant_account_purge(spark, folder, warehouse.root)) == expected
+    everywhere = spark.read.schema("user_id bigint").parquet(*(str(path) for path, _ in files_below(warehouse.root)))
+    assert everywhere.where("user_id IN (2, 4)").isEmpty() and warehouse.read(tables.USERS).count() == 2
+    again = rows_of(queries.dormant_account_purge(spark, folder, warehouse.root))
+    assert again == [(name, after, after, users) for name, _, after, users in expected]
