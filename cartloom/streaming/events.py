@@ -16,7 +16,11 @@ from cartloom.streaming.output import StreamOutput
 
 EVENTS = Table("liveLogs", tables.LOGS.schema)
 MALFORMED_LINES = Table("liveRejectedLogLines", feeds.ACCESS_LOG.quarantine.schema)
-ANSWERS = Table("liveRecommendations", "user_id bigint, item_id bigint, event_time timestamp, partners array<bigint>")
+ANSWERS = Table(
+    "liveRecommendations",
+    "user_id bigint, item_id bigint, event_time timestamp, partners array<bigint>",
+    partition_by=("batch_id",),
+)
 FIRST_COPIES = Table(
     "distinctLogLines",
     "raw_line string, first_file_date date, user_id bigint, event_time timestamp, event_date date, batch_id bigint",
@@ -33,9 +37,18 @@ def ingest(lines: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
 
 
 def recommend(lines: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
-    """Answer each event with its item's stored partners. Restart the job after the lists are refreshed."""
-    visits = having_parsed(access_log.parse_events(lines), "item_id")
-    return [output.append(ANSWERS, lookup(visits, output.warehouse.read(PARTNER_LISTS), "item_id", "inner"))]
+    """Answer each event with its item's partners, as they are stored when its batch arrives.
+
+    The join runs as a batch query, in which Spark splits the events of a hot item between tasks.
+    """
+    warehouse = output.warehouse
+
+    def answer(visits: DataFrame, batch_id: int) -> None:
+        answers = lookup(visits, warehouse.read(PARTNER_LISTS), "item_id", "inner")
+        warehouse.replace_partitions(ANSWERS, answers.withColumn("batch_id", F.lit(batch_id)))
+
+    events = having_parsed(access_log.parse_events(lines), "item_id")
+    return [output.maintain(ANSWERS, events.select("user_id", "item_id", "event_time"), answer)]
 
 
 def drop_copies(lines: DataFrame, output: StreamOutput) -> list[StreamingQuery]:

@@ -1,11 +1,9 @@
-"""Which rows come too late, and windowed totals whose state is freed once no row can change them."""
+"""Which rows come too late to count."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartloom.functions.times import midnight, time_slot, utc_date
+from cartloom.functions.times import utc_date
 
 GRACE_DAYS = 2
 
@@ -13,27 +11,7 @@ GRACE_DAYS = 2
 def is_too_late() -> Column:
     """Whether the row's file is dated more than ``GRACE_DAYS`` after the UTC day of its ``event_time``.
 
-    This depends on the row alone. A watermark would also depend on what came in earlier batches.
+    This depends on the row alone. A watermark would also depend on what came in earlier batches, and
+    would lose timely rows when old files are filled in or one clock runs ahead.
     """
     return F.datediff("file_date", utc_date("event_time")) > GRACE_DAYS
-
-
-def slot_totals(rows: DataFrame, seconds: int, key: Sequence[str], *totals: Column) -> DataFrame:
-    """Running totals of a stream's timely rows for each key and slot of time, with bounded state.
-
-    One clock that runs years ahead would drag an event-time watermark along and shut out all
-    other rows. The watermark therefore follows a time that is capped at the end of the file's
-    day. A row from the future keeps its true ``slot_start`` but is totalled apart, under the
-    earlier ``seen_from``, so readers add up a slot's rows.
-    """
-    seen_at = F.least("event_time", midnight(F.date_add("file_date", 1)))
-    slot_start = F.timestamp_seconds(time_slot("event_time", seconds) * seconds)
-    return (
-        rows.where(~is_too_late())
-        .withColumn("seen_at", seen_at)
-        .withWatermark("seen_at", f"{GRACE_DAYS + 1} days")
-        .groupBy(F.window("seen_at", f"{seconds} seconds"), slot_start.alias("slot_start"), *key)
-        .agg(*totals)
-        .withColumns({"seen_from": F.col("window.start"), "event_date": utc_date("slot_start")})
-        .drop("window")
-    )

@@ -2,32 +2,31 @@
 
 import functools
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from cartloom.operators.joins import lookup
 from cartloom.operators.rows import having_parsed
-from cartloom.plans import feeds, merges
+from cartloom.plans import feeds
 from cartloom.recommend.similarity import weighted_ratings
 from cartloom.sources import access_log, ratings
 from cartloom.storage.table import Table
-from cartloom.streaming.buffered import BufferedTable
 from cartloom.streaming.output import StreamOutput
 
-WEIGHTED_RATINGS = BufferedTable(
-    Table(
-        "weightedRatings",
-        "user_id bigint, item_id bigint, weighted_rating double, event_count bigint, last_event_time timestamp",
-        key=("user_id", "item_id"),
-    )
+WEIGHTED_RATINGS = Table(
+    "weightedRatings",
+    "user_id bigint, item_id bigint, weighted_rating double, event_count bigint, last_event_time timestamp",
+    key=("user_id", "item_id"),
 )
-CURRENT_RATINGS = BufferedTable(Table("liveRatings", ratings.SCHEMA, merges.RATINGS.table.key), merges.RATINGS.version)
-ITEM_AVERAGES = BufferedTable(
-    Table("itemAverages", "item_id bigint, rater_count bigint, rating_sum bigint, mean_rating double", key=("item_id",))
+ITEM_AVERAGES = Table(
+    "itemAverages", "item_id bigint, rater_count bigint, rating_sum bigint, mean_rating double", key=("item_id",)
 )
 INVALID_LINES = Table("liveRejectedRatingLines", feeds.RATINGS.quarantine.schema)
 
+_BEFORE_ALL_DAYS = -(2**31)
+
 
 def keep_weighted_ratings(lines: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
     """Keep each user's action-weighted rating of each item, from raw log lines.
@@ -37,28 +36,55 @@ def keep_weighted_ratings(lines: DataFrame, output: StreamOutput) -> list[Stream
     """
     visits = having_parsed(access_log.parse_events(lines), "item_id")
     totals = weighted_ratings(visits, F.max("event_time").alias("last_event_time"))
-    store_changes = functools.partial(WEIGHTED_RATINGS.upsert, output.warehouse)
-    return [output.maintain(WEIGHTED_RATINGS.table, totals, store_changes, large_state=True)]
+    store_changes = functools.partial(output.warehouse.upsert, WEIGHTED_RATINGS)
+    return [output.maintain(WEIGHTED_RATINGS, totals, store_changes, large_state=True)]
 
 
 def keep_item_averages(lines: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
-    """Keep each item's mean over its users' current ratings, from the lines of rating files."""
+    """Keep each item's mean over its users' current ratings, from the lines of rating files.
+
+    The current ratings live in Spark's state store. A batch adds only its differences to the items'
+    stored sums, so no earlier rating is read again.
+    """
     warehouse = output.warehouse
 
-    def update_averages(arrived: DataFrame, batch_id: int) -> None:
-        CURRENT_RATINGS.upsert(warehouse, arrived, batch_id)
+    def update_averages(differences: DataFrame, batch_id: int) -> None:
+        changed_items = differences.select("item_id").distinct()
+        stored = warehouse.read_before(ITEM_AVERAGES, batch_id).join(changed_items, "item_id", "left_semi")
         averages = (
-            lookup(CURRENT_RATINGS.read(warehouse), arrived.select("item_id").distinct(), "item_id", "left_semi")
+            differences.unionByName(stored.drop("mean_rating"))
             .groupBy("item_id")
-            .agg(
-                F.count("*").alias("rater_count"),
-                F.sum("rating").alias("rating_sum"),
-                F.avg("rating").alias("mean_rating"),
-            )
+            .agg(F.sum("rater_count").alias("rater_count"), F.sum("rating_sum").alias("rating_sum"))
+            .withColumn("mean_rating", F.col("rating_sum") / F.col("rater_count"))
         )
-        ITEM_AVERAGES.upsert(warehouse, averages, batch_id)
+        warehouse.upsert(ITEM_AVERAGES, averages, batch_id)
 
     return [
-        output.maintain(ITEM_AVERAGES.table, ratings.valid_ratings(lines), update_averages),
+        output.maintain(ITEM_AVERAGES, _differences(ratings.valid_ratings(lines)), update_averages, large_state=True),
         output.append(INVALID_LINES, feeds.RATINGS.rejected(lines)),
     ]
+
+
+def _differences(arriving: DataFrame) -> DataFrame:
+    """What each rating that becomes current adds to its item's ``rater_count`` and ``rating_sum``.
+
+    The later of two ratings is current; a missing date is oldest, and on one day the higher rating wins.
+    """
+
+    def compare(key, parts, state):
+        newest = max(max(zip(part["day"].tolist(), part["rating"].tolist())) for part in parts)
+        current = state.getOption
+        if current is None or newest > current:
+            state.update(newest)
+            raters, replaced = (0, current[1]) if current else (1, 0)
+            yield pd.DataFrame({"item_id": [key[1]], "rater_count": [raters], "rating_sum": [newest[1] - replaced]})
+
+    day = F.coalesce(F.unix_date("rated_on"), F.lit(_BEFORE_ALL_DAYS)).alias("day")
+    by_cell = arriving.select("user_id", "item_id", day, "rating").groupBy("user_id", "item_id")
+    return by_cell.applyInPandasWithState(
+        compare,
+        outputStructType="item_id bigint, rater_count bigint, rating_sum bigint",
+        stateStructType="day int, rating int",
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )

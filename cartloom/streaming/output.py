@@ -31,7 +31,7 @@ class StreamOutput:
     def append(self, table: Table, rows: DataFrame) -> StreamingQuery:
         """Append every row exactly once to a table that has no other writer."""
         writer = rows.select(*table.columns).writeStream.format("parquet").partitionBy(*table.partition_by)
-        return self._start(table, writer.option("path", self.warehouse.location(table)))
+        return self._start(table, writer.option("path", self.warehouse.declare(table)))
 
     def maintain(
         self, table: Table, rows: DataFrame, apply: Callable[[DataFrame, int], None], large_state: bool = False
@@ -50,10 +50,8 @@ class StreamOutput:
                 if not arrived.isEmpty():
                     apply(arrived, batch_id)
 
-        # No result waits for the watermark, so old state can just as well be freed by the next real batch.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        if large_state:
-            settings[_STATE_STORE_SETTING] = _ROCKSDB
+        self.warehouse.declare(table)
+        settings = {_STATE_STORE_SETTING: _ROCKSDB} if large_state else {}
         if is_local(spark):
             # Every state partition commits files in every batch; on one machine, more than one per core is waste.
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -70,15 +68,7 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Block until a job's queries have ended. If one fails, the others are stopped and its error is raised."""
     try:
         while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-            _refuse_lost_rows(queries)
-        _refuse_lost_rows(queries)
+            continue
     finally:
         for query in queries:
             query.stop()
-
-
-def _refuse_lost_rows(queries: Sequence[StreamingQuery]) -> None:
-    """The jobs' watermarks pass only rows that are too late anyway, unless files break the order of their dates."""
-    states = [state for query in queries for batch in query.recentProgress for state in batch.stateOperators]
-    if any(state.numRowsDroppedByWatermark for state in states):
-        raise RuntimeError("A file arrived after files of later days, and some of its rows were not counted.")

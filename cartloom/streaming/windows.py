@@ -1,34 +1,32 @@
 """Figures per window of event time.
 
-Spark keeps the running totals of recent slots and hands over those that a batch changed. They
-are stored, and the figures of the affected days are worked out from them. Open windows thus show
-up at once, without waiting for the watermark to close them.
+Each batch's counts per slot of time are filed under their day, and the figures of the affected days
+are summed from them. Open windows thus show up at once, and files may come in any order.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartloom.functions.times import DAY, HOUR, utc_date
+from cartloom.functions.times import DAY, HOUR, time_slot, utc_date
 from cartloom.operators.ranking import top_k
 from cartloom.operators.rows import having_parsed, timed
 from cartloom.recommend.lists import LIST_LENGTH
 from cartloom.sources import access_log, action_log
 from cartloom.storage.table import Table
 from cartloom.storage.warehouse import days_around, partitions_of
-from cartloom.streaming.lateness import is_too_late, slot_totals
+from cartloom.streaming.lateness import is_too_late
 from cartloom.streaming.output import StreamOutput
 
 WINDOW_STEP = 6 * HOUR
 
-_SLOT = "slot_start timestamp, seen_from timestamp, event_date date"
-_BY_DAY = ("event_date",)
+_SLOT = "slot_start timestamp, event_date date, batch_id bigint"
+_BY_DAY, _BY_DAY_AND_BATCH = ("event_date",), ("event_date", "batch_id")
 
 SERVER_SLOTS = Table(
     "serverSlotTotals",
     f"server_name string, request_count bigint, error_count bigint, {_SLOT}",
-    key=("server_name", "slot_start", "seen_from"),
-    partition_by=_BY_DAY,
+    partition_by=_BY_DAY_AND_BATCH,
 )
 SERVER_HOURS = Table(
     "serverHours",
@@ -38,12 +36,7 @@ SERVER_HOURS = Table(
 )
 TOO_LATE_LINES = Table("tooLateLogLines", "file_date date, raw_line string")
 
-ITEM_SLOTS = Table(
-    "itemSlotTotals",
-    f"item_id bigint, action_count bigint, {_SLOT}",
-    key=("item_id", "slot_start", "seen_from"),
-    partition_by=_BY_DAY,
-)
+ITEM_SLOTS = Table("itemSlotTotals", f"item_id bigint, action_count bigint, {_SLOT}", partition_by=_BY_DAY_AND_BATCH)
 POPULAR_ITEMS = Table(
     "popularItems",
     "window_start timestamp, rank_no int, item_id bigint, action_count bigint, event_date date",
@@ -60,10 +53,10 @@ def watch_server_errors(
     counts = F.count("*").alias("request_count"), F.count_if(access_log.has_status(500)).alias("error_count")
     errors = F.col("error_count")
 
-    def update_hours(changed: DataFrame, _batch_id: int) -> None:
-        warehouse.upsert(SERVER_SLOTS, changed)
+    def update_hours(arrived: DataFrame, batch_id: int) -> None:
+        warehouse.replace_partitions(SERVER_SLOTS, _slot_totals(arrived, batch_id, "server_name", *counts))
         hours = (
-            warehouse.read(SERVER_SLOTS, partitions_of(changed, "event_date"))
+            warehouse.read(SERVER_SLOTS, partitions_of(arrived, "event_date"))
             .groupBy("event_date", "server_name", F.col("slot_start").alias("hour_start"))
             .agg(F.sum("request_count").alias("request_count"), F.sum(errors).alias("error_count"))
             .withColumn("alert", (errors >= min_errors) & (errors / F.col("request_count") >= min_share))
@@ -71,7 +64,7 @@ def watch_server_errors(
         warehouse.replace_partitions(SERVER_HOURS, hours)
 
     return [
-        output.maintain(SERVER_HOURS, slot_totals(requests, HOUR, ["server_name"], *counts), update_hours),
+        output.maintain(SERVER_HOURS, _in_slots(requests, HOUR, "server_name", "http_status"), update_hours),
         output.append(TOO_LATE_LINES, requests.where(is_too_late())),
     ]
 
@@ -84,9 +77,10 @@ def rank_popular_items(rows: DataFrame, output: StreamOutput, k: int = LIST_LENG
     warehouse = output.warehouse
     actions = timed(action_log.parse_actions(rows), "item_id")
 
-    def update_rankings(changed: DataFrame, _batch_id: int) -> None:
-        warehouse.upsert(ITEM_SLOTS, changed)
-        days = partitions_of(changed, "event_date")
+    def update_rankings(arrived: DataFrame, batch_id: int) -> None:
+        count = F.count("*").alias("action_count")
+        warehouse.replace_partitions(ITEM_SLOTS, _slot_totals(arrived, batch_id, "item_id", count))
+        days = partitions_of(arrived, "event_date")
         windows = (
             warehouse.read(ITEM_SLOTS, days_around(days, before=1, after=1))
             .withColumn("window_start", F.window("slot_start", f"{DAY} seconds", f"{WINDOW_STEP} seconds").start)
@@ -98,5 +92,14 @@ def rank_popular_items(rows: DataFrame, output: StreamOutput, k: int = LIST_LENG
         ranked = top_k(windows, ["window_start"], [F.desc("action_count"), "item_id"], k)
         warehouse.replace_partitions(POPULAR_ITEMS, ranked)
 
-    totals = slot_totals(actions, WINDOW_STEP, ["item_id"], F.count("*").alias("action_count"))
-    return [output.maintain(POPULAR_ITEMS, totals, update_rankings, large_state=True)]
+    return [output.maintain(POPULAR_ITEMS, _in_slots(actions, WINDOW_STEP, "item_id"), update_rankings)]
+
+
+def _in_slots(rows: DataFrame, seconds: int, *columns: str) -> DataFrame:
+    """These columns of the timely rows, with the start and the day of each one's slot."""
+    slot_start = F.timestamp_seconds(time_slot("event_time", seconds) * seconds).alias("slot_start")
+    return rows.where(~is_too_late()).select(*columns, slot_start, utc_date("event_time").alias("event_date"))
+
+
+def _slot_totals(rows: DataFrame, batch_id: int, key: str, *totals: Column) -> DataFrame:
+    return rows.groupBy("event_date", "slot_start", key).agg(*totals).withColumn("batch_id", F.lit(batch_id))

@@ -6,9 +6,7 @@ import pytest
 
 from cartloom.plans.partner_lists import PARTNER_LISTS
 from cartloom.sources import action_log, files
-from cartloom.storage.table import Table
 from cartloom.streaming import carts, events, live_ratings, sessions, windows
-from cartloom.streaming.buffered import BufferedTable
 from cartloom.streaming.output import StreamOutput, wait_for
 from tests.support import assert_same_rows, clock, frame, log_line, rows_of, write_file
 
@@ -24,8 +22,6 @@ def action(user, kind, time, item=1):
 
 
 def contents(warehouse, table):
-    if isinstance(table, BufferedTable):
-        return table.read(warehouse)
     return warehouse.read(table).drop(*table.partition_by)
 
 
@@ -81,14 +77,6 @@ def test_a_copy_is_dropped_however_late_it_comes(run):
     assert_same_rows(run(events.drop_copies, events.FIRST_COPIES, days), expected)
 
 
-def test_a_buffered_table_keeps_the_latest_rows_through_merges_and_repeats(spark, warehouse):
-    buffered = BufferedTable(Table("keyed", "id bigint, value bigint", key=("id",)), batches_per_merge=2)
-    for batch_id in (0, 1, 1, 2, 10):
-        rows = frame(spark, buffered.table.schema, [(-1, -batch_id), (batch_id, 0)])
-        buffered.upsert(warehouse, rows, batch_id)
-    assert rows_of(buffered.read(warehouse)) == [(-1, -10), (0, 0), (1, 0), (2, 0), (10, 0)]
-
-
 def test_weighted_ratings_go_on_after_a_restart(run):
     days = {
         5: [log_line(1, "Buy?item_id=5", 4, at(5)), log_line(2, "View?item_id=5", 1, None), log_line(1, "Login")],
@@ -116,14 +104,17 @@ def test_late_errors_raise_an_alert_and_a_fast_clock_shuts_nothing_out(run, ware
     assert rows_of(warehouse.read(windows.TOO_LATE_LINES)) == [(date(2024, 3, 4), error)]
 
 
-def test_a_file_that_comes_out_of_order_is_counted_or_else_reported(run):
-    def deliver(*days):
-        delivered = {day: [log_line(1, "View", time=at(day))] for day in days}
-        return run(windows.watch_server_errors, windows.SERVER_HOURS, delivered)
+def test_hourly_figures_count_files_that_come_out_of_order(run):
+    days = {day: [log_line(1, "View", time=at(day)), log_line(1, "View", time=at(day - 1))] for day in (20, 21, 2)}
+    counts = {1: 1, 2: 1, 19: 1, 20: 2, 21: 1}
+    expected = [("web-1", at(day), count, 0, False) for day, count in counts.items()]
+    assert_same_rows(run(windows.watch_server_errors, windows.SERVER_HOURS, days), expected)
 
-    assert deliver(20, 1).count() == 2
-    with pytest.raises(RuntimeError, match="not counted"):
-        deliver(2)
+
+def test_rankings_count_files_that_come_out_of_order(run):
+    days = {day: [action(1, "View", at(day, 18), day)] for day in (20, 21, 2)}
+    expected = [(at(day, hour), 1, day, 1) for day in days for hour in (0, 6, 12, 18)]
+    assert_same_rows(run(windows.rank_popular_items, windows.POPULAR_ITEMS, days, csv=True), expected)
 
 
 def test_a_late_action_reorders_all_four_of_its_windows(run):
@@ -169,9 +160,10 @@ def test_a_purchase_matches_its_carts_whichever_arrives_first(run):
     [
         (events.drop_copies, events.FIRST_COPIES, [log_line(1, "View")]),
         (live_ratings.keep_weighted_ratings, live_ratings.WEIGHTED_RATINGS, [log_line(1, "View?item_id=5")]),
+        (live_ratings.keep_item_averages, live_ratings.ITEM_AVERAGES, ["1\t5\t2\t2024-03-01"]),
         (sessions.keep_sessions, sessions.SESSIONS, [action(1, "Buy", at(1, 23, 50)), action(1, "Buy", at(2))]),
     ],
-    ids=["distinct lines", "weighted ratings", "sessions"],
+    ids=["distinct lines", "weighted ratings", "item averages", "sessions"],
 )
 def test_a_batch_that_is_offered_again_changes_nothing(run, job, table, lines):
     class FailsAfterWriting(StreamOutput):
