@@ -1,10 +1,16 @@
-"""A short vector per item, close to those of the items that the same users look at."""
+"""A short vector per item, close to those of the items that the same users look at.
+
+Items start with random vectors. Then, a few times over, each user takes the direction of their items'
+vectors and each item that of its users' (Chen et al., "Fast and Accurate Network Embeddings via Very
+Sparse Random Projection", 2019). Every step is a join and a sum, so a popular item is never gathered.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.functions.vectors import dot, scaled
-from cartloom.learning.factorization import factorize
+from cartloom.functions.draws import Draws
+from cartloom.functions.vectors import direction
+from cartloom.operators.joins import lookup
 from cartloom.operators.rows import having
 from cartloom.storage.scratch import materialize, temporary_results
 from cartloom.storage.table import Table
@@ -13,19 +19,25 @@ from cartloom.storage.warehouse import Warehouse
 ITEM_VECTORS = Table("itemVectors", "item_id bigint, user_count bigint, embedding array<double>")
 
 
-def train(log: DataFrame, warehouse: Warehouse, seed: int, dimensions: int = 32, min_users: int = 5) -> None:
-    """Factorize who acted on what, and store a vector of length 1 for each item with ``min_users`` users or more."""
+def train(
+    log: DataFrame, warehouse: Warehouse, seed: int, dimensions: int = 32, min_users: int = 5, iterations: int = 3
+) -> None:
+    """Learn from who acted on what, and store a vector of length 1 for each item with ``min_users`` users or more."""
     with temporary_results(warehouse.spark):
-        acted = having(log, "user_id", "item_id").select("user_id", "item_id").distinct()
-        cells = materialize(acted.withColumn("value", F.lit(1.0)))
-        _, vectors = factorize(cells, dimensions, implicitPrefs=True, alpha=10.0, regParam=1.0, maxIter=5, seed=seed)
-        # An item with no ties to the rest can come out as zeros, which have no direction to keep.
-        no_direction = F.array_repeat(F.lit(dimensions**-0.5), dimensions)
-        embedding = F.when(F.col("norm") > 0, scaled("vector", 1 / F.col("norm"))).otherwise(no_direction)
-        described = (
-            cells.groupBy("item_id")
-            .agg(F.count("*").alias("user_count"))
-            .where(F.col("user_count") >= min_users)
-            .join(vectors.withColumn("norm", F.sqrt(dot("vector", "vector"))), "item_id")
-        )
-        warehouse.replace(ITEM_VECTORS, described.withColumn("embedding", embedding))
+        cells = materialize(having(log, "user_id", "item_id").select("user_id", "item_id").distinct())
+        entries = F.lit(list(range(dimensions)))
+        start = F.transform(entries, lambda entry: Draws(seed, "item_id", entry).normal("start", 0, 1))
+        items = cells.groupBy("item_id").agg(F.count("*").alias("links")).withColumn("vector", start)
+        for _ in range(iterations):
+            users = _directions(lookup(cells, items, "item_id", "inner"), "user_id", dimensions)
+            items = materialize(_directions(lookup(cells, users, "user_id", "inner"), "item_id", dimensions))
+        described = items.withColumnsRenamed({"links": "user_count", "vector": "embedding"})
+        warehouse.replace(ITEM_VECTORS, described.where(F.col("user_count") >= min_users))
+
+
+def _directions(cells: DataFrame, key: str, dimensions: int) -> DataFrame:
+    """Each key's ``links`` and the direction of its cells' vectors. A vector that has many links says less."""
+    total = F.expr(f"array({', '.join(f'sum(vector[{entry}] * weight)' for entry in range(dimensions))})")
+    weighted = cells.withColumn("weight", 1 / F.sqrt("links"))
+    summed = weighted.groupBy(key).agg(F.count("*").alias("links"), total.alias("vector"))
+    return summed.withColumn("vector", direction("vector"))

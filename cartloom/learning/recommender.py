@@ -1,11 +1,13 @@
 """A nearest-neighbour recommender learned from the order in which users discover items.
 
-Two items are related if users take them up one shortly after the other, the more so the more
-weight those users' actions on them carry. Each item is thus paired with a fixed number of others
-per user, and both training and scoring grow in proportion to the log.
+Users walk from item to item. Two items are tied if a user takes up one right after the other, the
+more strongly the more weight their actions on both carry. An item's *affinity* to another is the
+chance that a short walk along those ties leads there. Every chance is shrunk by a constant, which
+sets the noise of chance meetings to zero. As an item's chances sum to 1, that also keeps the model
+sparse, however popular the item, and both training and scoring grow in proportion to the log.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.actions import weight_tenths
@@ -23,6 +25,8 @@ RELATED_ITEMS = Table("recommenderRelatedItems", "item_id bigint, related_item_i
 POPULAR_ITEMS = Table("recommenderPopularItems", "item_id bigint, place bigint")
 RECOMMENDATIONS = Table("learnedRecommendations", "user_id bigint, rank_no int, item_id bigint, score double")
 
+_PAIR = ("item_id", "related_item_id")
+
 
 def histories(actions: DataFrame) -> DataFrame:
     """When each user first acted on each item, and a whole ``strength`` that grows slowly with the actions' weight."""
@@ -30,13 +34,13 @@ def histories(actions: DataFrame) -> DataFrame:
     return actions.groupBy("user_id", "item_id").agg(F.min("event_time").alias("first_time"), strength)
 
 
-def train(history: DataFrame, warehouse: Warehouse, context: int = 5, neighbors: int = 20) -> None:
-    """Save each item's nearest ``neighbors`` within ``context`` steps, and all items in order of popularity."""
+def train(history: DataFrame, warehouse: Warehouse, shrinkage: float = 0.005) -> None:
+    """Save each item's affinities less ``shrinkage``, and all items in order of popularity."""
     audiences = history.groupBy("item_id").agg(F.sum("strength").alias("strength"))
     with temporary_results(warehouse.spark):
         side_by_side(
             warehouse.spark,
-            lambda: warehouse.replace(RELATED_ITEMS, _related_items(history, context, neighbors)),
+            lambda: warehouse.replace(RELATED_ITEMS, _related_items(history, shrinkage)),
             lambda: warehouse.replace(POPULAR_ITEMS, numbered(audiences, [F.desc("strength"), "item_id"], "place")),
         )
 
@@ -61,20 +65,24 @@ def recommend(history: DataFrame, warehouse: Warehouse, k: int = LIST_LENGTH) ->
     return top_k(unseen, ["user_id"], [F.desc("score"), "item_id"], k).select(*RECOMMENDATIONS.columns)
 
 
-def _related_items(history: DataFrame, context: int, neighbors: int) -> DataFrame:
+def _related_items(history: DataFrame, shrinkage: float) -> DataFrame:
     ordered = numbered(history, ["first_time", "item_id"], "step", ["user_id"])
     ordered = materialize(ordered.select("user_id", "step", "item_id", "strength"))
-    later_steps = F.explode(F.sequence(F.col("step") + 1, F.col("step") + context))
-    earlier = ordered.toDF("user_id", "step", "earlier_id", "earlier_strength").withColumn("step", later_steps)
-    ties = (
-        ordered.join(earlier, ["user_id", "step"])
-        .transform(both_directions, ("item_id", "earlier_id"), ("item_id", "related_item_id"))
-        .groupBy("item_id", "related_item_id")
-        .agg(F.sum(F.col("strength") * F.col("earlier_strength")).alias("tie"))
-    )
-    ties = with_totals(materialize(ties), "item_id", all_ties=F.sum("tie"))
-    nearest = top_k(ties, ["item_id"], [F.desc("tie"), "related_item_id"], neighbors)
-    return nearest.withColumn("affinity", round_score(F.col("tie") / F.col("all_ties")))
+    earlier = ordered.toDF("user_id", "step", "earlier_id", "earlier_strength").withColumn("step", F.col("step") + 1)
+    ties = both_directions(ordered.join(earlier, ["user_id", "step"]), ("item_id", "earlier_id"), _PAIR)
+    one_step = materialize(_affinities(ties, F.col("strength") * F.col("earlier_strength"), shrinkage))
+
+    onward = one_step.toDF("related_item_id", "further_id", "onward_affinity")
+    two_steps = lookup(one_step, onward, "related_item_id", "inner").where("item_id != further_id")
+    walks = one_step.union(two_steps.selectExpr("item_id", "further_id", "affinity * onward_affinity"))
+    return _affinities(walks, F.col("affinity"), shrinkage)
+
+
+def _affinities(pairs: DataFrame, weight: Column, shrinkage: float) -> DataFrame:
+    """Each pair's share of its first item's weight, less ``shrinkage``, where some is left."""
+    ties = with_totals(materialize(pairs.groupBy(*_PAIR).agg(F.sum(weight).alias("tie"))), "item_id", ties=F.sum("tie"))
+    affinity = round_score(F.col("tie") / F.col("ties") - shrinkage)
+    return ties.select(*_PAIR, affinity.alias("affinity")).where("affinity > 0")
 
 
 def _fillers(history: DataFrame, popular: DataFrame, k: int) -> DataFrame:

@@ -4,12 +4,13 @@ A user's *profile* gives each category's share of their actions.
 """
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cartloom.functions.numbers import sum_if
 from cartloom.operators.joins import lookup, with_totals
+from cartloom.operators.ranking import numbered
 from cartloom.operators.rows import having
 from cartloom.session import side_by_side
 from cartloom.storage.scratch import materialize
@@ -17,9 +18,6 @@ from cartloom.storage.table import Table
 
 MEAN_PROFILES = Table("segmentProfiles", "segment_no int, category string, mean_share double")
 
-# The centres are sent to every task, so their length is bounded: rarer categories share the last entry.
-MAX_DIMENSIONS = 256
-
 
 def profiles(log: DataFrame, items: DataFrame) -> DataFrame:
     """One row per user and category, with its ``actions`` and their ``share`` of the user's ``action_count``."""
@@ -33,24 +31,24 @@ def profiles(log: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def with_segments(shares: DataFrame, seed: int, segment_count: int = 8, starts: int = 3) -> DataFrame:
-    """Add each user's ``segment_no`` to their ``profiles`` rows: the best of several runs of k-means."""
-    by_use = shares.groupBy("category").agg(F.sum("actions").alias("actions")).orderBy(F.desc("actions"), "category")
-    common = [row.category for row in by_use.take(MAX_DIMENSIONS - 1)]
-    if not common:
-        return shares.withColumn("segment_no", F.lit(0))
-    category = F.col("category")
-    by_category = F.map_from_entries(F.collect_list(F.when(category.isin(common), F.struct(category, "actions"))))
-    entries = F.transform(F.lit(common), lambda name: F.zeroifnull(F.try_element_at("by_category", name)))
-    features = F.transform(F.array_append(entries, F.col("rest")), lambda actions: actions / F.col("action_count"))
-    points = materialize(
-        shares.groupBy("user_id", "action_count")
-        .agg(by_category.alias("by_category"), sum_if(~category.isin(common), "actions").alias("rest"))
-        .select("user_id", array_to_vector(features).alias("features"))
-    )
-    runs = [KMeans(k=segment_count, seed=seed + start, predictionCol="segment_no") for start in range(starts)]
-    models = side_by_side(shares.sparkSession, *(lambda run=run: run.fit(points) for run in runs))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return lookup(shares, best.transform(points).drop("features"), "user_id", "inner")
+    """Add each user's ``segment_no`` to their ``profiles`` rows: the best of several runs of k-means.
+
+    Profiles are sparse vectors over all categories. If there are no more distinct ones than segments, each is one.
+    """
+    places = numbered(shares.select("category").distinct(), ["category"], "place")
+    entries = F.sort_array(F.collect_list(F.struct((F.col("place") - 1).alias("index"), "share"))).alias("profile")
+    users = materialize(lookup(shares, places, "category", "inner").groupBy("user_id").agg(entries))
+    distinct, last_index = users.agg(F.count_distinct("profile"), F.max(F.array_max("profile.index"))).first()
+    if distinct <= segment_count:
+        known = users.agg(F.sort_array(F.collect_set("profile"))).scalar()
+        assigned = users.withColumn("segment_no", (F.array_position(known, F.col("profile")) - 1).cast("int"))
+    else:
+        points = materialize(users.select("user_id", _as_vector("profile", last_index + 1).alias("features")))
+        settings = {"k": segment_count, "predictionCol": "segment_no", "solver": "row"}
+        runs = [KMeans(seed=seed + start, **settings) for start in range(starts)]
+        models = side_by_side(shares.sparkSession, *(lambda run=run: run.fit(points) for run in runs))
+        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+    return lookup(shares, assigned.select("user_id", "segment_no"), "user_id", "inner")
 
 
 def mean_profiles(segmented: DataFrame) -> DataFrame:
@@ -69,3 +67,9 @@ def distances(segmented: DataFrame, means: DataFrame) -> DataFrame:
         .groupBy("user_id", "action_count", "segment_no")
         .agg(F.greatest(distance, F.lit(0.0)).alias("squared_distance"))
     )
+
+
+def _as_vector(entries: str, size: int) -> Column:
+    """MLlib's sparse vector, read from its own JSON form because no SQL function builds one."""
+    sparse = F.expr(f"named_struct('type', 0, 'size', {size}, 'indices', {entries}.index, 'values', {entries}.share)")
+    return F.from_json(F.to_json(F.struct(sparse.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cartloom.learning import queries, segments
+from cartloom.learning import queries
 from cartloom.learning.factorization import factorize
 from cartloom.settings import LOG_TEST_FROM, RATING_TEST_FROM
 from tests.odd_shop import odd_tables
@@ -42,10 +42,10 @@ def test_biases_equal_the_plain_iteration(spark, odd_shop):
     assert_same_rows(queries.rating_biases(spark, odd_shop), expected)
 
 
-def test_a_popular_item_split_over_slots_still_fits_its_ratings(spark):
+def test_vectors_summed_over_many_tasks_fit_their_ratings(spark, many_tasks):
     cells = [(2**40 + user, item, (1 + user % 3) * (1.0 + item % 2)) for user in range(60) for item in range(8)]
     given = frame(spark, "user_id bigint, item_id bigint, value double", cells)
-    sides = factorize(given, 1, cells_per_slot=20, regParam=0.001, nonnegative=True, seed=1)
+    sides = factorize(given, 2, regularization=0.001, iterations=3, seed=1)
     users, items = (dict(rows_of(side)) for side in sides)
     assert all(np.dot(users[user], items[item]) == pytest.approx(value, rel=0.05) for user, item, value in cells)
 
@@ -128,9 +128,24 @@ def test_segments_explain_much_of_the_spread(spark, sample_shop):
     assert check_segments(spark, sample_shop) <= 0.7
 
 
-def test_distances_stay_exact_when_rare_categories_share_a_dimension(spark, odd_shop, monkeypatch):
-    monkeypatch.setattr(segments, "MAX_DIMENSIONS", 3)
-    check_segments(spark, odd_shop)
+def segments_of(spark, folder, visited):
+    """The sets of users that share a segment, where every item is a category of its own."""
+    log = [(user, "View", None, None, 1, item, date(2024, 3, 1)) for user, items in visited.items() for item in items]
+    items = [(item, None, None, f"category {item}") for item in {row[5] for row in log}]
+    assigned = queries.user_segments(spark, write_shop(folder, action_log=log, shop_items=items)).toPandas()
+    assert assigned.segment_no.between(0, 7).all()
+    return sorted(map(sorted, assigned.groupby("segment_no").user_id.agg(list)))
+
+
+def test_the_rarest_of_300_categories_separate_users(spark, tmp_path):
+    visited = {user: [user // 20] for user in range(140)} | {140: [*range(7, 300)] * 21, 141: [*range(8, 300)] * 21}
+    assert segments_of(spark, tmp_path, visited) == [list(range(first, min(first + 20, 142))) for first in range(0, 142, 20)]
+
+
+@pytest.mark.parametrize("profiles", [0, 1, 2])
+def test_fewer_profiles_than_segments_are_a_segment_each(spark, tmp_path, profiles):
+    visited = {user: range(user // 3 * 20, user // 3 * 20 + 20) for user in range(3 * profiles)}
+    assert segments_of(spark, tmp_path, visited) == [[0, 1, 2], [3, 4, 5]][:profiles]
 
 
 @pytest.mark.parametrize(
