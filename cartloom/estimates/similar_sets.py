@@ -43,9 +43,11 @@ def item_neighbors(
     met = overlaps(sample, "user_id", "item", shared >= _meetings(min_cosine, min_raters), comparable)
     both_kept = chance(size1) * chance(size2)
     expected = (min_cosine - SCORE_STEP) * norms * both_kept
-    candidates = met.where(shared >= expected - DEVIATIONS * F.sqrt(expected * (1 - both_kept)))
+    candidates = materialize(met.where(shared >= expected - DEVIATIONS * F.sqrt(expected * (1 - both_kept))))
+    # Two items that kept all their raters have been counted exactly already.
     return (
-        count_shared(candidates, raters, "user_id", "item")
+        count_shared(candidates.where(both_kept < 1), raters, "user_id", "item")
+        .unionByName(candidates.where(both_kept == 1))
         .withColumn("approx_cosine", shared / norms)
         .where(F.col("approx_cosine") >= min_cosine)
         .select("item1", "item2", "approx_cosine", size1.alias("raters1"), size2.alias("raters2"))

@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LARGEST_BIGINT = 2**63 - 1
 SCORE_STEP = 1e-9
 
 
@@ -15,9 +14,10 @@ def round_score(score: Column) -> Column:
     return F.signum(score) * F.floor(F.abs(score) * 1e9 + 0.5) / 1e9
 
 
-def saturating_product(left: Column | str, right: Column | str) -> Column:
-    """The product of two non-null counts, or the largest bigint if it does not fit."""
-    return F.coalesce(F.try_multiply(left, right), F.lit(LARGEST_BIGINT))
+def as_bigint(name: str) -> Column:
+    """A wide count as a bigint. One that does not fit fails the job instead of coming out wrong."""
+    too_large = F.raise_error(F.concat(F.lit(f"{name} does not fit a bigint: "), F.col(name)))
+    return F.coalesce(F.col(name).try_cast("bigint"), too_large)
 
 
 def shop_price(list_price: Column) -> Column:

@@ -40,7 +40,7 @@ def shared_sums(
     """
     amounts = sorted({amount for factors in sums.values() for amount in factors})
     (group,), member = groups.group, groups.member
-    pair = on_both_sides([name for name in groups.members.columns if name not in (group, *amounts)])
+    figures = on_both_sides(groups.members.drop(group, member, *amounts).columns)
     held = groups.hold_out([] if enough is None else groups.dominant(), amounts)
     meetings = held.rest.pairs(where).withColumns(_products(sums))
     totals = {name: F.sum(name) for name in sums}
@@ -57,7 +57,8 @@ def shared_sums(
         meetings = meetings.unionByName(strong)
         totals = {name: total + F.max(held_sums[name]) for name, total in totals.items()}
 
-    summed = meetings.groupBy(*pair).agg(*(total.alias(name) for name, total in totals.items()))
+    totals = {name: F.first(name) for name in figures} | totals
+    summed = meetings.groupBy(*on_both_sides([member])).agg(*(total.alias(name) for name, total in totals.items()))
     return summed if enough is None else summed.where(enough)
 
 
@@ -84,7 +85,7 @@ def count_shared(candidates: DataFrame, members: DataFrame, group: str, member:
 
 
 def contenders(rows: DataFrame, key: str, is_beaten: Column, k: int) -> DataFrame:
-    """Drop rows that ``k`` rows with a larger key beat; ``is_beaten`` tells it of the first of a pair.
+    """Drop rows that ``k`` other rows beat; ``is_beaten`` tells it of the first of a pair.
 
     Rows meet in heats of one block each, and the survivors are drawn into new heats while their
     number falls. Some beaten rows may survive, but no other row is ever dropped.
@@ -93,7 +94,8 @@ def contenders(rows: DataFrame, key: str, is_beaten: Column, k: int) -> DataFram
     remaining, heat_size = rows.count(), block_size(rows)
     for draw in itertools.count():
         heat = F.pmod(F.xxhash64(F.lit(draw), key), F.lit(max(math.ceil(remaining / heat_size), 1)))
-        defeats = Groups(rows.withColumn("heat", heat), ["heat"], key).pairs(is_beaten)
+        first, second = (as_side(rows.withColumn("heat", heat), side, ["heat"]) for side in (1, 2))
+        defeats = pairs_between(first, second, ["heat"], is_beaten)
         beaten = defeats.groupBy(F.col(f"{key}1").alias(key)).count().where(F.col("count") >= k)
         rows = materialize(rows.join(beaten, key, "left_anti"))
         started, remaining = remaining, rows.count()

@@ -25,6 +25,8 @@ MAX_TASKS = 200_000
 # A group dominates if it alone has this share of all pairs, so there are never more than ten.
 DOMINANT_SHARE = 0.1
 
+_BLOCKS = ("_left_block", "_right_block")
+
 
 class Groups:
     """Rows with one ``member`` of one ``group`` each, stored because pairing reads them several times."""
@@ -41,7 +43,14 @@ class Groups:
         those names to discard pairs as they are formed.
         """
         first, second = (as_side(self.members, side, self.group) for side in (1, 2))
-        return self._workload.join(first, second, in_order(self.member, where))
+        joined = self._workload.join(first, second, triangle=True)
+        if _BLOCKS[0] in joined.columns:
+            # Members of different blocks meet once, in either order.
+            is_swapped = (F.col(_BLOCKS[0]) != F.col(_BLOCKS[1])) & ~in_order(self.member)
+            ends = list(zip(first.drop(*self.group).columns, second.drop(*self.group).columns))
+            swaps = [*ends, *map(reversed, ends)]
+            joined = joined.withColumns({own: F.when(is_swapped, F.col(other)).otherwise(F.col(own)) for own, other in swaps})
+        return joined.where(in_order(self.member, where)).drop(*_BLOCKS)
 
     def dominant(self) -> list:
         """The keys of the few large groups that dominate the pairs, the largest first."""
@@ -95,7 +104,7 @@ def pairs_between(left: DataFrame, right: DataFrame, group: Sequence[str], where
     sizes = sides.groupBy(*group).agg(
         F.count_if("_is_left").alias("_left_size"), F.count_if(~F.col("_is_left")).alias("_right_size")
     )
-    return _Workload(sizes).join(left, right, where)
+    return _Workload(sizes).join(left, right).where(where).drop(*_BLOCKS)
 
 
 def both_directions(pairs: DataFrame, ends: tuple[str, str], names: tuple[str, str]) -> DataFrame:
@@ -141,7 +150,8 @@ class _Workload:
             "zeroifnull(max(greatest(_left_size, _right_size)))", "zeroifnull(sum(double(_left_size) * _right_size))"
         ).first()
 
-    def join(self, left: DataFrame, right: DataFrame, where: Column) -> DataFrame:
+    def join(self, left: DataFrame, right: DataFrame, triangle: bool = False) -> DataFrame:
+        """All pairs within groups. With ``triangle``, both sides hold the same rows, and two blocks meet only once."""
         key, size = list(self.group), block_size(left)
         if self.largest > large_group(left):
             grids = materialize(
@@ -153,12 +163,13 @@ class _Workload:
             )
             left = self._spread(left, grids, own="_left_block", other="_right_block")
             right = self._spread(right, grids, own="_right_block", other="_left_block")
-            key += ["_left_block", "_right_block"]
+            if triangle:
+                left, right = (side.where("_left_block <= _right_block") for side in (left, right))
+            key += _BLOCKS
         # The join's output is far larger than its input, so its width follows the pairs, not the bytes read.
         cores = left.sparkSession.sparkContext.defaultParallelism
         tasks = max(cores, min(math.ceil(self.pair_count / PAIRS_PER_TASK), MAX_TASKS))
-        joined = left.repartition(tasks, *key).join(right.repartition(tasks, *key).hint("merge"), key)
-        return joined.where(where).drop("_left_block", "_right_block")
+        return left.repartition(tasks, *key).join(right.repartition(tasks, *key).hint("merge"), key)
 
     def _spread(self, rows: DataFrame, grids: DataFrame, own: str, other: str) -> DataFrame:
         """Put each row in one block of its own side, and repeat it for every block of the other side."""

@@ -1,5 +1,6 @@
 """What is bought together. A user's *basket* is the set of all items that they ever bought."""
 
+import itertools
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -44,17 +45,23 @@ def frequent_itemsets(log: DataFrame, min_baskets: int = MIN_BASKETS, max_size:
 
     Sets grow by one item per pass. Within a basket, two frequent sets that differ only in their
     last item make a candidate, so a basket's infrequent subsets are never listed. Dominant
-    baskets make no candidates at all, as long as they are too few to make a set frequent on their
-    own: they are counted through flags on their items.
+    baskets are counted through flags on their items. They make candidates only of what ``min_baskets``
+    of them have in common, every subset of which is a result.
     """
     contents = _frequent_items(baskets(log), min_baskets).selectExpr("user_id", "item_id AS last", "1 AS flag")
     groups = Groups(contents, ["user_id"], "last")
-    held = groups.hold_out(groups.dominant()[: min_baskets - 1], ["flag"])
+    held = groups.hold_out(groups.dominant(), ["flag"])
     occurrences, flags = held.rest, [f"{basket}flag" for basket in held.prefixes]
+    if len(flags) >= min_baskets:
+        common = _common_contents(held.rows, flags, min_baskets)
+        with_common = occurrences.members.withColumn("common_no", F.lit(0)).unionByName(common)
+        occurrences = Groups(with_common, ["user_id", "common_no"], "last")
+    basket = occurrences.group
+    own_count = F.count_if(F.col("common_no") == 0) if "common_no" in basket else F.count("*")
     prefix, found = [], []
     for size in range(2, max_size + 1):
         candidates = occurrences.pairs().select(
-            "user_id",
+            *basket,
             *prefix,
             F.col("last1").alias(f"item{size - 1}"),
             F.col("last2").alias("last"),
@@ -62,16 +69,23 @@ def frequent_itemsets(log: DataFrame, min_baskets: int = MIN_BASKETS, max_size:
         )
         prefix = [*prefix, f"item{size - 1}"]
         items = [*prefix, "last"]
-        basket_count = sum(map(F.zeroifnull, flags), F.count("*")).alias("basket_count")
+        basket_count = sum(map(F.zeroifnull, flags), own_count).alias("basket_count")
         frequent = candidates.groupBy(*items, *flags).agg(basket_count).where(F.col("basket_count") >= min_baskets)
         if size < max_size:
             frequent = materialize(frequent)
             survivors = lookup(candidates, frequent.select(*items), items, "left_semi")
-            occurrences = Groups(survivors, ["user_id", *prefix], "last")
+            occurrences = Groups(survivors, [*basket, *prefix], "last")
         found.append(frequent.select(F.array(*items).alias("item_ids"), F.lit(size).alias("set_size"), "basket_count"))
     return reduce(DataFrame.union, found)
 
 
+def _common_contents(rows: DataFrame, flags: list[str], size: int) -> DataFrame:
+    """For each choice of ``size`` flagged baskets, numbered from 1 as ``common_no``: the items in all of them."""
+    choices = [F.isnotnull(sum(map(F.col, choice))) for choice in itertools.combinations(flags, size)]
+    items = rows.withColumn("user_id", F.lit(0)).distinct()
+    return items.select("*", each_of(("common_no", "is_in"), enumerate(choices, 1))).where("is_in").drop("is_in")
+
+
 def _frequent_items(contents: DataFrame, min_baskets: int) -> DataFrame:
     """The baskets without the items that too few of them hold; ``support`` counts an item's baskets."""
     return with_totals(contents, "item_id", support=F.count("*")).where(F.col("support") >= min_baskets)

@@ -1,19 +1,20 @@
 """How many similar pairs there are, also where there are far too many to list.
 
-One user who rated the whole catalog many times makes most pairs of it similar. What that user
-alone gives a pair is a product of two numbers per item, ``factor`` for the score and ``reach`` for
-``num_pairs``. The pairs that pass on this alone are counted by sorting, and are never formed.
+A few users who rated the whole catalog many times make most pairs of it similar. What such a user
+gives a pair is a product of two numbers per item, ``factor`` for the score and ``reach`` for
+``num_pairs``. The pairs that pass on these users alone are never stored or shuffled. One user's are
+counted by sorting. For several users the products add up, so their pairs are counted as they stream by.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.functions.numbers import SCORE_STEP, saturating_product
+from cartloom.functions.numbers import SCORE_STEP, round_score, sum_if
 from cartloom.operators.dominance import count_above
 from cartloom.operators.joins import lookup
-from cartloom.operators.pairs import Groups, large_group
+from cartloom.operators.pairs import Groups, as_side, large_group
 from cartloom.operators.ranking import numbered
 from cartloom.operators.rows import each_of
 from cartloom.recommend.similarity import Thresholds, candidate_items, similar_among
@@ -30,22 +31,23 @@ class Census:
 
     def __init__(self, visits: DataFrame, ratings: DataFrame, thresholds: Sequence[Thresholds], best: int = 1):
         scores, counts = zip(*((limits.min_score, limits.min_pairs) for limits in thresholds))
-        loosest = Thresholds(min(scores), min(counts))
+        self._loosest = Thresholds(min(scores), min(counts))
         self._each_limit = each_of(LIMITS, zip(scores, counts))
         self._ample_reach = max(counts) + 1
 
-        rated = candidate_items(visits, ratings, loosest)
-        self._lone_items = self._find_lone_items(rated, loosest)
-        self.pairs = materialize(similar_among(rated, loosest, None if self._lone_items is None else best))
+        rated = candidate_items(visits, ratings, self._loosest)
+        dominant = rated.dominant()
+        self._reaches = [f"user{position}_reach" for position in range(len(dominant))]
+        self._lone_items = self._find_lone_items(rated, dominant)
+        self.pairs = materialize(similar_among(rated, self._loosest, None if self._lone_items is None else best))
 
     def listed(self) -> DataFrame:
-        """Each ``item_id`` with a partner, and as ``partners`` those of them that are not counted by sorting."""
+        """Each ``item_id`` with a partner, and as ``partners`` those that do not pass on the dominant users alone."""
         pairs, is_lone = self.pairs, F.lit(False)
         if self._lone_items is not None:
             for side in (1, 2):
-                reaches = self._lone_items.selectExpr(f"item_id AS item{side}", f"reach AS reach{side}")
-                pairs = lookup(pairs, reaches, f"item{side}")
-            is_lone = F.zeroifnull(F.col("reach1") * F.col("reach2")) > F.col("min_pairs")
+                pairs = lookup(pairs, as_side(self._lone_items.select("item", *self._reaches), side, []), f"item{side}")
+            is_lone = F.zeroifnull(self._lone_pairs()) > F.col("min_pairs")
         return (
             pairs.select("*", self._each_limit)
             .where("score > min_score AND num_pairs > min_pairs")
@@ -57,9 +59,11 @@ class Census:
         """The ``partners`` that ``listed`` does not count, over all items together."""
         if self._lone_items is None:
             return self.listed().drop("item_id").limit(0)
+        if len(self._reaches) > 1:
+            return self._count_by_kind()
         # Without regard to the order of ids, every pair is met twice, and an item may meet itself.
         probes = self._probes(self._lone_items)
-        met = self._count_above(self._lone_items, probes.drop("item_id", "meets_itself"))
+        met = self._count_above(self._lone_items, probes.drop("item", "meets_itself"))
         selves = probes.where("meets_itself").select(*LIMITS, F.lit(-1).alias("count"))
         return met.unionByName(selves).groupBy(*LIMITS).agg(F.expr("sum(count) div 2").alias("partners"))
 
@@ -67,31 +71,54 @@ class Census:
         """Each item's number of similar items with a larger id."""
         counts = self.listed()
         if self._lone_items is not None:
-            items = materialize(numbered(self._lone_items, ["item_id"], "place"))
-            met = self._count_above(items, self._probes(items).drop("meets_itself"), place=items.count())
-            counts = counts.unionByName(met.withColumnRenamed("count", "partners"))
+            counts = counts.union(self._lone_partners().select(*LIMITS, "item", "count"))
         return counts.groupBy(*LIMITS, "item_id").agg(F.sum("partners").alias("partner_count"))
 
-    def _find_lone_items(self, rated: Groups, loosest: Thresholds) -> DataFrame | None:
-        """The items of the one dominant user, if there is one and they alone could make very many pairs similar."""
-        dominant = rated.dominant()
-        if len(dominant) != 1 or loosest.min_score <= 0 or loosest.min_pairs < 0:
+    def _find_lone_items(self, rated: Groups, dominant: Sequence[int]) -> DataFrame | None:
+        """The dominant users' items, if these users alone could make very many pairs similar."""
+        if not dominant or self._loosest.min_score <= 0 or self._loosest.min_pairs < 0:
             return None
-        items = rated.members.where(F.col("user_id") == dominant[0]).select(
-            F.col("item").alias("item_id"),
-            F.signum("factor").alias("sign"),
-            F.abs("factor").alias("factor"),
-            F.least(saturating_product("audience", "times"), F.lit(self._ample_reach)).alias("reach"),
+        reach = F.least(F.col("audience").cast("double") * F.col("times"), F.lit(self._ample_reach)).cast("bigint")
+        items = materialize(
+            rated.members.where(F.col("user_id").isin(dominant))
+            .groupBy("item", F.signum("factor").alias("sign"), F.abs("factor").alias("factor"))
+            .agg(*(sum_if(F.col("user_id") == user, reach).alias(name) for name, user in zip(self._reaches, dominant)))
         )
-        strong = items.where(F.col("reach") * F.col("reach") > loosest.min_pairs)
+        strong = items.where(self._lone_pairs("", "") > self._loosest.min_pairs)
         return items if strong.count() > large_group(items) else None
 
+    def _lone_pairs(self, first: str = "1", second: str = "2") -> Column:
+        """What the dominant users give to ``num_pairs``, from the two items' columns with these suffixes."""
+        return sum(F.col(reach + first) * F.col(reach + second) for reach in self._reaches)
+
+    def _passing(self, pairs: DataFrame, first: str = "1", second: str = "2") -> DataFrame:
+        """Each pair once for every threshold that it passes on the dominant users alone."""
+        score = round_score(F.col(f"factor{first}") * F.col(f"factor{second}"))
+        scored = pairs.withColumns({"score": score, "num_pairs": self._lone_pairs(first, second)})
+        return scored.select("*", self._each_limit).where("score > min_score AND num_pairs > min_pairs")
+
+    def _count_by_kind(self) -> DataFrame:
+        """Items with equal figures are one kind, so only the kinds are paired."""
+        kinds = self._lone_items.groupBy("sign", "factor", *self._reaches)
+        kinds = Groups(kinds.agg(F.min("item").alias("item"), F.count("*").alias("items")), ["sign"], "item")
+        between = self._passing(kinds.pairs()).select(*LIMITS, F.expr("items1 * items2 AS partners"))
+        within = self._passing(kinds.members, "", "").select(*LIMITS, F.expr("items * (items - 1) div 2"))
+        return between.union(within).groupBy(*LIMITS).agg(F.sum("partners").alias("partners"))
+
+    def _lone_partners(self) -> DataFrame:
+        if len(self._reaches) > 1:
+            pairs = self._passing(Groups(self._lone_items, ["sign"], "item").pairs())
+            return pairs.groupBy(*LIMITS, F.col("item1").alias("item")).count()
+        items = materialize(numbered(self._lone_items, ["item"], "place"))
+        return self._count_above(items, self._probes(items).drop("meets_itself"), place=items.count())
+
     def _probes(self, items: DataFrame) -> DataFrame:
-        """For each item and threshold, the factor and the reach that a partner must exceed."""
-        factor, reach = (F.col("min_score") + SCORE_STEP / 2) / F.col("factor"), F.expr("min_pairs div reach")
-        meets_itself = (F.col("factor") > factor) & (F.col("reach") > reach)
-        needed = {"factor": factor, "reach": reach, "meets_itself": meets_itself}
+        """For each item of the one dominant user and each threshold, the factor and the reach that a partner must exceed."""
+        (own_reach,) = self._reaches
+        factor, reach = (F.col("min_score") + SCORE_STEP / 2) / F.col("factor"), F.expr(f"min_pairs div {own_reach}")
+        meets_itself = (F.col("factor") > factor) & (F.col(own_reach) > reach)
+        needed = {"factor": factor, own_reach: reach, "meets_itself": meets_itself}
         return items.select("*", self._each_limit).withColumns(needed)
 
     def _count_above(self, items: DataFrame, probes: DataFrame, **more_columns: int) -> DataFrame:
-        return count_above(items, probes, "factor", {"reach": self._ample_reach, **more_columns}, ["sign"])
+        return count_above(items, probes, "factor", {self._reaches[0]: self._ample_reach, **more_columns}, ["sign"])

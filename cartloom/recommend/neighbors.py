@@ -1,12 +1,14 @@
 """Item similarities that match ratings user by user, and what can be built on them."""
 
-from pyspark.sql import DataFrame
+import functools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.functions.numbers import round_score
+from cartloom.functions.numbers import SCORE_STEP, round_score
 from cartloom.operators.graph import connected_components
-from cartloom.operators.joins import with_totals
-from cartloom.operators.overlap import overlaps, shared_sums
+from cartloom.operators.joins import lookup, with_totals
+from cartloom.operators.overlap import contenders, overlaps, shared_sums
 from cartloom.operators.pairs import Groups, both_directions
 from cartloom.operators.ranking import top_k
 from cartloom.operators.rows import having
@@ -17,6 +19,9 @@ from cartloom.storage.scratch import materialize
 
 AGREEMENT_THRESHOLDS = Thresholds(min_score=0.96, min_pairs=10)
 
+# A lead of this much, times a weight of this much, shows in a rounded score.
+_CLEAR_LEAD = (2 * SCORE_STEP) ** 0.5
+
 
 def shared_user_neighbors(visits: DataFrame, min_shared: int = 2, k: int = LIST_LENGTH) -> DataFrame:
     """Each item's ``k`` nearest items by the cosine of their users' interest, among those sharing enough users."""
@@ -25,7 +30,9 @@ def shared_user_neighbors(visits: DataFrame, min_shared: int = 2, k: int = LIST_
     members = with_totals(vectors, "item", norm=F.sqrt(F.sum(interest * interest))).where("norm > 0")
     score = round_score(F.col("product") / (F.col("norm1") * F.col("norm2")))
     sums = {"shared": ("one", "one"), "product": ("interest", "interest")}
-    pairs = shared_sums(Groups(members, ["user_id"], "item"), sums, enough=F.col("shared") >= min_shared).select(
+    groups = Groups(members, ["user_id"], "item")
+    anchors = functools.partial(_possible_neighbors, groups, k)
+    pairs = shared_sums(groups, sums, enough=F.col("shared") >= min_shared, anchors=anchors).select(
         "item1", "item2", score.alias("score"), F.col("shared").alias("shared_users")
     )
     neighbors = both_directions(pairs, ("item1", "item2"), ("item_id", "similar_item_id"))
@@ -87,3 +94,24 @@ def item_families(ratings: DataFrame, min_shared: int = 3, min_overlap: float =
     )
     groups = connected_components(links).toDF("item_id", "group_id")
     return with_totals(groups, "group_id", group_size=F.count("*")).join(link_counts, "item_id")
+
+
+def _possible_neighbors(groups: Groups, k: int, items: DataFrame, users: list[str]) -> DataFrame:
+    """The items that every pair needs one of to be among an item's ``k`` nearest through the dominant users alone.
+
+    With each item scaled to length 1, one beats another if it has at least as much of each dominant user's
+    interest, and either clearly more or the smaller id. It is then ahead in any other item's ranking. That
+    needs positive weights: an item beats none if one of its ordinary users has a negative interest, and
+    an item to which a dominant user gives next to nothing, or less, is compared with all.
+    """
+
+    def units(side: str = "") -> Column:
+        return F.array(*(F.col(f"{user}interest{side}") / F.col(f"norm{side}") for user in users))
+
+    ordinary = groups.members.where(~F.col("user_id").isin(groups.dominant()))
+    doubtful = lookup(ordinary, ordinary.where("interest < 0").select("user_id").distinct(), "user_id", "left_semi")
+    judged = lookup(items, doubtful.select("item").distinct().withColumn("is_doubtful", F.lit(True)), "item")
+    leads = F.zip_with(units("1"), units("2"), lambda first, second: F.coalesce(second, F.lit(-2)) - first)
+    needed_lead = F.when(F.col("item2") < F.col("item1"), 0.0).otherwise(_CLEAR_LEAD)
+    unbeaten = contenders(judged, "item", F.isnull("is_doubtful2") & (F.array_min(leads) >= needed_lead), k + 1)
+    return unbeaten.select("item").union(items.where(F.array_min(units()) < _CLEAR_LEAD).select("item")).distinct()

@@ -4,6 +4,7 @@ An earlier item weighs as much as its similarity to the item in question: the co
 two items' earlier ratings. With each item's ratings scaled to ``unit`` length, that is a dot product.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -19,22 +20,25 @@ from cartloom.storage.scratch import materialize
 def predict_from_neighbors(ratings: DataFrame, test_from: date) -> DataFrame:
     """The ``actual`` and the ``predicted`` mean for each user and item rated from ``test_from`` on.
 
-    If one user dominates the pairs, theirs are never formed. That user's part of any similarity is
-    the product of their two unit ratings, which is added wherever a similarity is used.
+    The pairs of users who dominate are never formed. Such a user's part of any similarity is the
+    product of their two unit ratings, which travel with the items as ``held`` columns.
     """
     cells = _cells(ratings, test_from)
     raters = Groups(having(cells, "earlier").select("user_id", "item", "unit", "is_asked"), ["user_id"], "item")
     if dominant := raters.dominant():
-        is_dominant = F.col("user_id") == dominant[0]
+        is_dominant, held = F.col("user_id").isin(dominant), [f"held{position}" for position in range(len(dominant))]
         similarities = materialize(_similarities(Groups(raters.members.where(~is_dominant), ["user_id"], "item")))
-        own, others = cells.where(is_dominant), cells.where(~is_dominant)
-        others = materialize(lookup(others, own.select("item", F.col("unit").alias("held")), "item"))
-        terms = _pairwise_terms(others, similarities).union(_dominant_terms(own, similarities))
+        units = [F.max(F.when(F.col("user_id") == user, F.col("unit"))) for user in dominant]
+        held_units = cells.where(is_dominant).groupBy("item").agg(*units).toDF("item", *held)
+        widened = materialize(lookup(cells, held_units, "item").fillna(0.0, held))
+        terms = _pairwise_terms(widened.where(~is_dominant), similarities, held)
+        terms = terms.union(_dominant_terms(widened.where(is_dominant), similarities, held))
     else:
-        terms = _pairwise_terms(cells.withColumn("held", F.lit(0.0)), _similarities(raters))
+        terms = _pairwise_terms(cells, _similarities(raters), [])
 
     predictions = terms.groupBy("user_id", "item").agg(
-        (F.sum("weighted") / F.sum("weight")).alias("predicted"), F.sum("neighbors").alias("neighbor_count")
+        F.when(F.sum("neighbors") > 0, F.sum("weighted") / F.sum("weight")).alias("predicted"),
+        F.sum("neighbors").alias("neighbor_count"),
     )
     return (
         having(cells, "actual")
@@ -61,31 +65,49 @@ def _similarities(raters: Groups) -> DataFrame:
     return needed.groupBy("item1", "item2").agg(F.sum(F.col("unit1") * F.col("unit2")).alias("similarity"))
 
 
-def _pairwise_terms(cells: DataFrame, similarities: DataFrame) -> DataFrame:
+def _asked_and_known(cells: DataFrame, held: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Each user's items that were rated later, and as ``other`` those rated earlier."""
+    others = [f"{name} AS other_{name}" for name in held]
+    known = having(cells, "earlier").selectExpr("user_id", "item AS other", "earlier", *others)
+    return having(cells, "actual").select("user_id", "item", *held), known
+
+
+def _held_product(held: Sequence[str], prefix: str = "other_") -> Column:
+    return sum((F.col(name) * F.col(prefix + name) for name in held), F.lit(0.0))
+
+
+def _pairwise_terms(cells: DataFrame, similarities: DataFrame, held: Sequence[str]) -> DataFrame:
     """One term for each item that a user rated later and each similar one that they rated earlier."""
-    asked = having(cells, "actual").select("user_id", "item", "held")
-    known = having(cells, "earlier").selectExpr("user_id", "item AS other", "held AS other_held", "earlier")
     ends = {"item1": F.least("item", "other"), "item2": F.greatest("item", "other")}
-    compared = pairs_between(asked, known, ["user_id"], F.col("item") != F.col("other")).withColumns(ends)
-    weight = F.zeroifnull("similarity") + F.zeroifnull(F.col("held") * F.col("other_held"))
-    similar = lookup(compared, similarities, list(ends)).where(weight > 0)
+    compared = pairs_between(*_asked_and_known(cells, held), ["user_id"], F.col("item") != F.col("other"))
+    weight = F.zeroifnull("similarity") + _held_product(held)
+    similar = lookup(compared.withColumns(ends), similarities, list(ends)).where(weight > 0)
     return _terms(similar, weight, weight * F.col("earlier"), F.lit(1))
 
 
-def _dominant_terms(cells: DataFrame, similarities: DataFrame) -> DataFrame:
-    """The dominant user's terms: those that other users' ratings bring, and their own in closed form."""
-    asked, known, unit = having(cells, "actual"), having(cells, "earlier"), F.col("unit")
+def _dominant_terms(cells: DataFrame, similarities: DataFrame, held: Sequence[str]) -> DataFrame:
+    """The dominant users' terms: those that other users' ratings bring, and their own in closed form.
+
+    For the latter, a user's earlier items are summed by which of the dominant users rated them.
+    """
+    asked, known = _asked_and_known(cells, held)
     similar = both_directions(similarities, ("item1", "item2"), ("item", "other"))
-    similar = lookup(similar, asked.drop("earlier"), "item", "inner")
-    similar = lookup(similar, known.select(F.col("item").alias("other"), "earlier"), "other", "inner")
-    weight = F.col("similarity")
-    through_others = _terms(similar, weight, weight * F.col("earlier"), unit.isNull().cast("int"))
-
-    # An item that the user also rated earlier has all their other items as neighbours.
-    rated = unit * F.col("earlier")
-    all_units, all_rated, item_count = known.agg(F.sum(unit), F.sum(rated), F.count("*")).first()
-    own = _terms(having(asked, "earlier"), unit * (all_units - unit), unit * (all_rated - rated), F.lit(item_count - 1))
-    return through_others.union(own)
+    similar = lookup(lookup(similar, asked, "item", "inner"), known, ["user_id", "other"], "inner")
+    weight, held_weight, earlier = F.col("similarity"), _held_product(held), F.col("earlier")
+    through_others = _terms(similar, weight, weight * earlier, (held_weight == 0).cast("int"))
+
+    kinds = known.groupBy("user_id", F.array(*(F.col(f"other_{name}") > 0 for name in held)).alias("raters")).agg(
+        F.count("*").alias("items"),
+        *(F.sum(f"other_{name}").alias(f"other_{name}") for name in held),
+        *(F.sum(F.col(f"other_{name}") * earlier).alias(f"rated_{name}") for name in held),
+    )
+    with_kinds = lookup(asked, kinds, "user_id", "inner").where(held_weight > 0)
+    own = _terms(with_kinds, held_weight, _held_product(held, "rated_"), F.col("items"))
+
+    # An item that the user also rated earlier is among those sums, but is not its own neighbour.
+    itself = _held_product(held, "")
+    without_itself = _terms(having(cells, "actual", "earlier"), -itself, -itself * earlier, F.lit(-1))
+    return through_others.union(own).union(without_itself)
 
 
 def _terms(rows: DataFrame, weight: Column, weighted: Column, neighbors: Column) -> DataFrame:

@@ -4,9 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartloom.functions.numbers import as_bigint
 from cartloom.recommend import baskets, evaluation, experiments, lists, neighbors, popularity, prediction, similarity
 from cartloom.recommend.similarity import item_visits
+from cartloom.reports import traffic
 from cartloom.settings import LOG_TEST_FROM, RATING_TEST_FROM, SEED
+from cartloom.sources import access_log
 from cartloom.sources.shop import Shop
 from cartloom.storage.scratch import materialize
 
@@ -24,13 +27,13 @@ def corated_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of every co-rated pair of visited items, before any threshold."""
     shop = Shop(spark, data_dir)
-    return similarity.scored_pairs(item_visits(shop.events), shop.ratings)
+    return _published(similarity.scored_pairs(item_visits(shop.events), shop.ratings))
 
 
 def similar_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All item pairs that pass both similarity thresholds, before any ranking."""
     shop = Shop(spark, data_dir)
-    return similarity.similar_pairs(item_visits(shop.events), shop.ratings)
+    return _published(similarity.similar_pairs(item_visits(shop.events), shop.ratings))
 
 
 def top_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +45,7 @@ def top_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def symmetric_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's four best partners in either direction, so that large ids get some too."""
     shop = Shop(spark, data_dir)
-    return lists.best_partners(item_visits(shop.events), shop.ratings, symmetric=True)
+    return _published(lists.best_partners(item_visits(shop.events), shop.ratings, symmetric=True))
 
 
 def similar_items_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +86,14 @@ def recommendation_hit_rate(spark: SparkSession, data_dir: str, test_from: date
     return evaluation.hit_rate(shop.events, shop.ratings, test_from)
 
 
+def recommendations_without_crawlers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partner lists that change once crawlers' events are left out of the shop's and its mirror's logs."""
+    shop = Shop(spark, data_dir)
+    parsed = shop.events.union(access_log.parse_events(shop.table("mirror_log")))
+    events = materialize(parsed.select(*similarity.VISIT_COLUMNS, "event_time"))
+    return lists.changes_without(traffic.bursts(events), item_visits(events), shop.ratings)
+
+
 def shared_user_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's four nearest items by the cosine of weighted ratings matched on the user."""
     return neighbors.shared_user_neighbors(item_visits(Shop(spark, data_dir).actions))
@@ -143,3 +154,7 @@ def weighted_item_pick(spark: SparkSession, data_dir: str, seed: int = SEED) ->
     """A random recommendation for every user, with chances in proportion to purchases."""
     shop = Shop(spark, data_dir)
     return experiments.random_recommendations(shop.users, shop.items, shop.actions, seed)
+
+
+def _published(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("num_pairs", as_bigint("num_pairs"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.actions import interest_tenths
-from cartloom.functions.numbers import SCORE_STEP, round_score, saturating_product
+from cartloom.functions.numbers import SCORE_STEP, round_score
 from cartloom.operators.joins import lookup
 from cartloom.operators.overlap import contenders, shared_sums
 from cartloom.operators.pairs import Groups
@@ -111,7 +111,7 @@ def similar_among(rated: Groups, thresholds: Thresholds, best: int | None = None
         rated,
         _RATING_PAIRS,
         where=_score() > min_score,
-        enough=_num_pairs() > thresholds.min_pairs,
+        enough=F.expr("double(rating_pairs) * audience1 * audience2") > thresholds.min_pairs,
         anchors=functools.partial(_possible_partners, best, min_score) if best and min_score >= 0 else None,
     )
     return _scored(pairs)
@@ -131,7 +131,8 @@ def _score() -> Column:
 
 
 def _num_pairs() -> Column:
-    return saturating_product("rating_pairs", saturating_product("audience1", "audience2"))
+    """A decimal of 38 digits, since two popular items of a large shop outgrow a bigint."""
+    return F.col("rating_pairs").cast("decimal(38,0)") * F.col("audience1") * F.col("audience2")
 
 
 def _scored(pairs: DataFrame) -> DataFrame:
@@ -141,12 +142,12 @@ def _scored(pairs: DataFrame) -> DataFrame:
 def _possible_partners(best: int, min_score: float, items: DataFrame, users: list[str]) -> DataFrame:
     """The items that can be among any item's best partners through the dominant users' ratings alone.
 
-    Whatever item they are compared with, one beats another if its score and its ``num_pairs`` are
-    both at least as high and one is certainly higher. An item that is beaten more than ``best``
-    times is in nobody's list, not even in that of an item that beat it.
+    Whatever item they are compared with, one beats another of a smaller id if its score and its
+    ``num_pairs`` are both at least as high and one is certainly higher. An item that is beaten more
+    than ``best`` times is in nobody's list, not even in that of an item that beat it.
     """
     leads = [F.expr(f"zeroifnull({user}times2) * audience2 - {user}times1 * audience1") for user in users]
     pairs_lead, factor_lead = F.array_min(F.array(*leads)), F.abs("factor2") - F.abs("factor1")
     no_worse = (F.signum("factor1") == F.signum("factor2")) & (factor_lead >= 0) & (pairs_lead >= 0)
     better = (pairs_lead > 0) | (factor_lead * min_score > 2 * SCORE_STEP)
-    return contenders(items, "item", no_worse & better, best + 1)
+    return contenders(items, "item", F.expr("item1 < item2") & no_worse & better, best + 1)

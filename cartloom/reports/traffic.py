@@ -12,6 +12,9 @@ from cartloom.operators.sequences import with_sum_ahead
 from cartloom.sources.access_log import has_status
 from cartloom.storage.scratch import materialize
 
+# So many requests within a minute are more than a person sends.
+CRAWLER_PEAK = 15
+
 
 def action_mix(actions: DataFrame) -> DataFrame:
     """Rows, users and shares by action and access path. ``group_level`` tells a subtotal from a null value."""
@@ -79,12 +82,11 @@ def sources(events: DataFrame) -> DataFrame:
     )
 
 
-def crawlers(events: DataFrame, min_peak: int = 15, span: int = MINUTE) -> DataFrame:
+def bursts(events: DataFrame, min_peak: int = CRAWLER_PEAK, span: int = MINUTE) -> DataFrame:
     """The users with ``min_peak`` events or more in some span of ``span`` seconds, and their busiest span."""
-    requests = materialize(timed(events).select("user_id", F.unix_seconds("event_time").alias("second"), "client_host"))
-    moments = requests.groupBy("user_id", "second").agg(F.count("*").alias("events"))
-    peaks = (
-        with_sum_ahead(moments, ["user_id"], "events", span, "peak_count")
+    moments = timed(events).groupBy("user_id", F.unix_seconds("event_time").alias("second"))
+    return (
+        with_sum_ahead(moments.agg(F.count("*").alias("events")), ["user_id"], "events", span, "peak_count")
         .where(F.col("peak_count") >= min_peak)
         .groupBy("user_id")
         .agg(
@@ -92,6 +94,12 @@ def crawlers(events: DataFrame, min_peak: int = 15, span: int = MINUTE) -> DataF
             F.timestamp_seconds(F.max_by("second", F.struct("peak_count", -F.col("second")))).alias("peak_start"),
         )
     )
+
+
+def crawlers(events: DataFrame, min_peak: int = CRAWLER_PEAK, span: int = MINUTE) -> DataFrame:
+    """The ``bursts``, each with all its user's timed events and hosts."""
+    requests = materialize(timed(events).select("user_id", "event_time", "client_host"))
+    peaks = bursts(requests, min_peak, span)
     return (
         lookup(requests, peaks, "user_id", "inner")
         .groupBy(*peaks.columns)

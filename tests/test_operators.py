@@ -49,7 +49,8 @@ def test_sums_stay_exact_when_dominant_groups_are_held_out(spark, small_blocks):
 def test_contenders_keep_all_unbeaten_rows_and_few_others(spark, small_blocks):
     draw = random.Random(5)
     rows = [(key, draw.random()) for key in range(200)]
-    kept = contenders(frame(spark, "key bigint, value double", rows), "key", F.expr("value2 > value1"), k=2)
+    is_beaten = F.expr("key2 > key1 AND value2 > value1")
+    kept = contenders(frame(spark, "key bigint, value double", rows), "key", is_beaten, k=2)
     unbeaten = {(key, value) for key, value in rows if sum(other > value for _, other in rows[key + 1 :]) < 2}
     assert unbeaten <= set(rows_of(kept))
     assert kept.count() < 40

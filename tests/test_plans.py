@@ -37,3 +37,7 @@ def test_nothing_that_grows_is_forced_into_a_broadcast(plan_of, many_tasks, name
 
 def test_numbering_a_whole_table_does_not_gather_it(plan_of, many_tasks):
     assert "SinglePartition" not in plan_of("catalog_renumber_export")
+
+
+def test_pairs_are_shuffled_by_their_two_ids_alone(plan_of):
+    assert re.search(r"hashpartitioning\(item1#\d+L, item2#\d+L, \d+\)", plan_of("item_similarity"))
