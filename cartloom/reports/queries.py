@@ -9,7 +9,7 @@ from cartloom.plans import feeds
 from cartloom.plans.prices import price_periods
 from cartloom.reports import journeys, quality, sales, shoppers, stars, traffic
 from cartloom.settings import AGE_ON
-from cartloom.sources.access_log import RESPONSE_FIELDS, SEARCH_ACTION
+from cartloom.sources.access_log import RESPONSE_FIELDS, SEARCH_ACTION, parse_events
 from cartloom.sources.shop import Shop
 
 
@@ -82,6 +82,12 @@ def demographic_preferences(spark: SparkSession, data_dir: str, age_on: date = A
     return shoppers.demographic_preferences(shop.actions, shop.users, shop.items, age_on)
 
 
+def user_category_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's weighted interest in each category, searches for the category included."""
+    shop = Shop(spark, data_dir)
+    return shoppers.category_interest(parse_events(shop.table("access_log"), normalise_search=True), shop.items)
+
+
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many user-item pairs go from view to cart to purchase, by category."""
     shop = Shop(spark, data_dir)

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartloom.functions.actions import BUY, is_action
+from cartloom.functions.actions import BUY, SEARCH, interest_tenths, is_action
 from cartloom.functions.numbers import sum_if
 from cartloom.functions.times import time_slot, utc_date, week_start
 from cartloom.operators.joins import lookup
@@ -95,6 +95,26 @@ def demographic_preferences(log: DataFrame, users: DataFrame, items: DataFrame,
     )
 
 
+def category_interest(events: DataFrame, items: DataFrame) -> DataFrame:
+    """Each user's action-weighted interest in each catalog category, with their events and searches there.
+
+    An event counts for its item's category or, without an item, for the category that its search term equals.
+    """
+    listed = having(items, "item_id", "category")
+    by_term = listed.select(F.col("category").alias("search_term"), "category").distinct()
+    categories = listed.select("item_id", "category").unionByName(by_term, allowMissingColumns=True)
+    asked = events.withColumn("search_term", F.when(F.isnull("item_id"), F.col("search_term")))
+    return (
+        lookup(asked, categories, ["item_id", "search_term"], "inner")
+        .groupBy("user_id", "category")
+        .agg(
+            (F.sum(interest_tenths()) / 10).alias("interest"),
+            F.count("*").alias("event_count"),
+            F.count_if(is_action(SEARCH)).alias("search_count"),
+        )
+    )
+
+
 def with_attributes(log: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """Every log row with its item's and its user's attributes, and whether each of the two is listed."""
     rows = log.select("user_id", "item_id", "action_type", "event_time")
