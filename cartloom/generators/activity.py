@@ -19,7 +19,6 @@ HOUR_BAND_MIX = (1, 6, 10, 19, 11, 11, 17, 17, 8)
 ACTION_MIX = {VIEW: 0.55, SEARCH: 0.125, BUY: 0.125, CART: 0.15}
 METHOD_MIX = {"GET": 0.8, "POST": 0.1, "DELETE": 0.05, "PUT": 0.05}
 STATUS_MIX = {200: 0.9, 404: 0.04, 500: 0.02, 301: 0.04}
-BROWSER_MIX = {"Skylark": 0.5, "Ember": 0.3, "Compass": 0.1, "Pioneer": 0.05, "Aria": 0.05}
 
 # Evenly drawn ranges, both ends included, and the mean and deviation of a response's size.
 ACTION_LOG_PREFERENCES = (1, 4)
@@ -76,9 +75,7 @@ class Activity:
             "referrer": F.concat(F.lit("https://"), draws.choice("referrer", REFERRERS), F.lit("/Item?id="), "item_id"),
             "server_name": draws.choice("server", SERVERS),
             "url_path": draws.choice("page", PAGES),
-            "user_agent": F.concat_ws(
-                "/", draws.weighted_choice("browser", BROWSER_MIX), draws.between("release", 1, 40)
-            ),
+            "user_agent": F.concat_ws("/", F.lit("Browser"), draws.between("release", 1, 40)),
         }
         # In one stage with the joins, the rendering would make a method too long for the JVM to compile.
         return render_lines(materialize(rows).withColumns(fields))

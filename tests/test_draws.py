@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartloom.functions.times import HOUR_BANDS
-from cartloom.generators import activity, queries
+from cartloom.generators import activity, listings
 from cartloom.recommend.experiments import control_group, random_recommendations
+from cartloom.settings import GENERATED_DAYS, SEED
 from cartloom.sources import access_log, action_log
 from cartloom.sources.shop import Shop
 from tests.support import assert_same_rows, frame, rows_of
@@ -54,25 +55,31 @@ def test_nothing_is_drawn_when_nothing_was_bought(spark):
 
 def test_made_up_listings_keep_the_ids_and_the_schema(spark, odd_shop):
     shop = Shop(spark, odd_shop)
-    users, items = queries.generated_users(spark, odd_shop), queries.generated_items(spark, odd_shop)
+    users, items = listings.users(shop.users.select("user_id"), 1), listings.items(shop.items.select("item_id"), 1)
     for made_up, real in ((users, shop.users), (items, shop.items)):
         assert made_up.dtypes == real.dtypes
         assert_same_rows(made_up.dropna().select(real.columns[0]), real.select(real.columns[0]))
     assert items.where("price <= 0 OR price % 10 != 0").isEmpty()
 
 
-def test_made_up_ratings(spark, sample_shop):
-    shop, rows = Shop(spark, sample_shop), queries.generated_ratings(spark, sample_shop)
+@pytest.fixture
+def made_up(spark, sample_shop):
+    shop = Shop(spark, sample_shop)
+    return activity.Activity(shop.users, shop.items, *GENERATED_DAYS, SEED)
+
+
+def test_made_up_ratings(spark, sample_shop, made_up):
+    shop, rows = Shop(spark, sample_shop), made_up.ratings(25_000)
     assert rows.dtypes == shop.ratings.dtypes
     users, items, stars, _ = zip(*rows_of(rows))
-    assert len(users) == 25 * shop.users.count()
+    assert len(users) == 25_000
     assert_follows(stars, activity.STAR_MIX)
     assert_follows(users, {user: 1 for user, *_ in rows_of(shop.users)})
     assert_follows(items, {item: 1 for item, *_ in rows_of(shop.items)})
 
 
-def test_made_up_actions(spark, sample_shop):
-    actions = action_log.parse_actions(queries.generated_action_log(spark, sample_shop))
+def test_made_up_actions(made_up):
+    actions = action_log.parse_actions(made_up.action_log(15_000))
     kinds, preferences, times = zip(*rows_of(actions.select("action_type", "preference", "event_time")))
     assert_follows(kinds, activity.ACTION_MIX)
     assert_follows(preferences, dict.fromkeys((1, 2, 3, 4), 1))
@@ -81,8 +88,8 @@ def test_made_up_actions(spark, sample_shop):
     assert_follows([time.hour for time in times], by_hour)
 
 
-def test_made_up_lines_are_all_events(spark, sample_shop):
-    lines = queries.generated_access_log(spark, sample_shop)
+def test_made_up_lines_are_all_events(made_up):
+    lines = made_up.access_log(15_000)
     events = access_log.parse_events(lines).toArrow().to_pandas()
     assert len(events) == lines.count() and events.event_time.notna().all()
     assert (events.search_term.isna() == events.item_id.notna()).all()
