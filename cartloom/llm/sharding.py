@@ -67,8 +67,8 @@ def assign_shards(documents: DataFrame, max_bytes: int, into: str = "shard") ->
 
     paged = placed.where(~bucket["overflows"]).withColumn(names["copy"], F.lit(1))
     if any_overflows:
-        copies = numbered(placed.where(bucket["overflows"]), [F.monotonically_increasing_id()], names["copy"], [names["hash"]])
-        paged = paged.unionByName(copies)
+        copies = materialize(placed.where(bucket["overflows"]).withColumn(names["copy"], F.monotonically_increasing_id()))
+        paged = paged.unionByName(numbered(copies, [copy], names["copy"], [names["hash"]]))
     per_page = F.greatest(F.floor(F.try_divide(F.lit(max_bytes), size)), F.lit(1))
     shard = F.struct(
         bucket["shard_id"].alias("shard_id"),
