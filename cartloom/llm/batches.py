@@ -57,7 +57,7 @@ class Texts(NamedTuple):
 class Words(NamedTuple):
     """The words of some texts, each followed by exactly one space.
 
-    Word ``w`` begins at ``data[starts[w]]``, and text ``i`` has the words from ``bounds[i]`` to before ``bounds[i + 1]``.
+    Word ``w`` begins at ``data[starts[w]]``, and text ``i`` has the words ``bounds[i]:bounds[i + 1]``.
     """
 
     data: np.ndarray

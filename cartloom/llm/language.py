@@ -196,5 +196,5 @@ def _summed(lang: str, parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordB
     grams, counts = map(np.concatenate, zip(*parts))
     order = np.argsort(grams, kind="stable")
     firsts = run_bounds(grams[order])[:-1]
-    columns = [pa.repeat(lang, len(firsts)), grams[order[firsts]].astype(np.int64), np.add.reduceat(counts[order], firsts)]
-    return pa.record_batch(columns, ["lang", "gram", "n"])
+    grams, counts = grams[order[firsts]].astype(np.int64), np.add.reduceat(counts[order], firsts)
+    return pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})

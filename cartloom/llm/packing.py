@@ -40,7 +40,8 @@ class Piece(NamedTuple):
 
     def cut(self, length: int) -> tuple["Piece", "Piece"]:
         """The first ``length`` ids, and the rest, which may be empty."""
-        return self._replace(ids=self.ids[:length].copy()), self._replace(start=self.start + length, ids=self.ids[length:])
+        head, rest = self.ids[:length].copy(), self.ids[length:]
+        return self._replace(ids=head), self._replace(start=self.start + length, ids=rest)
 
 
 class Window:
@@ -183,5 +184,8 @@ def _as_batch(windows: Iterable[Window], is_leftover: bool) -> pa.RecordBatch:
 def _as_windows(table: pa.Table, length: int) -> Iterator[Window]:
     rows = sorted(table.to_pylist(), key=itemgetter("sequence_id", "offset"))
     for sequence_id, own in itertools.groupby(rows, itemgetter("sequence_id")):
-        pieces = [Piece(row["doc_id"], row["doc_tokens"], row["start"], np.frombuffer(row["ids"], "<u4")) for row in own]
-        yield Window(sequence_id, length, pieces)
+        yield Window(sequence_id, length, map(_as_piece, own))
+
+
+def _as_piece(row: dict) -> Piece:
+    return Piece(row["doc_id"], row["doc_tokens"], row["start"], np.frombuffer(row["ids"], "<u4"))

@@ -96,18 +96,21 @@ class PivotIndex:
         vectors = materialize(_usable(vectors))
         count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
         sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).toArrow()
-        pivots = _fit_pivots(_matrix(sample["vector"], width or 1), min(max_pivots, math.ceil(count / vectors_per_pivot)))
+        pivot_count = min(max_pivots, math.ceil(count / vectors_per_pivot))
+        pivots = _fit_pivots(_matrix(sample["vector"], width or 1), pivot_count)
 
         @F.arrow_udf("pivot bigint, radius double")
         def nearest_pivot(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for column in columns:
                 for rows in chunks(column, QUERIES_PER_BLOCK * pivots.shape[1]):
                     distances = _distances(_matrix(column[rows], pivots.shape[1]), pivots)
-                    yield pa.StructArray.from_arrays([distances.argmin(axis=1), distances.min(axis=1)], ["pivot", "radius"])
+                    key = [distances.argmin(axis=1), distances.min(axis=1)]
+                    yield pa.StructArray.from_arrays(key, ["pivot", "radius"])
 
         keyed = materialize(vectors.withColumn("key", nearest_pivot("vector")).select("vec_id", "vector", "key.*"))
         ordered = numbered(keyed, ["radius", "vec_id"], "position", ["pivot"])
-        entries = materialize(ordered.withColumn("shell", F.floor((F.col("position") - 1) / shell_size)).drop("position"))
+        shell = F.floor((F.col("position") - 1) / shell_size)
+        entries = materialize(ordered.withColumn("shell", shell).drop("position"))
         figures = np.zeros((4, len(pivots)))
         extents = [F.min("radius"), F.max("radius"), F.sqrt(F.max(_squared_norm(F.col("vector")))), F.max("shell") + 1]
         for pivot, *own in entries.groupBy("pivot").agg(*extents).collect():
@@ -137,7 +140,7 @@ class PivotIndex:
             found, visited = best.drop("rank_no").union(further), wave.stop
 
     def _visit(self, queries: DataFrame, wave: range, lanes: int, k: int, exclude_own: bool) -> DataFrame:
-        """Each query's best of every shell of the pivots whose rank by distance is in ``wave``, down to its ``floor``."""
+        """Each query's best, down to its ``floor``, of the pivots whose rank by distance is in ``wave``."""
         cells, shell_counts, annulus_size = self.cells, self.shell_counts, self.annulus_size
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +167,8 @@ class PivotIndex:
 
 def _usable(vectors: DataFrame) -> DataFrame:
     """A null component makes the norm null, so the one comparison rejects it too."""
-    checked = let(F.col("vector").cast("array<bigint>"), lambda own: F.when(_squared_norm(own) < _MAX_SQUARED_NORM, own))
+    vector = F.col("vector").cast("array<bigint>")
+    checked = let(vector, lambda own: F.when(_squared_norm(own) < _MAX_SQUARED_NORM, own))
     rows = vectors.select(F.col("vec_id").cast("bigint"), checked.alias("vector"))
     return rows.groupBy("vec_id").agg(F.min("vector").alias("vector")).dropna()
 

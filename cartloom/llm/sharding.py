@@ -45,7 +45,7 @@ def directory(documents: DataFrame, max_bytes: int) -> DataFrame:
 
 
 def assign_shards(documents: DataFrame, max_bytes: int, into: str = "shard") -> DataFrame:
-    """Add or replace the struct column ``into``: ``shard_id``, its ``prefix`` of bits, ``page`` and the row's ``n_bytes``.
+    """Add or replace the struct column ``into``: ``shard_id``, its ``prefix``, ``page`` and the row's ``n_bytes``.
 
     A row's size is its text's in UTF-8, 0 if null. The hash covers id and text, so null and repeated ids
     spread like others. Exact copies of a row that overfill their bucket run on into further pages; all
@@ -67,8 +67,8 @@ def assign_shards(documents: DataFrame, max_bytes: int, into: str = "shard") ->
 
     paged = placed.where(~bucket["overflows"]).withColumn(names["copy"], F.lit(1))
     if any_overflows:
-        copies = materialize(placed.where(bucket["overflows"]).withColumn(names["copy"], F.monotonically_increasing_id()))
-        paged = paged.unionByName(numbered(copies, [copy], names["copy"], [names["hash"]]))
+        copies = placed.where(bucket["overflows"]).withColumn(names["copy"], F.monotonically_increasing_id())
+        paged = paged.unionByName(numbered(materialize(copies), [copy], names["copy"], [names["hash"]]))
     per_page = F.greatest(F.floor(F.try_divide(F.lit(max_bytes), size)), F.lit(1))
     shard = F.struct(
         bucket["shard_id"].alias("shard_id"),

@@ -85,7 +85,8 @@ def links(fingerprints: DataFrame, max_distance: int, tile_size: int = 2048) ->
     value = F.col("fingerprint")
     buckets = F.transform(F.lit(masks).cast("array<bigint>"), lambda mask: F.xxhash64(mask, value.bitwiseAND(mask)))
     placed = fingerprints.select(value, F.explode(buckets).alias("bucket"))
-    crowded = materialize(placed.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("slices")).where("slices > 1"))
+    sized = placed.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("slices"))
+    crowded = materialize(sized.where("slices > 1"))
 
     slices = F.coalesce("slices", F.lit(1))
     own, other = F.pmod(F.xxhash64(value), slices), F.col("other")
@@ -110,8 +111,8 @@ def _labelled(documents: DataFrame, shingle_words: int, max_distance: int) -> Da
     components = connected_components(materialize(links(distinct.select("fingerprint"), max_distance)))
     linked = materialize(distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left"))
     firsts = linked.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("first_linked"))
-    labels = lookup(linked, firsts, "component").select("fingerprint", F.coalesce("first_linked", "first").alias("first"))
-    return lookup(rows, labels, "fingerprint")
+    labels = lookup(linked, firsts, "component").withColumn("first", F.coalesce("first_linked", "first"))
+    return lookup(rows, labels.select("fingerprint", "first"), "fingerprint")
 
 
 def _fingerprints(words: Words, shingle_words: int, seed: int) -> np.ndarray:

@@ -68,7 +68,7 @@ def remove_repeats(
 
 
 def repeated_spans(documents: DataFrame, window: int = 13, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The words that ``remove_repeats`` removes: a document's key, and ``start`` to before ``end``. Spans may overlap."""
+    """The words to remove: a document's key, and positions from ``start`` to before ``end``. Spans may overlap."""
     if window < 1:
         raise ValueError("window must be positive.")
     key = [value.alias(name) for name, value in document_key().items()]
@@ -80,8 +80,8 @@ def repeated_spans(documents: DataFrame, window: int = 13, block_bytes: int = BL
 
 def _route(texts: DataFrame, window: int, block_bytes: int) -> DataFrame:
     """The stretches of each document that may recur: their ``shard``, ``start`` and space-joined ``words``."""
-    sizes = texts.groupBy(*document_key()).agg(F.max(F.octet_length("text")).alias("size"), F.count("*").alias("copies"))
-    total, most_copies = sizes.agg(F.sum("size"), F.max("copies")).first()
+    sizes = texts.groupBy(*document_key(), F.octet_length("text").alias("size")).count()
+    total, most_copies = sizes.agg(F.sum("size"), F.max("count")).first()
     if (most_copies or 0) > 1:
         texts = texts.distinct()
     block_count = math.ceil((total or 1) / block_bytes)
@@ -233,7 +233,8 @@ def _matches(stretches: pa.Table, passages: pa.Table, window: int) -> pa.Table:
         for number, start in enumerate(pattern_starts[offset : offset + PHRASES_PER_AUTOMATON].tolist(), offset):
             automaton.add_word(pattern_symbols[start : start + window], number)
         automaton.make_automaton()
-        last_words, numbers = np.fromiter(itertools.chain.from_iterable(automaton.iter(stream)), np.int64).reshape(-1, 2).T
+        found = np.fromiter(itertools.chain.from_iterable(automaton.iter(stream)), np.int64)
+        last_words, numbers = found.reshape(-1, 2).T
         owner_at[last_words - window + 1] = owners[numbers]
 
     stretch, first = _phrases(texts, window)

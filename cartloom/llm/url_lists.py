@@ -79,7 +79,8 @@ def _location(url: str) -> Column:
 
     def descend(path: Column, segment: Column) -> Column:
         parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
-        return F.when(segment == "..", parent).when(segment.isin("", "."), path).otherwise(F.array_append(path, segment))
+        deeper = F.array_append(path, segment)
+        return F.when(segment == "..", parent).when(segment.isin("", "."), path).otherwise(deeper)
 
     labels = F.array_remove(F.split(F.lower(F.regexp_extract(url, _URL, 1)), r"\."), "")
     path = F.trim(F.regexp_extract(url, _URL, 2))

@@ -6,7 +6,7 @@ and a task that is repeated leaves no second copy. A task holds one archive in m
 
 import itertools
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 from urllib.parse import quote
 
@@ -32,6 +32,7 @@ DICTIONARY_BYTES = 64 << 10
 TRAINING_BYTES = 2 << 20
 _SAMPLE_BYTES, _MIN_SAMPLES = 16 << 10, 32
 
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URL_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 _RECORD = pa.struct(
     [
@@ -63,7 +64,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 records = warc_format.read_archive(content.as_py())
-                while some := _take(records, CHUNK_BYTES, lambda record: record.frame_bytes + len(record.payload or b"")):
+                while some := _take(records, CHUNK_BYTES, _record_bytes):
                     yield pa.RecordBatch.from_struct_array(pa.array([(path, *record) for record in some], _RECORD))
 
     archives = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
@@ -77,8 +78,8 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     responses = records.where("record_type = 'response'").groupBy("record_id")
     originals = responses.agg(F.min(F.struct(*columns)).alias("original"))
     # Other rows look up a key that is theirs alone and matches nothing; a null key would gather them in one task.
-    target = F.when(F.col("record_type") == "revisit", F.col("refers_to"))
-    return join_by(records.drop("original"), originals, {"record_id": F.coalesce(target, F.concat(F.lit("-"), "record_id"))})
+    target = F.expr("coalesce(CASE WHEN record_type = 'revisit' THEN refers_to END, '-' || record_id)")
+    return join_by(records.drop("original"), originals, {"record_id": target})
 
 
 def write_pages(
@@ -117,6 +118,10 @@ def write_pages(
     _name_archives(pages.sparkSession, folder)
 
 
+def _record_bytes(record: warc_format.Record) -> int:
+    return record.frame_bytes + len(record.payload or b"")
+
+
 def _page_record(page_id: int | None, url: str | None, payload: bytes, original: dict | None, date: str) -> bytes:
     digest = warc_format.digest(payload)
     headers = {
@@ -134,7 +139,7 @@ def _page_record(page_id: int | None, url: str | None, payload: bytes, original:
         headers["WARC-Refers-To"] = _record_id(original["page_id"], original["url"], digest, date)
         headers["WARC-Refers-To-Target-URI"] = _target(original["url"])
         headers["WARC-Refers-To-Date"] = date
-    http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    http_head = _HTTP_HEAD % len(payload)
     return warc_format.render_record(headers, http_head if original else http_head + payload)
 
 
@@ -160,7 +165,7 @@ def _archives(records: Iterator[bytes], archive_bytes: int) -> Iterator[bytes]:
         yield b"".join([opening, *some])
 
 
-def _take(items: Iterable, total: int, size) -> list:
+def _take(items: Iterator, total: int, size: Callable[..., int]) -> list:
     """The next items of an iterator, up to and including the one with which their sizes reach ``total``."""
     taken = []
     for item in items:

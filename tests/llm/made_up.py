@@ -54,7 +54,8 @@ def odd_tables():
         prose("long", 60_000),
         "ab" * 20_000,
     ]
-    labelled = [(text, "en") for text in texts] + [(prose(n, 120, lang), lang) for lang in SYLLABLES for n in range(10, 16)]
+    labelled = [(text, "en") for text in texts]
+    labelled += [(prose(n, 120, lang), lang) for lang in SYLLABLES for n in range(10, 16)]
     rows = [(n, text, lang, "web", len(text or "")) for n, (text, lang) in enumerate(labelled)]
     unlabelled = [(-5, prose(20, 90, "fi")), (1 << 60, passage), (None, prose(21, 70)), (None, prose(22, 70))]
     rows += [(doc_id, text, None, None, None) for doc_id, text in [*unlabelled, (14, prose(23, 50)), (None, None)]]
@@ -73,8 +74,10 @@ def odd_tables():
     rng = random.Random(5)
     vectors = [[rng.uniform(-1, 1) for _ in range(6)] for _ in range(70)]
     vectors += [vectors[20]] * 30 + [[0.0] * 6, None, [], [0.5, -0.25], [1.0, None], [float("nan")] * 6, [float("inf")]]
-    embeddings = [*enumerate(vectors), (40, vectors[40]), (-20, vectors[3]), (None, vectors[4]), (200, None), (220, [1e30])]
-    labels = [(n, 1, 0) for n in range(19, 37, 2)] + [(16, 0, 0), (19, 1, None), (None, 1, 0), (9, None, None), (999, 1, 0)]
+    embeddings = [*enumerate(vectors), (40, vectors[40]), (-20, vectors[3])]
+    embeddings += [(None, vectors[4]), (200, None), (220, [1e30])]
+    labels = [(n, 1, 0) for n in range(19, 37, 2)]
+    labels += [(16, 0, 0), (19, 1, None), (None, 1, 0), (9, None, None), (999, 1, 0)]
     return {"documents": rows, "pages": pages, "embeddings": embeddings, "labels": labels}
 
 

@@ -99,7 +99,8 @@ def test_offsets_locate_any_run_of_tokens_in_the_text(spark, codec):
 
 def test_what_cannot_be_decoded_is_null(spark):
     codec = BytePairCodec(BYTES | {b"ab": 256})
-    rows = [([256, 99], [0, 2]), ([256, 99], [0, 1]), ([99], []), ([], []), (None, None), ([97, None], [0, 1]), ([999], [0])]
+    rows = [([256, 99], [0, 2]), ([256, 99], [0, 1]), ([99], []), ([], [])]
+    rows += [(None, None), ([97, None], [0, 1]), ([999], [0])]
     lists = frame(spark, "ids array<int>, offsets array<int>", rows).coalesce(1)
     decoded = [tuple(row) for row in lists.select(codec.decode("ids"), codec.decode("ids", "offsets")).collect()]
     assert decoded == [(b"abc", b"abc"), (b"abc", None), (b"c", None), (b"", b""), *[(None, None)] * 3]

@@ -15,7 +15,7 @@ def learned(spark, rows, **options):
 
 
 def identified(spark, model, texts):
-    return [tuple(row) for row in documents(spark, texts).coalesce(1).select(fields_of(model.identify("text"))).collect()]
+    return list(map(tuple, documents(spark, texts).coalesce(1).select(fields_of(model.identify("text"))).collect()))
 
 
 def is_held_out(doc_id):
@@ -30,7 +30,8 @@ def test_held_out_documents_are_identified(spark, sample_corpus):
 
 
 def test_held_out_labels_are_not_learned(spark, tmp_path):
-    rows = [(n, prose(n, 50, "fi" if is_held_out(n) else "en"), "fi" if is_held_out(n) else "en", "", 0) for n in range(20)]
+    labels = ["fi" if is_held_out(n) else "en" for n in range(20)]
+    rows = [(n, prose(n, 50, lang), lang, "", 0) for n, lang in enumerate(labels)]
     result = queries.document_languages(spark, write_corpus(tmp_path, documents=rows))
     assert {row["lang_pred"] for row in result.collect()} == {"en"}
 

@@ -56,9 +56,10 @@ def test_pieces_tile_the_librarys_ids_with_little_padding(spark, sample_corpus,
 
 
 def test_every_id_of_odd_rows_is_packed_once_by_several_tasks(odd_documents, tokenizer, library):
-    pieces = packing.pack(odd_documents.repartition(5), tokenizer, 1, length=256, open_windows=3, max_padding=4).collect()
-    packed = [(row["doc_id"], *own) for row in pieces for own in enumerate(np.frombuffer(row["ids"], "<u4"), row["start"])]
-    given = [(row["doc_id"], *own) for row in odd_documents.collect() for own in enumerate(ids_of(library, row["text"]))]
+    limits = {"length": 256, "open_windows": 3, "max_padding": 4}
+    pieces = packing.pack(odd_documents.repartition(5), tokenizer, 1, **limits).collect()
+    packed = [(row.doc_id, *own) for row in pieces for own in enumerate(np.frombuffer(row.ids, "<u4"), row.start)]
+    given = [(row.doc_id, *own) for row in odd_documents.collect() for own in enumerate(ids_of(library, row.text))]
     assert Counter(packed) == Counter(given)
     assert all(252 <= length <= 256 for length in sequence_lengths(pieces)[1:])
 

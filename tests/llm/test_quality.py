@@ -44,7 +44,8 @@ def test_good_documents_stay_and_junk_goes_without_python(spark, sample_corpus):
     result = queries.document_quality(spark, sample_corpus)
     assert not any(name in executed_plan(result) for name in ("Python", "Arrow", "Exchange"))
     kept = dict(result.select("doc_id", "kept").collect())
-    verdicts = Counter((quality, kept[doc_id]) for doc_id, quality in stored(sample_corpus, "labels", "doc_id", "quality"))
+    labels = stored(sample_corpus, "labels", "doc_id", "quality")
+    verdicts = Counter((quality, kept[doc_id]) for doc_id, quality in labels)
     assert verdicts[1, True] > 0.95 * (verdicts[1, True] + verdicts[1, False])
     assert verdicts[0, False] > 0.9 * (verdicts[0, True] + verdicts[0, False])
 

@@ -22,7 +22,7 @@ def cleaned(spark, texts, **options):
 
 
 def tangled_texts(seed):
-    """Few distinct words, so that phrases recur by chance and overlap, and a passage that a third of the texts share."""
+    """Few distinct words, so that phrases recur by chance and overlap, and a passage in a third of the texts."""
     rng = random.Random(seed)
     texts = [" ".join(rng.choices("a b c d ab é".split(), k=rng.randint(0, 40))) for _ in range(90)]
     return [f"{text} {prose('shared', 30)} x{n}" if n % 3 == 1 else text for n, text in enumerate(texts)]
@@ -52,7 +52,7 @@ def test_colliding_hashes_change_nothing(spark, monkeypatch):
 
 def test_the_rest_keeps_its_white_space_and_runs_are_judged_on_the_input(spark):
     texts = ["a b c d  a b c", " x\ta  b\nc d y\n", "d y z", "c d y z q b c d\n", None, "a b"]
-    assert [(row["text"], row["n_words"], list(map(tuple, row["removed"]))) for row in cleaned(spark, texts, window=3)] == [
+    assert [(row.text, row.n_words, list(map(tuple, row.removed))) for row in cleaned(spark, texts, window=3)] == [
         ("a b c d  a b c", 7, []),
         (" x\ty\n", 6, [(1, 5)]),
         ("d y z", 3, []),

@@ -19,7 +19,7 @@ def noon(number):
 
 
 def history(spark, entries):
-    return frame(spark, ENTRIES, [(name, pattern, action, day(on), day(end)) for name, pattern, action, on, end in entries])
+    return frame(spark, ENTRIES, [(*entry, day(on), day(end)) for *entry, on, end in entries])
 
 
 def judged(spark, captures, entries):
@@ -90,7 +90,8 @@ def test_verdicts_equal_a_replay_of_the_history(spark, many_tasks):
         covering = [
             (domain.count(".") + prefix.count("/"), action == "block")
             for (_, (domain, prefix)), (action, end) in latest.items()
-            if action != "remove" and (end is None or fetched < end) and host.endswith(domain) and path.startswith(prefix)
+            if action != "remove" and (end is None or fetched < end)
+            if host.endswith(domain) and path.startswith(prefix)
         ]
         return max(covering, default=(0, False))[1]
 

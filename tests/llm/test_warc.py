@@ -49,14 +49,16 @@ def test_archives_begin_with_a_dictionary_and_open_with_a_plain_decoder(spark, t
     assert plain.count(b"WARC/1.1\r\n") == len(pages)
 
     records = warc.resolve_revisits(warc.read_records(spark, str(folder)), "payload").collect()
-    assert {row["url"]: (row["original"] or row)["payload"].decode() for row in records} == {url: html for _, url, html in pages}
+    payloads = {row["url"]: (row["original"] or row)["payload"].decode() for row in records}
+    assert payloads == {url: html for _, url, html in pages}
     assert sum(row["record_type"] == "revisit" for row in records) == 24
     assert len({row["archive"] for row in records}) > 2
 
 
 def test_many_equal_and_empty_pages_are_archived(spark, tmp_path):
     warc.write_pages(frame(spark, PAGES, [(1, None, None)] * 40).coalesce(1), str(tmp_path / "archives"))
-    assert_same_rows(warc.read_records(spark, str(tmp_path / "archives")).select("payload", "error"), [(b"", None)] * 40)
+    records = warc.read_records(spark, str(tmp_path / "archives"))
+    assert_same_rows(records.select("payload", "error"), [(b"", None)] * 40)
 
 
 @pytest.mark.parametrize("pack", [bytes, zstandard.compress])
@@ -64,7 +66,8 @@ def test_the_dictionary_may_be_plain_or_compressed_and_extensions_are_skipped(pa
     dictionary = zstandard.train_dictionary(2000, [RECORD + prose(n, 30).encode() for n in range(100)])
     record = zstandard.ZstdCompressor(dict_data=dictionary).compress(RECORD)
     opening = warc_format.skippable_frame(warc_format.DICTIONARY_MAGIC, pack(dictionary.as_bytes()))
-    first, second = warc_format.read_archive(opening + record + warc_format.skippable_frame(0x184D2A53, b"abc") + record)
+    extension = warc_format.skippable_frame(0x184D2A53, b"abc")
+    first, second = warc_format.read_archive(opening + record + extension + record)
     assert (first.offset, first.frame_bytes, second.offset) == (len(opening), len(record), len(opening + record) + 11)
     assert (second.payload, second.headers["note"]) == (b"hello", "folded line")
     assert "ictionary" in errors(record)[0]
@@ -94,6 +97,8 @@ def test_an_invalid_record_is_reported_between_its_neighbours(old, new, reason):
 def test_reading_resumes_after_a_damaged_frame():
     good = zstandard.ZstdCompressor(write_checksum=True).compress(RECORD)
     flipped = good[:-1] + bytes([good[-1] ^ 1])
-    assert [bool(error) for error in errors(flipped + good + b"junk" + good + good[:-9])] == [True, False, True, False, True]
-    assert errors(warc_format.skippable_frame(warc_format.DICTIONARY_MAGIC, b"abc")[:-1]) == ["the skippable frame is cut off"]
+    found = errors(flipped + good + b"junk" + good + good[:-9])
+    assert list(map(bool, found)) == [True, False, True, False, True]
+    opening = warc_format.skippable_frame(warc_format.DICTIONARY_MAGIC, b"abc")
+    assert errors(opening[:-1]) == ["the skippable frame is cut off"]
     assert errors(b"") == []
