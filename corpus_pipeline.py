@@ -33,7 +33,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of exact or near copies, that with the smallest id. Null and blank texts are a group."""
+    """Keep the row with the smallest id of each group of exact or near copies. Null and blank texts are one group."""
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -51,7 +51,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's token ids, as pieces of sequences of 2048 with a checksum each. A null text is the end token alone."""
+    """Every row's token ids, as checksummed pieces of sequences of 2048. A null text is the end token alone."""
     pieces = packing.pack(docs, CachedTokenizer(corpus.tokenizer_file(PACKING_TOKENIZER)), END_OF_DOCUMENT)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
