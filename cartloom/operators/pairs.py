@@ -48,8 +48,9 @@ class Groups:
             # Members of different blocks meet once, in either order.
             is_swapped = (F.col(_BLOCKS[0]) != F.col(_BLOCKS[1])) & ~in_order(self.member)
             ends = list(zip(first.drop(*self.group).columns, second.drop(*self.group).columns))
-            swaps = [*ends, *map(reversed, ends)]
-            joined = joined.withColumns({own: F.when(is_swapped, F.col(other)).otherwise(F.col(own)) for own, other in swaps})
+            ends += [(other, own) for own, other in ends]
+            ordered = {own: F.when(is_swapped, F.col(other)).otherwise(F.col(own)) for own, other in ends}
+            joined = joined.withColumns(ordered)
         return joined.where(in_order(self.member, where)).drop(*_BLOCKS)
 
     def dominant(self) -> list:

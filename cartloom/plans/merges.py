@@ -33,7 +33,7 @@ class Merge:
     delivered: DataFrame
 
     def changes(self) -> DataFrame:
-        """The current row of each delivered key, and as ``change_type`` whether it was inserted, updated or unchanged."""
+        """Each delivered key's current row, with its ``change_type``: inserted, updated or unchanged."""
         key, row = list(self.table.key), F.struct(*self.table.columns)
         old, new = F.col("old"), F.col("new")
         old_version, new_version = (F.struct(*(side[name] for name in self.table.version)) for side in (old, new))
@@ -42,8 +42,8 @@ class Merge:
         change = F.when(old.isNull(), "inserted").when(wins & (new_content != old_content), "updated")
         contested = self.before.join(self.delivered, key, "left_semi").select(*key, row.alias("old"))
         both = self.delivered.select(*key, row.alias("new")).join(contested, key, "left")
-        judged = both.withColumns({"row": F.when(wins, new).otherwise(old), "change_type": change.otherwise("unchanged")})
-        return judged.select("row.*", "change_type")
+        judged = both.withColumn("row", F.when(wins, new).otherwise(old))
+        return judged.select("row.*", change.otherwise("unchanged").alias("change_type"))
 
     def whole_table(self) -> DataFrame:
         """The ``changes`` together with all other rows, which are unchanged."""

@@ -107,7 +107,7 @@ def dashboard_sql_views(
 def dormant_account_purge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, active_from: date = ACTIVE_FROM
 ) -> DataFrame:
-    """Delete the accounts that did nothing from ``active_from`` on from the five tables, which are loaded if need be."""
+    """Load the five tables if need be, and delete the accounts that did nothing from ``active_from`` on."""
     warehouse = Warehouse.at(spark, out_dir)
     if not all(map(warehouse.exists, tables.ALL)):
         _loaded(Shop(spark, data_dir), warehouse)

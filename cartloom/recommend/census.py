@@ -113,7 +113,7 @@ class Census:
         return self._count_above(items, self._probes(items).drop("meets_itself"), place=items.count())
 
     def _probes(self, items: DataFrame) -> DataFrame:
-        """For each item of the one dominant user and each threshold, the factor and the reach that a partner must exceed."""
+        """For each threshold and item of the one dominant user: the factor and reach that a partner must exceed."""
         (own_reach,) = self._reaches
         factor, reach = (F.col("min_score") + SCORE_STEP / 2) / F.col("factor"), F.expr(f"min_pairs div {own_reach}")
         meets_itself = (F.col("factor") > factor) & (F.col(own_reach) > reach)

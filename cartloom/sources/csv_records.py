@@ -40,9 +40,13 @@ def read_records(spark: SparkSession, location: str, header: Sequence[str] = ())
     position += F.monotonically_increasing_id() % (1 << _ROW_BITS)
     lines = text.select("*", file.file_name.alias("file_name"), file.file_path.alias("path"), position.alias("at"))
 
-    survey = materialize(lines.groupBy("path").agg(F.min("at").alias("first_at"), F.max(_is(_OPENS)).alias("spans")))
-    is_header = (F.col("at") == F.col("first_at")) & (files.without_return(F.col("value")) == ",".join(header))
-    surveyed = lookup(lines, survey, "path").where(~is_header if header else F.lit(True))
+    is_header = F.col("value").isin([",".join(header) + end for end in ("", "\r") if header])
+    header_at = F.when(F.min(F.when(is_header, F.col("at"))) == F.min("at"), F.min("at"))
+    figures = header_at.alias("header_at"), F.count_if(is_header).alias("headers"), F.max(_is(_OPENS)).alias("spans")
+    survey = materialize(lines.groupBy("path").agg(*figures))
+    # Positions shift if the cluster is resized between two scans, so they only choose among repeated headers.
+    is_first = F.expr("header_at IS NOT NULL AND (headers = 1 OR at = header_at)")
+    surveyed = lookup(lines, survey, "path").where(~(is_header & is_first))
     kinds = {row["spans"] for row in survey.select("spans").distinct().collect()}
     records = surveyed.where("NOT spans" if False in kinds else "false").select(*lines.columns)
     if True in kinds:
@@ -82,11 +86,9 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         F.max_by(F.col("last_set") + F.col("flipped"), "at").alias("sets"),
     )
     in_file = Window.partitionBy("path")
+    set_before = F.lag(F.zeroifnull("last_set") + F.col("flipped"), default=0).over(in_file.orderBy("split"))
     carried = _scan(splits, in_file, "split").select(
-        "path",
-        "split",
-        F.lag(F.zeroifnull("last_set") + F.col("flipped"), default=0).over(in_file.orderBy("split")).alias("set_before"),
-        F.col("next_stop").alias("stop_after"),
+        "path", "split", set_before.alias("set_before"), F.col("next_stop").alias("stop_after")
     )
     is_open = F.pmod(F.coalesce("last_set", "set_before") + F.col("flipped"), F.lit(2)) == 1
     next_stop = F.coalesce("next_stop", "stop_after")

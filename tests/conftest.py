@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+        # Python workers cannot import the package from the working directory, as on a cluster.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",

@@ -60,7 +60,8 @@ def test_sql_reads_stream_tables_after_one_batch_or_none(spark, run, tmp_path):
     write_file(tmp_path / "inbox" / "file_date=2024-03-01" / "log", log_line(1, "Buy?item_id=5"))
     for job in ("weighted-ratings", "item-averages"):
         run("stream", job, tmp_path / "inbox")
-    counts = [f"(SELECT count(*) FROM {name}) AS {name}" for name in ("weightedRatings", "itemAverages", "liveRejectedRatingLines")]
+    names = ("weightedRatings", "itemAverages", "liveRejectedRatingLines")
+    counts = [f"(SELECT count(*) FROM {name}) AS {name}" for name in names]
     run("sql", f"SELECT {', '.join(counts)}", "--save", tmp_path / "counts")
     assert rows_of(spark.read.parquet(str(tmp_path / "counts"))) == [(1, 0, 1)]
 

@@ -139,7 +139,8 @@ def segments_of(spark, folder, visited):
 
 def test_the_rarest_of_300_categories_separate_users(spark, tmp_path):
     visited = {user: [user // 20] for user in range(140)} | {140: [*range(7, 300)] * 21, 141: [*range(8, 300)] * 21}
-    assert segments_of(spark, tmp_path, visited) == [list(range(first, min(first + 20, 142))) for first in range(0, 142, 20)]
+    expected = [list(range(first, first + 20)) for first in range(0, 140, 20)] + [[140, 141]]
+    assert segments_of(spark, tmp_path, visited) == expected
 
 
 @pytest.mark.parametrize("profiles", [0, 1, 2])

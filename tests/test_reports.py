@@ -74,7 +74,8 @@ def test_cohorts_begin_on_monday(check):
 
 
 def test_bands_go_by_the_written_hour_and_exclude_their_end(check):
-    log = [event(1, "Buy", at(hours=4, seconds=-1), zone="+0900"), event(1, "View", at(hours=4)), event(1, "View", None)]
+    log = [event(1, "Buy", at(hours=4, seconds=-1), zone="+0900")]
+    log += [event(1, "View", at(hours=4)), event(1, "View", None)]
     empty = [(*band, 0, 0, 0, 0.0) for band in ((6, 9), (9, 11), (11, 14), (14, 16), (16, 18), (18, 21), (21, 24))]
     check(queries.hour_band_traffic, [(0, 4, 1, 1, 1, 0.5), (4, 6, 1, 0, 1, 0.5), *empty], access_log=log)
 
@@ -86,7 +87,8 @@ def test_statuses_fall_in_their_hundreds_on_the_utc_day(check):
 
 def test_a_null_action_is_not_a_subtotal(check):
     expected = [
-        *((level, kind, None, 1, users, 0.5) for level in ("both", "action") for kind, users in (("Buy", 1), (None, 0))),
+        *((level, "Buy", None, 1, 1, 0.5) for level in ("both", "action")),
+        *((level, None, None, 1, 0, 0.5) for level in ("both", "action")),
         *((level, None, None, 2, 1, 1.0) for level in ("path", "total")),
     ]
     check(queries.action_mix, expected, action_log=[action(1, "Buy"), action(None, None)])
@@ -101,7 +103,8 @@ def test_a_referrer_is_its_host_in_any_case_and_on_any_port(check):
 
 def test_funnel_steps_may_be_simultaneous_but_not_reversed(check):
     log = [action(1, kind) for kind in ("View", "AddtoCart", "Buy")]
-    log += [action(2, "AddtoCart"), action(2, "View", at(seconds=1)), action(2, "Buy", at(1)), action(2, "View", item=9)]
+    log += [action(2, "AddtoCart"), action(2, "View", at(seconds=1)), action(2, "Buy", at(1))]
+    log += [action(2, "View", item=9)]
     check(queries.purchase_funnel, [("Tea", 2, 1, 1, 0.5, 1.0), (None, 1, 0, 0, 0.0, None)], action_log=log)
 
 
@@ -162,6 +165,7 @@ def test_a_row_may_fail_several_quality_checks(spark, tmp_path):
 
 
 def test_a_search_counts_for_the_category_that_it_names_exactly(check):
-    requests = ["search?q=Tea", "search?q=tea", "Buy?item_id=1", "Search?item_id=2", "Buy?item_id=3", "ItemSearch?item_id=4"]
+    requests = ["search?q=Tea", "search?q=tea"]
+    requests += ["Buy?item_id=1", "Search?item_id=2", "Buy?item_id=3", "ItemSearch?item_id=4"]
     expected = [(1, "Tea", 5.4, 3, 1), (1, "Toys", 1.8, 1, 1)]
     check(queries.user_category_interest, expected, access_log=[event(1, request) for request in requests])

@@ -157,16 +157,17 @@ def test_an_expiry_survives_a_stop_a_late_event_and_a_file_that_comes_again(spar
     for lines in (late, first):
         appends.append_log_files(lines, warehouse)
         retention.expire(warehouse, cutoff)
-    assert rows_of(retention.expired_and_kept(warehouse)) == [(1, 5, "Buy", 3, 13, 1, 2), (1, None, "Login", 0, 0, 1, 3)]
+    expected = [(1, 5, "Buy", 3, 13, 1, 2), (1, None, "Login", 0, 0, 1, 3)]
+    assert rows_of(retention.expired_and_kept(warehouse)) == expected
     assert rows_of(warehouse.read(appends.DAILY_LOG).select("preference")) == [(2,), (3,)]
 
 
 def test_a_purge_leaves_no_trace_of_dormant_accounts_and_can_be_repeated(spark, warehouse, tmp_path):
-    last_events = {1: datetime(2024, 3, 4), 2: datetime(2024, 3, 3, 23, 59, 59), 3: None, 9: None}
+    seen = {1: datetime(2024, 3, 4), 2: datetime(2024, 3, 3, 23, 59, 59), 3: None, 9: None}
     folder = write_shop(
         tmp_path / "shop",
         shop_users=[(user, *[None] * 6) for user in (1, 2, 3, 4)],
-        access_log=[(date(2024, 3, 9), log_line(user, "View?item_id=5", time=time)) for user, time in last_events.items()],
+        access_log=[(date(2024, 3, 9), log_line(user, "View?item_id=5", time=time)) for user, time in seen.items()],
         ratings=[(3, 5, 1, date(2024, 3, 4)), (2, 5, 1, None), (None, 5, 1, None)],
     )
     expected = [("itemsData", 0, 0, None), ("logsData", 4, 3, 3), ("ratingData", 3, 2, 1), ("recommendData", 0, 0, 0)]
