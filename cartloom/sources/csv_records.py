@@ -43,14 +43,14 @@ def read_records(spark: SparkSession, location: str, header: Sequence[str] = ())
     is_header = F.col("value").isin([",".join(header) + end for end in ("", "\r") if header])
     header_at = F.when(F.min(F.when(is_header, F.col("at"))) == F.min("at"), F.min("at"))
     figures = header_at.alias("header_at"), F.count_if(is_header).alias("headers"), F.max(_is(_OPENS)).alias("spans")
-    survey = materialize(lines.groupBy("path").agg(*figures))
+    per_file = materialize(lines.groupBy("path").agg(*figures))
     # Positions shift if the cluster is resized between two scans, so they only choose among repeated headers.
     is_first = F.expr("header_at IS NOT NULL AND (headers = 1 OR at = header_at)")
-    surveyed = lookup(lines, survey, "path").where(~(is_header & is_first))
-    kinds = {row["spans"] for row in survey.select("spans").distinct().collect()}
-    records = surveyed.where("NOT spans" if False in kinds else "false").select(*lines.columns)
+    body = lookup(lines, per_file, "path").where(~(is_header & is_first))
+    kinds = {row["spans"] for row in per_file.select("spans").distinct().collect()}
+    records = body.where("NOT spans" if False in kinds else "false").select(*lines.columns)
     if True in kinds:
-        records = records.unionByName(_join_lines(surveyed.where("spans").select(*lines.columns)))
+        records = records.unionByName(_join_lines(body.where("spans").select(*lines.columns)))
     named = records.withColumns({"raw_record": files.without_return(F.col("value")), "record_id": F.col("at")})
     return named.drop("value", "path", "at")
 
