@@ -6,7 +6,7 @@ operations, and merges pairs only in the slices that it has not met before.
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from cartloom.llm.batches import Texts, bounds_of, chunks
 from cartloom.llm.pretokenize import PreTokenizer, SliceCache
@@ -21,6 +22,8 @@ from cartloom.llm.pretokenize import PreTokenizer, SliceCache
 # Slices up to this length are merged side by side, at a cost that grows with its square. Longer ones use a heap.
 SHORT_SLICE_BYTES = 32
 _NO_MERGE = np.iinfo(np.int32).max
+_ENCODED = pa.struct([("ids", pa.list_(pa.int32())), ("offsets", pa.list_(pa.int32()))])
+_ROUND_TRIP = pa.struct([_ENCODED["ids"], ("decoded", pa.binary())])
 
 
 class BytePairCodec:
@@ -53,20 +56,14 @@ class BytePairCodec:
         There are no special tokens. A null or empty text has no ids, and bytes that are not UTF-8
         count as U+FFFD. Texts and slices of any length are encoded whole.
         """
-        lengths = np.diff(Texts.of(self._tokens).bounds)
+        return self._over_texts(text, _ENCODED, lambda ids, offsets: [ids, offsets])
 
-        @F.arrow_udf("ids array<int>, offsets array<int>")
-        def encode_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            cache = SliceCache(self.merge_slices)
-            for column in columns:
-                for rows in chunks(column):
-                    texts = Texts.of(column[rows])
-                    ids, bounds = cache.ids(texts, self._splitter.slice_starts(texts))
-                    offsets = _offsets_within(bounds_of(lengths[ids]), bounds)
-                    lists = [pa.ListArray.from_arrays(bounds, values.astype(np.int32)) for values in (ids, offsets)]
-                    yield pa.StructArray.from_arrays(lists, ["ids", "offsets"])
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` that ``encode`` gives, and of the bytes ``decoded`` from them and their offsets.
 
-        return encode_texts(F.make_valid_utf8(text))
+        Doing both in one step needs one Python worker for a task instead of two.
+        """
+        return self._over_texts(text, _ROUND_TRIP, lambda ids, offsets: [ids, _decoded(self._tokens, ids, offsets)])
 
     def decode(self, ids: Column | str, offsets: Column | str | None = None) -> Column:
         """The bytes of an array of ids. A part of a text may begin or end inside a character.
@@ -100,6 +97,23 @@ class BytePairCodec:
         encoded.update(self._merge_side_by_side(short))
         return [encoded[text] for text in slices]
 
+    def _over_texts(self, text: Column | str, result: pa.StructType, fields: Callable[..., list[pa.Array]]) -> Column:
+        """Encode each chunk of texts, and make the result's ``fields`` from its lists of ids and of offsets."""
+        lengths = np.diff(Texts.of(self._tokens).bounds)
+
+        @F.arrow_udf(from_arrow_type(result))
+        def encode_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            cache = SliceCache(self.merge_slices)
+            for column in columns:
+                for rows in chunks(column):
+                    texts = Texts.of(column[rows])
+                    ids, bounds = cache.ids(texts, self._splitter.slice_starts(texts))
+                    offsets = _offsets_within(bounds_of(lengths[ids]), bounds)
+                    lists = [pa.ListArray.from_arrays(bounds, values.astype(np.int32)) for values in (ids, offsets)]
+                    yield pa.StructArray.from_arrays(fields(*lists), type=result)
+
+        return encode_texts(F.make_valid_utf8(text))
+
     def _merge_side_by_side(self, by_length: Mapping[int, list[bytes]]) -> Iterator[tuple[bytes, bytes]]:
         """Merge one pair in every row of a matrix at a time. Shorter slices join as the matrix narrows."""
         longest = max(by_length, default=0)

@@ -76,12 +76,12 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     codec = BytePairCodec.from_file(corpus.tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
-    encoded = corpus.table(spark, data_dir, "documents").select("doc_id", fields_of(codec.encode("text")))
+    encoded = corpus.table(spark, data_dir, "documents").select("doc_id", fields_of(codec.round_trip("text")))
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids", "offsets"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
