@@ -31,7 +31,7 @@ class Census:
 
     def __init__(self, visits: DataFrame, ratings: DataFrame, thresholds: Sequence[Thresholds], best: int = 1):
         scores, counts = zip(*((limits.min_score, limits.min_pairs) for limits in thresholds))
-        self._loosest = Thresholds(min(scores), min(counts))
+        self._scores, self._counts, self._loosest = scores, counts, Thresholds(min(scores), min(counts))
         self._each_limit = each_of(LIMITS, zip(scores, counts))
         self._ample_reach = max(counts) + 1
 
@@ -91,24 +91,30 @@ class Census:
         """What the dominant users give to ``num_pairs``, from the two items' columns with these suffixes."""
         return sum(F.col(reach + first) * F.col(reach + second) for reach in self._reaches)
 
-    def _passing(self, pairs: DataFrame, first: str = "1", second: str = "2") -> DataFrame:
-        """Each pair once for every threshold that it passes on the dominant users alone."""
-        score = round_score(F.col(f"factor{first}") * F.col(f"factor{second}"))
-        scored = pairs.withColumns({"score": score, "num_pairs": self._lone_pairs(first, second)})
-        return scored.select("*", self._each_limit).where("score > min_score AND num_pairs > min_pairs")
+    def _passing(self, pairs: DataFrame, count: str, *keys: str, sides: tuple[str, str] = ("1", "2")) -> DataFrame:
+        """For each threshold and key, the sum of ``count`` over the pairs that pass on the dominant users alone.
+
+        Pairs between the same thresholds are summed first, so each is looked at once.
+        """
+        score = round_score(F.col(f"factor{sides[0]}") * F.col(f"factor{sides[1]}"))
+        scored = pairs.withColumns({"score": score, "num_pairs": self._lone_pairs(*sides)})
+        levels = {"score": _next_limit("score", self._scores), "num_pairs": _next_limit("num_pairs", self._counts)}
+        summed = scored.withColumns(levels).groupBy(*keys, *levels).agg(F.sum(F.expr(count)).alias("count"))
+        passing = summed.select("*", self._each_limit).where("score > min_score AND num_pairs > min_pairs")
+        return passing.select(*LIMITS, *keys, "count")
 
     def _count_by_kind(self) -> DataFrame:
         """Items with equal figures are one kind, so only the kinds are paired."""
         kinds = self._lone_items.groupBy("sign", "factor", *self._reaches)
         kinds = Groups(kinds.agg(F.min("item").alias("item"), F.count("*").alias("items")), ["sign"], "item")
-        between = self._passing(kinds.pairs()).select(*LIMITS, F.expr("items1 * items2 AS partners"))
-        within = self._passing(kinds.members, "", "").select(*LIMITS, F.expr("items * (items - 1) div 2"))
-        return between.union(within).groupBy(*LIMITS).agg(F.sum("partners").alias("partners"))
+        between = self._passing(kinds.pairs(), "items1 * items2")
+        within = self._passing(kinds.members, "items * (items - 1) div 2", sides=("", ""))
+        return between.union(within).groupBy(*LIMITS).agg(F.sum("count").alias("partners"))
 
     def _lone_partners(self) -> DataFrame:
         if len(self._reaches) > 1:
-            pairs = self._passing(Groups(self._lone_items, ["sign"], "item").pairs())
-            return pairs.groupBy(*LIMITS, F.col("item1").alias("item")).count()
+            pairs = Groups(self._lone_items, ["sign"], "item").pairs()
+            return self._passing(pairs, "1", "item1").withColumnRenamed("item1", "item")
         items = materialize(numbered(self._lone_items, ["item"], "place"))
         return self._count_above(items, self._probes(items).drop("meets_itself"), place=items.count())
 
@@ -122,3 +128,8 @@ class Census:
 
     def _count_above(self, items: DataFrame, probes: DataFrame, **more_columns: int) -> DataFrame:
         return count_above(items, probes, "factor", {self._reaches[0]: self._ample_reach, **more_columns}, ["sign"])
+
+
+def _next_limit(name: str, limits: Sequence[float]) -> Column:
+    """The lowest limit that a column does not exceed, or a number above them all. It exceeds the same limits."""
+    return F.coalesce(*(F.when(F.col(name) <= limit, limit) for limit in sorted(set(limits))), F.lit(max(limits) + 1))
