@@ -12,7 +12,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def words(text: Column | str) -> Column:
     """The runs of characters between ASCII white space. A null text has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D]", " ")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -4,8 +4,8 @@ The ratio is the importance weight of Xie et al., "Data Selection for Language M
 Resampling" (2023). Here it is divided by the document's length and held against a fixed threshold,
 so the same corpus always keeps the same documents.
 
-Each word gives its n-grams and its *shape*, in which every run of letters is one letter. Shapes are
-few and alike in most languages, so they tell prose from markup even where little text is trusted.
+Beside its word n-grams, a text gives each run of characters other than letters and white space. Those
+are few and alike in most languages, so they tell prose from markup even where little text is trusted.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cartloom.llm.columns import WORD, let, words
 
 SYMBOL = "[#*$%&|<>]"
-_LETTERS = r"[\p{L}\p{M}]+"
+_NOT_LETTERS = r"[^\p{L}\s\p{M}]++"
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class QualityModel:
         cls,
         documents: DataFrame,
         trusted_ids: DataFrame,
-        buckets: int = 1 << 15,
+        bucket_bits: int = 15,
         order: int = 2,
         smoothing: float = 16.0,
         max_trusted: int = 1_000_000,
@@ -50,32 +50,32 @@ class QualityModel:
         """Count the n-grams of up to ``order`` words in all documents, and in those with a trusted ``doc_id``.
 
         Of more than ``max_trusted`` ids, those with the smallest hashes are the target's sample; that
-        bounds their broadcast. Each task sends at most ``buckets`` counts. The target gets ``smoothing``
+        bounds their broadcast. Each task sends one count per bucket. The target gets ``smoothing``
         pseudo-counts per bucket and the corpus as many in proportion, so rare buckets weigh little.
         Without trusted text, all ratios are 0 and only the rules reject.
         """
+        buckets = 1 << bucket_bits
         trusted = trusted_ids.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
         trusted = F.broadcast(trusted.limit(max_trusted).withColumn("is_trusted", F.lit(True)))
         texts = documents.select("doc_id", "text").join(trusted, "doc_id", "left")
-        runs = texts.withColumn("run", F.explode(let(words("text"), lambda own: _runs(F.col("text"), own, order))))
-        hashed = runs.select("is_trusted", F.explode(F.array(*_buckets(F.col("run"), order, buckets))).alias("bucket"))
-        counts = hashed.groupBy("bucket").agg(F.count("*"), F.count("is_trusted")).collect()
+        hashes = let(words("text"), lambda own_words: _hashes(F.col("text"), own_words, order))
+        hashed = texts.select("is_trusted", F.explode(hashes).alias("hash"))
+        by_bucket = hashed.groupBy(F.col("hash").bitwiseAND(buckets - 1))
+        counts = by_bucket.agg(F.count("*"), F.count("is_trusted")).collect()
 
         share = sum(target for _, _, target in counts) / max(sum(raw for _, raw, _ in counts), 1)
         ratios = {bucket: math.log((target + smoothing) / (raw * share + smoothing)) for bucket, raw, target in counts}
         return cls(tuple(round(ratios.get(bucket, 0.0), 4) for bucket in range(buckets)), order)
 
     def _log_ratio(self, text: Column, own_words: Column) -> Column:
-        """The mean log ratio of a text's n-grams and shapes; null if it has no words."""
-        table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
+        """The mean log ratio of a text's n-grams and runs; null if it has no words."""
+        ratios = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
 
-        def total(ratios: Column) -> Column:
-            def add(so_far: Column, run: Column) -> Column:
-                return sum((ratios[bucket] for bucket in _buckets(run, self.order, len(self.log_ratios))), so_far)
+        def add(so_far: Column, hash_: Column) -> Column:
+            return so_far + ratios[hash_.bitwiseAND(len(self.log_ratios) - 1)]
 
-            return F.aggregate(_runs(text, own_words, self.order), F.lit(0.0), add)
-
-        return F.try_divide(let(table, total), F.size(own_words).cast("bigint") * (self.order + 1))
+        hashes = _hashes(text, own_words, self.order)
+        return let(hashes, lambda own: F.try_divide(F.aggregate(own, F.lit(0.0), add), F.size(own)))
 
     def assess(self, text: Column | str, rules: Rules = Rules()) -> Column:
         """A struct of a whole text's figures and of the verdict on it.
@@ -110,17 +110,21 @@ class QualityModel:
         return let(let(words(text), measure), judge)
 
 
-def _runs(text: Column, own_words: Column, order: int) -> Column:
-    """Each word with the ``order - 1`` words after it, which are null beyond the text's end, and then its shape."""
-    shapes = words(F.regexp_replace(text, _LETTERS, "a"))
-    return F.arrays_zip(*(F.slice(own_words, shift + 1, F.size(own_words)) for shift in range(order)), shapes)
+def _hashes(text: Column, own_words: Column, order: int) -> Column:
+    """The hashes of a text's runs without letters and of its n-grams, in which its end counts as a word."""
+
+    def with_longer(single: Column) -> Column:
+        ngrams = [single]
+        for shift in range(1, order):
+            ngrams.append(F.zip_with(ngrams[-1], _after(single, shift), lambda head, last: F.hash(head, last)))
+        return F.concat(*ngrams)
+
+    runs = F.transform(F.regexp_extract_all(text, F.lit(_NOT_LETTERS), 0), lambda run: F.bitwise_not(F.hash(run)))
+    return F.concat(runs, let(F.transform(own_words, lambda word: F.hash(word)), with_longer))
 
 
-def _buckets(run: Column, order: int, buckets: int) -> list[Column]:
-    """The buckets of a run's shape and of the n-grams that begin it. The end of the text counts as an empty word."""
-    parts = [F.coalesce(run[str(shift)], F.lit("")) for shift in range(order)]
-    features = [[F.lit(" "), run[str(order)]], *(parts[:size] for size in range(1, order + 1))]
-    return [F.pmod(F.hash(*feature), F.lit(buckets)) for feature in features]
+def _after(values: Column, count: int) -> Column:
+    return F.slice(values, count + 1, F.size(values))
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -129,8 +133,10 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(own_words: Column, window: int) -> Column:
-    """Sorting brings equal windows together. Texts whose windows are all distinct are spared it."""
-    starts = F.sequence(F.lit(1), F.size(own_words) - window + 1)
+    """Sorting brings equal windows together. Only those that may have a twin are spelled out for it."""
+
+    def spelled_out(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.slice(own_words, start + 1, window)).alias("text"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
@@ -142,10 +148,25 @@ def _repeated_words(own_words: Column, window: int) -> Column:
         gains = F.transform(repeated, lambda start, index: F.least(start - F.get(repeated, index - 1), F.lit(window)))
         return F.aggregate(gains, F.lit(0), lambda so_far, gain: so_far + gain)
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda text, start: F.struct(text.alias("text"), start.alias("start")))
-        in_repeats = let(let(F.sort_array(numbered), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), in_repeats).otherwise(0)
+    ordered = F.sort_array(F.transform(_possible_twins(own_words, window), spelled_out))
+    return F.when(F.size(own_words) > window, let(let(ordered, repeated_starts), covered)).otherwise(0)
+
+
+def _possible_twins(own_words: Column, window: int) -> Column:
+    """The starts of the windows whose first, middle and last word hash like another's.
+
+    A window's key has that hash above its start, so plain numbers can be sorted.
+    """
+
+    def key(first: Column, start: Column) -> Column:
+        middle, last = own_words[start + window // 2], own_words[start + (window - 1)]
+        return F.shiftleft(F.xxhash64(first, middle, last), 32) + start
+
+    def alike(keys: Column) -> Column:
+        def both(own: Column, following: Column) -> Column:
+            return F.when(F.shiftright(own.bitwiseXOR(following), 32) == 0, F.array(own, following))
+
+        return F.array_distinct(F.flatten(F.array_compact(F.zip_with(keys, _after(keys, 1), both))))
 
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(own_words, start, window)))
-    return F.when(F.size(own_words) > window, let(windows, count)).otherwise(0)
+    keys = F.sort_array(F.transform(F.slice(own_words, 1, F.size(own_words) - (window - 1)), key))
+    return F.transform(let(keys, alike), lambda own: own.bitwiseAND(0xFFFFFFFF).cast("int"))

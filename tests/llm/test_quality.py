@@ -23,8 +23,7 @@ def plain_figures(text):
 
 def ngrams(text):
     words = words_of(text)
-    shapes = [re.sub("[a-z]+", "a", word) for word in words]
-    return [*shapes, *zip(words), *zip(words, [*words[1:], ""])]
+    return [*re.findall("[^a-z ]+", text), *zip(words), *zip(words, [*words[1:], ""])]
 
 
 def assessed(spark, texts, trusted, rules=Rules(), **options):
