@@ -18,7 +18,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         23: f"{prose(23, 12)} " * 9,
         24: prose(24, 400).replace(" ", " | "),
         25: clean[1],
-        26: clean[5].upper() + " th",
+        26: clean[5].capitalize() + " th",
         27: f"{prose(27, 200)}\n{passage}\n{prose(28, 200)}",
         28: passage,
     }
