@@ -33,7 +33,7 @@ QUERIES_PER_BLOCK = 1024
 
 _NO_SCORE = np.iinfo(np.int64).min
 _MAX_SQUARED_NORM = 2.0**62
-_CLUSTERING_ROUNDS = 5
+_CLUSTERING_STEPS = 5
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -202,12 +202,12 @@ def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _fit_pivots(sample: np.ndarray, count: int) -> np.ndarray:
-    """Distinct integer pivots from a few rounds of k-means; the origin alone if there is no sample."""
+    """Distinct integer pivots from a few steps of k-means; the origin alone if there is no sample."""
     if not len(sample):
         return np.zeros((1, sample.shape[1]), np.int64)
     pivots = np.unique(sample[:count], axis=0)
     blocks = np.array_split(sample, math.ceil(len(sample) / QUERIES_PER_BLOCK))
-    for _ in range(_CLUSTERING_ROUNDS):
+    for _ in range(_CLUSTERING_STEPS):
         nearest = np.concatenate([_distances(block, pivots).argmin(axis=1) for block in blocks])
         means = [sample[nearest == pivot].mean(axis=0) for pivot in np.unique(nearest)]
         pivots = np.unique(np.rint(means).astype(np.int64), axis=0)
