@@ -1,6 +1,8 @@
 """Token ids by a ``tokenizers`` model, without asking it about the same word twice."""
 
+import codecs
 import json
+import struct
 from collections.abc import Callable
 from pathlib import Path
 
@@ -12,6 +14,10 @@ from tokenizers import Tokenizer
 from cartloom.llm.batches import Texts
 from cartloom.llm.pretokenize import PreTokenizer, SliceCache
 
+# How byte-level models spell each byte: a visible Latin-1 character as itself, the others in order from U+0100.
+_INVISIBLE = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+_BYTE_LETTERS = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+
 
 class CachedTokenizer:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
@@ -30,7 +36,7 @@ class CachedTokenizer:
             and not splitting["add_prefix_space"]
             and model["normalizer"] is None
         )
-        self._added_tokens = [token["content"] for token in model["added_tokens"]]
+        self._added_tokens = [token["content"].encode() for token in model["added_tokens"]]
         self._splitter = PreTokenizer()
 
     def for_task(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
@@ -38,16 +44,20 @@ class CachedTokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        model = tokenizer.model
 
-        def encode_slices(slices: list[bytes]) -> list[bytes]:
-            encodings = (tokenizer.encode(text.decode(), add_special_tokens=False) for text in slices)
-            return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
+        def encode_slice(text: bytes) -> bytes:
+            if self._by_slice and not any(map(text.__contains__, self._added_tokens)):
+                ids = [token.id for token in model.tokenize(codecs.charmap_decode(text, "strict", _BYTE_LETTERS)[0])]
+            else:
+                ids = tokenizer.encode(text.decode(), add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
 
         def encode_texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             texts = Texts.of(column)
             return cache.ids(texts, self._slice_starts(texts))
 
-        cache = SliceCache(encode_slices)
+        cache = SliceCache(lambda slices: list(map(encode_slice, slices)))
         return encode_texts
 
     def _slice_starts(self, texts: Texts) -> np.ndarray:
