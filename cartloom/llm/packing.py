@@ -23,7 +23,7 @@ from cartloom.llm.tokenizer import CachedTokenizer
 from cartloom.storage.scratch import materialize
 
 # The leftovers of so many tasks are merged in one.
-MERGED_TASKS = 64
+MERGED_TASKS = 8
 
 _TASK_SHIFT = 32
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
