@@ -8,17 +8,19 @@ automaton, and running every text through every shard would cost the square of t
    more phrases than a block. Every document is cut into stretches, each bound for the one shard that
    could match it. Text whose hashes nobody shares can match in none.
 2. *Confirm.* Each shard compares the words themselves, and keeps the passages that truly recur with
-   the smallest id that holds them.
+   their *owner*, the smallest id that holds them.
 3. *Locate.* The shard's passages are compiled into automata over words, and the stretches stream
-   through them. A shard with much text is copied to as many tasks as that text needs.
+   through them.
 
+A shard that gets much text, as from a passage in a third of all documents, is split into *lanes* of a
+block's size. Their findings are merged in a tree, and each lane compiles its own copy of the automata.
 Hashes only decide where text is sent. A collision costs a little work and never changes the result.
 """
 
+import functools
 import itertools
 import math
-from collections.abc import Iterable, Iterator
-from operator import itemgetter
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -33,9 +35,10 @@ from cartloom.operators.joins import lookup
 from cartloom.session import unless_set
 from cartloom.storage.scratch import materialize
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 # The hashes of about so many blocks are compared in one task. Among these, one 32-bit hash in 1,500 collides.
-BLOCKS_PER_BUCKET = 4
+BLOCKS_PER_BUCKET = 16
+MERGED_LANES = 8
 PHRASES_PER_STRETCH = 4096
 PHRASES_PER_AUTOMATON = 50_000
 
@@ -44,7 +47,6 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 _BASE = 0x9E3779B97F4A7C15
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _CUT = pa.struct([("text", pa.binary()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("removed", _SPANS)])
-_PASSAGE = pa.struct([("shard", pa.int64()), ("owner", pa.int64()), ("words", pa.binary())])
 
 
 def remove_repeats(
@@ -58,6 +60,9 @@ def remove_repeats(
 
     Runs are judged on the input. Repeats within a document, or within rows of the same id, stay. Texts
     shorter than the window and null texts are unchanged, and rows without an id take no part.
+
+    ``block_bytes`` never changes the result. A phrase that is everywhere sends one task a row from each
+    block, so raise it for corpora beyond a few terabytes.
     """
     spans = repeated_spans(documents, window, block_bytes).groupBy(*document_key())
     name = free_name(documents, "spans")
@@ -75,7 +80,11 @@ def repeated_spans(documents: DataFrame, window: int = 13, block_bytes: int = BL
     texts = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select(*key, "text")
     with unless_set(documents.sparkSession, _RELEASE_SHUFFLES):
         stretches = materialize(_route(texts, window, block_bytes))
-        return materialize(_locate(stretches, _confirm(stretches, window), window, block_bytes))
+        lane_count = F.ceil(F.sum(F.length("words")) / block_bytes)
+        lanes = materialize(stretches.groupBy("shard").agg(lane_count.alias("lanes")))
+        lane = F.pmod(F.xxhash64(*document_key(), "start"), F.col("lanes"))
+        stretches = lookup(stretches, lanes, "shard").withColumn("lane", lane)
+        return materialize(_locate(stretches, lookup(_confirm(stretches, window), lanes, "shard"), window))
 
 
 def _route(texts: DataFrame, window: int, block_bytes: int) -> DataFrame:
@@ -103,27 +112,24 @@ def _route(texts: DataFrame, window: int, block_bytes: int) -> DataFrame:
 
 
 def _confirm(stretches: DataFrame, window: int) -> DataFrame:
-    """Each shard's passages that recur word for word. Every recurring phrase is in one, with its first ``owner``."""
-
-    def confirm_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for shard, own in itertools.groupby(rows, itemgetter(0)):
-            passages = [(shard, *passage) for passage in _recurring_passages((row[1:] for row in own), window)]
-            yield pa.RecordBatch.from_struct_array(pa.array(passages, _PASSAGE))
-
-    distinct = stretches.groupBy("shard", "words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    ordered = distinct.repartition("shard").sortWithinPartitions("shard", "first", "words")
-    return ordered.mapInArrow(confirm_shards, from_arrow_type(_PASSAGE))
-
-
-def _locate(stretches: DataFrame, passages: DataFrame, window: int, lane_bytes: int) -> DataFrame:
-    """Stream the stretches through their shard's automata, in lanes of about ``lane_bytes`` of text."""
-    lanes = materialize(stretches.groupBy("shard").agg(F.ceil(F.sum(F.length("words")) / lane_bytes).alias("lanes")))
-    one_lane = F.pmod(F.xxhash64(*document_key(), "start"), F.col("lanes"))
-    all_lanes = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-    texts = lookup(stretches, lanes, "shard").withColumn("lane", one_lane).drop("lanes")
-    patterns = lookup(passages, lanes, "shard").withColumn("lane", all_lanes).drop("lanes")
-    return texts.groupBy("shard", "lane").cogroup(patterns.groupBy("shard", "lane")).applyInArrow(
+    """Each shard's passages that recur word for word. Every recurring phrase is in exactly one, with its ``owner``."""
+    passages = stretches.selectExpr("shard", "lanes", "lane", "doc_id AS owner", "false AS recurs", "words")
+    finished = []
+    while True:
+        lanes = passages.groupBy("shard", "lane")
+        passages = materialize(lanes.applyInArrow(lambda lane: _condense(lane, window), passages.schema))
+        finished.append(passages.where("lanes = 1 AND recurs").select("shard", "owner", "words"))
+        merged = {"lanes": F.ceil(F.col("lanes") / MERGED_LANES), "lane": F.floor(F.col("lane") / MERGED_LANES)}
+        passages = passages.where("lanes > 1").withColumns(merged)
+        if passages.isEmpty():
+            return functools.reduce(DataFrame.union, finished)
+
+
+def _locate(stretches: DataFrame, passages: DataFrame, window: int) -> DataFrame:
+    """Stream each lane's stretches through the automata of its shard."""
+    copies = passages.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    texts, patterns = (side.drop("lanes").groupBy("shard", "lane") for side in (stretches, copies))
+    return texts.cogroup(patterns).applyInArrow(
         lambda own_texts, own_patterns: _matches(own_texts, own_patterns, window),
         "doc_id bigint, text_key bigint, start bigint, end bigint",
     )
@@ -135,6 +141,19 @@ def _phrases(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     return text, words.bounds[text] + position
 
 
+def _symbols(*parts: Words) -> np.ndarray:
+    """A number for each word of all the parts. Equal words, and no others, get equal numbers."""
+    spelled = pa.concat_arrays([Texts(part.data, part.starts).to_arrow() for part in parts])
+    return spelled.dictionary_encode().indices.to_numpy()
+
+
+def _runs(words: Words, first: np.ndarray, window: int, *keys: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Join consecutive phrases with equal keys. Returns each run's first phrase and its words."""
+    bounds, data = run_bounds(first - np.arange(len(first)), *keys), words.data.tobytes()
+    cuts = zip(words.starts[first[bounds[:-1]]].tolist(), words.starts[first[bounds[1:] - 1] + window].tolist())
+    return bounds[:-1], pa.array([data[start:end] for start, end in cuts], pa.binary())
+
+
 def _phrase_keys(words: Words, first: np.ndarray, window: int, buckets: int) -> np.ndarray:
     """Each phrase's bucket above its 32-bit hash. Both come from differences of one polynomial over all bytes."""
     sums = np.full(len(words.data), _BASE, np.uint64).cumprod()
@@ -189,40 +208,34 @@ def _stretches(block: pa.Table, answers: pa.Table, window: int, buckets: int) ->
     text, first, shard = text[is_shared], first[is_shared], shards[found[is_shared]]
     position = first - words.bounds[text]
 
-    bounds = run_bounds(text, shard, first - np.arange(len(first)), position // PHRASES_PER_STRETCH)
-    heads, data = bounds[:-1], words.data.tobytes()
-    cuts = zip(words.starts[first[heads]].tolist(), words.starts[first[bounds[1:] - 1] + window].tolist())
-    owners = block.select(["doc_id", "text_key"]).take(text[heads])
-    columns = [shard[heads], *owners.columns, position[heads], pa.array([data[a:b] for a, b in cuts], pa.binary())]
+    heads, runs = _runs(words, first, window, text, shard, position // PHRASES_PER_STRETCH)
+    columns = [shard[heads], *block.select(["doc_id", "text_key"]).take(text[heads]).columns, position[heads], runs]
     return pa.table(columns, ["shard", "doc_id", "text_key", "start", "words"])
 
 
-def _recurring_passages(stretches: Iterable[tuple[bytes, int, int]], window: int) -> Iterator[tuple[int, bytes]]:
-    """From stretches with their smallest and largest id, in order of the smallest: owners and their passages."""
-    owners: dict[bytes, int | None] = {}
-    for words, first, last in stretches:
-        starts = [0, *itertools.accumulate(len(word) + 1 for word in words.split())]
-        confirmed = []
-        for start, end in zip(starts, starts[window:]):
-            phrase = words[start:end]
-            owner = owners.setdefault(phrase, first)
-            if owner is not None and owner < last:
-                owners[phrase] = None
-                confirmed.append(owner)
-            else:
-                confirmed.append(None)
-        position = 0
-        for owner, run in itertools.groupby(confirmed):
-            begin, position = position, position + len(list(run))
-            if owner is not None:
-                yield owner, words[starts[begin] : starts[position + window - 1]]
+def _condense(passages: pa.Table, window: int) -> pa.Table:
+    """A lane's distinct phrases as passages, with their smallest ``owner``. One ``recurs`` if another id holds it."""
+    words = Words.of(passages["words"])
+    passage, first = _phrases(words, window)
+    spelled = np.lib.stride_tricks.sliding_window_view(_symbols(words), window)[first]
+    phrases = Texts.packed(spelled.ravel(), np.arange(len(first) + 1) * window).to_arrow()
+    phrase = phrases.dictionary_encode().indices.to_numpy()
+    _, chosen = np.unique(phrase, return_index=True)
+
+    holder = passages["owner"].to_numpy()[passage]
+    owner, recurs = holder[chosen], np.zeros(len(chosen), bool)
+    np.minimum.at(owner, phrase, holder)
+    recurs[phrase[(holder > owner[phrase]) | passages["recurs"].to_numpy()[passage]]] = True
+
+    heads, runs = _runs(words, first[chosen], window, passage[chosen], owner, recurs)
+    lane = passages.select(["shard", "lanes", "lane"]).take(np.zeros(len(heads), np.int64))
+    return pa.table([*lane.columns, owner[heads], recurs[heads], runs], passages.column_names)
 
 
 def _matches(stretches: pa.Table, passages: pa.Table, window: int) -> pa.Table:
     """The spans of the stretches that phrases of an owner with a smaller id cover."""
     texts, patterns = Words.of(stretches["words"]), Words.of(passages["words"])
-    alphabet = pa.concat_arrays([Texts(side.data, side.starts).to_arrow() for side in (texts, patterns)])
-    symbols = tuple(alphabet.dictionary_encode().indices.to_numpy().tolist())
+    symbols = tuple(_symbols(texts, patterns).tolist())
     stream, pattern_symbols = symbols[: texts.bounds[-1]], symbols[texts.bounds[-1] :]
 
     passage, pattern_starts = _phrases(patterns, window)

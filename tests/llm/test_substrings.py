@@ -38,6 +38,7 @@ def test_the_query_gives_the_rows_of_its_sql(spark, any_corpus):
 def test_many_shards_lanes_and_automata_find_what_one_set_would(spark, many_tasks, monkeypatch, window):
     monkeypatch.setattr(substrings, "PHRASES_PER_AUTOMATON", 7)
     monkeypatch.setattr(substrings, "PHRASES_PER_STRETCH", 11)
+    monkeypatch.setattr(substrings, "MERGED_LANES", 3)
     texts = tangled_texts(window)
     rows = cleaned(spark, texts, window=window, block_bytes=700)
     assert [words_of(row["text"]) for row in rows] == plain_remainders(texts, window)
