@@ -4,8 +4,10 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartloom.storage import paths
+from cartloom.storage.scratch import materialize
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -13,6 +15,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<float>",
 }
+# Fewer stored bytes than these are not worth a task of their own.
+MIN_TASK_BYTES = 1 << 20
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,6 +24,22 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(paths.join(folder, f"{name}.parquet"))
 
 
+def documents(spark: SparkSession, folder: str, min_task_bytes: int = MIN_TASK_BYTES) -> DataFrame:
+    """All rows of the ``documents`` table, laid out so that work on their texts occupies the cores.
+
+    Spark cannot split a Parquet row group, so a table that was written as one would pass through a
+    single task. A table that would leave half the cores idle is copied once into scratch space, in even parts.
+    """
+    rows = table(spark, folder, "documents")
+    file_system, path = paths.resolve(spark, paths.join(folder, "documents.parquet"))
+    stored = file_system.getContentSummary(path)
+    tasks = min(spark.sparkContext.defaultParallelism, stored.getLength() // min_task_bytes)
+    if stored.getFileCount() > tasks:
+        return rows
+    busy_tasks = rows.select(F.spark_partition_id()).distinct().count()
+    return materialize(rows.repartition(tasks)) if 0 < busy_tasks <= tasks // 2 else rows
+
+
 def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The ``doc_id`` of the documents that are labelled as good and not as toxic."""
     return table(spark, folder, "labels").where("quality = 1 AND NOT toxic <=> 1").select("doc_id")

@@ -19,14 +19,14 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
     tokenizer = CachedTokenizer(corpus.tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
-    pieces = packing.pack(corpus.table(spark, data_dir, "documents"), tokenizer, END_OF_DOCUMENT)
+    pieces = packing.pack(corpus.documents(spark, data_dir), tokenizer, END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id that it reaches in steps of up to four bits."""
-    components = simhash.near_duplicates(corpus.table(spark, data_dir, "documents"))
+    components = simhash.near_duplicates(corpus.documents(spark, data_dir))
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -37,7 +37,7 @@ def document_shards(spark: SparkSession, data_dir: str, max_bytes: int = 16 << 2
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition and symbol counts, its likeness to the trusted documents, and the verdict."""
-    documents = corpus.table(spark, data_dir, "documents")
+    documents = corpus.documents(spark, data_dir)
     model = QualityModel.fit(documents, corpus.trusted_ids(spark, data_dir))
     assessed = documents.select("doc_id", fields_of(model.assess("text")))
     return assessed.select(*assessed.drop("log_ratio").columns, "log_ratio")
@@ -76,7 +76,7 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     codec = BytePairCodec.from_file(corpus.tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
-    encoded = corpus.table(spark, data_dir, "documents").select("doc_id", fields_of(codec.round_trip("text")))
+    encoded = corpus.documents(spark, data_dir).select("doc_id", fields_of(codec.round_trip("text")))
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
@@ -87,14 +87,14 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def words_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 13-word runs of earlier documents, with a digest of the rest."""
-    cleaned = substrings.remove_repeats(corpus.table(spark, data_dir, "documents"))
+    cleaned = substrings.remove_repeats(corpus.documents(spark, data_dir))
     kept = F.sha2(F.concat_ws(" ", words("dedup.text")), 256)
     return cleaned.select("doc_id", "dedup.n_words", "dedup.n_removed", kept.alias("kept_sha256"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A third of them, chosen by id, is held out from learning."""
-    documents = corpus.table(spark, data_dir, "documents")
+    documents = corpus.documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     model = learn_languages(documents.where(~held_out))
     return documents.select("doc_id", held_out.alias("held_out"), fields_of(model.identify("text")))
