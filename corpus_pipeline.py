@@ -67,7 +67,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table. Each result is written to the shared folder and read back."""
-    docs = corpus.table(spark, sf_dir, "documents")
+    docs = corpus.documents(spark, sf_dir)
     for name, stage in STAGES:
         location = new_folder(spark, name)
         with temporary_results(spark):
