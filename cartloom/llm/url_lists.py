@@ -54,7 +54,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame, into: str = "verdict
     in paths are resolved. A capture without a time meets the entries that never ended. One without a
     readable URL meets none and is not blocked. Every row is returned once, whatever the lists hold.
 
-    A URL is looked up under each pattern that would cover it, so the join is on equal keys.
+    A URL is looked up under each pattern that would cover it, so the join is on equal keys. A pattern's
+    history is searched once for each day that is asked about, however many captures ask.
     """
     intervals = materialize(validity_intervals(entries))
     shapes = intervals.select(fields_of(_location("pattern"))).agg(F.max(F.size("labels")), F.max(F.size("segments")))
@@ -64,16 +65,35 @@ def judge_captures(captures: DataFrame, entries: DataFrame, into: str = "verdict
     fetches = captures.select(*(value.alias(name) for name, value in keys.items())).distinct()
     located = fetches.select(*keys, fields_of(_location("url"))).where(F.size("labels") > 0)
     candidates = located.select(*keys, F.inline(_covering_patterns(max_labels or 1, max_segments or 0)))
-    in_force = lookup(candidates, intervals, "pattern", "inner").where(
-        "valid_from <= day AND (valid_to IS NULL OR day < valid_to)"
-    )
-    verdict = F.struct((F.col("action") == "block").alias("blocked"), *intervals.columns).alias("verdict")
-    verdicts = in_force.groupBy(*keys).agg(F.max(F.struct("specificity", verdict))["verdict"].alias(into))
+    listed = materialize(lookup(candidates, intervals.select("pattern").distinct(), "pattern", "left_semi"))
+    rulings = _rulings(listed.select("pattern", "day").distinct(), intervals)
+    in_force = lookup(listed, rulings, ["pattern", "day"], "inner")
+    verdicts = in_force.groupBy(*keys).agg(F.max(F.struct("specificity", "verdict"))["verdict"].alias(into))
 
     unlisted = F.struct(F.lit(False).alias("blocked"), *(F.lit(None).alias(name) for name in intervals.columns))
     return join_by(captures.drop(into), verdicts, keys).withColumn(into, F.coalesce(into, unlisted))
 
 
+def _rulings(asked: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The ``verdict`` of all lists together on each distinct ``pattern`` and ``day`` that has an interval in force.
+
+    This is the as-of join: days and intervals are sorted into one timeline per list and pattern, where
+    each day takes the last interval begun. A timeline has at most two rows for a day of the calendar.
+    """
+    history = ["list_name", "pattern"]
+    begun = intervals.select(*history, F.col("valid_from").alias("day"), F.struct(*intervals.columns).alias("begun"))
+    days = lookup(asked, intervals.select(*history).distinct(), "pattern", "inner")
+    timeline = Window.partitionBy(*history).orderBy("day", F.isnull("begun")).rowsBetween(Window.unboundedPreceding, 0)
+    verdict = F.struct((F.col("latest.action") == "block").alias("blocked"), "latest.*")
+    return (
+        begun.unionByName(days, allowMissingColumns=True)
+        .withColumn("latest", F.last("begun", ignorenulls=True).over(timeline))
+        .where("begun IS NULL AND latest IS NOT NULL AND (latest.valid_to IS NULL OR day < latest.valid_to)")
+        .groupBy("pattern", "day")
+        .agg(F.max(verdict).alias("verdict"))
+    )
+
+
 def _location(url: str) -> Column:
     """A struct of the ``labels`` of a URL's or pattern's host and the ``segments`` of its path."""
 

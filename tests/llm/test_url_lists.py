@@ -107,3 +107,15 @@ def test_verdicts_equal_a_replay_of_the_history(spark, many_tasks):
 def test_empty_lists_block_nothing_and_no_captures_give_no_rows(spark):
     assert_same_rows(judged(spark, [("http://x.test/", noon(0))], []), [(False, None, None, None, None, None)])
     assert judged(spark, [], [("a", "x.test", "block", 0, None)]).isEmpty()
+
+
+def test_a_busy_site_whose_listing_changes_daily_meets_one_ruling_a_day(spark, many_tasks):
+    entries = [(name, "hot.test", ("allow", "block")[on % 2], on, None) for name in ("a", None) for on in range(2000)]
+    captures = spark.range(60_000).selectExpr(
+        "id % 2000 AS number",
+        "'https://hot.test/' || id AS url",
+        "timestamp_seconds(1704110400 + 86400 * (id % 2000)) AS fetched_at",
+    )
+    result = url_lists.judge_captures(captures, history(spark, entries))
+    is_right = "verdict.blocked = (number % 2 = 1) AND verdict.valid_from = DATE'2024-01-01' + int(number)"
+    assert tuple(result.selectExpr("count(*)", f"count_if({is_right})").first()) == (60_000, 60_000)
