@@ -1,7 +1,8 @@
 """Reading and writing web archives in Zstandard-compressed WARC.
 
 Spark's own file sources move the bytes, so archives can lie on any file system that it reaches,
-and a task that is repeated leaves no second copy. A task holds one archive in memory at a time.
+and a task that is repeated leaves no second copy. Archives too large to be one value in a row, as other
+crawlers write them, are read in byte ranges through Arrow's file systems instead.
 """
 
 import itertools
@@ -19,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from cartloom.llm import warc_format
 from cartloom.llm.batches import CHUNK_BYTES, chunks
 from cartloom.llm.columns import join_by
+from cartloom.llm.file_bytes import open_bytes
 from cartloom.operators.joins import lookup
 from cartloom.storage import paths
 from cartloom.storage.scratch import materialize
@@ -48,8 +50,8 @@ _RECORD = pa.struct(
 )
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per frame of the ``*.warc.zst`` files in a folder, each of at most 2 GB.
+def read_records(spark: SparkSession, folder: str, split_bytes: int = 128 << 20) -> DataFrame:
+    """One row per frame of the ``*.warc.zst`` files in a folder.
 
     The columns are ``archive``, ``offset`` and ``frame_bytes``; the map ``headers`` with names in lower
     case, and from it ``record_id``, ``record_type``, ``url`` and ``refers_to``; ``http_headers``,
@@ -58,18 +60,30 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
     Checksums, mandatory fields, lengths and digests are validated. A frame that fails gives a row with
     its place and an ``error``, and the frames after it are still read. Empty files give no rows.
+
+    An archive of over ``split_bytes`` is shared between tasks in ranges of that size. Each loads the
+    dictionary and streams its range, and together they give the same rows as one reader would.
     """
 
-    def read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                records = warc_format.read_archive(content.as_py())
-                while some := _take(records, CHUNK_BYTES, _record_bytes):
-                    yield pa.RecordBatch.from_struct_array(pa.array([(path, *record) for record in some], _RECORD))
+                yield from _record_batches(path, warc_format.read_archive(content.as_py()))
+
+    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, uri, start in zip(*batch.to_pydict().values()):
+                with open_bytes(uri) as archive:
+                    yield from _record_batches(path, warc_format.read_archive(archive, start, start + split_bytes))
 
     archives = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
+    size, schema = F.col("length"), from_arrow_type(_RECORD)
+    records = archives.where(size <= split_bytes).select("path", "content").mapInArrow(read_whole, schema)
+    starts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(split_bytes)))
+    ranges = archives.where(size > split_bytes).select("path", "_metadata.file_path", starts)
+    if tasks := ranges.count():
+        records = records.union(ranges.repartition(tasks).mapInArrow(read_ranges, schema))
     fields = {"record_id": "record-id", "record_type": "type", "url": "target-uri", "refers_to": "refers-to"}
-    records = archives.select("path", "content").mapInArrow(read_archives, from_arrow_type(_RECORD))
     return records.withColumns({name: F.col("headers")[f"warc-{field}"] for name, field in fields.items()})
 
 
@@ -118,8 +132,9 @@ def write_pages(
     _name_archives(pages.sparkSession, folder)
 
 
-def _record_bytes(record: warc_format.Record) -> int:
-    return record.frame_bytes + len(record.payload or b"")
+def _record_batches(path: str, records: Iterator[warc_format.Record]) -> Iterator[pa.RecordBatch]:
+    while some := _take(records, CHUNK_BYTES, lambda record: record.frame_bytes + len(record.payload or b"")):
+        yield pa.RecordBatch.from_struct_array(pa.array([(path, *record) for record in some], _RECORD))
 
 
 def _page_record(page_id: int | None, url: str | None, payload: bytes, original: dict | None, date: str) -> bytes:

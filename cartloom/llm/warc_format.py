@@ -8,10 +8,13 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import NamedTuple
 
 import zstandard
 
+from cartloom.llm.file_bytes import FileBytes
+
 SKIPPABLE_MAGIC = range(0x184D2A50, 0x184D2A60)
 DICTIONARY_MAGIC = 0x184D2A5D
 # A frame that expands beyond this could not be a value in a row, and is reported as damaged.
@@ -67,10 +70,16 @@ def skippable_frame(magic: int, content: bytes = b"") -> bytes:
     return magic.to_bytes(4, "little") + len(content).to_bytes(4, "little") + content
 
 
-def read_archive(archive: bytes) -> Iterator[Record]:
-    """Decode and validate every frame. After one that cannot be decoded, reading resumes at the next frame header."""
-    decoder, offset = zstandard.ZstdDecompressor(), 0
-    while offset < len(archive):
+def read_archive(archive: bytes | FileBytes, start: int = 0, stop: int | None = None) -> Iterator[Record]:
+    """Decode and validate every frame. After one that cannot be decoded, reading resumes at the next frame header.
+
+    ``start`` and ``stop`` each move on to the next record, so adjoining ranges give every frame exactly once.
+    A payload that is itself such an archive can mislead them. The range before it then raises ``ValueError``.
+    """
+    decoder = _leading_decoder(archive)
+    offset = _next_record(decoder, archive, start) if start else 0
+    limit = len(archive) if stop is None else _next_record(decoder, archive, stop)
+    while offset < limit:
         end = None
         try:
             magic = int.from_bytes(archive[offset : offset + 4], "little")
@@ -86,9 +95,29 @@ def read_archive(archive: bytes) -> Iterator[Record]:
                 end = len(archive)
             yield Record(offset, end - offset, error=str(error))
         offset = end
+    if offset > limit:
+        raise ValueError(f"The archive cannot be split at byte {stop}: the record there holds another archive.")
+
+
+def _leading_decoder(archive: bytes | FileBytes) -> zstandard.ZstdDecompressor:
+    """A decoder with the archive's dictionary, if it begins with a sound one."""
+    if int.from_bytes(archive[:4], "little") == DICTIONARY_MAGIC:
+        with suppress(Damaged, zstandard.ZstdError):
+            return _decoder_with(_skippable_content(archive, 0)[0])
+    return zstandard.ZstdDecompressor()
+
+
+def _next_record(decoder: zstandard.ZstdDecompressor, archive: bytes | FileBytes, offset: int) -> int:
+    """The first frame from ``offset`` on that decodes and begins like a record, or else the archive's end."""
+    while (offset := archive.find(zstandard.FRAME_HEADER, offset)) >= 0:
+        with suppress(Damaged, zstandard.ZstdError):
+            if _decode_frame(decoder, archive, offset)[0].startswith(b"WARC/"):
+                return offset
+        offset += 1
+    return len(archive)
 
 
-def _skippable_content(archive: bytes, offset: int) -> tuple[bytes, int]:
+def _skippable_content(archive: bytes | FileBytes, offset: int) -> tuple[bytes, int]:
     start = offset + 8
     end = start + int.from_bytes(archive[offset + 4 : start], "little")
     if end > len(archive):
@@ -102,7 +131,7 @@ def _decoder_with(dictionary: bytes) -> zstandard.ZstdDecompressor:
     return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
 
 
-def _decode_frame(decoder: zstandard.ZstdDecompressor, archive: bytes, offset: int) -> tuple[bytes, int]:
+def _decode_frame(decoder: zstandard.ZstdDecompressor, archive: bytes | FileBytes, offset: int) -> tuple[bytes, int]:
     """The content of the frame at ``offset``, and the offset after it."""
     frame, content = decoder.decompressobj(), bytearray()
     while not frame.eof:

@@ -3,11 +3,14 @@
 import base64
 import hashlib
 import io
+import random
 
+import pyarrow as pa
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
-from cartloom.llm import queries, warc, warc_format
+from cartloom.llm import file_bytes, queries, warc, warc_format
 from tests.llm.made_up import prose, stored
 from tests.support import assert_same_rows, frame
 
@@ -25,6 +28,23 @@ def errors(archive):
     return [record.error for record in records]
 
 
+def resource(payload):
+    fields = {"WARC-Type": "metadata", "WARC-Record-ID": "<urn:test:2>", "WARC-Date": "2024"}
+    return warc_format.render_record(fields, payload)
+
+
+def rough_archive(seed):
+    """Sound frames among cut ones, invalid records, extensions, junk and payloads that hold a frame's magic."""
+    rng = random.Random(seed)
+    dictionary = zstandard.train_dictionary(2000, [RECORD + prose(n, 30).encode() for n in range(100)])
+    compress = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True).compress
+    noise = compress(resource(rng.randbytes(3000) + zstandard.FRAME_HEADER + rng.randbytes(3000)))
+    assert noise.count(zstandard.FRAME_HEADER) == 2
+    odd = [noise, compress(RECORD)[:-7], compress(b"no record"), warc_format.skippable_frame(0x184D2A53, b"x"), b"junk"]
+    frames = rng.choices([*odd, *[compress(RECORD)] * 8], k=80)
+    return b"".join([warc_format.skippable_frame(warc_format.DICTIONARY_MAGIC, dictionary.as_bytes()), *frames])
+
+
 def test_pages_come_back_from_their_archives(spark, any_corpus):
     pages = [(page_id, (html or "").encode()) for page_id, html in stored(any_corpus, "pages", "page_id", "html")]
     expected = []
@@ -102,3 +122,29 @@ def test_reading_resumes_after_a_damaged_frame():
     opening = warc_format.skippable_frame(warc_format.DICTIONARY_MAGIC, b"abc")
     assert errors(opening[:-1]) == ["the skippable frame is cut off"]
     assert errors(b"") == []
+
+
+@pytest.mark.parametrize("size", [7, 100, 4096, 1 << 20])
+def test_ranges_of_any_size_give_the_frames_of_one_reading(monkeypatch, size):
+    monkeypatch.setattr(file_bytes, "PAGE_BYTES", 300)
+    monkeypatch.setattr(file_bytes, "_SEARCH_BYTES", 50)
+    content = rough_archive(seed=size)
+    archive, starts = file_bytes.FileBytes(pa.BufferReader(content)), range(0, len(content), size)
+    in_ranges = [record for start in starts for record in warc_format.read_archive(archive, start, start + size)]
+    assert in_ranges == list(warc_format.read_archive(content))
+
+
+def test_a_large_archive_is_shared_between_tasks(spark, tmp_path):
+    (tmp_path / "large 100%.warc.zst").write_bytes(rough_archive(seed=1))
+    (tmp_path / "small.warc.zst").write_bytes(zstandard.compress(RECORD))
+    split, whole = (warc.read_records(spark, str(tmp_path), size).drop("headers") for size in (8000, 1 << 20))
+    assert split.select(F.spark_partition_id()).distinct().count() > 3
+    assert_same_rows(split, whole.collect())
+
+
+def test_a_cut_inside_an_archived_archive_is_refused():
+    noise = random.Random(1).randbytes
+    archive = zstandard.compress(resource(noise(5000) + zstandard.compress(resource(noise(5000)), -1000)), -1000)
+    assert [record.error for record in warc_format.read_archive(archive)] == [None]
+    with pytest.raises(ValueError, match="cannot be split"):
+        list(warc_format.read_archive(archive, 0, 100))
