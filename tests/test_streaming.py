@@ -6,9 +6,10 @@ import pytest
 
 from cartloom.plans.partner_lists import PARTNER_LISTS
 from cartloom.sources import action_log, files
+from cartloom.storage.warehouse import Warehouse
 from cartloom.streaming import carts, events, live_ratings, sessions, windows
 from cartloom.streaming.output import StreamOutput, wait_for
-from tests.support import assert_same_rows, clock, frame, log_line, rows_of, write_file
+from tests.support import assert_same_rows, clock, executed_plan, frame, log_line, rows_of, session_settings, write_file
 
 FUTURE = datetime(2090, 1, 1)
 
@@ -68,6 +69,28 @@ def test_events_are_answered_from_the_stored_lists(spark, run, warehouse):
     assert_same_rows(stored, [(1, 5, at(1), [9, 6]), (2, 5, None, [9, 6])])
 
 
+def test_the_events_of_a_hot_item_are_answered_by_several_tasks(spark, run, warehouse, many_tasks, monkeypatch):
+    warehouse.replace(PARTNER_LISTS, frame(spark, PARTNER_LISTS.schema, [(item, [item + 1]) for item in range(100)]))
+    visits = [(user, 7 if user % 3 else user % 100) for user in range(6000)]
+    plans, store = [], Warehouse.replace_partitions
+
+    def note_plan_and_store(self, table, rows):
+        plans.append(executed_plan(rows))
+        store(self, table, rows)
+
+    monkeypatch.setattr(Warehouse, "replace_partitions", note_plan_and_store)
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    }
+    with session_settings(spark, small_tasks):
+        lines = [log_line(user, f"View?item_id={item}", time=at(1)) for user, item in visits]
+        stored = run(events.recommend, events.ANSWERS, {1: lines})
+    assert_same_rows(stored, [(user, item, at(1), [item + 1]) for user, item in visits])
+    assert "skew=true" in plans[0] and "Broadcast" not in plans[0]
+
+
 def test_a_copy_is_dropped_however_late_it_comes(run):
     line, untimed = log_line(1, "View", time=at(1)), log_line(2, "View", time=None)
     other_case = line.replace("View", "view")
