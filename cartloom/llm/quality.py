@@ -29,6 +29,15 @@ class Rules:
     max_repeat_percent: int = 30
     min_log_ratio: float = -0.15
 
+    def base_failed(self, n_words: Column, n_repeat_words: Column) -> Column:
+        """Whether there are too few words, or too many of them repeated."""
+        n_words, repeated = n_words.cast("bigint"), n_repeat_words.cast("bigint")
+        return (n_words < self.min_words) | (100 * repeated > self.max_repeat_percent * n_words)
+
+    def is_likely(self, log_ratio: Column) -> Column:
+        """Whether a ratio reaches the threshold; null does not."""
+        return F.coalesce(log_ratio >= self.min_log_ratio, F.lit(False))
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -102,13 +111,22 @@ class QualityModel:
             return F.struct(*figures, self._log_ratio(text, own_words).alias("log_ratio"))
 
         def judge(figures: Column) -> Column:
-            n_words, repeated = figures["n_words"], figures["n_repeat_words"]
-            failed = (n_words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * n_words)
-            is_likely = F.coalesce(figures["log_ratio"] >= rules.min_log_ratio, F.lit(False))
-            return figures.withField("base_failed", failed).withField("kept", ~failed & is_likely)
+            failed = rules.base_failed(figures["n_words"], figures["n_repeat_words"])
+            kept = ~failed & rules.is_likely(figures["log_ratio"])
+            return figures.withField("base_failed", failed).withField("kept", kept)
 
         return let(let(words(text), measure), judge)
 
+    def keeps(self, text: Column | str, rules: Rules = Rules()) -> Column:
+        """The ``kept`` of ``assess``, for a filter: it skips the figures that the verdict does not depend on."""
+        text = F.coalesce(text, F.lit(""))
+
+        def judge(own_words: Column) -> Column:
+            failed = rules.base_failed(F.size(own_words), _repeated_words(own_words, rules.repeat_window))
+            return ~failed & rules.is_likely(self._log_ratio(text, own_words))
+
+        return let(words(text), judge)
+
 
 def _hashes(text: Column, own_words: Column, order: int) -> Column:
     """The hashes of a text's runs without letters and of its n-grams, in which its end counts as a word."""

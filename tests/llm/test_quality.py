@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from cartloom.llm import queries
+from cartloom.llm import corpus, queries
 from cartloom.llm.columns import fields_of
 from cartloom.llm.quality import QualityModel, Rules
 from tests.llm.made_up import documents, prose, stored, words_of
@@ -39,6 +39,12 @@ def test_figures_equal_plain_counts(spark, any_corpus):
     assert all(row["kept"] is (not row["base_failed"] and row["log_ratio"] >= Rules.min_log_ratio) for row in result)
 
 
+def test_the_filter_gives_the_verdict_of_the_full_assessment(spark, any_corpus):
+    rows = corpus.table(spark, any_corpus, "documents")
+    model = QualityModel.fit(rows, corpus.trusted_ids(spark, any_corpus))
+    assert rows.where(~model.keeps("text").eqNullSafe(model.assess("text")["kept"])).isEmpty()
+
+
 def test_good_documents_stay_and_junk_goes_without_python(spark, sample_corpus):
     result = queries.document_quality(spark, sample_corpus)
     assert not any(name in executed_plan(result) for name in ("Python", "Arrow", "Exchange"))
