@@ -29,7 +29,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, short or repetitive, or unlike the documents that the labels trust."""
     model = QualityModel.fit(docs, corpus.trusted_ids(spark, sf_dir))
-    return docs.where(model.assess("text")["kept"])
+    return docs.where(model.keeps("text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
