@@ -22,13 +22,18 @@ from cartloom.llm.unicode import CODE_POINTS, has_property
 from cartloom.storage.scratch import materialize
 
 UNDETERMINED = "und"
-# With the default number of cells, the filters of so many languages take 64 MB.
+# With the least number of cells, the filters of so many languages take 64 MB.
 MAX_LANGUAGES = 256
 PROBES = 2
+MIN_CELL_BITS = 21
+# So many cells for each n-gram keep a filter's false positives under 5%.
+CELLS_PER_NGRAM = 8
 
 _GAP, _LETTER_FLAG = 0, 1 << 21
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _HELD_COUNTS = 1 << 21
+# The size of the bitmaps that Spark aggregates.
+_BLOCK_CELLS = 1 << 15
 
 
 class NGrams:
@@ -51,13 +56,13 @@ class NGrams:
         return symbols[~is_surplus], bounds - np.searchsorted(np.flatnonzero(is_surplus), bounds)
 
     def hashes(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each size: a 32-bit hash of every n-gram, text after text, and how many each text has."""
+        """For each size: a 64-bit hash of every n-gram, text after text, and how many each text has."""
         rolling, is_whole = np.ones(len(symbols), np.uint64), np.ones(len(symbols), bool)
         for size in range(1, max(self.sizes) + 1):
             rolling += np.roll(symbols, 1 - size)
             rolling *= _MULTIPLIER
             if size in self.sizes:
-                yield (rolling >> 32).astype(np.uint32)[is_whole], np.maximum(np.diff(bounds) - size + 1, 0)
+                yield rolling[is_whole], np.maximum(np.diff(bounds) - size + 1, 0)
             is_whole[np.maximum(bounds[1:] - size, bounds[:-1])] = False
 
 
@@ -107,42 +112,43 @@ class LanguageModel:
 def learn_languages(
     documents: DataFrame,
     sizes: Sequence[int] = (2, 3, 5),
-    cell_bits: int = 21,
-    min_rate: float = 4e-6,
+    cell_bits: int | None = None,
     min_relative_rate: float = 0.2,
 ) -> LanguageModel:
-    """Learn from the whole ``text`` of every row with a ``lang``. Rows without letters teach nothing.
+    """Learn from the whole of every distinct ``text`` of each ``lang``. Copies and rows without letters teach nothing.
 
-    A language contains an n-gram that makes up ``min_rate`` of all its n-grams, which bounds its
-    filter at ``1 / min_rate`` entries. The rate must also be ``min_relative_rate`` of the highest
-    in any language, or foreign quotations would in the end put everything into every filter.
+    Every n-gram is learned, however rare. It belongs to each language in which its rate is
+    ``min_relative_rate`` of the highest in any, or foreign quotations would in the end put everything
+    into every filter. The filters grow with the language that has the most distinct n-grams.
+    ``cell_bits`` fixes their size instead, which adds false positives but loses no n-gram.
     """
     ngrams = NGrams(sizes)
     labelled = documents.where(F.col("lang") != UNDETERMINED).select("lang", F.make_valid_utf8("text").alias("text"))
-    partial = labelled.mapInArrow(lambda batches: _count(ngrams, batches), "lang string, gram bigint, n bigint")
+    texts = labelled.distinct()
+    partial = texts.mapInArrow(lambda batches: _count(ngrams, batches), "lang string, gram bigint, n bigint")
     counts = materialize(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    languages = [row["lang"] for row in totals.orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1)]
-    if len(languages) > MAX_LANGUAGES:
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.count("*").alias("grams"))
+    attested = totals.orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1)
+    if len(attested) > MAX_LANGUAGES:
         raise ValueError(f"The documents are labelled with more than {MAX_LANGUAGES} languages.")
+    languages = [row["lang"] for row in attested]
+    if cell_bits is None:
+        most_grams = max((row["grams"] for row in attested), default=0)
+        cell_bits = max(MIN_CELL_BITS, (CELLS_PER_NGRAM * most_grams).bit_length())
 
     rate = F.col("n") / F.col("total")
-    frequent = counts.join(F.broadcast(totals), "lang").where(rate >= min_rate)
     is_typical = rate >= min_relative_rate * F.max(rate).over(Window.partitionBy("gram"))
-    typical = frequent.select("lang", "gram", is_typical.alias("is_typical")).where("is_typical")
+    rated = counts.join(F.broadcast(totals), "lang")
+    typical = rated.select("lang", "gram", is_typical.alias("is_typical")).where("is_typical")
 
-    def bloom_filter(own: pa.Table) -> pa.Table:
-        is_set = np.zeros(1 << cell_bits, bool)
-        for cells in _cells(own["gram"].to_numpy(), len(is_set)):
-            is_set[cells] = True
-        return pa.table({"lang": own["lang"][:1], "bits": [np.packbits(is_set).tobytes()]})
-
-    masks, fill = np.zeros(((len(languages) + 7) // 8, 1 << cell_bits), np.uint8), np.zeros(len(languages))
-    for lang, bits in typical.groupBy("lang").applyInArrow(bloom_filter, "lang string, bits binary").collect():
-        index, is_set = languages.index(lang), np.unpackbits(np.frombuffer(bits, np.uint8))
-        masks[index // 8] |= is_set << index % 8
-        fill[index] = is_set.mean()
-    return LanguageModel(tuple(languages), masks, fill**PROBES, ngrams)
+    masks, filled = np.zeros(((len(languages) + 7) // 8, 1 << cell_bits), np.uint8), np.zeros(len(languages))
+    for lang, block, bits in _filter_blocks(typical, 1 << cell_bits).collect():
+        index = languages.index(lang)
+        cells = masks[index // 8, block * _BLOCK_CELLS : (block + 1) * _BLOCK_CELLS]
+        is_set = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(cells), bitorder="little")
+        cells |= is_set << index % 8
+        filled[index] += np.count_nonzero(is_set)
+    return LanguageModel(tuple(languages), masks, (filled / (1 << cell_bits)) ** PROBES, ngrams)
 
 
 def keep_identified(
@@ -169,11 +175,24 @@ def _symbol_table() -> np.ndarray:
 
 def _cells(hashes: np.ndarray, cells: int) -> Iterator[np.ndarray]:
     """For each probe, the cell of each hash; ``cells`` is a power of two."""
-    wide = hashes.astype(np.uint64)
+    wide = hashes.view(np.uint64)
     for multiplier in scrambled(np.arange(1, PROBES + 1, dtype=np.uint64)) | 1:
         yield (wide * multiplier >> 65 - cells.bit_length()).view(np.int64)
 
 
+def _filter_blocks(grams: DataFrame, cells: int) -> DataFrame:
+    """Each ``lang``'s filter as the ``bits`` of each ``block`` of cells, so that no task gathers a whole language."""
+
+    def probed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for cell in _cells(batch["gram"].to_numpy(), cells):
+                block, place = np.divmod(cell, _BLOCK_CELLS)
+                yield pa.record_batch({"lang": batch["lang"], "block": block, "place": place})
+
+    places = grams.mapInArrow(probed, "lang string, block bigint, place bigint")
+    return places.groupBy("lang", "block").agg(F.bitmap_construct_agg("place").alias("bits"))
+
+
 def _count(ngrams: NGrams, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count a task's n-grams by language. The counts are summed and sent on whenever many are held."""
     held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
@@ -196,5 +215,5 @@ def _summed(lang: str, parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordB
     grams, counts = map(np.concatenate, zip(*parts))
     order = np.argsort(grams, kind="stable")
     firsts = run_bounds(grams[order])[:-1]
-    grams, counts = grams[order[firsts]].astype(np.int64), np.add.reduceat(counts[order], firsts)
+    grams, counts = grams[order[firsts]].view(np.int64), np.add.reduceat(counts[order], firsts)
     return pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})

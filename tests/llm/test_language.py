@@ -1,3 +1,4 @@
+import random
 import zlib
 
 import numpy as np
@@ -22,6 +23,11 @@ def is_held_out(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 3 == 1
 
 
+def ideographs(seed, length):
+    """Text in a large alphabet, made up for the tests. Hardly any of its n-grams occurs twice."""
+    return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x4E00 + 3000), k=length)))
+
+
 def test_held_out_documents_are_identified(spark, sample_corpus):
     truth = dict(stored(sample_corpus, "documents", "doc_id", "lang"))
     rows = queries.document_languages(spark, sample_corpus).collect()
@@ -57,6 +63,22 @@ def test_false_positives_of_a_crowded_filter_are_corrected(spark):
     assert lang == "ru" and 0.15 < score < 0.4
 
 
+@pytest.mark.parametrize("n_texts", [20, 400])
+def test_a_large_alphabet_is_learned_whole_at_any_size(spark, n_texts):
+    texts = [ideographs(n, 1000) for n in range(n_texts)]
+    model = learned(spark, [("en", prose(1, 3000)), *(("zh", text) for text in texts)])
+    assert identified(spark, model, texts) == [("zh", pytest.approx(1))] * n_texts
+    assert model.false_positive_rates.max() < 0.05
+
+
+@pytest.mark.parametrize("copies", [30, 3000])
+def test_copies_of_one_text_do_not_change_the_model(spark, copies):
+    # The advertisement is made up for the test.
+    rows = [("en", "buy now " * 100), *((lang, prose(1, 3000, lang)) for lang in SYLLABLES), ("sco", prose(2, 3000))]
+    once, flooded = learned(spark, rows), learned(spark, rows + rows[:1] * copies)
+    assert flooded.languages == once.languages and np.array_equal(flooded.masks, once.masks)
+
+
 def test_more_languages_than_one_byte_has_bits_and_a_tie(spark):
     texts = {f"l{n:02}": " ".join(chr(0x4E00 + 9 * n + k) * 3 for k in range(9)) for n in range(19)}
     model = learned(spark, [*texts.items(), ("twin", f"{texts['l00']} {texts['l00']}")])
