@@ -39,8 +39,10 @@ def learned_recommendations(
 ) -> DataFrame:
     """Four new items for each user, learned from the weighted actions before ``test_from``."""
     actions, warehouse = timed(Shop(spark, data_dir).actions, "user_id", "item_id"), Warehouse.at(spark, out_dir)
-    history = materialize(recommender.histories(actions.where(utc_date("event_time") < test_from)))
-    recommender.train(history, warehouse)
+    earlier = actions.where(utc_date("event_time") < test_from)
+    earlier = materialize(earlier.select("user_id", "item_id", "event_time", "action_type"))
+    history = materialize(recommender.histories(earlier))
+    recommender.train(history, recommender.visited_items(earlier), warehouse)
     warehouse.replace(recommender.RECOMMENDATIONS, recommender.recommend(history, warehouse))
     return warehouse.read(recommender.RECOMMENDATIONS)
 

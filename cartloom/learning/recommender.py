@@ -1,20 +1,21 @@
-"""A nearest-neighbour recommender learned from the order in which users discover items.
+"""A nearest-neighbour recommender learned from the items that users take up in one visit.
 
-Users walk from item to item. Two items are tied if a user takes up one right after the other, the
-more strongly the more weight their actions on both carry. An item's *affinity* to another is the
-chance that a short walk along those ties leads there. Every chance is shrunk by a constant, which
-sets the noise of chance meetings to zero. As an item's chances sum to 1, that also keeps the model
-sparse, however popular the item, and both training and scoring grow in proportion to the log.
+Any two items of a visit are tied, the more strongly the more weight the user's actions on both carry.
+An item's *affinity* to another is that tie's share of all its ties, shrunk by the tie's own evidence:
+it keeps nearly all if many more users support it than chance would give, and little otherwise.
+No tie is dropped, and an item's affinities sum to at most 1.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.actions import weight_tenths
-from cartloom.functions.numbers import round_score
+from cartloom.functions.numbers import SCORE_STEP, round_score
+from cartloom.functions.times import time_slot
 from cartloom.operators.joins import lookup, with_totals
-from cartloom.operators.pairs import both_directions
+from cartloom.operators.pairs import Groups, both_directions
 from cartloom.operators.ranking import numbered, top_k
+from cartloom.operators.sequences import VISIT_GAP, number_sessions
 from cartloom.recommend.lists import LIST_LENGTH
 from cartloom.session import side_by_side
 from cartloom.storage.scratch import materialize, temporary_results
@@ -29,18 +30,28 @@ _PAIR = ("item_id", "related_item_id")
 
 
 def histories(actions: DataFrame) -> DataFrame:
-    """When each user first acted on each item, and a whole ``strength`` that grows slowly with the actions' weight."""
+    """Each user's items, with a whole ``strength`` that grows slowly with the actions' weight."""
     strength = F.ceil(10 * F.log1p(F.sum(weight_tenths()) / 10)).alias("strength")
-    return actions.groupBy("user_id", "item_id").agg(F.min("event_time").alias("first_time"), strength)
+    return actions.groupBy("user_id", "item_id").agg(strength)
 
 
-def train(history: DataFrame, warehouse: Warehouse, shrinkage: float = 0.005) -> None:
-    """Save each item's affinities less ``shrinkage``, and all items in order of popularity."""
+def visited_items(actions: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
+    """The items of each visit: a run of a user's actions with no pause of more than ``gap`` seconds."""
+    slotted = actions.withColumn("slot", time_slot("event_time", gap))
+    slots = slotted.groupBy("user_id", "slot").agg(
+        F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")
+    )
+    in_visits = lookup(slotted, number_sessions(slots, gap), ["user_id", "slot"], "inner")
+    return in_visits.select("user_id", "session_no", "item_id").distinct()
+
+
+def train(history: DataFrame, visits: DataFrame, warehouse: Warehouse) -> None:
+    """Save each item's affinities, and all items in order of popularity."""
     audiences = history.groupBy("item_id").agg(F.sum("strength").alias("strength"))
     with temporary_results(warehouse.spark):
         side_by_side(
             warehouse.spark,
-            lambda: warehouse.replace(RELATED_ITEMS, _related_items(history, shrinkage)),
+            lambda: warehouse.replace(RELATED_ITEMS, _related_items(history, visits)),
             lambda: warehouse.replace(POPULAR_ITEMS, numbered(audiences, [F.desc("strength"), "item_id"], "place")),
         )
 
@@ -51,11 +62,7 @@ def recommend(history: DataFrame, warehouse: Warehouse, k: int = LIST_LENGTH) ->
     An item's score sums its affinity to each of the user's items times the user's strength there.
     Popular items fill up short lists, with their negated place as the score.
     """
-    related = (
-        lookup(history, warehouse.read(RELATED_ITEMS), "item_id", "inner")
-        .groupBy("user_id", F.col("related_item_id").alias("item_id"))
-        .agg(round_score(F.sum(F.col("strength") * F.col("affinity"))).alias("score"))
-    )
+    related = _contenders(history, warehouse.read(RELATED_ITEMS), k)
     unseen = (
         related.unionByName(_fillers(history, warehouse.read(POPULAR_ITEMS), k))
         .groupBy("user_id", "item_id")
@@ -65,24 +72,62 @@ def recommend(history: DataFrame, warehouse: Warehouse, k: int = LIST_LENGTH) ->
     return top_k(unseen, ["user_id"], [F.desc("score"), "item_id"], k).select(*RECOMMENDATIONS.columns)
 
 
-def _related_items(history: DataFrame, shrinkage: float) -> DataFrame:
-    ordered = numbered(history, ["first_time", "item_id"], "step", ["user_id"])
-    ordered = materialize(ordered.select("user_id", "step", "item_id", "strength"))
-    earlier = ordered.toDF("user_id", "step", "earlier_id", "earlier_strength").withColumn("step", F.col("step") + 1)
-    ties = both_directions(ordered.join(earlier, ["user_id", "step"]), ("item_id", "earlier_id"), _PAIR)
-    one_step = materialize(_affinities(ties, F.col("strength") * F.col("earlier_strength"), shrinkage))
+def _related_items(history: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each tie's share of its first item's weight, times ``support / (support + chance + 1)``.
+
+    The support counts users, however many visits each made. The chance is the support that the two
+    items would have if all ties were dealt out at random; the 1 makes a lone user's tie count half at most.
+    """
+    members = lookup(visits, history, ["user_id", "item_id"], "inner")
+    met = Groups(members, ["user_id", "session_no"], "item_id").pairs().drop("session_no").distinct()
+    pairs = met.groupBy("item_id1", "item_id2").agg(
+        F.count("*").alias("support"), F.sum(F.col("strength1") * F.col("strength2")).alias("weight")
+    )
+    ties = both_directions(materialize(pairs), ("item_id1", "item_id2"), _PAIR)
+    totals = materialize(
+        ties.groupBy("item_id").agg(F.sum("support").alias("item_support"), F.sum("weight").alias("item_weight"))
+    )
+    all_support = totals.agg(F.sum("item_support")).first()[0] or 1
+    partners = totals.selectExpr("item_id AS related_item_id", "item_support AS related_support")
+    chance = F.col("item_support") / all_support * F.col("related_support")
+    affinity = F.col("weight") / F.col("item_weight") * F.col("support") / (F.col("support") + chance + 1)
+    weighed = lookup(lookup(ties, totals, "item_id", "inner"), partners, "related_item_id", "inner")
+    return weighed.select(*_PAIR, affinity.alias("affinity"))
+
+
+def _contenders(history: DataFrame, related: DataFrame, k: int) -> DataFrame:
+    """Scored items per user, among which are the ``k`` best new ones with their exact scores.
+
+    A popular item is tied to much of the catalog, so its list is not read whole for each of its users.
+    The heads of a user's lists give a ``bar`` that ``k`` new items reach. An affinity in place ``p`` is at
+    most ``1 / p``, so an item below the ``depth`` of every list cannot reach the bar. The other items
+    are looked up in the long lists, and the short lists are read whole.
+    """
+    ranked = materialize(numbered(related, [F.desc("affinity"), "related_item_id"], "place", ["item_id"]))
+    lengths = ranked.groupBy("item_id").agg(F.count("*").alias("length"))
+    lists = materialize(lookup(with_totals(history, "user_id", item_count=F.count("*")), lengths, "item_id", "inner"))
+
+    heads = _scores(_entries(lists, ranked, F.col("item_count") + k)).join(history, ["user_id", "item_id"], "left_anti")
+    last = top_k(heads, ["user_id"], [F.desc("score"), "item_id"], k).where(F.col("rank_no") == k)
+    bars = last.select("user_id", (F.col("score") - SCORE_STEP).alias("bar")).where("bar > 0")
+    depth = F.ceil(F.least("length", F.col("strength") * F.col("item_count") / F.col("bar")))
+    lists = materialize(lookup(lists, bars, "user_id").withColumn("depth", depth))
+
+    candidates = _entries(lists, ranked, F.col("depth")).select("user_id", "related_item_id").distinct()
+    lists, is_long = with_totals(lists, "user_id", reach=F.sum("depth")), F.col("length") > F.col("reach")
+    looked_up = lookup(lookup(candidates, lists.where(is_long), "user_id", "inner"), ranked, _PAIR, "inner")
+    return _scores(_entries(lists.where(~is_long), ranked, F.col("length")).unionByName(looked_up))
+
 
-    onward = one_step.toDF("related_item_id", "further_id", "onward_affinity")
-    two_steps = lookup(one_step, onward, "related_item_id", "inner").where("item_id != further_id")
-    walks = one_step.union(two_steps.selectExpr("item_id", "further_id", "affinity * onward_affinity"))
-    return _affinities(walks, F.col("affinity"), shrinkage)
+def _entries(lists: DataFrame, ranked: DataFrame, depth: Column) -> DataFrame:
+    """Each row of ``lists`` with the first ``depth`` related items of its item."""
+    places = lists.withColumn("place", F.explode(F.sequence(F.lit(1), F.least("length", depth))))
+    return lookup(places, ranked, ["item_id", "place"], "inner")
 
 
-def _affinities(pairs: DataFrame, weight: Column, shrinkage: float) -> DataFrame:
-    """Each pair's share of its first item's weight, less ``shrinkage``, where some is left."""
-    ties = with_totals(materialize(pairs.groupBy(*_PAIR).agg(F.sum(weight).alias("tie"))), "item_id", ties=F.sum("tie"))
-    affinity = round_score(F.col("tie") / F.col("ties") - shrinkage)
-    return ties.select(*_PAIR, affinity.alias("affinity")).where("affinity > 0")
+def _scores(entries: DataFrame) -> DataFrame:
+    score = round_score(F.sum(F.col("strength") * F.col("affinity")))
+    return entries.groupBy("user_id", F.col("related_item_id").alias("item_id")).agg(score.alias("score"))
 
 
 def _fillers(history: DataFrame, popular: DataFrame, k: int) -> DataFrame:

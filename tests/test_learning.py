@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cartloom.learning import queries
+from cartloom.learning import queries, recommender
 from cartloom.learning.factorization import factorize
 from cartloom.settings import LOG_TEST_FROM, RATING_TEST_FROM
 from tests.odd_shop import odd_tables
@@ -91,6 +91,47 @@ def test_popular_items_fill_a_list_until_they_run_out(spark, tmp_path):
     check_lists(queries.learned_recommendations(spark, shop), defined(shop, "timed_actions").to_pandas())
 
 
+def learned_affinities(spark, tmp_path, warehouse, views):
+    """The model's affinities by pair of items, from (user, minute, item) views."""
+    day = date(2024, 3, 1)
+    rows = [(user, "View", None, f"01/Mar/2024:{at // 60:02}:{at % 60:02}:00", 1, item, day) for user, at, item in views]
+    queries.learned_recommendations(spark, write_shop(tmp_path / "shop", action_log=rows), warehouse.root)
+    return {(item, other): affinity for item, other, affinity in warehouse.read(recommender.RELATED_ITEMS).collect()}
+
+
+def test_all_items_of_a_visit_are_tied_and_no_others(spark, tmp_path, warehouse):
+    views = [(1, 20 * item, item) for item in range(8)] + [(1, 171, 8)]
+    tied = learned_affinities(spark, tmp_path, warehouse, views)
+    assert set(tied) == {(item, other) for item in range(8) for other in range(8) if item != other}
+
+
+def test_a_popular_item_keeps_all_its_ties(spark, tmp_path, warehouse):
+    partners = [*range(1, 301)] * 5 + [301]
+    views = [view for user, item in enumerate(partners) for view in ((user, 0, 0), (user, 1, item))]
+    tied = learned_affinities(spark, tmp_path, warehouse, views)
+    assert {other for item, other in tied if item == 0} == set(partners)
+    assert tied[0, 1] > 5 * tied[0, 301] > 0
+
+
+def test_lists_equal_those_from_scoring_every_tie(spark, warehouse):
+    rng = np.random.default_rng(1)
+    affinities = rng.pareto(1.5, (200, 200)) * (rng.random((200, 200)) < np.repeat([1, 0.1], [5, 195])[:, None])
+    affinities /= affinities.sum(axis=1, keepdims=True)
+    strengths = rng.integers(2, 20, (80, 200)) * (rng.random((80, 200)) < np.repeat([0.5, 0.01], [5, 195]))
+
+    def cells(matrix):
+        return [(row, column, matrix[row, column].item()) for row, column in np.argwhere(matrix).tolist()]
+
+    related = frame(spark, "item_id bigint, related_item_id bigint, affinity double", cells(affinities))
+    warehouse.replace(recommender.RELATED_ITEMS, related)
+    warehouse.replace(recommender.POPULAR_ITEMS, frame(spark, "item_id bigint, place bigint", [(0, 1)]))
+    history = frame(spark, "user_id bigint, item_id bigint, strength bigint", cells(strengths))
+    found, scores = recommender.recommend(history, warehouse).collect(), np.where(strengths, -1, strengths @ affinities)
+    assert len(found) == 4 * strengths.any(axis=1).sum()
+    for user, rank_no, item, score in found:
+        assert (item, score) == (np.argsort(-scores[user])[rank_no - 1], pytest.approx(scores[user, item]))
+
+
 def test_nearest_vectors_share_a_category(spark, sample_shop):
     items = queries.learned_item_vectors(spark, sample_shop).toPandas().dropna()
     vectors, categories = np.stack(items.embedding), items.category.to_numpy()
