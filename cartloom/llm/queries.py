@@ -30,9 +30,16 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def document_shards(spark: SparkSession, data_dir: str, max_bytes: int = 16 << 20) -> DataFrame:
-    """Each document's shard, no shard holding more than ``max_bytes`` of text."""
-    return sharding.assign_shards(corpus.table(spark, data_dir, "documents"), max_bytes).select("doc_id", "shard.*")
+def document_shards(
+    spark: SparkSession, data_dir: str, max_bytes: int = 16 << 20, shard_dir: str | None = None
+) -> DataFrame:
+    """Write all documents into shards of at most ``max_bytes`` of text, and list the shard that then holds each.
+
+    The shards go to the new folder ``shard_dir``, or else to scratch space.
+    """
+    documents, shard_dir = corpus.table(spark, data_dir, "documents"), shard_dir or new_folder(spark, "shards")
+    sharding.write_shards(documents, shard_dir, max_bytes)
+    return sharding.read_shards(spark, shard_dir, documents.schema).select("doc_id", "shard.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ number is its prefix behind a leading 1: the whole corpus is 1, and ``n`` splits
 import functools
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartloom.llm.columns import free_name, join_by
 from cartloom.operators.ranking import numbered
@@ -70,12 +71,7 @@ def assign_shards(documents: DataFrame, max_bytes: int, into: str = "shard") ->
         copies = placed.where(bucket["overflows"]).withColumn(names["copy"], F.monotonically_increasing_id())
         paged = paged.unionByName(numbered(materialize(copies), [copy], names["copy"], [names["hash"]]))
     per_page = F.greatest(F.floor(F.try_divide(F.lit(max_bytes), size)), F.lit(1))
-    shard = F.struct(
-        bucket["shard_id"].alias("shard_id"),
-        F.substr(F.bin(bucket["shard_id"]), F.lit(2)).alias("prefix"),
-        F.floor((copy - 1) / per_page).alias("page"),
-        size.alias("n_bytes"),
-    )
+    shard = _shard(bucket["shard_id"], F.floor((copy - 1) / per_page), size)
     return paged.withColumn(into, shard).drop(*names.values())
 
 
@@ -85,6 +81,18 @@ def write_shards(documents: DataFrame, folder: str, max_bytes: int) -> None:
     named.repartition("shard").write.partitionBy("shard").parquet(folder)
 
 
+def read_shards(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The documents of this ``schema`` that ``write_shards`` stored, with ``shard`` as ``assign_shards`` gives it."""
+    stored = StructType([field for field in schema if field.name.lower() != "shard"]).add("shard", "string")
+    shard_id, page = (F.split("shard", "-")[part].cast("bigint") for part in (0, 1))
+    return spark.read.schema(stored).parquet(folder).withColumn("shard", _shard(shard_id, page, _size()))
+
+
+def _shard(shard_id: Column, page: Column, size: Column) -> Column:
+    prefix = F.substr(F.bin(shard_id), F.lit(2))
+    return F.struct(shard_id.alias("shard_id"), prefix.alias("prefix"), page.alias("page"), size.alias("n_bytes"))
+
+
 def _hash() -> Column:
     """The number that a row's bucket would have at the greatest depth."""
     bits = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("bigint"), "text"), 64 - HASH_BITS)

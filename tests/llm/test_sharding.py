@@ -51,6 +51,21 @@ def test_each_shard_is_written_as_one_file(spark, tmp_path):
     assert_same_rows(written.drop("shard"), rows)
 
 
+def test_the_query_lists_shards_that_hold_the_texts(spark, any_corpus):
+    rows, listed = corpus.table(spark, any_corpus, "documents"), queries.document_shards(spark, any_corpus, 100_000)
+    assigned = sharding.assign_shards(rows, 100_000).select("doc_id", "shard.*")
+    assert listed.dtypes == assigned.dtypes
+    assert_same_rows(listed, assigned)
+    files = [name for name in listed.inputFiles() if "/shard=" in name]
+    assert len(files) == assigned.select("shard_id", "page").distinct().count()
+    assert_same_rows(spark.read.schema("doc_id bigint, text string").parquet(*files), rows.select("doc_id", "text"))
+
+
+def test_assigning_runs_no_python(spark, sample_corpus):
+    plan = executed_plan(sharding.assign_shards(corpus.table(spark, sample_corpus, "documents"), 16 << 20))
+    assert not any(name in plan for name in ("Python", "Arrow", "Cartesian", "NestedLoop"))
+
+
 def test_the_query_runs_no_python(spark, sample_corpus):
     plan = executed_plan(queries.document_shards(spark, sample_corpus))
     assert not any(name in plan for name in ("Python", "Arrow", "Cartesian", "NestedLoop"))
