@@ -8,14 +8,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartloom.generators.inputs import Sizes, write_input_files
 from cartloom.plans import appends, dashboards, feeds, merges, pair_counts, partner_lists, purge, retention
+from cartloom.plans.input_files import write_input_files
 from cartloom.plans.loads import BOOTSTRAP, DAILY, InputFiles, Load
 from cartloom.queries import QUERIES
 from cartloom.recommend.similarity import DEFAULT_THRESHOLDS, Thresholds
 from cartloom.session import build_session
-from cartloom.settings import GENERATED_DAYS, SEED
 from cartloom.sources import action_log, files, ratings
+from cartloom.sources.shop import Shop
 from cartloom.storage.catalog import Catalog
 from cartloom.storage.database import Database
 from cartloom.storage.scratch import temporary_results
@@ -133,10 +133,9 @@ def sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _hand_over(spark.sql(options.statement), options)
 
 
-def generate(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write made-up input files of any size."""
-    sizes = Sizes(options.users, options.items, options.ratings, options.log_rows)
-    write_input_files(spark, options.folder, sizes, GENERATED_DAYS, options.seed)
+def export_inputs(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the shop's Parquet tables as input files for the loads."""
+    write_input_files(Shop(spark, options.data), options.folder)
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -218,9 +217,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(sql, stored, published, shown).add_argument("statement")
 
-    added = command(generate)
-    added.add_argument("folder")
-    for name, size in vars(Sizes()).items():
-        added.add_argument(f"--{name.replace('_', '-')}", type=int, default=size)
-    added.add_argument("--seed", type=int, default=SEED)
+    added = command(export_inputs)
+    added.add_argument("folder", help="a new folder for the files")
+    added.add_argument("--data", required=True, help="the folder of the Parquet tables")
     return parser

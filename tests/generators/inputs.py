@@ -5,13 +5,13 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from cartloom.generators import listings
-from cartloom.generators.activity import Activity
 from cartloom.plans.loads import InputFiles
 from cartloom.session import side_by_side
 from cartloom.sources import action_log, files, ratings, records
 from cartloom.storage import paths
 from cartloom.storage.scratch import temporary_results
+from tests.generators import listings
+from tests.generators.activity import Activity
 
 
 @dataclass(frozen=True)

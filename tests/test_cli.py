@@ -4,7 +4,11 @@ import pytest
 
 from cartloom import cli
 from cartloom.plans import appends, merges, pair_counts, partner_lists, tables
+from cartloom.settings import SEED
+from cartloom.sources.shop import Shop
 from cartloom.streaming import events
+from tests.generators import GENERATED_DAYS
+from tests.generators.inputs import Sizes, write_input_files
 from tests.support import assert_same_rows, defined, log_line, rows_of, write_file
 
 
@@ -14,8 +18,7 @@ def run(spark, warehouse):
 
 
 def test_generated_files_are_loaded_and_queried(spark, run, warehouse, tmp_path):
-    sizes = ["--users", "20", "--items", "30", "--ratings", "4000", "--log-rows", "40"]
-    cli.main(["generate", str(tmp_path), *sizes], spark)
+    write_input_files(spark, str(tmp_path), Sizes(users=20, items=30, ratings=4000, log_rows=40), GENERATED_DAYS, SEED)
     listings = ["--users", tmp_path / "users", "--items", tmp_path / "items"]
     run("load", "--log", tmp_path / "access_log", "--ratings", tmp_path / "ratings", *listings, "--retries", 0)
     counts = ", ".join(f"(SELECT count(*) FROM {table.name}) AS {table.name}" for table in tables.ALL)
@@ -24,6 +27,18 @@ def test_generated_files_are_loaded_and_queried(spark, run, warehouse, tmp_path)
     assert (users, items, ratings, logs) == (20, 30, 4000, 40) and recommendations > 0
 
 
+def test_exported_input_files_hold_the_rows_of_the_tables(spark, sample_shop, tmp_path):
+    shop, folder = Shop(spark, sample_shop), tmp_path / "in"
+    arguments = ["export-inputs", str(folder), "--data", sample_shop]
+    cli.main(arguments, spark)
+    assert_same_rows(spark.read.text(str(folder / "access_log")), shop.table("access_log").select("raw_line").fillna(""))
+    assert spark.read.text(str(folder / "ratings")).count() == shop.ratings.count()
+    for name, rows in (("users", shop.users), ("items", shop.items), ("action_log", shop.table("action_log"))):
+        assert len(spark.read.csv(str(folder / name), header=True, multiLine=True, escape='"').collect()) == rows.count()
+    with pytest.raises(FileExistsError):
+        cli.main(arguments, spark)
+
+
 def test_sql_before_the_first_load_is_an_error_and_not_an_empty_answer(run):
     with pytest.raises(LookupError, match="No table"):
         run("sql", "SELECT count(*) FROM usersData")

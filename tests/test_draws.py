@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartloom.functions.times import HOUR_BANDS
-from cartloom.generators import activity, listings
 from cartloom.recommend.experiments import control_group, random_recommendations
-from cartloom.settings import GENERATED_DAYS, SEED
+from cartloom.settings import SEED
 from cartloom.sources import access_log, action_log
 from cartloom.sources.shop import Shop
+from tests.generators import GENERATED_DAYS, activity, listings
 from tests.support import assert_same_rows, frame, rows_of
 
 PURCHASES = "action_type string, item_id bigint"
