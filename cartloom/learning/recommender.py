@@ -6,14 +6,14 @@ it keeps nearly all if many more users support it than chance would give, and li
 No tie is dropped, and an item's affinities sum to at most 1.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.actions import weight_tenths
 from cartloom.functions.numbers import SCORE_STEP, round_score
 from cartloom.functions.times import time_slot
-from cartloom.operators.joins import lookup, with_totals
-from cartloom.operators.pairs import Groups, both_directions
+from cartloom.operators.joins import shuffled_lookup
+from cartloom.operators.pairs import Groups, both_directions, large_group
 from cartloom.operators.ranking import numbered, top_k
 from cartloom.operators.sequences import VISIT_GAP, number_sessions
 from cartloom.recommend.lists import LIST_LENGTH
@@ -26,6 +26,9 @@ RELATED_ITEMS = Table("recommenderRelatedItems", "item_id bigint, related_item_i
 POPULAR_ITEMS = Table("recommenderPopularItems", "item_id bigint, place bigint")
 RECOMMENDATIONS = Table("learnedRecommendations", "user_id bigint, rank_no int, item_id bigint, score double")
 
+# How many of an item's related items are read together.
+PAGE_SIZE = 32
+
 _PAIR = ("item_id", "related_item_id")
 
 
@@ -41,7 +44,7 @@ def visited_items(actions: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     slots = slotted.groupBy("user_id", "slot").agg(
         F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")
     )
-    in_visits = lookup(slotted, number_sessions(slots, gap), ["user_id", "slot"], "inner")
+    in_visits = shuffled_lookup(slotted, number_sessions(slots, gap), ["user_id", "slot"], "inner")
     return in_visits.select("user_id", "session_no", "item_id").distinct()
 
 
@@ -67,7 +70,7 @@ def recommend(history: DataFrame, warehouse: Warehouse, k: int = LIST_LENGTH) ->
         related.unionByName(_fillers(history, warehouse.read(POPULAR_ITEMS), k))
         .groupBy("user_id", "item_id")
         .agg(F.max("score").alias("score"))
-        .join(history, ["user_id", "item_id"], "left_anti")
+        .join(history.hint("merge"), ["user_id", "item_id"], "left_anti")
     )
     return top_k(unseen, ["user_id"], [F.desc("score"), "item_id"], k).select(*RECOMMENDATIONS.columns)
 
@@ -78,7 +81,7 @@ def _related_items(history: DataFrame, visits: DataFrame) -> DataFrame:
     The support counts users, however many visits each made. The chance is the support that the two
     items would have if all ties were dealt out at random; the 1 makes a lone user's tie count half at most.
     """
-    members = lookup(visits, history, ["user_id", "item_id"], "inner")
+    members = shuffled_lookup(visits, history, ["user_id", "item_id"], "inner")
     met = Groups(members, ["user_id", "session_no"], "item_id").pairs().drop("session_no").distinct()
     pairs = met.groupBy("item_id1", "item_id2").agg(
         F.count("*").alias("support"), F.sum(F.col("strength1") * F.col("strength2")).alias("weight")
@@ -91,7 +94,7 @@ def _related_items(history: DataFrame, visits: DataFrame) -> DataFrame:
     partners = totals.selectExpr("item_id AS related_item_id", "item_support AS related_support")
     chance = F.col("item_support") / all_support * F.col("related_support")
     affinity = F.col("weight") / F.col("item_weight") * F.col("support") / (F.col("support") + chance + 1)
-    weighed = lookup(lookup(ties, totals, "item_id", "inner"), partners, "related_item_id", "inner")
+    weighed = shuffled_lookup(shuffled_lookup(ties, totals, "item_id", "inner"), partners, "related_item_id", "inner")
     return weighed.select(*_PAIR, affinity.alias("affinity"))
 
 
@@ -99,35 +102,90 @@ def _contenders(history: DataFrame, related: DataFrame, k: int) -> DataFrame:
     """Scored items per user, among which are the ``k`` best new ones with their exact scores.
 
     A popular item is tied to much of the catalog, so its list is not read whole for each of its users.
-    The heads of a user's lists give a ``bar`` that ``k`` new items reach. An affinity in place ``p`` is at
-    most ``1 / p``, so an item below the ``depth`` of every list cannot reach the bar. The other items
-    are looked up in the long lists, and the short lists are read whole.
+    The first pages of a user's lists give a ``bar`` that ``k`` new items reach. If the unread pages alone
+    could lift an item to the bar, the lists are read again, so deep that they cannot. The few items that
+    may still reach the bar are then looked up in the unread pages.
     """
-    ranked = materialize(numbered(related, [F.desc("affinity"), "related_item_id"], "place", ["item_id"]))
-    lengths = ranked.groupBy("item_id").agg(F.count("*").alias("length"))
-    lists = materialize(lookup(with_totals(history, "user_id", item_count=F.count("*")), lengths, "item_id", "inner"))
+    ranked = numbered(related, [F.desc("affinity"), "related_item_id"], "place", ["item_id"])
+    pages = materialize(
+        ranked.groupBy("item_id", F.floor((F.col("place") - 1) / PAGE_SIZE).alias("page")).agg(
+            F.collect_list(F.struct("related_item_id", "affinity")).alias("entries"), F.max("affinity").alias("top")
+        )
+    )
+    # The highest affinity that is left after 1, 2, 4, ... pages.
+    tops = F.sort_array(F.collect_list("top"), asc=False).alias("tops")
+    lists = shuffled_lookup(history, pages.where(F.bit_count("page") == 1).groupBy("item_id").agg(tops), "item_id")
+
+    shallow = _cut(lists, F.lit(0))
+    first = _hopefuls(shallow, pages, k)
+    judged = shuffled_lookup(shallow, first.groupBy("user_id").agg(F.max("bar").alias("bar")), "user_id")
+    is_settled = (F.col("slack") == 0) | (F.col("slack") < F.zeroifnull("bar"))
+    judged = materialize(judged.where(~is_settled | (F.col("unread") > 0)))
+    # The unread pages may bring half of the bar in all, which leaves few items to look up.
+    allowance = F.zeroifnull("bar") / (2 * F.greatest("cut_count", F.lit(1)))
+    deep = _cut(judged.where(~is_settled), F.size(F.filter("tops", lambda top: F.col("strength") * top >= allowance)))
+    settled = shuffled_lookup(first, deep.select("user_id").distinct(), "user_id", "left_anti")
+    hopefuls = settled.union(_hopefuls(deep, pages, k))
+
+    cuts = judged.where(is_settled).select(deep.columns).union(deep).where("unread > 0")
+    unread = pages.where("page > 0").select("item_id", "page", F.inline("entries"))
+    found = shuffled_lookup(shuffled_lookup(hopefuls, cuts, "user_id", "inner"), unread, _PAIR, "inner")
+    parts = found.where("page >= depth").selectExpr("user_id", "related_item_id", "strength * affinity AS score")
+    return (
+        parts.union(hopefuls.select(parts.columns))
+        .groupBy("user_id", F.col("related_item_id").alias("item_id"))
+        .agg(round_score(F.sum("score")).alias("score"))
+    )
 
-    heads = _scores(_entries(lists, ranked, F.col("item_count") + k)).join(history, ["user_id", "item_id"], "left_anti")
-    last = top_k(heads, ["user_id"], [F.desc("score"), "item_id"], k).where(F.col("rank_no") == k)
-    bars = last.select("user_id", (F.col("score") - SCORE_STEP).alias("bar")).where("bar > 0")
-    depth = F.ceil(F.least("length", F.col("strength") * F.col("item_count") / F.col("bar")))
-    lists = materialize(lookup(lists, bars, "user_id").withColumn("depth", depth))
 
-    candidates = _entries(lists, ranked, F.col("depth")).select("user_id", "related_item_id").distinct()
-    lists, is_long = with_totals(lists, "user_id", reach=F.sum("depth")), F.col("length") > F.col("reach")
-    looked_up = lookup(lookup(candidates, lists.where(is_long), "user_id", "inner"), ranked, _PAIR, "inner")
-    return _scores(_entries(lists.where(~is_long), ranked, F.col("length")).unionByName(looked_up))
+def _cut(lists: DataFrame, doublings: Column) -> DataFrame:
+    """Cut each user's lists at a ``depth`` of ``2 ** doublings`` pages.
 
+    The rest of a list adds at most ``unread`` to any score, and the rests of all the user's lists ``slack``.
+    """
+    doublings = F.greatest(doublings, F.lit(0))
+    depth = F.pow(F.lit(2), doublings).cast("bigint").alias("depth")
+    unread = (F.col("strength") * F.zeroifnull(F.get("tops", doublings))).alias("unread")
+    cut = materialize(lists.select("user_id", "item_id", "strength", "tops", depth, unread))
+    totals = cut.groupBy("user_id").agg(
+        F.sum("unread").alias("slack"),
+        F.count_if(F.col("unread") > 0).alias("cut_count"),
+        F.ceil(F.sum("depth") / large_group(lists)).alias("lanes"),
+    )
+    return materialize(shuffled_lookup(cut, totals, "user_id", "inner"))
 
-def _entries(lists: DataFrame, ranked: DataFrame, depth: Column) -> DataFrame:
-    """Each row of ``lists`` with the first ``depth`` related items of its item."""
-    places = lists.withColumn("place", F.explode(F.sequence(F.lit(1), F.least("length", depth))))
-    return lookup(places, ranked, ["item_id", "place"], "inner")
 
+def _hopefuls(lists: DataFrame, pages: DataFrame, k: int) -> DataFrame:
+    """The new items in the read pages that may be among a user's ``k`` best, with their ``score`` from those pages.
 
-def _scores(entries: DataFrame) -> DataFrame:
-    score = round_score(F.sum(F.col("strength") * F.col("affinity")))
-    return entries.groupBy("user_id", F.col("related_item_id").alias("item_id")).agg(score.alias("score"))
+    Pages travel to their users whole. Those of a user with very many are split by related item into lanes,
+    each of which sets a ``bar`` of its own.
+    """
+    wanted = lists.withColumn("page", F.explode(F.sequence(F.lit(0), F.col("depth") - 1)))
+    read = shuffled_lookup(wanted, pages, ["item_id", "page"], "inner").select(*lists.columns, "entries")
+    # An entry without an affinity marks an item that is not new to the user.
+    mark = F.struct(F.col("item_id").alias("related_item_id"), F.lit(None).cast("double").alias("affinity"))
+    singly = F.transform("entries", lambda entry: F.array(entry))
+    pieces = F.when(F.col("lanes") > 1, singly).otherwise(F.array("entries"))
+    scores = (
+        read.union(lists.withColumn("entries", F.array(mark)))
+        .withColumn("entries", F.explode(pieces))
+        .withColumn("lane", F.pmod(F.xxhash64(F.col("entries")[0]["related_item_id"]), "lanes"))
+        .repartition("user_id", "lane")
+        .select("user_id", "lane", "strength", "unread", "slack", F.inline("entries"))
+        .groupBy("user_id", "lane", "related_item_id")
+        .agg(
+            F.sum(F.col("strength") * F.col("affinity")).alias("score"),
+            (F.max("slack") - F.sum("unread")).alias("hope"),
+            F.every(F.col("affinity").isNotNull()).alias("is_new"),
+        )
+        .where("is_new")
+    )
+    # Rows ahead of the k-th have no bar yet, and are kept.
+    so_far = Window.partitionBy("user_id", "lane").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+    barred = scores.withColumn("bar", F.nth_value("score", k).over(so_far) - 2 * SCORE_STEP)
+    kept = barred.where("bar IS NULL OR score + hope >= bar")
+    return materialize(kept.select("user_id", "related_item_id", "score", "bar"))
 
 
 def _fillers(history: DataFrame, popular: DataFrame, k: int) -> DataFrame:
@@ -137,9 +195,9 @@ def _fillers(history: DataFrame, popular: DataFrame, k: int) -> DataFrame:
     the user has acted on, and none is further down than ``k`` plus the user's number of items.
     """
     users = history.groupBy("user_id").agg(F.count("*").alias("item_count"))
-    seen = lookup(lookup(history, popular, "item_id", "inner"), users, "user_id", "inner")
+    seen = shuffled_lookup(shuffled_lookup(history, popular, "item_id", "inner"), users, "user_id", "inner")
     starts = seen.where(F.col("place") < F.col("item_count") + k).select("user_id", "place")
     starts = starts.union(users.select("user_id", F.lit(0)))
     places = starts.withColumn("place", F.explode(F.sequence(F.col("place") + 1, F.col("place") + k)))
     score = (-F.col("place")).cast("double")
-    return lookup(places, popular, "place", "inner").select("user_id", "item_id", score.alias("score"))
+    return shuffled_lookup(places, popular, "place", "inner").select("user_id", "item_id", score.alias("score"))
