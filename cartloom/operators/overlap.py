@@ -14,7 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.operators.joins import lookup
-from cartloom.operators.pairs import Groups, as_side, block_size, in_order, large_group, on_both_sides, pairs_between
+from cartloom.operators.pairs import (
+    HOME,
+    Groups,
+    as_side,
+    block_size,
+    in_order,
+    large_group,
+    on_both_sides,
+    pairs_between,
+)
 from cartloom.storage.scratch import materialize
 
 # The name of each sum, and the amounts of the first and the second member that it multiplies.
@@ -42,7 +51,10 @@ def shared_sums(
     (group,), member = groups.group, groups.member
     figures = on_both_sides(groups.members.drop(group, member, *amounts).columns)
     held = groups.hold_out([] if enough is None else groups.dominant(), amounts)
-    meetings = held.rest.pairs(where).withColumns(_products(sums))
+    # Pairs that ``where`` discards are best never sent, and those of held-out groups come as single rows.
+    is_gathered = where is None and not held.prefixes
+    meetings = (groups.gathered_pairs() if is_gathered else held.rest.pairs(where)).withColumns(_products(sums))
+    key = [HOME, *on_both_sides([member])] if is_gathered else on_both_sides([member])
     totals = {name: F.sum(name) for name in sums}
 
     if held.prefixes:
@@ -58,7 +70,7 @@ def shared_sums(
         totals = {name: total + F.max(held_sums[name]) for name, total in totals.items()}
 
     totals = {name: F.first(name) for name in figures} | totals
-    summed = meetings.groupBy(*on_both_sides([member])).agg(*(total.alias(name) for name, total in totals.items()))
+    summed = meetings.groupBy(*key).agg(*(total.alias(name) for name, total in totals.items()))
     return summed if enough is None else summed.where(enough)
 
 

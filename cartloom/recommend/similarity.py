@@ -24,8 +24,9 @@ from cartloom.functions.actions import interest_tenths
 from cartloom.functions.numbers import SCORE_STEP, round_score
 from cartloom.operators.joins import lookup
 from cartloom.operators.overlap import contenders, shared_sums
-from cartloom.operators.pairs import Groups
+from cartloom.operators.pairs import HOME, Groups
 from cartloom.operators.rows import having, having_parsed
+from cartloom.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,8 @@ class Thresholds:
 DEFAULT_THRESHOLDS = Thresholds()
 # The columns of a parsed log that the similarity depends on.
 VISIT_COLUMNS = ("user_id", "item_id", "action_type", "preference")
+# How many items' figures may be broadcast, however large the catalog is.
+POPULAR_ITEMS = 250_000
 
 _RATING_PAIRS = {"rating_pairs": ("times", "times")}
 
@@ -77,15 +80,29 @@ def corated_pairs(rated: DataFrame) -> DataFrame:
     members = rated.select("user_id", F.col("item_id").alias("item"), "times")
     return (
         Groups(members, ["user_id"], "item")
-        .pairs()
-        .groupBy("item1", "item2")
+        .gathered_pairs()
+        .groupBy(HOME, "item1", "item2")
         .agg(F.sum(F.col("times1") * F.col("times2")).alias("pair_count"), F.count("*").alias("user_count"))
+        .drop(HOME)
     )
 
 
-def scored_pairs(visits: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The ``score`` and ``num_pairs`` of every two co-rated, visited items ``item1 < item2``."""
-    return _scored(shared_sums(_rated_items(item_factors(visits), ratings), _RATING_PAIRS))
+def scored_pairs(visits: DataFrame, ratings: DataFrame, popular: int = POPULAR_ITEMS) -> DataFrame:
+    """The ``score`` and ``num_pairs`` of every two co-rated, visited items ``item1 < item2``.
+
+    An item's figures are larger than all else that a pair carries through the shuffle. Those of the ``popular``
+    items, which are in most pairs, are therefore broadcast and added afterwards. Only the others' travel along.
+    """
+    factors, figures = materialize(item_factors(visits)), ("audience", "factor")
+    known = materialize(factors.orderBy(F.desc("audience"), "item_id").limit(popular))
+    others = factors.join(known, "item_id", "left_anti")
+    carried = materialize(others.unionByName(known.select("item_id"), allowMissingColumns=True))
+    pairs = shared_sums(_rated_items(carried, ratings), _RATING_PAIRS)
+    for side in (1, 2):
+        pairs = pairs.join(F.broadcast(known), F.col(f"item{side}") == F.col("item_id"), "left")
+        pairs = pairs.withColumns({f"{name}{side}": F.coalesce(f"{name}{side}", name) for name in figures})
+        pairs = pairs.drop(*known.columns)
+    return _scored(pairs)
 
 
 def similar_pairs(
