@@ -2,6 +2,7 @@
 
 import functools
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ ITEM_AVERAGES = Table(
 )
 INVALID_LINES = Table("liveRejectedRatingLines", feeds.RATINGS.quarantine.schema)
 
+STATE_BUCKETS = 4096
+
 _BEFORE_ALL_DAYS = -(2**31)
 
 
@@ -40,11 +43,12 @@ def keep_weighted_ratings(lines: DataFrame, output: StreamOutput) -> list[Stream
     return [output.maintain(WEIGHTED_RATINGS, totals, store_changes, large_state=True)]
 
 
-def keep_item_averages(lines: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
+def keep_item_averages(lines: DataFrame, output: StreamOutput, buckets: int = STATE_BUCKETS) -> list[StreamingQuery]:
     """Keep each item's mean over its users' current ratings, from the lines of rating files.
 
-    The current ratings live in Spark's state store. A batch adds only its differences to the items'
-    stored sums, so no earlier rating is read again.
+    The current ratings live in Spark's state store, hashed by user and item into ``buckets``. A batch
+    rewrites the buckets that it touches, and adds only its differences to the items' stored sums.
+    More buckets suit small batches on a long history. Their number must not change once the stream has run.
     """
     warehouse = output.warehouse
 
@@ -59,32 +63,43 @@ def keep_item_averages(lines: DataFrame, output: StreamOutput) -> list[Streaming
         )
         warehouse.upsert(ITEM_AVERAGES, averages, batch_id)
 
+    changes = _differences(ratings.valid_ratings(lines), buckets)
     return [
-        output.maintain(ITEM_AVERAGES, _differences(ratings.valid_ratings(lines)), update_averages, large_state=True),
+        output.maintain(ITEM_AVERAGES, changes, update_averages, large_state=True),
         output.append(INVALID_LINES, feeds.RATINGS.rejected(lines)),
     ]
 
 
-def _differences(arriving: DataFrame) -> DataFrame:
+def _differences(arriving: DataFrame, buckets: int) -> DataFrame:
     """What each rating that becomes current adds to its item's ``rater_count`` and ``rating_sum``.
 
     The later of two ratings is current; a missing date is oldest, and on one day the higher rating wins.
+    A bucket's state is the matrix of its current ratings, which are compared with a batch's all at once.
     """
-
-    def compare(key, parts, state):
-        newest = max(max(zip(part["day"].tolist(), part["rating"].tolist())) for part in parts)
-        current = state.getOption
-        if current is None or newest > current:
-            state.update(newest)
-            raters, replaced = (0, current[1]) if current else (1, 0)
-            yield pd.DataFrame({"item_id": [key[1]], "rater_count": [raters], "rating_sum": [newest[1] - replaced]})
-
-    day = F.coalesce(F.unix_date("rated_on"), F.lit(_BEFORE_ALL_DAYS)).alias("day")
-    by_cell = arriving.select("user_id", "item_id", day, "rating").groupBy("user_id", "item_id")
-    return by_cell.applyInPandasWithState(
+    columns = ["user_id", "item_id", "day", "rating"]
+
+    def compare(_, parts, state):
+        current = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, len(columns))
+        for part in parts:
+            rows = np.concatenate([current, np.column_stack([part[name].to_numpy() for name in columns])])
+            order = np.lexsort(rows.T[::-1])
+            rows, was_current = rows[order], order < len(current)
+            starts = np.flatnonzero(np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1)))
+            current = rows[np.append(starts[1:], len(rows)) - 1]
+            raters = 1 - np.add.reduceat(was_current.astype(np.int64), starts)
+            stars = current[:, 3] - np.add.reduceat(rows[:, 3] * was_current, starts)
+            if (changed := stars != 0).any():
+                differences = np.column_stack([current[:, 1], raters, stars])[changed]
+                yield pd.DataFrame(differences, columns=["item_id", "rater_count", "rating_sum"])
+        state.update((current.astype("<i8").tobytes(),))
+
+    day = F.coalesce(F.unix_date("rated_on"), F.lit(_BEFORE_ALL_DAYS))
+    bucket = F.pmod(F.xxhash64("user_id", "item_id"), F.lit(buckets)).alias("bucket")
+    by_bucket = arriving.withColumn("day", day).select(bucket, *columns).groupBy("bucket")
+    return by_bucket.applyInPandasWithState(
         compare,
         outputStructType="item_id bigint, rater_count bigint, rating_sum bigint",
-        stateStructType="day int, rating int",
+        stateStructType="ratings binary",
         outputMode="update",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )

@@ -119,6 +119,16 @@ def test_only_a_newer_rating_replaces_an_older_one(run, warehouse):
     assert rows_of(warehouse.read(live_ratings.INVALID_LINES)) == [(date(2024, 3, 1), "bad")]
 
 
+def test_many_ratings_share_few_state_rows(spark, tmp_path, warehouse):
+    lines = [f"{user}\t{item}\t{item}\t2024-03-01\n" for user in range(5000) for item in (1, 2, 3, 4)]
+    write_file(tmp_path / "inbox" / "file_date=2024-03-01" / "part", "".join(lines))
+    arriving = files.stream_lines(spark, str(tmp_path / "inbox"))
+    queries = live_ratings.keep_item_averages(arriving, StreamOutput(warehouse))
+    wait_for(queries)
+    assert rows_of(warehouse.read(live_ratings.ITEM_AVERAGES)) == [(n, 5000, 5000 * n, n) for n in (1, 2, 3, 4)]
+    assert 0 < queries[0].lastProgress.stateOperators[0].numRowsUpdated < len(lines) / 4
+
+
 def test_late_errors_raise_an_alert_and_a_fast_clock_shuts_nothing_out(run, warehouse):
     error, fine, ahead = (log_line(1, "View", time=t, status=s) for t, s in ((at(1), 500), (at(1), 200), (FUTURE, 500)))
     days = {1: [error, error, *[fine] * 12, ahead], 3: [error, ahead], 4: [error]}
