@@ -1,5 +1,7 @@
 """Each job is restarted for every day's file. The lines and rows are made up for the tests."""
 
+import functools
+import random
 from datetime import date, datetime
 
 import pytest
@@ -129,6 +131,20 @@ def test_many_ratings_share_few_state_rows(spark, tmp_path, warehouse):
     assert 0 < queries[0].lastProgress.stateOperators[0].numRowsUpdated < len(lines) / 4
 
 
+def test_ratings_that_share_a_bucket_replace_only_their_own(spark, run):
+    draw, users, dates = random.Random(6), [1, 2, 2**59, 2**59 + 1], ["", "1969-12-31", "2024-01-01", "2024-02-01"]
+    rows = [(draw.choice(users), draw.randint(1, 9), draw.choice(dates), draw.randint(1, 5)) for _ in range(90)]
+    lines = [f"{user}\t{item}\t{stars}\t{day}" for user, item, day, stars in rows]
+    current = {}
+    for user, item, _, stars in sorted(rows):
+        current.setdefault(item, {})[user] = stars
+    job = functools.partial(live_ratings.keep_item_averages, buckets=2)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        stored = run(job, live_ratings.ITEM_AVERAGES, {1: lines[:50], 2: lines[40:]})
+    totals = [(item, len(stars), sum(stars.values())) for item, stars in current.items()]
+    assert_same_rows(stored, [(item, count, total, total / count) for item, count, total in totals])
+
+
 def test_late_errors_raise_an_alert_and_a_fast_clock_shuts_nothing_out(run, warehouse):
     error, fine, ahead = (log_line(1, "View", time=t, status=s) for t, s in ((at(1), 500), (at(1), 200), (FUTURE, 500)))
     days = {1: [error, error, *[fine] * 12, ahead], 3: [error, ahead], 4: [error]}
