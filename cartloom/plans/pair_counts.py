@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.operators.joins import lookup
-from cartloom.operators.pairs import pairs_between
+from cartloom.operators.pairs import GATHERED_PAIRS_PER_TASK, pairs_between, task_count
 from cartloom.operators.rows import constant_rows, no_rows
 from cartloom.recommend.similarity import corated_pairs, times_rated
 from cartloom.sources import files
@@ -48,13 +48,16 @@ def refresh(new_ratings: DataFrame, warehouse: Warehouse) -> DataFrame:
     with temporary_results(warehouse.spark):
         _store_delivery(files.with_file_ids(new_ratings), warehouse)
     changes = no_rows(warehouse.spark, PAIR_COUNTS.schema)
-    for delivery_no in sorted(_delivery_numbers(DELIVERIES, warehouse) - _delivery_numbers(APPLIED, warehouse)):
+    pending = sorted(_delivery_numbers(DELIVERIES, warehouse) - _delivery_numbers(APPLIED, warehouse))
+    for delivery_no in pending:
         with temporary_results(warehouse.spark):
-            added = materialize(_added_pairs(delivery_no, warehouse))
-            raised = _raised_counts(warehouse.read_before(PAIR_COUNTS, delivery_no), added)
+            rated = _ratings_of_delivered_users(delivery_no, warehouse)
+            raised = _raised_counts(warehouse.read_before(PAIR_COUNTS, delivery_no), rated)
             warehouse.upsert(PAIR_COUNTS, raised, delivery_no)
         warehouse.replace_partitions(APPLIED, constant_rows(warehouse.spark, APPLIED.columns, [(True, delivery_no)]))
         changes = changes.union(warehouse.read_layer(PAIR_COUNTS, delivery_no))
+    if len(pending) == 1:
+        return changes.selectExpr(*PAIR_COUNTS.key, "previous_count AS old_count", "pair_count AS new_count")
     counts = F.min("previous_count").alias("old_count"), F.max("pair_count").alias("new_count")
     return changes.groupBy(*PAIR_COUNTS.key).agg(*counts)
 
@@ -74,26 +77,34 @@ def _store_delivery(new_ratings: DataFrame, warehouse: Warehouse) -> None:
     warehouse.replace_partitions(DELIVERIES, delivery)
 
 
-def _added_pairs(delivery_no: int, warehouse: Warehouse) -> DataFrame:
-    """By how much a delivery raises each pair: for each of its users, their pairs after it less those before."""
+def _ratings_of_delivered_users(delivery_no: int, warehouse: Warehouse) -> DataFrame:
+    """How often each user of a delivery had rated each item ``before`` it, and how often ``after`` it."""
     ratings = warehouse.read(DELIVERIES).where(F.col("delivery_no") <= delivery_no)
     is_new = F.col("delivery_no") == delivery_no
-    rated = materialize(
+    return materialize(
         lookup(ratings, ratings.where(is_new).select("user_id").distinct(), "user_id", "left_semi")
         .groupBy("user_id", "item_id")
         .agg(F.sum("times").alias("after"), F.sum(F.when(is_new, 0).otherwise(F.col("times"))).alias("before"))
     )
+
+
+def _added_pairs(rated: DataFrame) -> DataFrame:
+    """By how much each user of a delivery raises each pair: their pairs after it less those before."""
     others = rated.toDF("user_id", "other_id", "other_after", "other_before")
     # Two newly rated items meet twice, and count when the smaller is on the left.
     counts_here = F.expr("other_after = other_before OR item_id < other_id")
-    return (
-        pairs_between(rated.where("after > before"), others, ["user_id"], counts_here)
-        .groupBy(F.least("item_id", "other_id").alias("item1"), F.greatest("item_id", "other_id").alias("item2"))
-        .agg(F.expr("sum(after * other_after - before * other_before)").alias("added"))
+    return pairs_between(rated.where("after > before"), others, ["user_id"], counts_here).selectExpr(
+        "least(item_id, other_id) AS item1",
+        "greatest(item_id, other_id) AS item2",
+        "after * other_after - before * other_before AS added",
     )
 
 
-def _raised_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
+def _raised_counts(stored: DataFrame, rated: DataFrame) -> DataFrame:
+    """The raised pairs' counts. Each task sums and holds its share of them; the stored counts stream past unsorted."""
     key, previous = list(PAIR_COUNTS.key), F.zeroifnull("pair_count")
-    counted = added.join(stored.join(added, key, "left_semi"), key, "left")
+    per_user = rated.groupBy("user_id").agg(F.expr("count_if(after > before) * count(*)").alias("pairs"))
+    tasks = task_count(rated, per_user.agg(F.sum("pairs")).first()[0] or 0, GATHERED_PAIRS_PER_TASK)
+    added = _added_pairs(rated).repartition(tasks, *key).groupBy(*key).agg(F.sum("added").alias("added"))
+    counted = added.hint("shuffle_hash").join(stored.repartition(tasks, *key), key, "left")
     return counted.withColumns({"previous_count": previous, "pair_count": previous + F.col("added")})

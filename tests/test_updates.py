@@ -11,7 +11,17 @@ from cartloom.recommend.similarity import Thresholds, corated_pairs, times_rated
 from cartloom.sources import files, ratings
 from cartloom.sources.shop import LINES_SCHEMA, Shop
 from cartloom.storage.warehouse import Warehouse
-from tests.support import assert_same_rows, defined, files_below, frame, log_line, rows_of, write_file, write_shop
+from tests.support import (
+    assert_same_rows,
+    defined,
+    files_below,
+    frame,
+    log_line,
+    rows_of,
+    shuffled_rows,
+    write_file,
+    write_shop,
+)
 
 
 @pytest.fixture
@@ -141,6 +151,16 @@ def test_two_rating_files_of_one_day_both_raise_the_pair_counts(spark, warehouse
     assert changes == [[(5, 6, 0, 1)], [(5, 7, 0, 1), (6, 7, 0, 1)], []]
 
 
+def test_a_refresh_shuffles_the_raised_and_the_stored_pairs_once_each(spark, warehouse, many_tasks):
+    pair_counts.start(frame(spark, "user_id bigint, item_id bigint", [(1, item) for item in range(100)]), warehouse)
+    delivered = ratings.valid_ratings(delivery(spark, 1, [f"1\t{item}\t3\t" for item in range(99, 140)]))
+    with shuffled_rows(spark) as shuffles:
+        changes = rows_of(pair_counts.refresh(delivered, warehouse))
+    pairs = [(first, second) for first in range(140) for second in range(max(first + 1, 99), 140)]
+    assert changes == [(*pair, int(pair[1] == 99), 2 if 99 in pair else 1) for pair in pairs]
+    assert sorted(count for count in shuffles if count > 1000) == [len(pairs), 100 * 99 // 2]
+
+
 class StopsBeforeEmptying(Warehouse):
     def empty_partitions(self, *arguments):
         raise OSError("stopped by the test")
