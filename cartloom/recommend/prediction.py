@@ -7,12 +7,12 @@ two items' earlier ratings. With each item's ratings scaled to ``unit`` length,
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.operators.joins import lookup, with_totals
-from cartloom.operators.pairs import Groups, both_directions, pairs_between
-from cartloom.operators.rows import having
+from cartloom.operators.pairs import HOME, Groups, both_directions
+from cartloom.operators.rows import each_of, having
 from cartloom.sources.ratings import star_ratings
 from cartloom.storage.scratch import materialize
 
@@ -31,10 +31,10 @@ def predict_from_neighbors(ratings: DataFrame, test_from: date) -> DataFrame:
         units = [F.max(F.when(F.col("user_id") == user, F.col("unit"))) for user in dominant]
         held_units = cells.where(is_dominant).groupBy("item").agg(*units).toDF("item", *held)
         widened = materialize(lookup(cells, held_units, "item").fillna(0.0, held))
-        terms = _pairwise_terms(widened.where(~is_dominant), similarities, held)
+        terms = _pairwise_terms(widened.where(~is_dominant), held)
         terms = terms.union(_dominant_terms(widened.where(is_dominant), similarities, held))
     else:
-        terms = _pairwise_terms(cells, _similarities(raters), [])
+        terms = _pairwise_terms(cells, [])
 
     predictions = terms.groupBy("user_id", "item").agg(
         F.when(F.sum("neighbors") > 0, F.sum("weighted") / F.sum("weight")).alias("predicted"),
@@ -56,8 +56,8 @@ def _cells(ratings: DataFrame, test_from: date) -> DataFrame:
         .groupBy("user_id", F.col("item_id").alias("item"))
         .agg(F.avg(F.when(~is_later, rating)).alias("earlier"), F.avg(F.when(is_later, rating)).alias("actual"))
     )
-    totalled = with_totals(means, "item", norm=F.sqrt(F.sum(earlier * earlier)), is_asked=F.count("actual") > 0)
-    return materialize(totalled.withColumn("unit", earlier / F.col("norm")).drop("norm"))
+    totalled = with_totals(means, "item", squares=F.sum(earlier * earlier), is_asked=F.count("actual") > 0)
+    return materialize(totalled).withColumn("unit", earlier / F.sqrt("squares"))
 
 
 def _similarities(raters: Groups) -> DataFrame:
@@ -76,13 +76,23 @@ def _held_product(held: Sequence[str], prefix: str = "other_") -> Column:
     return sum((F.col(name) * F.col(prefix + name) for name in held), F.lit(0.0))
 
 
-def _pairwise_terms(cells: DataFrame, similarities: DataFrame, held: Sequence[str]) -> DataFrame:
-    """One term for each item that a user rated later and each similar one that they rated earlier."""
-    ends = {"item1": F.least("item", "other"), "item2": F.greatest("item", "other")}
-    compared = pairs_between(*_asked_and_known(cells, held), ["user_id"], F.col("item") != F.col("other"))
-    weight = F.zeroifnull("similarity") + _held_product(held)
-    similar = lookup(compared.withColumns(ends), similarities, list(ends)).where(weight > 0)
-    return _terms(similar, weight, weight * F.col("earlier"), F.lit(1))
+def _pairwise_terms(cells: DataFrame, held: Sequence[str]) -> DataFrame:
+    """One term for each item that a user rated later and each similar one that they rated earlier.
+
+    All users of two items meet in one task, so a similarity is summed where it is used and is never shuffled.
+    """
+    members = cells.selectExpr("user_id", "item", "earlier", "squares", "actual IS NOT NULL AS is_later", *held)
+    product = F.sum(F.col("earlier1") * F.col("earlier2")).over(Window.partitionBy(HOME, "item1", "item2"))
+    similarity = F.zeroifnull(product / F.sqrt(F.col("squares1") * F.col("squares2")))
+    weight = sum((F.col(f"{name}1") * F.col(f"{name}2") for name in held), similarity)
+    pairs = Groups(members, ["user_id"], "item").gathered_pairs().withColumn("weight", weight)
+    ends = [map(F.col, (f"item{own}", f"is_later{own}", f"earlier{other}")) for own, other in ((1, 2), (2, 1))]
+    similar = (
+        pairs.where("weight > 0 AND (is_later1 OR is_later2)")
+        .select("user_id", "weight", each_of(("item", "is_later", "earlier"), ends))
+        .where("is_later AND earlier IS NOT NULL")
+    )
+    return _terms(similar, F.col("weight"), F.col("weight") * F.col("earlier"), F.lit(1))
 
 
 def _dominant_terms(cells: DataFrame, similarities: DataFrame, held: Sequence[str]) -> DataFrame:
