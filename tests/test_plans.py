@@ -40,4 +40,6 @@ def test_numbering_a_whole_table_does_not_gather_it(plan_of, many_tasks):
 
 
 def test_pairs_are_shuffled_by_their_two_ids_alone(plan_of):
-    assert re.search(r"hashpartitioning\(item1#\d+L, item2#\d+L, \d+\)", plan_of("item_similarity"))
+    plan = plan_of("item_similarity")
+    assert re.search(r"hashpartitioning\(_home#\d+L, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\([^\n]*(item|audience|factor)[12]#", plan)
