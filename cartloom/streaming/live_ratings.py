@@ -29,6 +29,8 @@ INVALID_LINES = Table("liveRejectedRatingLines", feeds.RATINGS.quarantine.schema
 STATE_BUCKETS = 4096
 
 _BEFORE_ALL_DAYS = -(2**31)
+_MATRIX_COLUMNS = ("user_id", "item_id", "day", "rating")
+_RATINGS_PACKED_AT_ONCE = 500_000
 
 
 def keep_weighted_ratings(lines: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
@@ -76,12 +78,14 @@ def _differences(arriving: DataFrame, buckets: int) -> DataFrame:
     The later of two ratings is current; a missing date is oldest, and on one day the higher rating wins.
     A bucket's state is the matrix of its current ratings, which are compared with a batch's all at once.
     """
-    columns = ["user_id", "item_id", "day", "rating"]
+
+    def unpack(matrices):
+        return np.frombuffer(b"".join(matrices), "<i8").reshape(-1, len(_MATRIX_COLUMNS))
 
     def compare(_, parts, state):
-        current = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, len(columns))
+        current = unpack(state.getOption or ())
         for part in parts:
-            rows = np.concatenate([current, np.column_stack([part[name].to_numpy() for name in columns])])
+            rows = np.concatenate([current, unpack(part["ratings"])])
             order = np.lexsort(rows.T[::-1])
             rows, was_current = rows[order], order < len(current)
             starts = np.flatnonzero(np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1)))
@@ -93,9 +97,7 @@ def _differences(arriving: DataFrame, buckets: int) -> DataFrame:
                 yield pd.DataFrame(differences, columns=["item_id", "rater_count", "rating_sum"])
         state.update((current.astype("<i8").tobytes(),))
 
-    day = F.coalesce(F.unix_date("rated_on"), F.lit(_BEFORE_ALL_DAYS))
-    bucket = F.pmod(F.xxhash64("user_id", "item_id"), F.lit(buckets)).alias("bucket")
-    by_bucket = arriving.withColumn("day", day).select(bucket, *columns).groupBy("bucket")
+    by_bucket = _packed(arriving, buckets).groupBy("bucket")
     return by_bucket.applyInPandasWithState(
         compare,
         outputStructType="item_id bigint, rater_count bigint, rating_sum bigint",
@@ -103,3 +105,34 @@ def _differences(arriving: DataFrame, buckets: int) -> DataFrame:
         outputMode="update",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+
+
+def _packed(arriving: DataFrame, buckets: int) -> DataFrame:
+    """Each task's ``ratings`` as a few matrices for each ``bucket``, in the layout of the state.
+
+    A bucket's whole state is sent to Python and sorted again with every Arrow batch of its rows.
+    With a row for each rating, that work would grow with the square of the bucket's size.
+    """
+
+    def matrices(parts):
+        rows = np.concatenate(parts, dtype="<i8")
+        rows = rows[np.argsort(rows[:, 0])]
+        numbers, starts = np.unique(rows[:, 0], return_index=True)
+        packed = [matrix.tobytes() for matrix in np.split(rows[:, 1:], starts[1:])]
+        return pd.DataFrame({"bucket": numbers, "ratings": packed})
+
+    def pack(parts):
+        waiting, count = [], 0
+        for part in parts:
+            waiting.append(part.to_numpy(np.int64))
+            count += len(part)
+            if count >= _RATINGS_PACKED_AT_ONCE:
+                yield matrices(waiting)
+                waiting, count = [], 0
+        if count:
+            yield matrices(waiting)
+
+    day = F.coalesce(F.unix_date("rated_on"), F.lit(_BEFORE_ALL_DAYS))
+    bucket = F.pmod(F.xxhash64("user_id", "item_id"), F.lit(buckets)).alias("bucket")
+    bucketed = arriving.withColumn("day", day).select(bucket, *_MATRIX_COLUMNS)
+    return bucketed.mapInPandas(pack, "bucket bigint, ratings binary")

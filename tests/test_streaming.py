@@ -145,6 +145,35 @@ def test_ratings_that_share_a_bucket_replace_only_their_own(spark, run):
     assert_same_rows(stored, [(item, count, total, total / count) for item, count, total in totals])
 
 
+def test_a_crowded_bucket_is_compared_once_for_a_whole_file(spark, run):
+    class CountsDifferences(StreamOutput):
+        def maintain(self, result, rows, apply, **options):
+            def count_and_apply(batch, batch_id):
+                counts.append(batch.count())
+                apply(batch, batch_id)
+
+            return super().maintain(result, rows, count_and_apply, **options)
+
+    def job(lines, output):
+        return live_ratings.keep_item_averages(lines, CountsDifferences(output.warehouse), buckets=1)
+
+    counts = []
+    lines = [f"{user}\t5\t{1 + year % 5}\t{year}-03-01" for year in range(1900, 2000) for user in range(10)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        stored = run(job, live_ratings.ITEM_AVERAGES, {1: lines[:520], 2: lines[520:]})
+    assert_same_rows(stored, [(5, 10, 50, 5.0)])
+    assert counts == [10, 10]
+
+
+@pytest.mark.parametrize("users", [20, 23])
+def test_a_file_that_is_packed_in_several_parts_loses_no_rating(spark, run, monkeypatch, users):
+    monkeypatch.setattr(live_ratings, "_RATINGS_PACKED_AT_ONCE", 10)
+    days = {1: ["bad"], 2: [f"{2**59 + user}\t5\t3\t" for user in range(users)]}
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        stored = run(functools.partial(live_ratings.keep_item_averages, buckets=3), live_ratings.ITEM_AVERAGES, days)
+    assert_same_rows(stored, [(5, users, 3 * users, 3.0)])
+
+
 def test_late_errors_raise_an_alert_and_a_fast_clock_shuts_nothing_out(run, warehouse):
     error, fine, ahead = (log_line(1, "View", time=t, status=s) for t, s in ((at(1), 500), (at(1), 200), (FUTURE, 500)))
     days = {1: [error, error, *[fine] * 12, ahead], 3: [error, ahead], 4: [error]}
