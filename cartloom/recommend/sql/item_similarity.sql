@@ -1,7 +1,8 @@
 -- uses: weighted_ratings, corated_item_pairs
 WITH factors AS (
-    SELECT item_id, count(*) AS n, sum(weighted_rating) / sqrt(nullif(count(*) * sum(weighted_rating ** 2), 0)) AS f
-    FROM weighted_ratings
+    -- The factor is the same in any unit. Whole tenths add up exactly, in whatever order the rows meet.
+    SELECT item_id, count(*) AS n, sum(tenths) / sqrt(nullif(count(*) * sum(tenths * tenths), 0)) AS f
+    FROM (SELECT item_id, round(weighted_rating * 10)::HUGEINT AS tenths FROM weighted_ratings)
     GROUP BY item_id
 )
 SELECT item1, item2, round(a.f * b.f, 9) AS score, pair_count * a.n * b.n AS num_pairs
