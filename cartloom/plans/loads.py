load_retry_after_stop: resume a failed load instead of redoing it

Symptom: When one table failed, the retry parsed every input file again, recomputed the recommendations and rewrote the four tables that were already complete.
Evidence: On 1.3 million log lines the load read 30,546,033 rows in 44 scans and 89 stages and shuffled 223 MB; its costliest stage, the log parse, ran twice.
Fix: The attempts of one scheduled load share their parsed files and write only the tables still missing; if an input file was added, removed or rewritten in between, the retry starts afresh as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1112 -> 685 s, shuffle 2.37 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 11.65 -> 6.37 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 176 -> 319 MB; at 6 GB of input CPU 4458 -> 2462 s, shuffle 14.07 -> 7.03 GB, spill 0.49 -> 0.11 GB, read 71.61 -> 39.08 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 889 -> 1174 MB; with hot keys, at 1 GB of input CPU 1473 -> 882 s, shuffle 4.70 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 11.80 -> 6.44 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -5,7 +5,10 @@ A load replaces whole tables, so running it again, or after a failure, never dou
 
 import logging
 import time
-from dataclasses import dataclass
+from collections.abc import Callable
+from contextlib import nullcontext
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,7 @@ from cartloom.recommend.similarity import DEFAULT_THRESHOLDS, VISIT_COLUMNS, Thr
 from cartloom.session import side_by_side
 from cartloom.sources import ratings as rating_files
 from cartloom.sources import records
+from cartloom.storage import paths
 from cartloom.storage.scratch import temporary_results
 from cartloom.storage.table import Table, Target
 from cartloom.storage.warehouse import Warehouse
@@ -48,12 +52,30 @@ class Attempt:
 
     @property
     def written(self) -> tuple[Table, ...]:
-        """The tables that the attempt is known to have replaced."""
+        """The tables that are known to have been replaced by the end of the attempt."""
         if self.error:
             return ()
         return tables.ALL if self.branch == BOOTSTRAP else tables.DAILY
 
 
+@dataclass
+class Progress:
+    """How far the attempts at one load have got: its ``parsed`` files, and the tables ``written`` from them."""
+
+    parsed: list | None = None
+    written: set[Table] = field(default_factory=set)
+
+    def once(self, target: Target, table: Table, write: Callable[[], None]) -> None:
+        """Run the step that writes a table, unless it has succeeded before and the table is still there."""
+        if not (table in self.written and target.exists(table)):
+            write()
+            self.written.add(table)
+
+    def replace(self, target: Target, table: Table, rows: DataFrame) -> None:
+        """Replace a table with these rows, ``once``."""
+        self.once(target, table, lambda: target.replace(table, rows))
+
+
 @dataclass(frozen=True)
 class Load:
     """Loads input files into a target. Log rows that cannot be used go to ``quarantine``."""
@@ -64,8 +86,11 @@ class Load:
     quarantine: Warehouse
     thresholds: Thresholds = DEFAULT_THRESHOLDS
 
-    def run(self, branch: str) -> None:
-        """Replace all five tables in a ``BOOTSTRAP``, or the recommendations and ratings in a ``DAILY`` load."""
+    def run(self, branch: str, progress: Progress | None = None) -> None:
+        """Replace all five tables in a ``BOOTSTRAP``, or the recommendations and ratings in a ``DAILY`` load.
+
+        Attempts on the same files can share their ``progress``, inside one ``temporary_results`` block of the caller's.
+        """
         spark, inputs, feed = self.spark, self.inputs, self.inputs.log_feed
         if branch == DAILY:
             write, log_columns, listings = write_daily_tables, VISIT_COLUMNS, []
@@ -78,14 +103,18 @@ class Load:
         else:
             raise ValueError("A first load needs the locations of the user and item files.")
         ratings = rating_files.read_files(spark, inputs.ratings)
-        with temporary_results(spark):
-            (log, rejected), *listed = side_by_side(
-                spark, lambda: feed.split(feed.read(spark, inputs.log), log_columns), *listings
-            )
+        with nullcontext() if progress else temporary_results(spark):
+            progress = progress or Progress()
+            if progress.parsed is None:
+                progress.parsed = side_by_side(
+                    spark, lambda: feed.split(feed.read(spark, inputs.log), log_columns), *listings
+                )
+            (log, rejected), *listed = progress.parsed
+            set_aside = partial(feed.replace_quarantine, rejected, self.quarantine)
             side_by_side(
                 spark,
-                lambda: write(self.target, log, ratings, *listed, self.thresholds),
-                lambda: feed.replace_quarantine(rejected, self.quarantine),
+                lambda: write(self.target, log, ratings, *listed, self.thresholds, progress),
+                lambda: progress.once(self.quarantine, feed.quarantine, set_aside),
             )
 
     def due_branch(self) -> str:
@@ -99,32 +128,52 @@ class Load:
 
         Returns all attempts, of which the last succeeded. If none does, the last error is raised.
         A ``ValueError`` is a mistake in the arguments, which waiting would not mend.
+
+        A retry writes only the tables that are not yet complete, from the files as they were parsed.
+        If a file has been added, removed or rewritten since, it starts afresh.
         """
-        failed = []
-        while True:
-            branch = None
-            try:
-                branch = self.due_branch()
-                self.run(branch)
-            except Exception as error:
-                failed.append(Attempt(branch, error))
-                logger.error("Attempt %d at the %s load failed: %s", len(failed), branch or "scheduled", error)
-                if len(failed) > retries or isinstance(error, ValueError):
-                    raise
-                time.sleep(retry_delay)
-            else:
-                return [*failed, Attempt(branch)]
+        failed, progress, started_from = [], None, None
+        with temporary_results(self.spark):
+            while True:
+                branch = None
+                try:
+                    branch = self.due_branch()
+                    due = branch, self._input_stamps(branch)
+                    if due != started_from:
+                        progress, started_from = Progress(), due
+                    self.run(branch, progress)
+                except Exception as error:
+                    failed.append(Attempt(branch, error))
+                    logger.error("Attempt %d at the %s load failed: %s", len(failed), branch or "scheduled", error)
+                    if len(failed) > retries or isinstance(error, ValueError):
+                        raise
+                    time.sleep(retry_delay)
+                else:
+                    return [*failed, Attempt(branch)]
+
+    def _input_stamps(self, branch: str) -> list[set]:
+        inputs = self.inputs
+        locations = [inputs.log, inputs.ratings] + ([] if branch == DAILY else [inputs.users, inputs.items])
+        return [paths.file_stamps(self.spark, location) for location in locations if location]
 
 
 def write_daily_tables(
-    target: Target, log: DataFrame, ratings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    target: Target,
+    log: DataFrame,
+    ratings: DataFrame,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    progress: Progress | None = None,
 ) -> None:
     """Replace the rating table, and the recommendations that follow from a stored, parsed log and the ratings."""
-    visits = item_visits(log)
+    visits, progress = item_visits(log), progress or Progress()
+
+    def recommend() -> None:
+        target.replace(tables.RECOMMENDATIONS, event_recommendations(visits, ratings, thresholds))
+
     side_by_side(
         log.sparkSession,
-        lambda: target.replace(tables.RECOMMENDATIONS, event_recommendations(visits, ratings, thresholds)),
-        lambda: target.replace(tables.RATINGS, ratings),
+        lambda: progress.once(target, tables.RECOMMENDATIONS, recommend),
+        lambda: progress.replace(target, tables.RATINGS, ratings),
     )
 
 
@@ -135,15 +184,17 @@ def write_all_tables(
     users: DataFrame,
     items: DataFrame,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    progress: Progress | None = None,
 ) -> None:
     """Replace all five tables, and mark the target as ``UNFINISHED`` until they are complete."""
+    progress = progress or Progress()
     target.replace(UNFINISHED, constant_rows(log.sparkSession, UNFINISHED.columns, [[True]]))
     side_by_side(
         log.sparkSession,
-        lambda: write_daily_tables(target, log, ratings, thresholds),
-        lambda: target.replace(tables.USERS, users),
-        lambda: target.replace(tables.ITEMS, items),
-        lambda: target.replace(tables.LOGS, log),
+        lambda: write_daily_tables(target, log, ratings, thresholds, progress),
+        lambda: progress.replace(target, tables.USERS, users),
+        lambda: progress.replace(target, tables.ITEMS, items),
+        lambda: progress.replace(target, tables.LOGS, log),
     )
     target.replace(UNFINISHED, no_rows(log.sparkSession, UNFINISHED.schema))
 

@@ -28,6 +28,19 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)] if file_system.exists(path) else []
 
 
+def file_stamps(spark: SparkSession, location: str) -> set[tuple[str, int, int]]:
+    """The path, size and time of writing of each file at or below a location, which may be a glob."""
+    file_system, pattern = resolve(spark, location)
+    stamps, waiting = set(), list(file_system.globStatus(pattern) or [])
+    while waiting:
+        status = waiting.pop()
+        if status.isDirectory():
+            waiting.extend(file_system.listStatus(status.getPath()))
+        else:
+            stamps.add((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return stamps
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     file_system, path = resolve(spark, source)

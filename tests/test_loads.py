@@ -1,16 +1,18 @@
 import dataclasses
 import uuid
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from cartloom.plans import feeds, tables
+from cartloom.plans import feeds, loads, tables
 from cartloom.plans.loads import BOOTSTRAP, DAILY, InputFiles, Load, table_summary
 from cartloom.recommend.similarity import Thresholds
 from cartloom.storage.catalog import Catalog
 from cartloom.storage.database import Database
 from cartloom.storage.warehouse import Warehouse
-from tests.support import assert_same_rows, failing, frame, log_line, rows_of, write_file
+from tests.support import assert_same_rows, failing, files_below, frame, log_line, rows_of, write_file
 
 THRESHOLDS = Thresholds(min_score=0.96, min_pairs=0)
 RECOMMENDED = [(1, 11, 12, None, None), (2, 12, None, None, None)]
@@ -74,6 +76,54 @@ def test_a_stopped_first_load_is_finished_by_its_retry(spark, inputs, warehouse,
     assert (finished.branch, finished.error, row_counts(target)) == (BOOTSTRAP, None, ROW_COUNTS)
 
 
+def stopped_at_the_log(spark, inputs, warehouse, monkeypatch, meanwhile):
+    """The target of a first load that stops at the log table, calls ``meanwhile`` with that target and is retried."""
+    target = StopsAt(spark, warehouse.root)
+    target.table = tables.LOGS
+    monkeypatch.setattr(loads, "time", SimpleNamespace(sleep=lambda _: meanwhile(target)))
+    stopped, finished = Load(spark, inputs, target, target, THRESHOLDS).scheduled()
+    assert stopped.error and finished.written == tables.ALL
+    return target
+
+
+def test_a_retry_parses_nothing_again_and_keeps_the_complete_tables(spark, inputs, warehouse, tmp_path, monkeypatch):
+    # Made-up lines: a repeated one, one without an item, an empty one and a broken one.
+    lines = [*[log_line(1, "View?item_id=10")] * 2, log_line(2, "Buy?item_id=11"), log_line(3, "?"), "", "cut off"]
+    read, recommend, complete = Mock(wraps=feeds.ACCESS_LOG.read), Mock(wraps=loads.event_recommendations), set()
+    monkeypatch.setattr(loads, "event_recommendations", recommend)
+    log, feed = write_file(tmp_path / "odd.log", "\n".join(lines)), dataclasses.replace(feeds.ACCESS_LOG, read=read)
+    inputs = dataclasses.replace(inputs, log=log, log_feed=feed)
+    stopped_at_the_log(spark, inputs, warehouse, monkeypatch, lambda _: complete.update(files_below(warehouse.root)))
+
+    rewritten = {path.relative_to(warehouse.root).parts[0] for path, _ in files_below(warehouse.root) - complete}
+    assert (read.call_count, recommend.call_count, rewritten) == (1, 1, {tables.LOGS.name, loads.UNFINISHED.name})
+    events = [(1, "View", 3, 10), (1, "View", 3, 10), (2, "Buy", 3, 11), (3, "", 3, None)]
+    assert rows_of(warehouse.read(tables.LOGS).drop("event_time")) == events
+    assert rows_of(warehouse.read(feed.quarantine).select("raw_line")) == [("",), ("cut off",)]
+    assert row_counts(warehouse) == ROW_COUNTS
+
+
+@pytest.mark.parametrize("name, recommended", [("first.log", [7]), ("second.log", [1, 7])])
+def test_a_retry_starts_afresh_if_a_file_changed(spark, inputs, warehouse, tmp_path, monkeypatch, name, recommended):
+    def deliver(name, user):
+        lines = [log_line(user, f"View?item_id={item}") for item in (10, 11)]
+        write_file(tmp_path / "logs" / "web-1" / name, "\n".join(lines))
+
+    deliver("first.log", 1)
+    inputs = dataclasses.replace(inputs, log=str(tmp_path / "logs" / "web-*"))
+    stopped_at_the_log(spark, inputs, warehouse, monkeypatch, lambda _: deliver(name, 7))
+    assert rows_of(warehouse.read(tables.RECOMMENDATIONS)) == [(user, 11, None, None, None) for user in recommended]
+    assert rows_of(warehouse.read(tables.LOGS).select("user_id").distinct()) == [(user,) for user in recommended]
+
+
+def test_a_retry_writes_again_what_the_target_has_lost(spark, inputs, warehouse, tmp_path, monkeypatch):
+    def lose_tables(target):
+        target.root = str(tmp_path / "empty")
+
+    target = stopped_at_the_log(spark, inputs, warehouse, monkeypatch, lose_tables)
+    assert row_counts(target) == ROW_COUNTS and target.read(feeds.ACCESS_LOG.quarantine).count() == 1
+
+
 def test_a_daily_load_that_fails_leaves_the_old_recommendations(spark, inputs, warehouse):
     target = StopsAt(spark, warehouse.root)
     load = Load(spark, inputs, target, warehouse, THRESHOLDS)
