@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.operators.joins import lookup
-from cartloom.operators.pairs import GATHERED_PAIRS_PER_TASK, pairs_between, task_count
+from cartloom.operators.pairs import GATHERED_PAIRS_PER_TASK, Workload, pairs_between, task_count
 from cartloom.operators.rows import constant_rows, no_rows
 from cartloom.recommend.similarity import corated_pairs, times_rated
 from cartloom.sources import files
@@ -36,7 +36,7 @@ def start(ratings: DataFrame, warehouse: Warehouse) -> None:
     origin = {"file_id": F.lit(files.WHOLE_INPUT), "delivery_no": F.lit(0)}
     warehouse.replace(DELIVERIES, times_rated(ratings).withColumns(origin))
     with temporary_results(warehouse.spark):
-        counts = corated_pairs(warehouse.read(DELIVERIES))
+        counts = corated_pairs(warehouse.read(DELIVERIES), is_stored=True)
         warehouse.replace(PAIR_COUNTS, counts.withColumn("previous_count", F.lit(0).cast("bigint")))
 
 
@@ -88,12 +88,12 @@ def _ratings_of_delivered_users(delivery_no: int, warehouse: Warehouse) -> DataF
     )
 
 
-def _added_pairs(rated: DataFrame) -> DataFrame:
+def _added_pairs(rated: DataFrame, workload: Workload) -> DataFrame:
     """By how much each user of a delivery raises each pair: their pairs after it less those before."""
     others = rated.toDF("user_id", "other_id", "other_after", "other_before")
     # Two newly rated items meet twice, and count when the smaller is on the left.
     counts_here = F.expr("other_after = other_before OR item_id < other_id")
-    return pairs_between(rated.where("after > before"), others, ["user_id"], counts_here).selectExpr(
+    return pairs_between(rated.where("after > before"), others, ["user_id"], counts_here, workload).selectExpr(
         "least(item_id, other_id) AS item1",
         "greatest(item_id, other_id) AS item2",
         "after * other_after - before * other_before AS added",
@@ -103,8 +103,8 @@ def _added_pairs(rated: DataFrame) -> DataFrame:
 def _raised_counts(stored: DataFrame, rated: DataFrame) -> DataFrame:
     """The raised pairs' counts. Each task sums and holds its share of them; the stored counts stream past unsorted."""
     key, previous = list(PAIR_COUNTS.key), F.zeroifnull("pair_count")
-    per_user = rated.groupBy("user_id").agg(F.expr("count_if(after > before) * count(*)").alias("pairs"))
-    tasks = task_count(rated, per_user.agg(F.sum("pairs")).first()[0] or 0, GATHERED_PAIRS_PER_TASK)
-    added = _added_pairs(rated).repartition(tasks, *key).groupBy(*key).agg(F.sum("added").alias("added"))
+    workload = Workload.of(rated, ["user_id"], is_left=F.expr("after > before"), is_right=F.lit(True))
+    tasks = task_count(rated, workload.pair_count, GATHERED_PAIRS_PER_TASK)
+    added = _added_pairs(rated, workload).repartition(tasks, *key).groupBy(*key).agg(F.sum("added").alias("added"))
     counted = added.hint("shuffle_hash").join(stored.repartition(tasks, *key), key, "left")
     return counted.withColumns({"previous_count": previous, "pair_count": previous + F.col("added")})

@@ -75,11 +75,14 @@ def times_rated(ratings: DataFrame) -> DataFrame:
     return having(ratings, "user_id", "item_id").groupBy("user_id", "item_id").agg(F.count("*").alias("times"))
 
 
-def corated_pairs(rated: DataFrame) -> DataFrame:
-    """For each two items of ``times_rated`` rows, their pairs of ratings by one user, and those users."""
+def corated_pairs(rated: DataFrame, is_stored: bool = False) -> DataFrame:
+    """For each two items of ``times_rated`` rows, their pairs of ratings by one user, and those users.
+
+    ``is_stored`` says that the rows come straight from a table, so that they need no copy.
+    """
     members = rated.select("user_id", F.col("item_id").alias("item"), "times")
     return (
-        Groups(members, ["user_id"], "item")
+        Groups(members, ["user_id"], "item", is_stored)
         .gathered_pairs()
         .groupBy(HOME, "item1", "item2")
         .agg(F.sum(F.col("times1") * F.col("times2")).alias("pair_count"), F.count("*").alias("user_count"))

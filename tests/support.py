@@ -117,9 +117,18 @@ def session_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
-@contextmanager
 def shuffled_rows(spark):
     """Gives a list that holds, once the block has ended, the number of rows that each of its stages shuffled."""
+    return _per_stage(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+def scanned_rows(spark):
+    """Like ``shuffled_rows``, for the rows that each stage read from files."""
+    return _per_stage(spark, lambda stage: stage.inputRecords())
+
+
+@contextmanager
+def _per_stage(spark, count_of):
     context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -129,7 +138,7 @@ def shuffled_rows(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    counts.extend(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in filter(tracker.getStageInfo, stages))
+    counts.extend(count_of(store.lastStageAttempt(stage)) for stage in filter(tracker.getStageInfo, stages))
 
 
 def _same_value(left, right):

@@ -1,5 +1,6 @@
 """Stored tables end up the same however their deliveries are grouped, ordered or repeated."""
 
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -18,6 +19,7 @@ from tests.support import (
     frame,
     log_line,
     rows_of,
+    scanned_rows,
     shuffled_rows,
     write_file,
     write_shop,
@@ -161,6 +163,41 @@ def test_a_refresh_shuffles_the_raised_and_the_stored_pairs_once_each(spark, war
     assert sorted(count for count in shuffles if count > 1000) == [len(pairs), 100 * 99 // 2]
 
 
+def test_pair_counts_copy_no_stored_ratings_and_size_a_delivery_once(spark, warehouse):
+    history = [(user, item) for user in range(500) for item in (1, 2)]
+    with scanned_rows(spark) as starting:
+        pair_counts.start(frame(spark, "user_id bigint, item_id bigint", history), warehouse)
+    # To count each user's items, to count each item's users, and to pair them.
+    assert sum(starting) == 3 * len(history)
+
+    lines = [f"{user}\t3\t5\t" for user in range(500)]
+    with scanned_rows(spark) as refreshing:
+        changes = pair_counts.refresh(ratings.valid_ratings(delivery(spark, 1, lines)), warehouse)
+    # To pick the delivery's users, to count their items, and for either side of the pairs.
+    assert sum(refreshing) // (len(history) + len(lines)) == 4
+    assert rows_of(changes) == [(1, 3, 0, 500), (2, 3, 0, 500)]
+
+
+def test_pair_counts_with_nulls_repeats_a_busy_user_and_an_empty_delivery(spark, warehouse, small_blocks):
+    def recount(rows):
+        known = [row for row in rows if None not in row]
+        return Counter((one, other) for user, one in known for rater, other in known if user == rater and one < other)
+
+    def refresh(rows):
+        lines = [f"{user}\t{item}\t3\t".replace("None", "") for user, item in rows]
+        return pair_counts.refresh(ratings.valid_ratings(delivery(spark, 1, lines)), warehouse)
+
+    gaps = [(None, 1), (None, 2), (2, None), (None, None)]
+    history = [*((1, item) for item in range(20)), (2, 1), (2, 1), (2, 2), (3, 1), (3, 2), *gaps]
+    delivered = [*((1, item) for item in range(15, 30)), (2, 2), (2, 2), (4, 1), *gaps]
+    pair_counts.start(frame(spark, "user_id bigint, item_id bigint", history), warehouse)
+    assert rows_of(refresh([])) == []
+    old, new = recount(history), recount(history + delivered)
+    assert_same_rows(refresh(delivered), [(*pair, old[pair], new[pair]) for pair in new - old])
+    stored = warehouse.read(pair_counts.PAIR_COUNTS).drop("previous_count")
+    assert_same_rows(stored, [(*pair, count) for pair, count in new.items()])
+
+
 class StopsBeforeEmptying(Warehouse):
     def empty_partitions(self, *arguments):
         raise OSError("stopped by the test")
