@@ -7,23 +7,30 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from cartloom.plans import tables
-from cartloom.sources.shop import Shop
+from cartloom.plans import merges, tables
+from cartloom.sources.shop import LINES_SCHEMA, Shop
 from cartloom.storage import scratch
 from cartloom.storage.catalog import Catalog
 from cartloom.storage.database import SETTINGS_PREFIX, Database
 from cartloom.storage.table import Table
 from cartloom.storage.warehouse import HalfWrittenTable, Warehouse, partitions_of
-from tests.support import assert_same_rows, failing, files_below, frame, rows_of, session_settings
+from tests.support import assert_same_rows, executed_plan, failing, files_below, frame, rows_of, session_settings
 
 KEYED = Table("keyed", "id bigint, text string", key=("id",))
 DAILY = Table("daily", "id bigint, day date", partition_by=("day",))
+VERSIONED = Table("versioned", "id bigint, text string, edition int", key=("id",), version=("edition",))
 
 
 def files_of(rows):
     return {Path(urlparse(name).path) for name in rows.inputFiles()}
 
 
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffled"])
+def either_join(spark, request):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
+
+
 def test_intermediate_results_live_in_the_shared_folder_until_their_block_ends(spark, tmp_path):
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_settings(spark, {scratch.SHARED_FOLDER_SETTING: str(tmp_path)}):
@@ -83,6 +90,36 @@ def test_an_upsert_can_delete_rows(spark, warehouse):
     assert rows_of(warehouse.read(KEYED)) == [(9, "new")]
 
 
+def test_large_changes_meet_the_base_in_one_pass_and_small_ones_without_a_shuffle(spark, warehouse):
+    warehouse.replace(KEYED, frame(spark, KEYED.schema, [(key, "old") for key in range(30)]))
+    warehouse.upsert(KEYED, frame(spark, KEYED.schema, [(4, "new"), (40, "new")]))
+    assert "SortMergeJoin" not in executed_plan(warehouse.read(KEYED))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        plan = executed_plan(warehouse.read(KEYED))
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (2, 2)
+
+
+def test_versions_nulls_and_deletions_decide_the_current_rows(spark, warehouse, either_join):
+    base = [(1, "a", 5), (2, "a", 5), (3, "a", None), (4, "a", 5), (5, "a", 5), (6, "a", 5), (7, None, None)]
+    first = [(1, "b", 4), (2, None, 5), (3, "b", None), (4, "b", None), (8, "b", 2), (9, None, None), (10, "b", 1)]
+    second = [(5, "gone", 6), (6, "gone", 4), (8, "c", 1), (10, "gone", 1), (11, "gone", 1)]
+    warehouse.replace(VERSIONED, frame(spark, VERSIONED.schema, [*base, (None, "a", 1), (None, "a", 1)]))
+    for changes in (first, [], [*second, (None, "c", 2)]):
+        warehouse.upsert(VERSIONED, frame(spark, VERSIONED.schema, changes), delete=F.col("text").eqNullSafe("gone"))
+    kept = [(1, "a", 5), (4, "a", 5), (6, "a", 5), (7, None, None), (None, "a", 1), (None, "a", 1)]
+    changed = [(2, None, 5), (3, "b", None), (8, "b", 2), (9, None, None), (None, "c", 2)]
+    assert_same_rows(warehouse.read(VERSIONED), kept + changed)
+
+
+def test_repeated_ratings_leave_one_current_row(spark, warehouse, either_join):
+    day = date(2024, 3, 1)
+    stored = [(1, 5, 2, day), (1, 5, 2, day), (2, 5, 3, day), (2, 5, 4, None), (None, 5, 1, day), (3, None, 1, day)]
+    lines = ["1\t5\t4\t2024-03-01", "2\t5\t5\t", "4\t5\t1\t", ""] * 2
+    merges.RATINGS.start(frame(spark, tables.RATINGS.schema, stored), warehouse)
+    merges.RATINGS.merge(frame(spark, LINES_SCHEMA, [(day, line) for line in lines]), warehouse)
+    assert rows_of(warehouse.read(merges.RATINGS.table)) == [(1, 5, 4, day), (2, 5, 3, day), (4, 5, 1, None)]
+
+
 def test_partitions_are_replaced_and_read_one_by_one(spark, warehouse):
     first, second = date(2024, 3, 1), date(2024, 3, 2)
     warehouse.replace(DAILY, frame(spark, DAILY.schema, [(1, first), (2, second), (3, None)]))
