@@ -42,7 +42,7 @@ def keep_weighted_ratings(lines: DataFrame, output: StreamOutput) -> list[Stream
     visits = having_parsed(access_log.parse_events(lines), "item_id")
     totals = weighted_ratings(visits, F.max("event_time").alias("last_event_time"))
     store_changes = functools.partial(output.warehouse.upsert, WEIGHTED_RATINGS)
-    return [output.maintain(WEIGHTED_RATINGS, totals, store_changes, large_state=True)]
+    return [output.maintain(WEIGHTED_RATINGS, totals, store_changes, large_state=True, reads_once=True)]
 
 
 def keep_item_averages(lines: DataFrame, output: StreamOutput, buckets: int = STATE_BUCKETS) -> list[StreamingQuery]:

@@ -5,6 +5,7 @@ import random
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cartloom.plans.partner_lists import PARTNER_LISTS
 from cartloom.sources import action_log, files
@@ -111,6 +112,27 @@ def test_weighted_ratings_go_on_after_a_restart(run):
     assert_same_rows(stored, [(1, 5, 8.8, 3, at(5)), (2, 5, 0.2, 1, None)])
 
 
+def test_a_batch_of_weighted_ratings_is_written_once(run, warehouse, monkeypatch):
+    folders, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, folder, **options):
+        folders.append(folder)
+        write(writer, folder, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    run(live_ratings.keep_weighted_ratings, live_ratings.WEIGHTED_RATINGS, {5: [log_line(1, "Buy?item_id=5")]})
+    assert folders == [warehouse.declare(live_ratings.WEIGHTED_RATINGS)]
+
+
+def test_batches_without_a_visit_add_nothing_to_the_weighted_ratings(run, warehouse):
+    deliver = functools.partial(run, live_ratings.keep_weighted_ratings, live_ratings.WEIGHTED_RATINGS)
+    no_visits = ["", "cut off", log_line(1, "Login")]
+    assert rows_of(deliver({1: no_visits})) == [] == warehouse.partitions(live_ratings.WEIGHTED_RATINGS)
+    visits = {day: [log_line(1, "Buy?item_id=5", 1, at(day))] * 2 for day in (2, 3, 5)}
+    assert_same_rows(deliver({2: visits[2], 3: visits[3], 4: no_visits}), [(1, 5, 4.0, 4, at(3))])
+    assert_same_rows(deliver({5: visits[5]}), [(1, 5, 6.0, 6, at(5))])
+
+
 def test_only_a_newer_rating_replaces_an_older_one(run, warehouse):
     days = {
         1: ["1\t5\t2\t2024-03-01", "2\t5\t3\t2024-03-01", "3\t5\t5\t", "1\t6\t4\t2024-03-01", "bad"],
